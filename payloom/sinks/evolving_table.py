@@ -1,0 +1,61 @@
+"""An append-only table that gains columns when a later batch brings them."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from payloom.sinks.output import replacing
+from payloom.sources import files
+
+
+class SchemaConflictError(TypeError):
+    """A batch holds a known column under another type or another spelling."""
+
+
+@dataclass(frozen=True)
+class EvolvingTable:
+    """Each batch keeps its own schema in a folder of its own; older rows read later columns as null.
+
+    A log entry, written after the batch, records the columns it added. Readers take the table's schema
+    from the log instead of merging the footers of all files, and never see a half-written batch.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def append(self, batch: DataFrame) -> list[str]:
+        """Add ``batch``, matching columns by name, and return the names of the new ones.
+
+        Conflicts are refused before anything is written; Parquet would only fail on reading.
+        """
+        additions = self.additions()
+        known = {field.name.lower(): field for added in additions for field in added}
+        fields = batch.schema.toNullable().fields
+        for field in fields:
+            stored = known.get(field.name.lower(), field)
+            if (stored.name, stored.dataType) != (field.name, field.dataType):
+                raise SchemaConflictError(f"The table has {stored.simpleString()}, the batch {field.simpleString()}.")
+        added = StructType([field for field in fields if field.name.lower() not in known])
+        replacing(batch, self._batch_path(len(additions))).format("parquet").save()
+        files.write_json(self.spark, self._log_path(len(additions)), {"added_columns": added.jsonValue()})
+        return added.names
+
+    def additions(self) -> list[StructType]:
+        """For each finished load, oldest first, the columns that it added."""
+        additions = []
+        while entry := files.read_json(self.spark, self._log_path(len(additions))):
+            additions.append(StructType.fromJson(entry["added_columns"]))
+        return additions
+
+    def read(self) -> DataFrame:
+        """The rows of all finished loads, with every column that any of them brought."""
+        additions = self.additions()
+        schema = StructType([field for added in additions for field in added])
+        return self.spark.read.schema(schema).parquet(*map(self._batch_path, range(len(additions))))
+
+    def _batch_path(self, number: int) -> str:
+        return files.join(self.path, f"load-{number:06d}")
+
+    def _log_path(self, number: int) -> str:
+        return files.join(self.path, "_loads", f"{number:06d}.json")

@@ -1,13 +1,14 @@
 """Plain SQL statements of what the queries return, for checking them against a second engine.
 
 Each package keeps these statements, in DuckDB's dialect, in its ``sql`` folder. They are written for
-clarity rather than speed, and share no code with the Spark plans. A first line of the form
-``-- uses: ingest/checked_lines`` makes other statements available under their file names.
+clarity rather than speed, expect a UTC session, and share no code with the Spark plans. A line of the
+form ``-- uses: ingest/checked_lines`` makes other statements available under their file names.
 """
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
 def statement(name: str) -> str:
@@ -24,8 +25,6 @@ def statement(name: str) -> str:
 def _gather(name: str, parts: dict[str, str]) -> None:
     package, _, stem = name.partition("/")
     text = (files(f"payloom.{package}") / "sql" / f"{stem}.sql").read_text(encoding="utf-8")
-    first_line = text.partition("\n")[0]
-    if first_line.startswith(_USES):
-        for used in first_line.removeprefix(_USES).split():
-            _gather(used, parts)
+    for used in " ".join(_USES.findall(text)).split():
+        _gather(used, parts)
     parts[name] = text

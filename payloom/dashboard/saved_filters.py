@@ -20,7 +20,8 @@ def saved_filter_kpis(events: DataFrame, filters: DataFrame) -> DataFrame:
     and one band of amounts. Cells then meet filters in an equi-join on the dimensions, in which a
     cell is listed under its own value and under "any", and a filter under each value it allows.
     """
-    groups = events.groupBy(*DIMENSIONS, utc_date("event_timestamp").alias("day"), _amount_band(filters))
+    band = _amount_band(filters).alias("band")
+    groups = events.groupBy(*DIMENSIONS, utc_date("event_timestamp").alias("day"), band)
     cells = groups.agg(F.count("*").alias("events"), F.sum("amount").alias("amount"), F.min("amount").alias("level"))
     choices = filters
     for column, chosen in DIMENSIONS.items():

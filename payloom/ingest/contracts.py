@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.errors import UnknownContractError
 from payloom.functions.amounts import is_number
 from payloom.functions.json_text import is_json_object
 from payloom.schema import PAYMENT_TYPES, SOURCE_SYSTEMS, STATUSES
@@ -44,10 +45,6 @@ _REPORTING_ORDER = (
 )
 
 
-class UnknownContractError(ValueError):
-    """No contract is registered under the requested version."""
-
-
 def submitted(field: str) -> str:
     """The column of a parsed row that holds ``field`` as its producer wrote it."""
     return f"raw_{field}" if field in PARSED_FIELDS else field

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.analytics.selections import each_event_once
+from payloom.errors import NotStoredError
 from payloom.functions.times import utc_hour_of_day
 from payloom.models.scorecard import Scorecard, Traits, probability
 from payloom.schema import HOME_CURRENCY
@@ -53,7 +54,7 @@ class FailureModel:
         """The model that :func:`train` stored at ``path``."""
         stored = files.read_json(spark, files.join(path, _SCORECARD_FILE))
         if stored is None:
-            raise FileNotFoundError(f"There is no finished failure model at {path}.")
+            raise NotStoredError(f"There is no finished failure model at {path}.")
         return cls(Scorecard(**stored), spark.read.schema("customer_id string, adjustment double").parquet(path))
 
     def score(self, events: DataFrame) -> DataFrame:

@@ -40,19 +40,17 @@ def segment_customers(events: DataFrame, segments: int = 5, starts: int = 3, see
     """
     axes = [F.log("txn_count"), F.log1p(F.abs("avg_amount")), *map(F.col, [*_SHARE_COLUMNS.values(), "foreign_share"])]
     habits, spread = materialize_measured(
-        customer_habits(events),
-        "habits",
-        customers=F.count("*"),
-        means=F.array(*map(F.avg, axes)),
-        deviations=F.array(*map(F.stddev_pop, axes)),
+        customer_habits(events), "habits", means=F.array(*map(F.avg, axes)), deviations=F.array(*map(F.stddev_pop, axes))
     )
-    if not spread["customers"]:
-        return habits.withColumn("segment", F.lit(0))
-
     scaled = [
-        (axis - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0)
+        (axis - mean) / deviation if (deviation or 0) > _CONSTANT_BELOW else F.lit(0.0)
         for axis, mean, deviation in zip(axes, spread["means"], spread["deviations"], strict=True)
     ]
+    # The solver fails if it is asked for more segments than there are different points.
+    segments = habits.select(*scaled).distinct().limit(segments).count()
+    if segments < 2:
+        return habits.withColumn("segment", F.lit(0))
+
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     attempts = [KMeans(k=segments, seed=seed + start, predictionCol="segment", tol=0.02) for start in range(starts)]
     models = run_together(events.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.errors import StageOrderError
 from payloom.ingest import feeds
 from payloom.ingest.contracts import split_valid_rejected
 from payloom.plans.load import Destination, ready_to_store, write_outputs
@@ -21,10 +22,6 @@ from payloom.workspace import run_together
 STAGES = ("extract", "validate", "load", "analyze")
 
 
-class StageOrderError(RuntimeError):
-    """A stage was started before the stages that it builds on had finished."""
-
-
 @dataclass(frozen=True)
 class DailyRun:
     """One run over the CSV feeds in ``input_dir``. Runs with the same ``run_id``, such as a date, resume each other.

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.errors import RejectedRowsError
 from payloom.functions.times import utc_now
 from payloom.ingest import feeds, records
 from payloom.ingest.contracts import is_valid, outcome_counts
@@ -22,10 +23,6 @@ from payloom.workspace import materialize, run_together
 log = logging.getLogger(__name__)
 
 
-class RejectedRowsError(ValueError):
-    """A strict load met rows that break the contract, and wrote nothing."""
-
-
 @dataclass(frozen=True)
 class Destination:
     """Where a job keeps the event table, and the folder for everything else that it writes.

@@ -5,14 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payloom.errors import SchemaConflictError
 from payloom.sinks.output import replacing
 from payloom.sources import files
 
 
-class SchemaConflictError(TypeError):
-    """A batch holds a known column under another type or another spelling."""
-
-
 @dataclass(frozen=True)
 class EvolvingTable:
     """Each batch keeps its own schema in a folder of its own; older rows read later columns as null.

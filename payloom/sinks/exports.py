@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from payloom.schema import EVENT_V2, TEXT, layout
 from payloom.sinks.output import replacing
+from payloom.sources.csv_feeds import DOUBLED_QUOTES
 
 # Reader and writer options that spell an instant like 2025-03-09T07:05:00.000000+00:00.
 LOSSLESS_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
@@ -17,9 +18,9 @@ SERIALIZED_EVENT = layout(
 
 _CSV = {
     **LOSSLESS_TIMES,
+    **DOUBLED_QUOTES,
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from payloom.errors import NotStoredError
 from payloom.operators.latest import latest_per_key
 from payloom.sinks.output import replacing
 from payloom.sources import files
@@ -67,7 +68,7 @@ class KeyedTable:
         if parts:
             return self._merged(parts)
         if schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+            raise NotStoredError(f"Nothing has been written to {self.path} yet.")
         return self.spark.read.schema(schema).parquet()
 
     def written_at(self, version: int) -> DataFrame:

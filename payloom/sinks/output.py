@@ -5,15 +5,12 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from payloom.errors import UnsafeOutputError
 from payloom.sources import files
 
 _SPARK_OUTPUT = re.compile(r"part-.*|\..*\.crc|\.spark-staging-.*|_SUCCESS|_temporary|_\w+\.json|\w+=.*")
 
 
-class UnsafeOutputError(ValueError):
-    """Writing to this location would destroy something other than earlier output."""
-
-
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose ``save()`` puts ``rows`` at ``path`` in place of the output that is there.
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.errors import FeedError
 from payloom.functions.text import named
 from payloom.schema import TEXT, layout
 from payloom.sources import files
 from payloom.sources.feeds import Feed
 
-_UNFIT_RECORD = "_unfit_record"
-
+# Quotes inside a cell are doubled, and no other character, be it a backslash or NUL, escapes anything.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-class FeedError(ValueError):
-    """A feed cannot be read at all: its file or one of its columns is missing."""
+_UNFIT_RECORD = "_unfit_record"
 
 
 def read_csv_feed(spark: SparkSession, input_dir: str, feed: Feed, multiline: bool = True) -> DataFrame:
@@ -25,7 +25,7 @@ def read_csv_feed(spark: SparkSession, input_dir: str, feed: Feed, multiline: bo
     path = files.join(input_dir, feed.file_name)
     if not files.names_in(spark, path):
         raise FeedError(f"The {feed.source_system} feed is missing: there is nothing at {path}.")
-    options = {"header": True, "escape": '"', "multiLine": multiline}
+    options = {**DOUBLED_QUOTES, "header": True, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).columns
     missing = [name for name in feed.columns if name not in header]
     if missing:

@@ -7,6 +7,7 @@ schemas are declared, so opening a table reads no footers and streams can start
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StructType, TimestampType
 
+from payloom.errors import NotStoredError
 from payloom.schema import EVENT_V1, EVENT_V2, MONEY, STORED_EVENT, TEXT, layout, without
 from payloom.sources import files
 from payloom.sources.feeds import FEEDS
@@ -37,10 +38,6 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-class NoEventsError(FileNotFoundError):
-    """There is no event table or snapshot to read yet."""
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return files.join(data_dir, f"{name}.parquet")
@@ -61,7 +58,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 def read_events(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """An event table or snapshot at any path, with all its columns unless ``schema`` names them."""
     if not files.exists(spark, path):
-        raise NoEventsError(f"There are no payment events at {path} yet. Run a load first.")
+        raise NotStoredError(f"There are no payment events at {path} yet. Run a load first.")
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 

@@ -14,21 +14,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from payloom.errors import JobError
 from payloom.sources import files
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a one-machine session may do without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
+    raise JobError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty working folder that lasts until the application ends."""
-    folder = files.join(_shared_root(spark), f"payloom-{label}-{uuid.uuid4().hex}")
+    folder = files.join(shared_root(spark), f"payloom-{label}-{uuid.uuid4().hex}")
     file_system, path = files.locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -1,6 +1,6 @@
 """Joining the spellings of a merchant's name, since card payments carry no merchant id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.text import is_filled, tidy_name
@@ -17,11 +17,11 @@ def name_groups(events: DataFrame) -> DataFrame:
     """
     usage = events.where(F.col("source_system") == "cards").groupBy("counterparty_name")
     tidied = usage.agg(F.count("*").alias("txn_count")).withColumn("form", tidy_name("counterparty_name"))
-    names = materialize(tidied.where(is_filled("form")), "names")
+    names = materialize(tidied.where(is_filled("form")).withColumn("form_id", _digest(F.col("form"))), "names")
 
-    groups = connected_components(one_edit_links(names.select("form").distinct())).toDF("form", "component")
+    groups = connected_components(_one_edit_links(names)).toDF("form_id", "component")
     members = with_group_totals(
-        names.join(groups, "form", "left").withColumn("component", F.coalesce("component", "form")),
+        names.join(groups, "form_id", "left").withColumn("component", F.coalesce("component", "form_id")),
         ["component"],
         spread_by=["counterparty_name"],
         group_name=F.min(F.struct(F.negative("txn_count"), "counterparty_name"))["counterparty_name"],
@@ -30,17 +30,24 @@ def name_groups(events: DataFrame) -> DataFrame:
     return members.select("counterparty_name", "txn_count", "group_name", "group_txn_count")
 
 
-def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Links that connect exactly the distinct texts in ``form`` that chains of single edits connect.
+def _one_edit_links(names: DataFrame) -> DataFrame:
+    """Links between ids that connect exactly the tidy forms that chains of single edits connect.
 
-    Two texts are one edit apart just if they read the same before and after one spot, at which each
-    has one character or none. Every text is filed under each of its spots. All texts filed together
+    Two forms are one edit apart just if they read the same before and after one spot, at which each
+    has one character or none. Every form is filed under each of its spots. All forms filed together
     are neighbours, so linking each to the first of them is enough and no pairs are compared. A file
-    cannot hold more texts than there are characters.
+    cannot hold more forms than there are characters, and only digests of fixed size are shuffled.
     """
-    form, at = F.col("form"), F.col("at")
-    spots = forms.select(form, F.explode(F.sequence(F.lit(0), F.length(form))).alias("at"))
-    gaps = spots.select("*", F.explode(F.lit([0, 1])).alias("width")).where(at + F.col("width") <= F.length(form))
-    around = F.concat(F.left(form, at), F.substr(form, at + F.col("width") + 1))
-    filed = gaps.select(form, at, around.alias("around"))
-    return filed.select(form, F.min(form).over(Window.partitionBy("at", "around")).alias("neighbour"))
+    form, at, width = F.col("form"), F.col("at"), F.col("width")
+    spots = (
+        names.select("form_id", form)
+        .distinct()
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
+        .select("form_id", at, _digest(F.overlay(form, F.lit(""), at + 1, width)).alias("rest"))
+    )
+    return spots.select("form_id", F.min("form_id").over(Window.partitionBy("rest", "at")).alias("neighbour"))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -7,7 +7,7 @@ from payloom.analytics.selections import completed, each_event_once
 from payloom.functions.text import is_filled
 from payloom.functions.times import DAY, HOUR, SECOND, micros_between, whole_units
 from payloom.operators.latest import current_payments
-from payloom.operators.running import CROWDED_ROWS, find_crowded, with_running
+from payloom.operators.running import CROWDED_ROWS, Running, find_crowded, with_running
 from payloom.operators.trailing import TrailingSum, with_trailing_sums
 from payloom.schema import PAYMENT_KEY
 
@@ -42,9 +42,9 @@ def failed_payment_retries(events: DataFrame, within_hours: int = 24, crowded_ro
     )
     # At equal times failures come first, so that they only see strictly later successes.
     backwards = [F.desc("event_timestamp"), "succeeded", "source_event_id"]
-    success = F.when(F.col("succeeded"), F.struct("event_timestamp", "source_event_id"))
+    success = Running(F.min, F.when(F.col("succeeded"), F.struct("event_timestamp", "source_event_id")))
     crowded = find_crowded(events, alike, crowded_rows)
-    failures = with_running(attempts, alike, backwards, {"next": (F.min, success)}, crowded).where("not succeeded")
+    failures = with_running(attempts, alike, backwards, {"next": success}, crowded).where("not succeeded")
 
     gap = micros_between("event_timestamp", "next.event_timestamp")
     in_time = gap <= within_hours * HOUR
@@ -70,7 +70,7 @@ def duplicate_charges(events: DataFrame, within_seconds: int = 120, crowded_rows
         (F.col("amount") > 0) & is_filled("customer_id") & is_filled("counterparty_name")
     )
     crowded = find_crowded(cards, alike, crowded_rows)
-    sequenced = with_running(charges, alike, order, {"previous": (F.max, F.struct(*order))}, crowded)
+    sequenced = with_running(charges, alike, order, {"previous": Running(F.max, F.struct(*order))}, crowded)
 
     gap = micros_between("previous.event_timestamp", "event_timestamp")
     return sequenced.where(gap <= within_seconds * SECOND).select(

@@ -1,6 +1,8 @@
 """Headline figures and exact customer counts for every combination of the dashboard's dimensions."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.dashboard.filters import DIMENSIONS
@@ -16,23 +18,39 @@ _AXES = ("event_month", *DIMENSIONS)
 def dashboard_cube(events: DataFrame) -> DataFrame:
     """Events, amount and distinct customers for all 32 subsets of month, source, type, status and currency.
 
-    ``cube`` with a distinct count would shuffle 32 copies of every event. Here events are reduced to one
-    row for each customer and finest cell, and those rows are brought together by customer. The 32
-    copies are then made and merged within each task, and only the finished cells are shuffled again.
+    ``cube`` with a distinct count would shuffle 32 copies of every event. Here counts and sums are
+    rolled up from the few finest cells, and customers are counted apart from them.
     """
-    finest = (
-        events.groupBy("customer_id", utc_month("event_timestamp").alias("event_month"), *DIMENSIONS)
-        .agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
-        .repartition("customer_id")
+    monthly = events.withColumn("event_month", utc_month("event_timestamp"))
+    finest = monthly.groupBy(*_AXES).agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
+    totals = finest.cube(*_AXES).agg(F.sum("events").alias("event_count"), money_sum().alias("total_amount"))
+
+    codes = [F.when(F.isnotnull(axis), _code(axis)).otherwise(0) for axis in _AXES]
+    cell = reduce(lambda number, code: number.bitwiseXOR(code), codes)
+    has_own_number = F.count("*").over(Window.partitionBy("cell")) == 1
+    customer_count = F.when(has_own_number, F.coalesce("customers", F.lit(0)))
+    return (
+        totals.withColumn("cell", cell)
+        .join(_customers_per_cell(monthly), "cell", "left")
+        .withColumn("customer_count", customer_count.otherwise(F.raise_error("Two cells have the same number.")))
+        .withColumn("event_month", F.date_format("event_month", "yyyy-MM"))
+        .drop("cell", "customers")
+        .fillna(ANY_VALUE)
     )
-    copies = finest.withColumn("event_month", F.date_format("event_month", "yyyy-MM"))
+
+
+def _customers_per_cell(monthly: DataFrame) -> DataFrame:
+    """Bring together each customer's few finest cells, and roll them up within the task to a set of cell numbers."""
+    own_cells = monthly.where(is_filled("customer_id")).select("customer_id", *_AXES).distinct()
+    coded = own_cells.repartition("customer_id").withColumns({axis: _code(axis) for axis in _AXES})
+    enclosing = [F.lit(0)]
     for axis in _AXES:
-        copies = copies.withColumn(axis, F.explode(F.array(axis, F.lit(ANY_VALUE))))
-    per_customer = copies.groupBy("customer_id", *_AXES).agg(
-        F.sum("events").alias("events"), F.sum("amount").alias("amount")
-    )
-    return per_customer.groupBy(*_AXES).agg(
-        F.sum("events").alias("event_count"),
-        money_sum().alias("total_amount"),
-        F.count_if(is_filled("customer_id")).alias("customer_count"),
-    )
+        enclosing += [number.bitwiseXOR(F.col(axis)) for number in enclosing]
+    memberships = coded.groupBy("customer_id").agg(F.flatten(F.collect_list(F.array(*enclosing))).alias("cells"))
+    cells = memberships.select(F.explode(F.array_distinct("cells")).alias("cell"))
+    return cells.groupBy("cell").agg(F.count("*").alias("customers"))
+
+
+def _code(axis: str) -> Column:
+    """A cell's number is the exclusive or of these 64-bit codes, over the axes that it fixes."""
+    return F.xxhash64(F.lit(axis), axis)

@@ -3,7 +3,8 @@
 ``from_json`` alone is too forgiving for validation: it passes numbers through doubles, cannot tell
 ``2`` from ``"2"`` or null from absent, and ignores whatever follows the first value. So every scalar
 is first turned into a tagged string (the string ``"x"`` into ``"|x"``, the literal ``1.10`` into
-``"1.10|"``), and the text is followed by an untagged end mark that it cannot forge.
+``"1.10|"``), and the text is followed by an untagged end mark that it cannot forge. Objects that
+hold nothing but plain strings need none of this, and skip it.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +16,15 @@ _CHARACTERS = r'(?:[^"\\]++|\\(?s:.))*+'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
 _SCALAR = rf'"({_CHARACTERS})"?|({_LITERAL})(?!\s*+:)'
 _TAGGED_SCALAR = rf'(")\|({_CHARACTERS}")|"([^"|]++)\|"'
+_PLAIN_MEMBER = r'"[^"\\\x00-\x1f]*+": ?"[^"\\\x00-\x1f]*+"'
+_EVERYDAY_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+_TEXT_MAP = "map<string,string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete JSON object and nothing else."""
-    return _with_members(text, "struct<end:string>", lambda _: F.lit(True)).isNotNull()
+    return text.rlike(_EVERYDAY_OBJECT) | _with_members(text, "struct<end:string>", lambda _: F.lit(True)).isNotNull()
 
 
 def json_object(text: Column, verbatim: Sequence[str] = ()) -> Column:
@@ -43,7 +47,11 @@ def json_object(text: Column, verbatim: Sequence[str] = ()) -> Column:
     def untag(members: Column) -> Column:
         return F.map_from_entries(F.transform(_last_of_each_key(members), entry))
 
-    return _with_members(text, "map<string,string>", untag)
+    in_general = _with_members(text, _TEXT_MAP, untag)
+    if verbatim:
+        return in_general
+    plain = _once(F.from_json(text, _TEXT_MAP), lambda members: F.map_from_entries(_last_of_each_key(members)))
+    return F.when(text.rlike(_EVERYDAY_OBJECT), plain).otherwise(in_general)
 
 
 def _with_members(text: Column, members_type: str, use: Callable[[Column], Column]) -> Column:
@@ -55,8 +63,12 @@ def _with_members(text: Column, members_type: str, use: Callable[[Column], Colum
         items = document["items"]
         return F.when(document["fault"].isNull() & F.get(items, 1)["end"].isNotNull(), use(F.get(items, 0)))
 
-    # Passing the document through a lambda parses it once, however often it is mentioned.
-    return F.get(F.transform(F.array(parsed), if_complete), 0)
+    return _once(parsed, if_complete)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _last_of_each_key(members: Column) -> Column:
@@ -72,10 +84,11 @@ def _string_content(tagged: Column) -> Column:
 
 def _json_text(tagged: Column) -> Column:
     quoted = F.btrim(F.to_json(F.array(_string_content(tagged))), F.lit("[]"))
-    nested = _restore_surrogates(F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3"))
+    nested = F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3")
     return (
         F.when(tagged.startswith("|"), quoted)
         .when(tagged.endswith("|"), F.rtrim(tagged, F.lit("|")))
+        .when(tagged.contains(r"\uD"), _restore_surrogates(nested))
         .otherwise(nested)
     )
 

@@ -1,5 +1,7 @@
 """Small text expressions shared by ingestion and analytics."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def is_filled(column: str) -> Column:
     return F.col(column) != ""
 
 
+def recode(text: Column, words: Mapping[str, str]) -> Column:
+    """``words[text]``, matching case and spaces exactly; null for other text."""
+    return F.try_element_at(F.create_map(*(F.lit(word) for pair in words.items() for word in pair)), text)
+
+
 def counterparty_label() -> Column:
     """What reports call an event's counterparty: its name or, if that is null, its id."""
     return F.coalesce("counterparty_name", "counterparty_id")
@@ -35,5 +42,8 @@ def fingerprint(*texts: Column) -> Column:
 
 
 def derived_uuid(*texts: Column) -> Column:
-    """A version 8 UUID determined by ``texts``, so that retried tasks and reruns agree on it."""
-    return F.regexp_replace(fingerprint(*texts), r"\A(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
+    """UUID-shaped text determined by ``texts``, so that retried tasks and reruns agree on it."""
+    digits = F.substring(fingerprint(*texts), 1, 32)
+    for position in (9, 14, 19, 24):
+        digits = F.overlay(digits, F.lit("-"), position, 0)
+    return digits

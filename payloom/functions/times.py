@@ -17,6 +17,7 @@ DAY = 24 * HOUR
 _OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _CLOCK = r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
 _ISO_TIME = rf"\A((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{_CLOCK}|\z))(?:Z|{_OFFSET})?\z"
+_EVERYDAY_ISO_TIME = r"\A2\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]0\d:[0-5]\d)\z"
 _DAY_FIRST_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})\z"
 _SHORT_INTEGER = r"\A *+[+-]?0*[0-9]{1,18} *+\z"
 
@@ -34,7 +35,8 @@ def parse_iso_time(text: Column) -> Column:
     as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
     ending = F.substring(text, -6, 6)
     minutes_ahead = F.when(ending.rlike(_OFFSET), ending.cast("interval hour to minute").cast("long"))
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - minutes_ahead.otherwise(0) * MINUTE)
+    in_general = F.timestamp_micros(F.unix_micros(as_if_utc) - minutes_ahead.otherwise(0) * MINUTE)
+    return F.when(text.rlike(_EVERYDAY_ISO_TIME), text.try_cast("timestamp")).otherwise(in_general)
 
 
 def parse_epoch_millis(text: Column) -> Column:

@@ -7,6 +7,7 @@ comma-separated codes of the broken rules, and gives *checked rows*. It never ra
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,7 @@ def is_currency_code(text: str) -> Column:
     return F.col(text).rlike(r"\A\p{L}{3}\z")
 
 
+@cache
 def _version_1_rules() -> Rules:
     return {
         **{f"missing:{field}": F.isnull(submitted(field)) for field in REQUIRED_FIELDS},
@@ -64,6 +66,7 @@ def _version_1_rules() -> Rules:
     }
 
 
+@cache
 def _version_2_rules() -> Rules:
     return {
         **_version_1_rules(),

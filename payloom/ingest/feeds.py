@@ -2,16 +2,17 @@
 
 Lines are first *aligned*: their cells, still text, are renamed to the event columns they fill. From
 there on all feeds share one layout and one plan, in which ``source_system`` picks the time format
-and the status words.
+and the status words. Its larger expressions depend on no input, so each is built only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import parse_amount
-from payloom.functions.text import derived_uuid, named
+from payloom.functions.text import derived_uuid, named, recode
 from payloom.ingest.contracts import error_codes, is_currency_code, is_valid, rules_of, submitted
 from payloom.operators.projection import union_all, with_costly_columns
 from payloom.schema import LATEST_VERSION
@@ -42,10 +43,14 @@ def by_feed(values: Mapping[Feed, Column]) -> Column:
 
 def align(lines: DataFrame, feed: Feed) -> DataFrame:
     """Align the lines of one feed. Null cells become empty text; other columns, such as ``row_id``, stay."""
+    return lines.select(*(named(name) for name in lines.columns if name not in feed.columns), *_aligned_cells(feed))
+
+
+@cache
+def _aligned_cells(feed: Feed) -> tuple[Column, ...]:
     empty, absent = F.lit(""), F.lit(None).cast("string")
     cells = {field: F.coalesce(named(name), empty) for name, field in feed.columns.items()}
-    return lines.select(
-        *(named(name) for name in lines.columns if name not in feed.columns),
+    return (
         F.lit(feed.source_system).alias("source_system"),
         *(cells.get(field, absent).alias(submitted(field)) for field in _ALIGNED_FIELDS),
     )
@@ -83,21 +88,20 @@ def lines_from_csv(spark: SparkSession, input_dir: str, multiline: bool = True)
 
 def normalize(lines: DataFrame) -> DataFrame:
     """Read the cells of aligned lines into canonical values. No row is dropped; what cannot be read is null."""
+    constants = {"raw_metadata": F.lit(None).cast("string"), "schema_version": F.lit(LATEST_VERSION)}
+    return with_costly_columns(lines, **_canonical_values()).withColumns(constants)
+
+
+@cache
+def _canonical_values() -> Mapping[str, Column]:
     raw_time, raw_status = F.col("raw_event_timestamp"), F.col("raw_status")
-    parsed = with_costly_columns(
-        lines,
-        amount=parse_amount(F.col("raw_amount")),
-        currency=F.upper("raw_currency"),
-        event_timestamp=by_feed({feed: feed.parse_time(raw_time) for feed in FEEDS}),
-        status=by_feed({feed: recode(raw_status, feed.statuses) for feed in FEEDS}),
-    )
-    return parsed.withColumns(
-        {
-            "payment_type": recode(F.col("source_system"), {f.source_system: f.payment_type for f in FEEDS}),
-            "raw_metadata": F.lit(None).cast("string"),
-            "schema_version": F.lit(LATEST_VERSION),
-        }
-    )
+    return {
+        "amount": parse_amount(F.col("raw_amount")),
+        "currency": F.upper("raw_currency"),
+        "event_timestamp": by_feed({feed: feed.parse_time(raw_time) for feed in FEEDS}),
+        "status": by_feed({feed: recode(raw_status, feed.statuses) for feed in FEEDS}),
+        "payment_type": by_feed({feed: F.lit(feed.payment_type) for feed in FEEDS}),
+    }
 
 
 def validate(normalized: DataFrame) -> DataFrame:
@@ -105,16 +109,17 @@ def validate(normalized: DataFrame) -> DataFrame:
 
     A line of the wrong width gets ``ragged_row`` alone, since its cells may be under the wrong names.
     """
-    codes = error_codes(
-        {
-            **rules_of(LATEST_VERSION),
-            "unmapped_status": F.isnull("status"),
-            "bad_currency": ~is_currency_code("currency"),
-        }
-    )
+    codes = _line_error_codes()
     if "ragged" in normalized.columns:
         codes = F.when(F.col("ragged"), "ragged_row").otherwise(codes)
-    return normalized.withColumn("error_codes", codes)
+    return with_costly_columns(normalized, error_codes=codes)
+
+
+@cache
+def _line_error_codes() -> Column:
+    """Feeds add a rule for their status words, and have their currency judged after upper-casing."""
+    feed_rules = {"unmapped_status": F.isnull("status"), "bad_currency": ~is_currency_code("currency")}
+    return error_codes({**rules_of(LATEST_VERSION), **feed_rules})
 
 
 def check(lines: DataFrame) -> DataFrame:
@@ -132,20 +137,24 @@ def with_event_id(lines: DataFrame) -> DataFrame:
 
     Rows that share an id are therefore copies of each other, and a rerun gives the same ids.
     """
-    place = [name for name in ("row_id", "file_id", "record_no") if name in lines.columns]
+    place = tuple(name for name in ("row_id", "file_id", "record_no") if name in lines.columns)
+    return lines.withColumn("event_id", _event_id(place))
+
+
+@cache
+def _event_id(place: tuple[str, ...]) -> Column:
     cells = [F.col(submitted(field)) for field in ("source_system", *_ALIGNED_FIELDS)]
-    return lines.withColumn("event_id", derived_uuid(*cells, F.concat_ws("/", *place)))
+    return derived_uuid(*cells, F.concat_ws("/", *place))
 
 
 def with_record(checked: DataFrame) -> DataFrame:
     """Give each rejected line a ``record``: its cells as a JSON object under the feed's own header names."""
+    return checked.withColumn("record", _rejected_record())
 
+
+@cache
+def _rejected_record() -> Column:
     def cells(feed: Feed) -> Column:
         return F.struct(*(F.col(submitted(field)).alias(name) for name, field in feed.columns.items()))
 
-    return checked.withColumn("record", F.when(~is_valid(), by_feed({feed: F.to_json(cells(feed)) for feed in FEEDS})))
-
-
-def recode(text: Column, words: Mapping[str, str]) -> Column:
-    """``words[text]``, matching case and spaces exactly; null for other text."""
-    return F.try_element_at(F.create_map(*(F.lit(word) for pair in words.items() for word in pair)), text)
+    return F.when(~is_valid(), by_feed({feed: F.to_json(cells(feed)) for feed in FEEDS}))

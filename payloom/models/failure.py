@@ -12,6 +12,7 @@ from payloom.models.scorecard import Scorecard, Traits, probability
 from payloom.schema import HOME_CURRENCY
 from payloom.sinks.output import write_table
 from payloom.sources import files
+from payloom.workspace import materialize
 
 _ATTEMPT = ("customer_id", "payment_type", "payment_method", "amount", "currency", "event_timestamp", "metadata__mcc_code")
 _SCORECARD_FILE = "_scorecard.json"
@@ -33,7 +34,7 @@ def train(attempts: DataFrame, path: str) -> None:
     adjustment in a table: how much more often they failed than the scorecard expected, shrunk towards
     zero where there is little evidence.
     """
-    traits = _traits()
+    traits, attempts = _traits(), materialize(attempts.drop("event_id"), "attempts")
     scorecard = Scorecard.fit(attempts, traits, F.col("failed"))
     expected = F.col("expected")
     excess, evidence = F.sum(F.col("failed").cast("int") - expected), F.sum(expected * (1 - expected))

@@ -4,8 +4,8 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from payloom.workspace import materialize_measured
 # For each trait's name, the expression that gives a row's level of it.
 Traits = Mapping[str, Column]
 
-_MOST_LEVELS = 2_000
+_MOST_LEVELS = 1_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Scorecard:
         """Learn the chance of ``outcome``. ``shrinkage`` pulls the weights of rarely seen levels towards zero.
 
         Examples with equal traits are merged into one weighted row in a single pass, and the solver
-        iterates over those rows only. The 2,000 most frequent levels get a weight of their own.
+        iterates over those rows only. The 1,000 most frequent levels get a weight of their own.
         """
         levels = F.array(*(F.concat(F.lit(f"{name}="), level.cast("string")) for name, level in traits.items()))
         merged = examples.groupBy(levels.alias("levels"), outcome.cast("int").alias("label")).count()
@@ -40,14 +40,16 @@ class Scorecard:
             total=exact_sum("count"),
             positive=exact_sum(F.col("count") * F.col("label")),
         )
-        frequent = cells.select(F.explode("levels").alias("level"), "count").groupBy("level").agg(F.sum("count").alias("n"))
-        vocabulary = [row.level for row in frequent.orderBy(F.desc("n"), "level").take(_MOST_LEVELS)]
-        if not vocabulary or seen["positive"] in (0, seen["total"]):
-            return cls(math.log((seen["positive"] + 0.5) / (seen["total"] - seen["positive"] + 0.5)), {})
+        uses = cells.select(F.explode("levels").alias("level"), "count").groupBy("level").agg(F.sum("count").alias("n"))
+        vocabulary = [row.level for row in uses.orderBy(F.desc("n"), "level").take(_MOST_LEVELS)]
+        positive, negative = seen["positive"], seen["total"] - seen["positive"]
+        if not (vocabulary and positive and negative):
+            return cls(math.log((positive + 0.5) / (negative + 0.5)), {})
 
-        encoded = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells)
-        solver = LogisticRegression(weightCol="count", regParam=shrinkage / seen["total"], standardization=False, tol=1e-4)
-        model = solver.fit(encoded)
+        # Newton steps need a handful of passes. This solver scales its penalty by the outcomes' total variance.
+        penalty = shrinkage / (positive * negative / seen["total"])
+        solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
+        model = solver.fit(CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells))
         weights: dict[str, dict[str, float]] = {}
         for entry, weight in zip(vocabulary, model.coefficients.toArray().tolist(), strict=True):
             name, _, level = entry.partition("=")

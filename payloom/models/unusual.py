@@ -13,6 +13,7 @@ from payloom.functions.text import counterparty_label, is_filled, tidy_name
 from payloom.functions.times import utc_hour_of_day
 from payloom.operators.latest import without_repeats
 from payloom.operators.running import with_position
+from payloom.schema import PAYMENT_KEY
 from payloom.workspace import materialize, run_together
 
 _PAYMENT = ("event_id", "customer_id", "payment_type", "counterparty", "amount", "currency", "event_timestamp", "status")
@@ -35,9 +36,9 @@ def score_payments(events: DataFrame, review_from: float = 8.0) -> DataFrame:
     ``main_reason`` names the largest surprise, and ``needs_review`` marks scores of ``review_from`` or more.
     Payments count with their latest row, so that reloading an odd one does not make it look habitual.
     """
-    described = without_repeats(events.where(is_filled("customer_id"))).withColumn("counterparty", counterparty_label())
+    labelled = events.where(is_filled("customer_id")).withColumn("counterparty", counterparty_label())
     payments = materialize(
-        described.select(
+        without_repeats(labelled.select(*_PAYMENT, *PAYMENT_KEY, "loaded_at")).select(
             *_PAYMENT,
             F.log1p(F.abs("amount")).alias("size"),
             F.floor(utc_hour_of_day("event_timestamp") / _HOURS_IN_PART_OF_DAY).alias("part_of_day"),

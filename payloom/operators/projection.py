@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are computed once per row, whatever is done with them later.
+    """Add columns that are computed once per row, whatever is done with them later.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so a
     parsed amount would be parsed again by every rule that mentions it. It copies nothing out of a
-    generator, and a generator of exactly one row costs next to nothing.
+    generator, and a generator of exactly one row costs next to nothing. Each column also gets a method
+    of its own in the generated code, which stays far below the size at which the JVM stops compiling.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    for name, column in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(column)))
+    return rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

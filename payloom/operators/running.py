@@ -6,22 +6,29 @@ scanned on its own, starting from a seed row that carries the aggregate of all s
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.operators.projection import union_all
 from payloom.workspace import materialize
 
-# One of F.sum, F.min and F.max, with the value it aggregates.
-Running = tuple[Callable[[str], Column], Column]
-
 CROWDED_ROWS = 100_000
 
 _PROBES_PER_CROWDED_KEY = 100
 _MOST_CROWDED_KEYS = 10_000
 
 
+class Running(NamedTuple):
+    """``fold``, one of ``F.sum``, ``F.min`` and ``F.max``, of ``value`` over rows that also agree in ``within``."""
+
+    fold: Callable[[str], Column]
+    value: Column
+    within: tuple[str, ...] = ()
+
+
 def find_crowded(rows: DataFrame, keys: Sequence[str], min_rows: int = CROWDED_ROWS) -> Column | None:
     """A condition that picks the keys with about ``min_rows`` rows or more; None if there are none.
 
@@ -31,10 +38,9 @@ def find_crowded(rows: DataFrame, keys: Sequence[str], min_rows: int = CROWDED_R
     """
     key = F.xxhash64(*keys)
     fraction = min(1.0, _PROBES_PER_CROWDED_KEY / min_rows)
-    probes = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    largest = probes.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count")).limit(_MOST_CROWDED_KEYS)
-    crowded = [row.key for row in largest.collect()]
-    return key.isin(crowded) if crowded else None
+    probes = rows.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
+    largest = probes.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)
+    return key.isin([row.key for row in largest]) if largest else None
 
 
 def with_running(
@@ -49,27 +55,45 @@ def with_running(
     ``order`` should tell a key's rows apart, so that even rows of one instant can be sliced.
     ``crowded`` is the result of :func:`find_crowded`.
     """
-    values = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
+    values = rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
     if crowded is None:
-        return _scan(values, Window.partitionBy(*keys).orderBy(*order), aggregates)
+        return _scan(values, keys, order, aggregates)
 
-    # Range bounds are drawn anew for each query; writing the slices fixes them for both uses below.
-    ranged = values.where(crowded).repartitionByRange(*keys, *order)
+    # Range bounds are drawn anew for each query; writing the slices fixes them for all uses below.
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.where(crowded).repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
-    totals = sliced.groupBy(*keys, "slice").agg(*(fold(name).alias(name) for name, (fold, _) in aggregates.items()))
-    seeds = _scan(totals, Window.partitionBy(*keys).orderBy("slice"), aggregates).withColumn("is_seed", F.lit(True))
-
-    together = union_all([values.where(~crowded), sliced, seeds])
-    within_slice = Window.partitionBy(*keys, "slice").orderBy(F.asc_nulls_last("is_seed"), *order)
-    return _scan(together, within_slice, aggregates).where(F.isnull("is_seed")).drop("slice", "is_seed")
+    seeds = [
+        _seeds(sliced, keys, within, {name: running for name, running in aggregates.items() if running.within == within})
+        for within in dict.fromkeys(running.within for running in aggregates.values())
+    ]
+    together = union_all([values.where(~crowded), sliced, *seeds])
+    scanned = _scan(together, [*keys, "slice"], [F.asc_nulls_last("is_seed"), *order], aggregates)
+    return scanned.where(F.isnull("is_seed")).drop("slice", "is_seed")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without the single task that a global ``row_number`` needs."""
-    counted = with_running(rows, [], order, {name: (F.sum, F.lit(1))}, crowded=F.lit(True))
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    numbered = rows.orderBy(*order).withColumns({"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    sliced = materialize(numbered, "positions")
+    extents = sorted(sliced.groupBy("slice").agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in extents), initial=1)
+    shifts = {number: start - lowest for (number, lowest, _), start in zip(extents, starts)}
+    by_slice = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    return sliced.withColumn(name, F.col(name) + F.get(by_slice, "slice")).drop("slice")
 
 
-def _scan(rows: DataFrame, window: WindowSpec, aggregates: Mapping[str, Running]) -> DataFrame:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: fold(name).over(earlier) for name, (fold, _) in aggregates.items()})
+def _seeds(sliced: DataFrame, keys: Sequence[str], within: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    totals = [running.fold(name).alias(name) for name, running in aggregates.items()]
+    per_slice = sliced.groupBy(*keys, *within, "slice").agg(*totals)
+    return _scan(per_slice, keys, ["slice"], aggregates).withColumn("is_seed", F.lit(True))
+
+
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    def over_earlier_rows(name: str, running: Running) -> Column:
+        in_order = Window.partitionBy(*keys, *running.within).orderBy(*order)
+        return running.fold(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    return rows.withColumns({name: over_earlier_rows(name, running) for name, running in aggregates.items()})

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.operators.running import with_running
+from payloom.operators.running import Running, with_running
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,7 @@ def with_trailing_sums(
     """
     if crowded is None:
         return _by_differences(rows, key, time, sums)
-    swept = rows.where(crowded)
-    for within in dict.fromkeys(total.within for total in sums.values()):
-        alike = {name: total for name, total in sums.items() if total.within == within}
-        swept = _by_sweep(swept, [key, *within], time, row_id, alike)
+    swept = _by_sweep(rows.where(crowded), key, time, row_id, sums)
     return _by_differences(rows.where(~crowded), key, time, sums).unionByName(swept)
 
 
@@ -50,12 +47,13 @@ def _by_differences(rows: DataFrame, key: str, time: str, sums: Mapping[str, Tra
     return timed.withColumns({name: trailing(total) for name, total in sums.items()}).drop("at")
 
 
-def _by_sweep(rows: DataFrame, keys: list[str], time: str, row_id: str, sums: Mapping[str, TrailingSum]) -> DataFrame:
+def _by_sweep(rows: DataFrame, key: str, time: str, row_id: str, sums: Mapping[str, TrailingSum]) -> DataFrame:
     """Each row adds its values at its own time and takes them back a length later.
 
     The running total of these changes at a row's time is its trailing sum, and running totals can be
     sliced. The row itself rides along as a reading that sorts after all changes of its instant.
     """
+    keys = list(dict.fromkeys([key, *(column for total in sums.values() for column in total.within)]))
     at, row = F.unix_micros(time), F.struct(*(name for name in rows.columns if name not in keys))
     zero = F.lit(0)
 
@@ -74,6 +72,6 @@ def _by_sweep(rows: DataFrame, keys: list[str], time: str, row_id: str, sums: Ma
         for length in sorted({total.length for total in sums.values()})
     ]
     marks = rows.select(*keys, F.hash(row_id).alias("tie"), F.inline(F.array(arrival, *expiries, mark(at, {}))))
-    totals = {name: (F.sum, F.col(name)) for name in sums}
-    swept = with_running(marks, keys, ["at", "is_reading", "tie"], totals, crowded=F.lit(True))
+    totals = {name: Running(F.sum, F.col(name), total.within) for name, total in sums.items()}
+    swept = with_running(marks, [key], ["at", "is_reading", "tie"], totals, crowded=F.lit(True))
     return swept.where("is_reading").select(*keys, "row.*", *sums)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import money_sum
+from payloom.functions.text import recode
 from payloom.functions.times import utc_date, utc_now
 from payloom.ingest import feeds
 from payloom.ingest.contracts import is_valid, split_valid_rejected
@@ -68,7 +69,7 @@ def _mend_spelling(lines: DataFrame) -> DataFrame:
     folded = F.translate(status, string.ascii_uppercase, string.ascii_lowercase)
 
     def own_word(feed: Feed) -> Column:
-        return feeds.recode(folded, {word.lower(): word for word in feed.statuses})
+        return recode(folded, {word.lower(): word for word in feed.statuses})
 
     mended = F.coalesce(feeds.by_feed({feed: own_word(feed) for feed in FEEDS}), status)
     return lines.withColumns({"raw_status": mended, "raw_currency": currency})

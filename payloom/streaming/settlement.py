@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
-from payloom.functions.text import is_filled
+from payloom.functions.text import is_filled, recode
 from payloom.functions.times import HOUR, micros_between
-from payloom.ingest.feeds import recode
 from payloom.operators.salting import with_group_totals
 from payloom.schema import TEXT, layout
 from payloom.sinks.keyed_table import KeyedTable

@@ -13,7 +13,7 @@ from payloom.analytics.merchants import name_groups
 from payloom.operators.components import connected_components
 from payloom.operators.pagerank import pagerank
 from payloom.operators.percentiles import exact_percentiles
-from payloom.operators.running import find_crowded, with_position, with_running
+from payloom.operators.running import Running, find_crowded, with_position, with_running
 from payloom.operators.salting import with_group_totals
 from tests.support import assert_same_rows, assert_same_table, event, tuples_of
 
@@ -42,8 +42,8 @@ def test_only_large_keys_are_crowded(lopsided):
 
 def test_sliced_scans_equal_plain_windows_and_spread_the_crowded_key(lopsided, configure):
     configure(UNMERGED_PARTITIONS)
-    rare = F.when(F.col("id") % 9000 == 2, F.col("id"))
-    aggregates = {"sum": (F.sum, F.col("value")), "last": (F.max, F.array("id")), "rare": (F.min, rare)}
+    rare = Running(F.min, F.when(F.col("id") % 9000 == 2, F.col("id")), within=("value",))
+    aggregates = {"sum": Running(F.sum, F.col("value")), "last": Running(F.max, F.array("id")), "rare": rare}
     plain = with_running(lopsided, ["key"], ["at", "id"], aggregates, crowded=None)
     sliced = with_running(lopsided, ["key"], ["at", "id"], aggregates, find_crowded(lopsided, ["key"], 2_000))
     assert_same_table(sliced, plain)

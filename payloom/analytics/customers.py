@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payloom.analytics.selections import completed, customer_activity, with_counterparty
 from payloom.functions.amounts import money_sum
-from payloom.functions.text import is_filled
+from payloom.functions.text import commonest, is_filled
 from payloom.functions.times import DAY, micros_between, month_number, utc_month
 
 _SPEND_COLUMNS = {"card_transaction": "card_spend", "transfer": "transfer_spend", "bill_payment": "bill_spend"}
@@ -46,7 +46,7 @@ def customer_360(events: DataFrame) -> DataFrame:
         ),
     )
     visits = with_counterparty(customer_activity(events)).groupBy("customer_id", "counterparty").count()
-    favourite = F.min(F.struct(F.negative("count"), "counterparty"))["counterparty"]
+    favourite = commonest("counterparty", "count")
     return profiles.join(visits.groupBy("customer_id").agg(favourite.alias("top_counterparty")), "customer_id", "left")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.functions.text import is_filled, tidy_name
+from payloom.functions.text import commonest, is_filled, tidy_name
 from payloom.operators.components import connected_components
 from payloom.operators.salting import with_group_totals
 from payloom.workspace import materialize
@@ -24,7 +24,7 @@ def name_groups(events: DataFrame) -> DataFrame:
         names.join(groups, "form_id", "left").withColumn("component", F.coalesce("component", "form_id")),
         ["component"],
         spread_by=["counterparty_name"],
-        group_name=F.min(F.struct(F.negative("txn_count"), "counterparty_name"))["counterparty_name"],
+        group_name=commonest("counterparty_name", "txn_count"),
         group_txn_count=F.sum("txn_count"),
     )
     return members.select("counterparty_name", "txn_count", "group_name", "group_txn_count")

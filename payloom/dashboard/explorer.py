@@ -13,7 +13,16 @@ from payloom.functions.text import named
 from payloom.functions.times import utc_date
 
 # The columns that a preview shows unless others are chosen.
-PREVIEW_COLUMNS = ("event_id", "source_system", "customer_id", "amt", "currency", "status", "payment_type", "event_date")
+PREVIEW_COLUMNS = (
+    "event_id",
+    "source_system",
+    "customer_id",
+    "amt",
+    "currency",
+    "status",
+    "payment_type",
+    "event_date",
+)
 
 # The mean is rounded from the exact sum; round(avg(amount), 2) would round twice.
 DEFAULT_STATEMENT = """

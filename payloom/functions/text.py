@@ -31,6 +31,11 @@ def tidy_name(name: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
 
 
+def commonest(value: str, weight: str) -> Column:
+    """Aggregate: the ``value`` with the greatest ``weight``; ties go to the smallest in code point order."""
+    return F.min(F.struct(F.negative(weight), value))[value]
+
+
 def fingerprint(*texts: Column) -> Column:
     """A SHA-256 digest, in hexadecimal, that differs whenever any of ``texts`` does.
 

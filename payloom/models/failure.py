@@ -14,7 +14,15 @@ from payloom.sinks.output import write_table
 from payloom.sources import files
 from payloom.workspace import materialize
 
-_ATTEMPT = ("customer_id", "payment_type", "payment_method", "amount", "currency", "event_timestamp", "metadata__mcc_code")
+_ATTEMPT = (
+    "customer_id",
+    "payment_type",
+    "payment_method",
+    "amount",
+    "currency",
+    "event_timestamp",
+    "metadata__mcc_code",
+)
 _SCORECARD_FILE = "_scorecard.json"
 
 # A customer's own record moves the log-odds by a standard deviation of about 1 / sqrt of this.

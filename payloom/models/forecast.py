@@ -12,34 +12,49 @@ from payloom.workspace import materialize
 # The median absolute deviation times this estimates the standard deviation of normal noise.
 _MAD_TO_DEVIATION = 1.4826
 _OUTLIER_DEVIATIONS = 3
+_WEEKS_REMEMBERED = 16
 
 
 def forecast_daily_counts(events: DataFrame, learn_through: date, days_ahead: int = 14) -> DataFrame:
-    """Forecast the ``days_ahead`` after ``learn_through``, beside the actual counts and the plain mean.
+    """Forecast the ``days_ahead`` after ``learn_through``, beside the actual counts and the mean until then.
 
-    The forecast is a straight-line trend times a factor for the day of the week. Counts far from their
-    weekday's median are pulled in first, so that a day that was loaded twice does not bend the line.
+    The forecast is a straight-line trend over the last sixteen weeks, times a factor for the day of
+    the week.
     """
     per_day = events.groupBy("payment_type", utc_date("event_timestamp").alias("day"))
     daily = materialize(per_day.agg(F.count("*").alias("actual_count")), "daily")
-    learning = F.col("day") <= learn_through
-    known = daily.join(daily.where(learning), "payment_type", "semi")
-    first_day, last_day = daily.agg(F.min("day")).scalar(), F.lit(learn_through + timedelta(days=days_ahead))
-    series = fill_calendar(known, ["payment_type"], "day", first_day, last_day)
+    day, count = F.col("day"), F.col("actual_count")
+    known = daily.join(daily.where(day <= learn_through), "payment_type", "semi")
+    first_day, last_day = daily.agg(F.min(day)).scalar(), F.lit(learn_through + timedelta(days=days_ahead))
+
+    remembered = (day > learn_through - timedelta(weeks=_WEEKS_REMEMBERED)) & (day <= learn_through)
+    baseline = F.avg(F.when(day <= learn_through, count)).over(Window.partitionBy("payment_type"))
+    series = fill_calendar(known, ["payment_type"], "day", first_day, last_day).withColumns(
+        {"seen": F.when(remembered, count), "weekday": F.dayofweek(day), "baseline_count": baseline}
+    )
+    return (
+        _extrapolate(_tame_outliers(series))
+        .where(day > learn_through)
+        .select("payment_type", day.alias("forecast_date"), count, "baseline_count", "forecast_count")
+    )
 
-    product, weekday = Window.partitionBy("payment_type"), Window.partitionBy("payment_type", F.dayofweek("day"))
-    seen, usual, tamed, trend = F.when(learning, F.col("actual_count")), F.col("usual"), F.col("tamed"), F.col("trend")
+
+def _tame_outliers(series: DataFrame) -> DataFrame:
+    """Pull in counts far from their weekday's median, so that a day that was loaded twice does not bend the line."""
+    weekday, seen, usual = Window.partitionBy("payment_type", "weekday"), F.col("seen"), F.col("usual")
     noise = F.greatest(F.median(F.abs(seen - usual)).over(weekday) * _MAD_TO_DEVIATION, F.sqrt(usual + 1))
-    reach, time = F.col("noise") * _OUTLIER_DEVIATIONS, F.datediff("day", F.lit(learn_through))
-    line = F.regr_intercept(tamed, time).over(product) + F.regr_slope(tamed, time).over(product) * time
-    weekday_factor = F.try_divide(F.sum(tamed).over(weekday), F.sum(F.when(learning, trend)).over(weekday))
+    tamed = F.least(F.greatest(seen, usual - F.col("reach")), usual + F.col("reach"))
     return (
         series.withColumn("usual", F.median(seen).over(weekday))
-        .withColumn("noise", noise)
-        .withColumn("tamed", F.when(learning, F.least(F.greatest(seen, usual - reach), usual + reach)))
-        .withColumn("trend", F.greatest(F.coalesce(line, F.avg(tamed).over(product)), F.lit(0.0)))
-        .withColumn("baseline_count", F.avg(seen).over(product))
-        .withColumn("forecast_count", trend * F.coalesce(weekday_factor, F.lit(1.0)))
-        .where(~learning)
-        .select("payment_type", F.col("day").alias("forecast_date"), "actual_count", "baseline_count", "forecast_count")
+        .withColumn("reach", noise * _OUTLIER_DEVIATIONS)
+        .withColumn("seen", F.when(seen.isNotNull(), tamed))
     )
+
+
+def _extrapolate(series: DataFrame) -> DataFrame:
+    product, weekday = Window.partitionBy("payment_type"), Window.partitionBy("payment_type", "weekday")
+    seen, trend, time = F.col("seen"), F.col("trend"), F.unix_date("day")
+    line = F.regr_intercept(seen, time).over(product) + F.regr_slope(seen, time).over(product) * time
+    factor = F.try_divide(F.sum(seen).over(weekday), F.sum(F.when(seen.isNotNull(), trend)).over(weekday))
+    trended = series.withColumn("trend", F.greatest(F.coalesce(line, F.avg(seen).over(product)), F.lit(0.0)))
+    return trended.withColumn("forecast_count", trend * F.coalesce(factor, F.lit(1.0)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.analytics.selections import each_event_once
-from payloom.functions.text import is_filled, tidy_name
+from payloom.functions.text import commonest, is_filled, tidy_name
 from payloom.operators.projection import union_all
 from payloom.workspace import materialize, run_together
 
@@ -47,16 +47,16 @@ def predict_categories(examples: DataFrame, targets: DataFrame) -> DataFrame:
     elected = _winners(union_all([by_fragment, by_name]), "counterparty_name", F.col("weight"))
     guesses = materialize(elected.select("counterparty_name", F.col("mcc_code").alias("guess")), "guesses")
 
-    commonest = known.groupBy("mcc_code").count().agg(F.min(F.struct(F.negative("count"), "mcc_code"))["mcc_code"])
+    fallback = known.groupBy("mcc_code").count().agg(commonest("mcc_code", "count"))
     guessed = targets.join(guesses, "counterparty_name", "left")
-    return guessed.select(*targets.columns, F.coalesce("guess", commonest.scalar()).alias("predicted_mcc"))
+    return guessed.select(*targets.columns, F.coalesce("guess", fallback.scalar()).alias("predicted_mcc"))
 
 
 def _winners(votes: DataFrame, key: str, weight: Column) -> DataFrame:
     """For each ``key``, the code with the most weight, that weight as ``backing``, and all weight as ``votes``."""
     tallies = votes.groupBy(key, "mcc_code").agg(F.sum(weight).alias("tally"))
     return tallies.groupBy(key).agg(
-        F.min(F.struct(F.negative("tally"), "mcc_code"))["mcc_code"].alias("mcc_code"),
+        commonest("mcc_code", "tally").alias("mcc_code"),
         F.max("tally").alias("backing"),
         F.sum("tally").alias("votes"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum
-from payloom.workspace import materialize_measured
+from payloom.workspace import cached, materialize_measured
 
 # For each trait's name, the expression that gives a row's level of it.
 Traits = Mapping[str, Column]
@@ -49,7 +49,8 @@ class Scorecard:
         # Newton steps need a handful of passes. This solver scales its penalty by the outcomes' total variance.
         penalty = shrinkage / (positive * negative / seen["total"])
         solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
-        model = solver.fit(CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells))
+        with cached(CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells)) as encoded:
+            model = solver.fit(encoded)
         weights: dict[str, dict[str, float]] = {}
         for entry, weight in zip(vocabulary, model.coefficients.toArray().tolist(), strict=True):
             name, _, level = entry.partition("=")

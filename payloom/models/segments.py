@@ -39,9 +39,8 @@ def segment_customers(events: DataFrame, segments: int = 5, starts: int = 3, see
     can settle badly, so the tightest of several ``starts`` is kept.
     """
     axes = [F.log("txn_count"), F.log1p(F.abs("avg_amount")), *map(F.col, [*_SHARE_COLUMNS.values(), "foreign_share"])]
-    habits, spread = materialize_measured(
-        customer_habits(events), "habits", means=F.array(*map(F.avg, axes)), deviations=F.array(*map(F.stddev_pop, axes))
-    )
+    means, deviations = (F.array(*map(measure, axes)) for measure in (F.avg, F.stddev_pop))
+    habits, spread = materialize_measured(customer_habits(events), "habits", means=means, deviations=deviations)
     scaled = [
         (axis - mean) / deviation if (deviation or 0) > _CONSTANT_BELOW else F.lit(0.0)
         for axis, mean, deviation in zip(axes, spread["means"], spread["deviations"], strict=True)

@@ -16,7 +16,16 @@ from payloom.operators.running import with_position
 from payloom.schema import PAYMENT_KEY
 from payloom.workspace import materialize, run_together
 
-_PAYMENT = ("event_id", "customer_id", "payment_type", "counterparty", "amount", "currency", "event_timestamp", "status")
+_PAYMENT = (
+    "event_id",
+    "customer_id",
+    "payment_type",
+    "counterparty",
+    "amount",
+    "currency",
+    "event_timestamp",
+    "status",
+)
 _CELL = ["customer_id", "payment_type", "currency", "part_of_day"]
 _REASONS = ("amount", "time", "currency", "counterparty")
 
@@ -106,7 +115,7 @@ def _rarity_surprise(frequency: str) -> Column:
 
 
 def _amount_surprise() -> Column:
-    """How unlikely so large an amount is, given the customer's other payments of the kind. Small ones are no surprise."""
+    """How unlikely so large an amount is, given the customer's other such payments. A small one is no surprise."""
     size, others = F.col("size"), F.col("weight") - 1
     mean = (F.col("sizes") - size) / others
     variance = F.greatest((F.col("squares") - size * size) / others - mean * mean, F.lit(_LEAST_VARIANCE))

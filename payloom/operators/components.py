@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from payloom.workspace import materialize, materialize_measured
 
+# While priorities are kept, large clusters hold the lowest ones and swallow their neighbours at once.
+# Drawing them anew now and then keeps the guarantee for any shape of graph.
+_STEPS_PER_DRAW = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node of the undirected ``links`` (two non-null columns) as ``node`` and ``component``.
@@ -18,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining, count = _simplified(links.toDF("a", "b"))
     merges = []
     while count:
-        leaders = materialize(_choose_leaders(remaining, seed=len(merges)), "leaders")
+        leaders = materialize(_choose_leaders(remaining, seed=len(merges) // _STEPS_PER_DRAW), "leaders")
         merges.append(leaders)
         contracted = remaining.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
         remaining, count = _simplified(contracted.select("leader_a", "leader_b").toDF("a", "b"))

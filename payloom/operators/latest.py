@@ -12,6 +12,9 @@ from payloom.schema import PAYMENT_KEY
 LOAD_ORDER = ("loaded_at", "event_id")
 ARRIVAL_ORDER = ("landed_at", "row_id")
 
+# A payment key under which events without a source id belong together only if their event id is equal.
+PAYMENT_OR_EVENT = (*PAYMENT_KEY, "own_id")
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's row with the greatest ``order`` values, plus any aggregate ``totals`` over all its rows.
@@ -33,11 +36,12 @@ def current_payments(events: DataFrame, columns: Sequence[str], order: Sequence[
     return latest_per_key(identified, PAYMENT_KEY, order).select(*wanted)
 
 
-def without_repeats(events: DataFrame) -> DataFrame:
-    """Each payment's latest event, with the number of rows it stands for as ``copies``.
+def with_own_id(events: DataFrame) -> DataFrame:
+    """Add the last column of ``PAYMENT_OR_EVENT``: the event id of an event that has no source id."""
+    return events.withColumn("own_id", F.when(~is_filled("source_event_id"), F.col("event_id")))
 
-    Events without a source id belong together only if their event id is equal.
-    """
-    own_id = F.when(~is_filled("source_event_id"), F.col("event_id"))
-    keyed = events.drop("copies").withColumn("own_id", own_id)
-    return latest_per_key(keyed, [*PAYMENT_KEY, "own_id"], LOAD_ORDER, copies=F.count("*")).drop("own_id")
+
+def without_repeats(events: DataFrame) -> DataFrame:
+    """Each payment's latest event, with the number of rows it stands for as ``copies``."""
+    keyed = with_own_id(events.drop("copies"))
+    return latest_per_key(keyed, PAYMENT_OR_EVENT, LOAD_ORDER, copies=F.count("*")).drop("own_id")

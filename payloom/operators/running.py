@@ -63,10 +63,8 @@ def with_running(
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = values.where(crowded).repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
-    seeds = [
-        _seeds(sliced, keys, within, {name: running for name, running in aggregates.items() if running.within == within})
-        for within in dict.fromkeys(running.within for running in aggregates.values())
-    ]
+    groupings = dict.fromkeys(running.within for running in aggregates.values())
+    seeds = [_seeds(sliced, keys, within, aggregates) for within in groupings]
     together = union_all([values.where(~crowded), sliced, *seeds])
     scanned = _scan(together, [*keys, "slice"], [F.asc_nulls_last("is_seed"), *order], aggregates)
     return scanned.where(F.isnull("is_seed")).drop("slice", "is_seed")
@@ -74,8 +72,8 @@ def with_running(
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without the single task that a global ``row_number`` needs."""
-    numbered = rows.orderBy(*order).withColumns({"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    sliced = materialize(numbered, "positions")
+    within_slice = {"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(within_slice), "positions")
     extents = sorted(sliced.groupBy("slice").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = {number: start - lowest for (number, lowest, _), start in zip(extents, starts)}
@@ -83,10 +81,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return sliced.withColumn(name, F.col(name) + F.get(by_slice, "slice")).drop("slice")
 
 
-def _seeds(sliced: DataFrame, keys: Sequence[str], within: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    totals = [running.fold(name).alias(name) for name, running in aggregates.items()]
+def _seeds(
+    sliced: DataFrame, keys: Sequence[str], within: tuple[str, ...], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    alike = {name: running for name, running in aggregates.items() if running.within == within}
+    totals = [running.fold(name).alias(name) for name, running in alike.items()]
     per_slice = sliced.groupBy(*keys, *within, "slice").agg(*totals)
-    return _scan(per_slice, keys, ["slice"], aggregates).withColumn("is_seed", F.lit(True))
+    return _scan(per_slice, keys, ["slice"], alike).withColumn("is_seed", F.lit(True))
 
 
 def _scan(

@@ -82,7 +82,9 @@ def load_csv_feeds(
     return load_feeds(feeds.lines_from_csv(spark, input_dir, multiline), destination, mode, strict)
 
 
-def load_feeds(lines: DataFrame, destination: Destination, mode: LoadMode = "replace", strict: bool = False) -> LoadStats:
+def load_feeds(
+    lines: DataFrame, destination: Destination, mode: LoadMode = "replace", strict: bool = False
+) -> LoadStats:
     """Load aligned feed lines and export the whole table as the snapshot."""
     return load_checked(ready_to_store(feeds.check(lines)), STORED_EVENT.names, destination, mode, strict, export=True)
 
@@ -97,7 +99,16 @@ def load_records(
 
 def ready_to_store(checked_lines: DataFrame) -> DataFrame:
     """Add what the table and the dead letters need: ``event_id``, ``loaded_at`` and a rejected line's ``record``."""
-    return feeds.with_record(feeds.with_event_id(checked_lines)).withColumn("loaded_at", F.lit(utc_now()))
+    return feeds.with_record(feeds.with_event_id(with_load_time(checked_lines)))
+
+
+def with_load_time(rows: DataFrame) -> DataFrame:
+    """Stamp ``rows`` with the current time as ``loaded_at``.
+
+    A bare literal would become part of the generated code, which each batch of a stream would then
+    have to compile and warm up again. An array is passed to that code as data.
+    """
+    return rows.withColumn("loaded_at", F.explode(F.array(F.lit(utc_now()))))
 
 
 def stored_events(lines: DataFrame) -> DataFrame:
@@ -128,9 +139,14 @@ def load_checked(
 
 
 def write_outputs(
-    events: DataFrame, letters: DataFrame, counts: dict[str, int], destination: Destination, mode: LoadMode, export: bool
+    events: DataFrame,
+    letters: DataFrame,
+    counts: dict[str, int],
+    destination: Destination,
+    mode: LoadMode,
+    export: bool,
 ) -> LoadStats:
-    """Write dead letters, table, snapshot and ``load_report.json``. Without events, table and snapshot stay as they are."""
+    """Write dead letters, table, snapshot and ``load_report.json``. Without events, table and snapshot stay."""
     spark = events.sparkSession
 
     def write_table() -> None:
@@ -142,5 +158,5 @@ def write_outputs(
     run_together(spark, write_table, lambda: write_dead_letters(letters, destination.dead_letters))
     stats = LoadStats(**counts, timestamp=utc_now().isoformat())
     files.write_json(spark, destination.path("load_report.json"), asdict(stats))
-    log.info("Loaded %d of %d rows into %s; %d were rejected.", stats.valid, stats.total, destination.table, stats.errors)
+    log.info("Loaded %d rows into %s and rejected %d.", stats.valid, destination.table, stats.errors)
     return stats

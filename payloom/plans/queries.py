@@ -71,8 +71,8 @@ def load_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str |
     for batch in batches[len(table.additions()) :]:
         table.append(batch)
 
-    stored, original = table.read(), table.additions()[0].names
-    columns = [F.struct(F.lit(name), F.lit(name not in original), F.count("*"), F.count(name)) for name in stored.columns]
+    stored, original, rows = table.read(), table.additions()[0].names, F.count("*")
+    columns = [F.struct(F.lit(name), F.lit(name not in original), rows, F.count(name)) for name in stored.columns]
     per_version = stored.groupBy("schema_version").agg(F.array(*columns).alias("columns"))
     described = F.inline("columns").alias("column_name", "added", "row_count", "filled_count")
     return per_version.select("schema_version", described)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from payloom.functions.amounts import money_sum
 from payloom.functions.text import recode
-from payloom.functions.times import utc_date, utc_now
+from payloom.functions.times import utc_date
 from payloom.ingest import feeds
 from payloom.ingest.contracts import is_valid, split_valid_rejected
 from payloom.operators.latest import ARRIVAL_ORDER, LOAD_ORDER, current_payments
 from payloom.operators.projection import with_costly_columns
-from payloom.plans.load import Destination, stored_events
+from payloom.plans.load import Destination, stored_events, with_load_time
 from payloom.schema import PAYMENT_KEY, STORED_EVENT
 from payloom.sinks.dead_letters import as_dead_letters, origin_columns, write_dead_letters
 from payloom.sinks.event_table import read_event_table, replace_days, write_events
@@ -40,14 +40,14 @@ def replay(letters: DataFrame, destination: Destination) -> DataFrame:
     )
     kept = [*origin, "old_error_codes", "record"]
     lines = feeds.align_mixed(cells, lambda _, name: F.col("cells")[name], keep=[*kept, "ragged"])
-    checked = feeds.check(_mend_spelling(feeds.with_event_id(lines))).withColumn("loaded_at", F.lit(utc_now()))
+    checked = with_load_time(feeds.check(_mend_spelling(feeds.with_event_id(lines))))
     outcomes = materialize(checked.select(*kept, "error_codes", *STORED_EVENT.names), "replay")
 
     recovered, unrecovered = split_valid_rejected(outcomes)
     events = recovered.select(*STORED_EVENT.names, utc_date("event_timestamp").alias("event_date"))
     days = [day for (day,) in events.select("event_date").distinct().collect()]
-    loaded = read_event_table(spark, destination.table).where(F.col("event_date").isin(days))
-    new_events = events.join(loaded.select("event_id").distinct(), "event_id", "anti")
+    stored = read_event_table(spark, destination.table).where(F.col("event_date").isin(days)).select("event_id")
+    new_events = events.join(stored.join(events, "event_id", "semi"), "event_id", "anti")
     run_together(
         spark,
         lambda: write_events(new_events, destination.table, "append"),

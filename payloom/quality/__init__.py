@@ -1 +1 @@
-"""Monitoring what producers send: gaps, drift, delays and broken rules."""
+"""Monitoring what producers send and loads store: gaps, drift, delays, repeats and broken rules."""

@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum
-from payloom.functions.times import SECOND, micros_between, utc_date, whole_units
+from payloom.functions.times import HOUR, SECOND, micros_between, utc_date, whole_units
 from payloom.ingest.contracts import is_valid
 from payloom.ingest.landed_files import inspect_headers
 from payloom.operators.percentiles import exact_percentiles
 from payloom.operators.projection import union_all
 from payloom.sources.feeds import Feed
+from payloom.workspace import materialize
 
 
 def column_profile(lines: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -93,3 +94,24 @@ def contract_violations(checked: DataFrame) -> DataFrame:
             F.min("record_id").alias("example_record_id"),
         )
     )
+
+
+def delivery_gaps(lines: DataFrame, min_hours: int = 1) -> DataFrame:
+    """The stretches of at least ``min_hours`` whole UTC hours in which a feed delivered nothing.
+
+    A silent feed produces no rejects and no late rows, so no other report shows it. A gap is ``ongoing`` if
+    the feed has not resumed by the last hour in which any feed delivered.
+    """
+    hour = F.col("hour")
+    deliveries = lines.select("source_system", whole_units(F.unix_micros("landed_at"), HOUR).alias("hour")).distinct()
+    hours = materialize(deliveries, "hours")
+    resumed = F.lead(hour).over(Window.partitionBy("source_system").orderBy(hour))
+    end = F.coalesce("resumed", hours.agg(F.max(hour) + 1).scalar())
+    gaps = hours.withColumn("resumed", resumed).select(
+        "source_system",
+        F.timestamp_micros((hour + 1) * HOUR).alias("silent_from"),
+        F.timestamp_micros(end * HOUR).alias("silent_until"),
+        (end - hour - 1).alias("silent_hours"),
+        F.isnull("resumed").alias("ongoing"),
+    )
+    return gaps.where(F.col("silent_hours") >= min_hours)

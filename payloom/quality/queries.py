@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.ingest import feeds, records
-from payloom.quality import monitors
+from payloom.quality import history, monitors
 from payloom.sources.feeds import FEEDS
-from payloom.sources.tables import read_table
+from payloom.sources.tables import read_history, read_table
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,18 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for which submitted records are rejected, counted day by day."""
     return monitors.contract_violations(records.upgrade(read_table(spark, data_dir, "event_records")))
+
+
+def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of whole hours in which a feed delivered nothing, including any that still last."""
+    return monitors.delivery_gaps(feeds.lines_from_tables(spark, data_dir))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each day's loads were new payments, and how many came from retries and reruns."""
+    return history.load_audit(read_history(spark, data_dir))
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that differ only in case or spacing, each with the usual spelling to merge it into."""
+    return history.customer_id_variants(read_history(spark, data_dir))

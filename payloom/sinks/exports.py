@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from payloom.schema import EVENT_V2, TEXT, layout
 from payloom.sinks.output import replacing
@@ -28,8 +28,12 @@ _CSV = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` with ``rows`` as headed UTF-8 CSV files, quotes doubled."""
-    replacing(rows, path).options(**_CSV).format("csv").save()
+    """Replace the export at ``path`` with ``rows`` as headed UTF-8 CSV files, quotes doubled.
+
+    A map, such as free-form metadata, is written as JSON text.
+    """
+    maps = {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, MapType)}
+    replacing(rows.withColumns(maps), path).options(**_CSV).format("csv").save()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from payloom.errors import UnsafeOutputError
 from payloom.sources import files
 
-_SPARK_OUTPUT = re.compile(r"part-.*|\..*\.crc|\.spark-staging-.*|_SUCCESS|_temporary|_\w+\.json|\w+=.*")
+_SPARK_OUTPUT = re.compile(r"part-.*|\..*\.crc|\.spark-staging-.*|_[\w-]+(\.json)?|\w+=.*")
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:

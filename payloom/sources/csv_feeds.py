@@ -1,6 +1,8 @@
 """Reading feeds that are delivered as headed CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.errors import FeedError
@@ -23,21 +25,44 @@ def read_csv_feed(spark: SparkSession, input_dir: str, feed: Feed, multiline: bo
     file in one task. Turn it off for producers that send none, and Spark splits large files.
     """
     path = files.join(input_dir, feed.file_name)
-    if not files.names_in(spark, path):
+    if not files.exists(spark, path):
         raise FeedError(f"The {feed.source_system} feed is missing: there is nothing at {path}.")
-    options = {**DOUBLED_QUOTES, "header": True, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
+    text = spark.read.text(path, lineSep="\n")
+    (first_line,) = text.where(~F.col("value").isin("", "\r")).first() or [""]
+    header = next(csv.reader(first_line.splitlines()), [])
     missing = [name for name in feed.columns if name not in header]
     if missing:
         raise FeedError(f"The header of {path} lacks {', '.join(missing)}.")
 
+    # Spark can compare each file's header with the schema, provided that the names can be column names.
+    several_files = len(text.inputFiles()) > 1
+    if several_files and len({name.lower() for name in header if name}) < len(header):
+        raise FeedError(f"The header of {path} has blank or repeated names. Load its files as landed files.")
+    names = list(header) if several_files else [f"cell_{position}" for position in range(len(header))]
+    keeps_cr = multiline and first_line.endswith("\r")
+    if keeps_cr and not first_line.endswith('"\r'):
+        names[-1] += "\r"
+
     # With column pruning the reader would not notice that a line has too few or too many cells.
-    lines = (
-        spark.read.schema(layout(**dict.fromkeys([*header, _UNFIT_RECORD], TEXT)))
-        .options(**options, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_UNFIT_RECORD)
-        .csv(path)
+    reader = spark.read.schema(layout(**dict.fromkeys([*names, _UNFIT_RECORD], TEXT))).options(
+        **DOUBLED_QUOTES,
+        header=True,
+        multiLine=multiline,
+        enforceSchema=not several_files,
+        columnPruning=False,
+        columnNameOfCorruptRecord=_UNFIT_RECORD,
     )
-    return lines.select(*map(named, feed.columns), F.col(_UNFIT_RECORD).isNotNull().alias("ragged"))
+    lines = _read_crlf(reader, path, names[-1]) if keeps_cr else reader.csv(path)
+    bound = dict(zip(header, names, strict=True))
+    cells = [named(bound[name]).alias(name) for name in feed.columns]
+    return lines.select(*cells, F.isnotnull(_UNFIT_RECORD).alias("ragged"))
+
+
+def _read_crlf(reader: DataFrameReader, path: str, last_column: str) -> DataFrame:
+    """A reader that knows lines to end in CRLF also shortens those within cells, so split at LF and drop the CR."""
+    lines = reader.csv(path, lineSep="\n")
+    is_blank = F.btrim(_UNFIT_RECORD, F.lit("\r\n")).eqNullSafe("")
+    return lines.where(~is_blank).withColumn(last_column, F.regexp_replace(named(last_column), r"\r\z", ""))
 
 
 def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -123,7 +123,9 @@ def start_cross_product_customers(events: DataFrame, folder: str, interval: str
     spark = events.sparkSession
     products = KeyedTable(spark, files.join(folder, "products"), ("customer_id", "payment_type"))
     usage = completed(events).groupBy(*products.keys)
-    totals = usage.agg(F.count("*").alias("txns"), F.sum("amount").alias("amount"), F.min("event_timestamp").alias("since"))
+    totals = usage.agg(
+        F.count("*").alias("txns"), F.sum("amount").alias("amount"), F.min("event_timestamp").alias("since")
+    )
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         products.upsert(changed, batch_id)

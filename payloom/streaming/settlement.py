@@ -12,10 +12,11 @@ from pyspark.sql.types import TimestampType
 
 from payloom.functions.text import is_filled, recode
 from payloom.functions.times import HOUR, micros_between
+from payloom.operators.projection import union_all
 from payloom.operators.salting import with_group_totals
 from payloom.schema import TEXT, layout
 from payloom.sinks.keyed_table import KeyedTable
-from payloom.sinks.output import write_table
+from payloom.sinks.output import store, write_table
 from payloom.sources import files
 from payloom.sources.feeds import TRANSFERS
 from payloom.streaming.runner import batch_folder, start_batches
@@ -37,14 +38,19 @@ def start_settlement(lines: DataFrame, folder: str, interval: str | None = None,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, batch_folder(log, batch_id))
         seen = spark.read.schema(sightings.schema).parquet(log)
-        (now,) = seen.agg(F.unix_micros(F.max("landed_at"))).first()
-        expired = F.unix_micros("pending_at") + limit < F.lit(now)
-
-        usable = seen.where(is_filled("transfer_id") & F.isnotnull("status"))
-        new, earlier = usable.where(F.col("batch_id") == batch_id), usable.where(F.col("batch_id") < batch_id)
-        timed_out = outcomes.read(before=batch_id, schema=_OUTCOME).where((F.col("outcome") == "waiting") & expired)
-        touched = new.select("transfer_id").union(timed_out.select("transfer_id")).distinct()
-        outcomes.upsert(_decide(new.unionByName(earlier.join(touched, "transfer_id", "semi")), limit, expired), batch_id)
+        usable = is_filled("transfer_id") & F.isnotnull("status")
+        arrived = seen.where(F.col("batch_id") == batch_id)
+        expired = F.unix_micros("pending_at") + limit < F.lit(_advance_clock(arrived, folder, batch_id))
+
+        to_decide = arrived.where(usable)
+        if batch_id > 0:
+            timed_out = outcomes.read(before=batch_id).where((F.col("outcome") == "waiting") & expired)
+            ids = union_all([to_decide, timed_out]).select("transfer_id").distinct()
+            # Once written, the ids have a known size, and the history is only shuffled if they are many.
+            touched = store(ids, files.join(folder, "touched"))
+            earlier = seen.where(usable & (F.col("batch_id") < batch_id))
+            to_decide = to_decide.unionByName(earlier.join(touched, "transfer_id", "semi"))
+        outcomes.upsert(_decide(to_decide, limit, expired), batch_id)
 
     return start_batches(sightings, write_batch, folder, interval)
 
@@ -54,6 +60,16 @@ def read_settlements(spark: SparkSession, folder: str) -> DataFrame:
     return _outcome_table(spark, folder).read(schema=_OUTCOME)
 
 
+def _advance_clock(arrived: DataFrame, folder: str, batch_id: int) -> int | None:
+    """The greatest ``landed_at`` of any line up to this batch, in microseconds."""
+    spark = arrived.sparkSession
+    (latest,) = arrived.agg(F.unix_micros(F.max("landed_at"))).first()
+    previous = files.read_json(spark, files.join(folder, "clock", f"{batch_id - 1}.json"))
+    now = max((time for time in (latest, previous) if time is not None), default=None)
+    files.write_json(spark, files.join(folder, "clock", f"{batch_id}.json"), now)
+    return now
+
+
 def _decide(sightings: DataFrame, limit: int, expired: Column) -> DataFrame:
     pending = F.col("status") == "pending"
     started = with_group_totals(

@@ -1,7 +1,11 @@
 """Helpers that the tests share: comparing tables, running SQL, and building small made-up inputs."""
 
+import csv
+import io
 import math
 import os
+from collections.abc import Collection, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from itertools import count
@@ -13,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from payloom.sources.feeds import FEEDS
 from payloom.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -36,6 +41,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """A result as plain dictionaries, with times in UTC."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
@@ -90,6 +102,23 @@ def add_rows(data_dir: Path | str, name: str, rows: list[dict] | pa.Table) -> st
     return str(data_dir)
 
 
+def as_csv(lines: Iterable[dict], header: Collection[str]) -> str:
+    """``lines`` as CSV text under ``header``, with CRLF line ends."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, header, extrasaction="ignore")
+    writer.writeheader()
+    writer.writerows(lines)
+    return text.getvalue()
+
+
+def deliver(folder: Path, cards: Iterable = (), transfers: Iterable = (), bills: Iterable = ()) -> str:
+    """Write the three feeds to a delivery folder, with their columns in an unusual order."""
+    folder.mkdir(exist_ok=True)
+    for feed, lines in zip(FEEDS, (cards, transfers, bills)):
+        (folder / feed.file_name).write_bytes(as_csv(lines, sorted(feed.columns)).encode())
+    return str(folder)
+
+
 # The rows below, with their card and account numbers, are made up for the tests.
 
 

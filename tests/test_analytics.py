@@ -32,7 +32,7 @@ def data_dir(tmp_path_factory):
                 source_event_id=generator.choice(["", *[f"P{generator.randrange(2500)}"] * 20]),
                 customer_id=generator.choice(["big", "big", "Big", ""]) if regular else f"c{generator.randrange(90)}",
                 counterparty_id=generator.choice([None, "", "big", "é", "é", f"c{generator.randrange(90)}"]),
-                counterparty_name=generator.choice([None, None, "", "Shop", "￿", "🎁"]),
+                counterparty_name=generator.choice([None, None, "", "Shop", "\uffff", "🎁"]),
                 amount=generator.choice([0, 10, 10, 10, "4999.9999", 5000]),
                 currency=generator.choice(["SAR", "SAR", "ÅÉÖ"]),
                 status=generator.choice(["completed", "completed", "failed", "pending"]),
@@ -93,7 +93,8 @@ def test_totals_that_doubles_cannot_tell_apart_are_ranked_exactly(table):
 
 def test_a_day_at_exactly_twice_the_baseline_is_a_spike(table):
     def day(offset, failed, total):
-        return [event(event_timestamp=at(days=offset), status="failed" if n < failed else "pending") for n in range(total)]
+        statuses = ["failed"] * failed + ["pending"] * (total - failed)
+        return [event(event_timestamp=at(days=offset), status=status) for status in statuses]
 
     spikes = trends.failure_rate_spikes(table("payment_events", day(0, 3, 20) + day(7, 3, 10) + day(15, 9, 9)))
     assert [row[1:] for row in tuples_of(spikes, "event_date", "baseline_rate", "is_spike")] == [
@@ -118,15 +119,15 @@ def test_trails_need_strictly_later_transfers_and_end_after_six(table):
 
 
 def test_the_network_has_only_completed_transfers_between_two_named_accounts(table):
-    links = [transfer("b", "a"), transfer("c", "a"), transfer("c", "a"), transfer("🎁", "￿")]
+    links = [transfer("b", "a"), transfer("c", "a"), transfer("c", "a"), transfer("🎁", "\uffff")]
     others = [transfer("a", "🎁", status="failed"), transfer("z", "z"), transfer("a", ""), transfer("a", None), event()]
     events = table("payment_events", links + others)
     assert tuples_of(transfers.account_components(events)) == [
         ("a", "a", 3),
         ("b", "a", 3),
         ("c", "a", 3),
-        ("￿", "￿", 2),
-        ("🎁", "￿", 2),
+        ("\uffff", "\uffff", 2),
+        ("🎁", "\uffff", 2),
     ]
     ranks = tuples_of(transfers.account_ranks(events, iterations=2))
     assert [row[2:] for row in ranks] == [(2, 0), (0, 1), (0, 1), (1, 0), (0, 1)]

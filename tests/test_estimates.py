@@ -32,7 +32,8 @@ def events(spark):
 
 @pytest.fixture(scope="module")
 def exact(events):
-    return events.withColumns({"day": utc_date("event_timestamp"), "amount": F.col("amount").cast("double")}).toArrow().to_pandas()
+    dated = events.withColumns({"day": utc_date("event_timestamp"), "amount": F.col("amount").cast("double")})
+    return dated.toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module")

@@ -18,7 +18,7 @@ from payloom.functions import amounts, csv_text, json_text, text, times
 
 def apply(spark, function, texts):
     rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
-    # Behind a repartition the expression runs as generated code, as it does on real tables.
+    # Behind a coalesce the expression runs as generated code, as it does on real tables.
     return rows.coalesce(1).select(function(F.col("text")).alias("value")).toArrow()["value"].to_pylist()
 
 
@@ -192,8 +192,9 @@ def test_only_complete_json_objects_are_accepted(spark):
     # A sound document with made-up damage at every position.
     sound = '{"a": [1, {"b": -0.5e1}], "c": "x\\"y", "d": null}'
     damage = ["", "{", "}", "[", "]", '"', ",", ":", "\\", "1", "'", " ", "\n", "x", "|"]
-    texts = [sound[:at] + piece + sound[at + cut :] for at in range(len(sound) + 1) for piece in damage for cut in (0, 1)]
-    texts += [sound[:at] for at in range(len(sound))]
+    places = range(len(sound) + 1)
+    texts = [sound[:at] + piece + sound[at + cut :] for at in places for piece in damage for cut in (0, 1)]
+    texts += [sound[:at] for at in places]
     texts += scrambles(["{", "}", "[", "]", '"end"', '"a":', '""', ":", ",", "1", "{}"], 3000, 7)
     texts += ['{"a":NaN}', "{'a':1}", "{1:2}", '{"a":01}', '{},{"end":""}]}', "null", '"{}"']
     expected = {candidate: is_object(candidate) for candidate in texts}

@@ -215,7 +215,12 @@ def test_sample_messages_fare_like_the_same_records_decoded_by_python(spark, tab
 
 
 def test_awkward_metadata_keys_lose_no_value(spark, tmp_path):
-    objects = ['{"a.b": 1, "back`tick": "", "Way": "up", "gone": null}', '{"way": "down", "": {}}', '{"way": "on"}', "7"]
+    objects = [
+        '{"a.b": 1, "back`tick": "", "Way": "up", "gone": null}',
+        '{"way": "down", "": {}}',
+        '{"way": "on"}',
+        "7",
+    ]
     add_rows(tmp_path, "event_records", [record(record_id=at, metadata=text) for at, text in enumerate(objects)])
     assert tuples_of(queries.flatten_metadata(spark, str(tmp_path), str(tmp_path / "out"))) == [
         (0, "metadata__Way", "up"),

@@ -1,10 +1,9 @@
 """The batch jobs: what they write, and what happens when they fail, stop or run again."""
 
-import csv
-import io
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,10 +29,12 @@ from payloom.sources.csv_feeds import read_landed_files
 from payloom.sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS
 from tests.support import (
     add_rows,
+    as_csv,
     assert_same_table,
     at,
     bill_line,
     card_line,
+    deliver,
     event,
     record,
     rows_of,
@@ -52,21 +53,6 @@ def stop(*_arguments, **_options):
     raise Stopped
 
 
-def as_csv(lines, header):
-    text = io.StringIO()
-    writer = csv.DictWriter(text, header, extrasaction="ignore")
-    writer.writeheader()
-    writer.writerows(lines)
-    return text.getvalue()
-
-
-def deliver(folder, cards=(), transfers=(), bills=()):
-    folder.mkdir(exist_ok=True)
-    for feed, lines in zip(FEEDS, (cards, transfers, bills)):
-        (folder / feed.file_name).write_bytes(as_csv(lines, sorted(feed.columns)).encode())
-    return str(folder)
-
-
 def stored_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
@@ -78,7 +64,7 @@ def destination(tmp_path):
 
 @pytest.fixture
 def load(spark, tmp_path, destination):
-    return lambda **options: load_csv_feeds(spark, tmp_path / "in", destination.output_dir, destination.table, **options)
+    return partial(load_csv_feeds, spark, tmp_path / "in", destination.output_dir, destination.table)
 
 
 @pytest.fixture
@@ -130,7 +116,7 @@ def test_unreadable_or_strictly_refused_input_writes_nothing(tmp_path, destinati
     deliver(folder, [card_line(), card_line(txn_amount="-1")])
     with pytest.raises(RejectedRowsError, match="negative_amount"):
         load(strict=True)
-    (folder / BILLS.file_name).write_text(as_csv([bill_line()], [name.replace("user", "USER") for name in BILLS.columns]))
+    (folder / BILLS.file_name).write_text(as_csv([bill_line()], BILLS.columns).replace("user_id", "USER_ID"))
     with pytest.raises(FeedError, match="lacks user_id"):
         load()
     (folder / BILLS.file_name).write_text("")
@@ -140,26 +126,43 @@ def test_unreadable_or_strictly_refused_input_writes_nothing(tmp_path, destinati
 
 
 def test_a_part_file_with_another_header_is_not_misread(tmp_path, destination, load):
-    for feed in FEEDS:
-        folder = tmp_path / "in" / feed.file_name
-        folder.mkdir(parents=True)
-        (folder / "1.csv").write_text(as_csv([card_line()], list(feed.columns)))
-        (folder / "2.csv").write_text(as_csv([card_line()], sorted(feed.columns)))
+    def deliver_parts(*orders):
+        for feed in FEEDS:
+            folder = tmp_path / "in" / feed.file_name
+            folder.mkdir(parents=True, exist_ok=True)
+            for number, order in enumerate(orders):
+                (folder / f"{number}.csv").write_text(as_csv([card_line()], order(feed.columns)))
+
+    deliver_parts(list, sorted)
     with pytest.raises((PySparkException, Py4JJavaError)):
         load()
     assert not Path(destination.output_dir).exists()
+    deliver_parts(sorted, sorted)
+    assert load().valid == 2
 
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_ragged_lines_are_rejected_even_beside_added_columns(spark, tmp_path, destination, load, multiline):
     deliver(tmp_path / "in")
     header, line = as_csv([card_line(channel="web")], [*CARDS.columns, "channel"]).splitlines()
-    (tmp_path / "in" / CARDS.file_name).write_text("\n".join([header, line, line + ",x", "", line.removesuffix(",web")]))
+    content = "\n".join([header, line, line + ",x", "", line.removesuffix(",web")])
+    (tmp_path / "in" / CARDS.file_name).write_text(content)
     stats = load(multiline=multiline)
     assert (stats.total, stats.valid) == (3, 1)
     assert tuples_of(read_dead_letters(spark, destination.dead_letters), "error_codes") == [("ragged_row",)] * 2
 
 
+def test_untidy_headers_and_line_breaks_within_cells_are_read(spark, tmp_path, destination, load):
+    deliver(tmp_path / "in")
+    notes = ["one\r\ntwo", "one\ntwo", "one\rtwo", "", "plain ", ' back\\slash, "quoted" ']
+    lines = [transfer_line(reference_note=note) for note in notes]
+    content = as_csv(lines, ["", "STATE", "overridden", *TRANSFERS.columns]).replace("overridden", "ccy")
+    (tmp_path / "in" / TRANSFERS.file_name).write_bytes(f"{content}\r\n".encode("utf-8-sig"))
+    load(strict=True)
+    stored = tuples_of(spark.read.parquet(destination.snapshot), "metadata__reference_note", "currency")
+    assert stored == [(note, "USD") for note in sorted(notes)]
+
+
 def test_a_load_never_replaces_its_input_or_other_peoples_files(spark, tmp_path):
     folder = deliver(tmp_path / "in", [card_line()])
     with pytest.raises(UnsafeOutputError):
@@ -243,7 +246,11 @@ def test_landed_files_are_accounted_for_one_by_one(spark, tmp_path, destination)
     quarantine = spark.read.parquet(destination.path("quarantine")).select(short_id, "missing_columns")
     assert tuples_of(quarantine) == [("narrow", ["transfer_id"]), ("unknown", None)]
     letters = spark.read.json(destination.dead_letters).select(short_id, "record_no", "error_codes")
-    assert tuples_of(letters) == [("good", 3, "unmapped_status"), ("good", 4, "ragged_row"), ("unclosed", 1, "ragged_row")]
+    assert tuples_of(letters) == [
+        ("good", 3, "unmapped_status"),
+        ("good", 4, "ragged_row"),
+        ("unclosed", 1, "ragged_row"),
+    ]
     assert read_event_table(spark, destination.table).count() == 3
 
 
@@ -267,7 +274,11 @@ def test_a_merge_takes_effect_whole_and_can_be_repeated(spark, table, cards, des
         payments.merge(lines)
     assert state() == [("kept", "pending", "kept"), ("settled", "pending", "kept")]
     payments.merge(lines)
-    assert state() == [("kept", "pending", "kept"), ("new", "completed", "inserted"), ("settled", "completed", "updated")]
+    assert state() == [
+        ("kept", "pending", "kept"),
+        ("new", "completed", "inserted"),
+        ("settled", "completed", "updated"),
+    ]
     merged = payments.read().drop("action").toArrow()
     payments.merge(lines)
     assert_same_table(payments.read().drop("action"), merged)

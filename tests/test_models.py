@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import ChainMap
 from datetime import date
 
 import numpy as np
@@ -62,8 +63,8 @@ def test_forecast_learns_the_week_from_earlier_days_only(table):
     weekly = [event(event_timestamp=at(days=day)) for day in range(3, 28, 7) for _ in range(7)]
     afterwards = [event(event_timestamp=at(days=28))] * 50 + [transfer("a", "b", event_timestamp=at(days=29))]
     first_day = event(payment_type="bill_payment")
-    result = forecast.forecast_daily_counts(table("payment_events", [first_day, *weekly, *afterwards]), date(2025, 3, 28), 7)
-    rows = tuples_of(result)
+    events = table("payment_events", [first_day, *weekly, *afterwards])
+    rows = tuples_of(forecast.forecast_daily_counts(events, date(2025, 3, 28), days_ahead=7))
     assert {row[0] for row in rows} == {"bill_payment", "card_transaction"}
     assert all(math.isfinite(row[4]) and row[4] >= 0 for row in rows)
     assert [row[2:4] for row in rows[7:]] == [(50, 1.0)] + [(0, 1.0)] * 6
@@ -89,7 +90,8 @@ def test_customers_with_equal_habits_share_a_segment(table):
     rows = [event(customer_id=name, amount=amount) for name in "abc" for amount in (1, 4)]
     rows += [transfer("d", "a", currency="USD"), event(customer_id="d"), event(customer_id=""), event(status="failed")]
     result = tuples_of(segments.segment_customers(table("payment_events", rows)))
-    assert [row[:-1] for row in result] == [(name, 2, 2.5, 1, 0, 0, 0) for name in "abc"] + [("d", 2, 10, 0.5, 0.5, 0, 0.5)]
+    habits = [(name, 2, 2.5, 1, 0, 0, 0) for name in "abc"] + [("d", 2, 10, 0.5, 0.5, 0, 0.5)]
+    assert [row[:-1] for row in result] == habits
     assert result[0][-1] == result[1][-1] == result[2][-1] != result[3][-1]
 
 
@@ -133,7 +135,8 @@ def test_categories_for_known_misspelled_and_unknown_names(table):
         return merchant_category.named_card_events(table("payment_events", rows))
 
     examples = named([("Elm Bakery", "1"), ("Oak Bakery", "1"), ("Ash Bakery", "2"), ("Große Taxis", "3")])
-    expected = {"ASH  BAKERY": "2", "Fir Bakrey Bakery": "1", "GROSSE TAXIS": "3", "Night taxi": "3", "??": "1", " ": "1"}
+    expected = {"ASH  BAKERY": "2", "Fir Bakrey Bakery": "1", "GROSSE TAXIS": "3", "Night taxi": "3"}
+    expected |= dict.fromkeys(["??", " "], "1")
     targets = named((name, "9") for name in expected)
     guesses = merchant_category.predict_categories(examples, targets)
     assert dict(tuples_of(guesses, "counterparty_name", "predicted_mcc")) == expected
@@ -155,7 +158,7 @@ def test_planted_departures_rank_first_and_are_explained(table):
         "counterparty": {"counterparty_name": "Elsewhere"},
     }
     rows = [habitual(customer, day) for customer in departures for day in range(80)]
-    rows += [habitual("traveller", 0, **{k: v for odd in departures.values() for k, v in odd.items()}) for _ in range(80)]
+    rows += [habitual("traveller", 0, **ChainMap(*departures.values())) for _ in range(80)]
     rows += [habitual("explorer", day, counterparty_name=f"Shop {day}") for day in range(80)]
     planted = [habitual(reason, 90, event_id=reason, **changes) for reason, changes in departures.items()]
     rows += planted + [habitual("newcomer", 0, counterparty_name=None)]

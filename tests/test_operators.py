@@ -37,7 +37,8 @@ def lopsided(spark):
 
 def test_only_large_keys_are_crowded(lopsided):
     assert find_crowded(lopsided, ["key"], min_rows=50_000) is None
-    assert lopsided.where(find_crowded(lopsided, ["key"], min_rows=2_000)).select("key").distinct().collect() == [(None,)]
+    crowded = lopsided.where(find_crowded(lopsided, ["key"], min_rows=2_000))
+    assert crowded.select("key").distinct().collect() == [(None,)]
 
 
 def test_sliced_scans_equal_plain_windows_and_spread_the_crowded_key(lopsided, configure):
@@ -108,7 +109,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
 
 def test_pagerank_equals_the_matrix_iteration_with_sharded_hubs_and_dead_ends(spark):
     generator, size = random.Random(4), 60
-    links = [(0, node) for node in range(1, size)] + [(generator.randrange(30), generator.randrange(size)) for _ in range(90)]
+    links = [(0, node) for node in range(1, size)]
+    links += [(generator.randrange(30), generator.randrange(size)) for _ in range(90)]
     adjacent = np.zeros((size, size))
     for source, target in links:
         adjacent[source, target] = 1

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, against DuckDB running that statement."""
 
 import os
+import re
 from importlib.resources import files
 
 import pytest
@@ -11,7 +12,7 @@ from payloom.crosscheck import statement
 from payloom.dashboard.queries import adhoc_sql
 from payloom.ingest.queries import feed_dead_letters
 from payloom.plans.queries import load_versioned_records
-from tests.support import assert_same_table, run_sql, sample_data
+from tests.support import assert_same_table, physical_plan, run_sql, sample_data
 
 SORTED_RESULTS = {
     "daily_volume",
@@ -45,7 +46,9 @@ def data_dir():
 def test_query_agrees_with_its_statement(spark, data_dir, query, name):
     expected = run_sql(statement(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir), expected, ordered=query.__name__ in SORTED_RESULTS)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_table(result, expected, ordered=query.__name__ in SORTED_RESULTS)
 
 
 def test_default_console_statement(spark, data_dir):

@@ -1,7 +1,6 @@
 """Streams give the same result whatever the batch boundaries, the arrival order and the restarts."""
 
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -106,10 +105,12 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
     job = live_tables.FAILURE_RATE_WINDOWS.start(stream, path, interval="100 milliseconds")
     try:
         job.processAllAvailable()
-        staged = next(Path(add_rows(tmp_path / "staging", "payment_events", [event(status="failed")] * 3)).rglob("part-*"))
+        add_rows(tmp_path / "staging", "payment_events", [event(status="failed")] * 3)
+        (staged,) = (tmp_path / "staging").rglob("part-*")
         (tmp_path / "payment_events.parquet" / staged.name).hardlink_to(staged)
         job.processAllAvailable()
     finally:
         job.stop()
-    assert tuples_of(live_tables.FAILURE_RATE_WINDOWS.read(spark, path), "total", "failed", "alert") == [(4, 3, True)] * 4
+    windows = live_tables.FAILURE_RATE_WINDOWS.read(spark, path)
+    assert tuples_of(windows, "total", "failed", "alert") == [(4, 3, True)] * 4
     assert spark.conf.getAll == settings

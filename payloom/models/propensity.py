@@ -1,53 +1,67 @@
 """How likely each customer is to take up a product that they have not used yet."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.analytics.selections import customer_activity
-from payloom.functions.times import start_of, utc_date
+from payloom.functions.amounts import exact_sum
+from payloom.functions.times import utc_date
 from payloom.models.scorecard import Scorecard, Traits, probability
 from payloom.schema import HOME_CURRENCY, PAYMENT_TYPES
+from payloom.workspace import materialize
 
 
-def next_product_propensity(events: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
-    """The chance of each customer adopting each unused product in the ``horizon_days`` from ``cutoff``.
+def next_product_propensity(events: DataFrame, cutoff: date, period_days: int = 30, lessons: int = 2) -> DataFrame:
+    """The chance of each customer adopting each unused product in the ``period_days`` from ``cutoff``.
 
-    The model learns from the same question asked one horizon earlier, whose answers were all known by the
-    cutoff. ``adopted`` tells what then happened, and has no bearing on ``propensity``.
+    The model learns from the same question asked in each of the ``lessons`` periods before, whose answers
+    were all known by the cutoff. ``adopted`` tells what then happened, and has no bearing on ``propensity``.
     """
-    traits = _traits()
-    earlier = openings(events, cutoff - timedelta(days=horizon_days), horizon_days)
-    scorecard = Scorecard.fit(earlier, traits, F.col("adopted"), shrinkage=40.0)
+    cases, traits = materialize(openings(events, cutoff, period_days, lessons), "openings"), _traits()
+    scorecard = Scorecard.fit(cases.where("asked_in < 0"), traits, F.col("adopted"), shrinkage=40.0)
     propensity = probability(scorecard.log_odds(traits)).alias("propensity")
-    return openings(events, cutoff, horizon_days).select("customer_id", "payment_type", "adopted", propensity)
+    return cases.where("asked_in = 0").select("customer_id", "payment_type", "adopted", propensity)
 
 
-def openings(events: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each customer known before ``cutoff`` with each product not used by then, and their habits until then."""
-    time, product = F.col("event_timestamp"), F.col("payment_type")
-    before = time < start_of(cutoff)
-    customers = (
+def openings(events: DataFrame, cutoff: date, period_days: int, lessons: int = 0) -> DataFrame:
+    """Each known customer with each product not used yet, their habits so far, and whether they then ``adopted`` it.
+
+    Periods are numbered from 0 at the cutoff. The question is ``asked_in`` that period and the ``lessons``
+    before it, each time at its start, and all from one scan of the events.
+    """
+    day = F.datediff(utc_date("event_timestamp"), F.lit(cutoff))
+    period, asked_in, payments = F.col("period"), F.col("asked_in"), F.col("payments")
+    usage = (
         customer_activity(events)
-        .where(time < start_of(cutoff, days_later=horizon_days))
-        .groupBy("customer_id")
+        .withColumn("period", F.greatest(F.floor(day / period_days), F.lit(-lessons - 2)))
+        .groupBy("customer_id", "payment_type", period)
+        .agg(
+            F.count("*").alias("payments"),
+            F.bool_or(F.col("currency") != HOME_CURRENCY).alias("abroad"),
+            F.max(day).alias("last_day"),
+        )
+    )
+
+    before = period < asked_in
+    habits = (
+        usage.withColumn("asked_in", F.explode(F.sequence(F.lit(-lessons), F.lit(0))))
+        .groupBy("customer_id", asked_in)
         .agg(
-            F.count_if(before).alias("payments"),
-            F.count_if(before & (time >= start_of(cutoff, days_later=-horizon_days))).alias("recent_payments"),
-            F.count_if(before & (F.col("currency") != HOME_CURRENCY)).alias("foreign_payments"),
-            F.datediff(F.lit(cutoff), utc_date(F.max(F.when(before, time)))).alias("idle_days"),
-            F.array(*(F.min(F.when(product == name, time)) for name in PAYMENT_TYPES)).alias("first_uses"),
+            exact_sum(F.when(before, payments)).alias("payments"),
+            exact_sum(F.when(period == asked_in - 1, payments)).alias("recent_payments"),
+            F.bool_or(before & F.col("abroad")).alias("pays_abroad"),
+            (asked_in * period_days - F.max(F.when(before, F.col("last_day")))).alias("idle_days"),
+            F.sort_array(F.collect_set(F.when(before, F.col("payment_type")))).alias("products_used"),
+            F.collect_set(F.when(period == asked_in, F.col("payment_type"))).alias("used_then"),
         )
-        .where(F.col("payments") > 0)
     )
-    used = F.transform("first_uses", lambda first_use: F.coalesce(first_use < start_of(cutoff), F.lit(False)))
-    products = F.explode(F.map_from_arrays(F.lit(list(PAYMENT_TYPES)), "first_uses"))
     return (
-        customers.select("*", used.alias("products_used"), products.alias("payment_type", "first_use"))
-        .where(F.isnull("first_use") | (F.col("first_use") >= start_of(cutoff)))
-        .withColumn("adopted", F.isnotnull("first_use"))
-        .drop("first_uses", "first_use")
+        habits.where(payments > 0)
+        .withColumn("payment_type", F.explode(F.array_except(F.lit(list(PAYMENT_TYPES)), "products_used")))
+        .withColumn("adopted", F.array_contains("used_then", F.col("payment_type")))
+        .drop("used_then")
     )
 
 
@@ -55,11 +69,10 @@ def _traits() -> Traits:
     def doublings(column: str) -> Column:
         return F.floor(F.log2(F.col(column) + 1))
 
-    pays_abroad = F.col("foreign_payments") > 0
     return {
         "product": F.col("payment_type"),
-        "product_after": F.concat_ws(" ", "payment_type", F.col("products_used").cast("string")),
-        "product_if_abroad": F.concat_ws(" ", "payment_type", pays_abroad),
+        "product_after": F.concat_ws(" ", "payment_type", "products_used"),
+        "product_if_abroad": F.concat_ws(" ", "payment_type", "pays_abroad"),
         "activity": doublings("payments"),
         "recent_activity": doublings("recent_payments"),
         "idleness": doublings("idle_days"),

@@ -4,13 +4,13 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum
-from payloom.workspace import cached, materialize_measured
+from payloom.workspace import materialize_measured
 
 # For each trait's name, the expression that gives a row's level of it.
 Traits = Mapping[str, Column]
@@ -46,11 +46,10 @@ class Scorecard:
         if not (vocabulary and positive and negative):
             return cls(math.log((positive + 0.5) / (negative + 0.5)), {})
 
-        # Newton steps need a handful of passes. This solver scales its penalty by the outcomes' total variance.
-        penalty = shrinkage / (positive * negative / seen["total"])
-        solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
-        with cached(CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells)) as encoded:
-            model = solver.fit(encoded)
+        # This solver searches along each step. Plain Newton steps are fewer, but diverge on heavily weighted rows.
+        penalty = shrinkage / seen["total"]
+        solver = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+        model = solver.fit(CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells))
         weights: dict[str, dict[str, float]] = {}
         for entry, weight in zip(vocabulary, model.coefficients.toArray().tolist(), strict=True):
             name, _, level = entry.partition("=")

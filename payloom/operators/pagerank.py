@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.amounts import exact_sum
 from payloom.operators.projection import union_all
+from payloom.session import shuffle_partitions
 from payloom.workspace import cached, materialize, materialize_measured
 
 
@@ -20,19 +22,19 @@ def pagerank(
     receives is summed within each task before the shuffle. Every iteration's scores are written down.
     """
     links = materialize(links.toDF("source", "target").distinct(), "links")
-    ends = links.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
-    incoming, dead_end = F.sum("is_target"), F.col("out_degree") == 0
-    degrees = ends.groupBy("node").agg(incoming.alias("in_degree"), (F.count("*") - incoming).alias("out_degree"))
-    nodes, counts = materialize_measured(degrees, "nodes", nodes=F.count("*"), dead_ends=F.count_if(dead_end))
-    size = max(counts["nodes"], 1)
-
-    shards = F.ceil(F.col("out_degree") / links_per_shard)
+    dead_end = F.col("out_degree") == 0
+    nodes, counts = materialize_measured(
+        _degrees(links), "nodes", nodes=F.count("*"), dead_ends=F.count_if(dead_end), links=exact_sum("out_degree")
+    )
+    size, shards = max(counts["nodes"], 1), F.ceil(F.col("out_degree") / links_per_shard)
+    partitions = min(counts["links"] // links_per_shard + 1, shuffle_partitions(links.sparkSession))
     sharded_links = (
         links.join(nodes.select(F.col("node").alias("source"), "out_degree"), "source")
         .select("source", F.pmod(F.xxhash64("target"), shards).alias("shard"), F.col("target").alias("node"))
-        .repartition("source", "shard")
+        .repartition(partitions, "source", "shard")
         .sortWithinPartitions("source", "shard")
     )
+
     sent = [
         F.col("node").alias("source"),
         F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
@@ -52,3 +54,9 @@ def pagerank(
             scores, measured = materialize_measured(updated, "scores", stranded=stranded_score)
             stranded = measured["stranded"]
     return scores.select("node", "score", "in_degree", "out_degree")
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = links.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
+    incoming = F.sum("is_target")
+    return ends.groupBy("node").agg(incoming.alias("in_degree"), (F.count("*") - incoming).alias("out_degree"))

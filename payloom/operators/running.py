@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.operators.projection import union_all
+from payloom.session import shuffle_partitions
 from payloom.workspace import materialize
 
 CROWDED_ROWS = 100_000
@@ -60,8 +61,7 @@ def with_running(
         return _scan(values, keys, order, aggregates)
 
     # Range bounds are drawn anew for each query; writing the slices fixes them for all uses below.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.where(crowded).repartitionByRange(slices, *keys, *order)
+    ranged = values.where(crowded).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
     groupings = dict.fromkeys(running.within for running in aggregates.values())
     seeds = [_seeds(sliced, keys, within, aggregates) for within in groupings]

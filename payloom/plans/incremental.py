@@ -14,51 +14,63 @@ from payloom.ingest.contracts import split_valid_rejected
 from payloom.operators.projection import union_all
 from payloom.plans.load import Destination, ready_to_store
 from payloom.schema import STORED_EVENT
-from payloom.sinks.dead_letters import FEED_DEAD_LETTER, as_dead_letters, read_dead_letters, write_dead_letters
-from payloom.sinks.output import write_table
+from payloom.sinks.dead_letters import FEED_DEAD_LETTER, as_dead_letters, read_dead_letters
+from payloom.sinks.output import replacing_partitions
 from payloom.sources import files
 from payloom.sources.tables import read_or_empty
 from payloom.workspace import run_together
 
+_DELIVERY = "delivery_date"
 
-def load_deliveries(lines: DataFrame, destination: Destination, through: date | None = None) -> list[date]:
+
+def load_deliveries(
+    lines: DataFrame, destination: Destination, through: date | None = None, days_per_step: int = 7
+) -> list[date]:
     """Load the outstanding deliveries up to and including ``through``, oldest first, and return their days.
 
     A delivery is all aligned lines that landed on one UTC day. It owns one partition of the table and
     one of the dead letters, and enters the ledger once both are written. A restart skips what is in the
     ledger and writes a half-finished delivery anew, as it does one that has grown since it was entered.
+    A backlog is worked off ``days_per_step`` deliveries at a time, which share their scans of the feeds.
     """
     spark = lines.sparkSession
     if through:
         lines = lines.where(F.col("landed_at") < start_of(through, days_later=1))
-    checked = ready_to_store(feeds.check(lines))
-    loaded = []
-    for day, totals in sorted(_line_counts(lines).items()):
-        entry_path = destination.path("ledger", f"{day}.json")
-        entry = files.read_json(spark, entry_path)
-        if entry is None or sum(entry["lines"].values()) < sum(totals.values()):
-            _load_delivery(checked, day, destination)
-            files.write_json(spark, entry_path, {"delivery_date": day, "lines": totals, "finished_at": utc_now()})
-            loaded.append(day)
-    return loaded
+    counts = _line_counts(lines)
+
+    def is_outstanding(day: date) -> bool:
+        entry = files.read_json(spark, _ledger_entry(destination, day))
+        return entry is None or sum(entry["lines"].values()) < sum(counts[day].values())
+
+    outstanding = sorted(filter(is_outstanding, counts))
+    for start in range(0, len(outstanding), days_per_step):
+        days = outstanding[start : start + days_per_step]
+        _write_deliveries(lines, days, destination)
+        for day in days:
+            entry = {"delivery_date": day, "lines": counts[day], "finished_at": utc_now()}
+            files.write_json(spark, _ledger_entry(destination, day), entry)
+    return outstanding
+
+
+def _ledger_entry(destination: Destination, day: date) -> str:
+    return destination.path("ledger", f"{day}.json")
 
 
 def _line_counts(lines: DataFrame) -> dict[date, dict[str, int]]:
-    """The number of lines of each day and feed; their number is bounded by the calendar."""
+    """The number of lines of each day and feed; the calendar bounds the size of the answer."""
     counts: dict[date, dict[str, int]] = defaultdict(dict)
     for day, source_system, count in lines.groupBy(utc_date("landed_at"), "source_system").count().collect():
         counts[day][source_system] = count
     return counts
 
 
-def _load_delivery(checked: DataFrame, day: date, destination: Destination) -> None:
-    valid, rejected = split_valid_rejected(checked.where(within_days("landed_at", day, day)))
-    partition = f"delivery_date={day}"
-    run_together(
-        checked.sparkSession,
-        lambda: write_table(valid.select(*STORED_EVENT.names), files.join(destination.table, partition)),
-        lambda: write_dead_letters(as_dead_letters(rejected), files.join(destination.dead_letters, partition)),
-    )
+def _write_deliveries(lines: DataFrame, days: list[date], destination: Destination) -> None:
+    in_range = lines.where(within_days("landed_at", days[0], days[-1]))
+    delivered = in_range.withColumn(_DELIVERY, utc_date("landed_at")).where(F.col(_DELIVERY).isin(days))
+    valid, rejected = split_valid_rejected(ready_to_store(feeds.check(delivered)))
+    events = replacing_partitions(valid.select(*STORED_EVENT.names, _DELIVERY), destination.table, _DELIVERY)
+    letters = replacing_partitions(as_dead_letters(rejected, _DELIVERY), destination.dead_letters, _DELIVERY)
+    run_together(lines.sparkSession, events.format("parquet").save, letters.format("json").save)
 
 
 def delivery_report(spark: SparkSession, destination: Destination) -> DataFrame:
@@ -66,13 +78,13 @@ def delivery_report(spark: SparkSession, destination: Destination) -> DataFrame:
 
     ``late`` counts the events that happened on a day before their delivery.
     """
-    key = ["delivery_date", "source_system"]
+    key = [_DELIVERY, "source_system"]
     entry = StructType.fromDDL("delivery_date date, lines map<string, bigint>")
     ledger = read_or_empty(spark, destination.path("ledger"), entry, "json", multiLine="true")
     events = read_or_empty(spark, destination.table, _by_delivery(STORED_EVENT))
     letters = read_dead_letters(spark, destination.dead_letters, _by_delivery(FEED_DEAD_LETTER))
     holdings = [
-        ledger.select("delivery_date", F.explode("lines").alias("source_system", "lines")),
+        ledger.select(_DELIVERY, F.explode("lines").alias("source_system", "lines")),
         events.select(*key, "event_timestamp", "amount"),
         letters.select(*key, "error_codes"),
     ]
@@ -83,7 +95,7 @@ def delivery_report(spark: SparkSession, destination: Destination) -> DataFrame:
             exact_sum("lines").alias("total"),
             F.count("amount").alias("valid"),
             F.count("error_codes").alias("errors"),
-            F.count_if(utc_date("event_timestamp") < F.col("delivery_date")).alias("late"),
+            F.count_if(utc_date("event_timestamp") < F.col(_DELIVERY)).alias("late"),
             money_sum().alias("total_amount"),
         )
         .where(F.col("total") > 0)
@@ -91,4 +103,4 @@ def delivery_report(spark: SparkSession, destination: Destination) -> DataFrame:
 
 
 def _by_delivery(schema: StructType) -> StructType:
-    return StructType([*schema, StructField("delivery_date", DateType())])
+    return StructType([*schema, StructField(_DELIVERY, DateType())])

@@ -134,7 +134,8 @@ def load_checked(
     observed = as_dead_letters(checked).observe(counts, *outcome_counts())
     letters = materialize(observed.where(~is_valid()), "rejects")
     if strict and counts.get["errors"]:
-        raise RejectedRowsError(f"{counts.get['errors']} rows break the contract, for example {letters.first()}.")
+        example = letters.drop("record").first()
+        raise RejectedRowsError(f"{counts.get['errors']} rows break the contract, for example {example}.")
     return write_outputs(checked.where(is_valid()).select(*columns), letters, counts.get, destination, mode, export)
 
 

@@ -18,9 +18,10 @@ def origin_columns(rows: DataFrame) -> list[str]:
     return [name for name in _ORIGIN if name in rows.columns]
 
 
-def as_dead_letters(rejected: DataFrame) -> DataFrame:
-    """Reduce rejected rows to their origin, their ``error_codes`` and the submitted ``record``."""
-    return rejected.select("source_system", *origin_columns(rejected), "source_event_id", "error_codes", "record")
+def as_dead_letters(rejected: DataFrame, *keep: str) -> DataFrame:
+    """Reduce rejected rows to their origin, ``error_codes``, submitted ``record`` and any columns to ``keep``."""
+    origin = origin_columns(rejected)
+    return rejected.select("source_system", *origin, "source_event_id", "error_codes", "record", *keep)
 
 
 def write_dead_letters(letters: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from payloom.functions.times import utc_date, within_days
 from payloom.schema import STORED_EVENT, without
-from payloom.sinks.output import replacing, write_table
+from payloom.sinks.output import replacing, replacing_partitions, write_table
 from payloom.sources import files
 from payloom.sources.tables import read_or_empty
 
@@ -41,8 +41,7 @@ def replace_days(events: DataFrame, table: str, first: date, last: date) -> None
     spark, written = events.sparkSession, Observation()
     by_day = _by_day(events.where(within_days("event_timestamp", first, last)))
     observed = by_day.observe(written, F.collect_set(F.col("event_date").cast("string")).alias("days"))
-    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date").parquet(table)
+    replacing_partitions(observed, table, "event_date").format("parquet").save()
 
     # A dynamic overwrite passes over days for which it has no rows, though they may have had some before.
     stored_days = {name.removeprefix(_DAY_FOLDER) for name in files.names_in(spark, table)}

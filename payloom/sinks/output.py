@@ -23,6 +23,11 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 
+def replacing_partitions(rows: DataFrame, path: str, column: str) -> DataFrameWriter:
+    """A writer whose ``save()`` replaces only those partitions by ``column`` for which ``rows`` has rows."""
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="dynamic").partitionBy(column)
+
+
 def write_table(rows: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``rows``."""
     replacing(rows, path).format("parquet").save()

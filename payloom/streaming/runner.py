@@ -32,16 +32,20 @@ def start_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    with _stream_settings(rows.sparkSession):
         return writer.option("checkpointLocation", files.join(folder, "_checkpoint")).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Settings that the user made are left alone."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and Spark's default would open 200 stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

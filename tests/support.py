@@ -31,13 +31,15 @@ def sample_data(scale: str) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB ``sql`` over the tables of a data folder."""
+    """The result of DuckDB ``sql`` over the tables of a data folder; absent ones are empty."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name, schema in SCHEMAS.items():
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            else:
+                database.register(name, to_arrow_schema(schema).empty_table())
         return pa.table(database.sql(sql))
 
 

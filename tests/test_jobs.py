@@ -1,5 +1,7 @@
 """The batch jobs: what they write, and what happens when they fail, stop or run again."""
 
+import csv
+import io
 import json
 from datetime import date
 from decimal import Decimal
@@ -30,6 +32,7 @@ from payloom.sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS
 from tests.support import (
     add_rows,
     as_csv,
+    assert_same_rows,
     assert_same_table,
     at,
     bill_line,
@@ -254,6 +257,28 @@ def test_landed_files_are_accounted_for_one_by_one(spark, tmp_path, destination)
     assert read_event_table(spark, destination.table).count() == 3
 
 
+def test_sample_files_load_like_their_records_split_by_python_and_checked_in_sql(spark, tmp_path):
+    delivered = pq.read_table(f"{sample_data('sf0.1')}/feed_files.parquet").to_pylist()
+    totals = {}
+    for feed in FEEDS:
+        lines = []
+        for file in (file for file in delivered if file["source_system"] == feed.source_system):
+            header, *records = [row for row in csv.reader(io.StringIO(file["content"], newline="")) if row] or [[]]
+            refused = not set(feed.columns) <= set(header)
+            totals[file["file_id"]] = (feed.source_system, refused, len(records))
+            usable = [cells for cells in records if len(cells) == len(header) and not refused]
+            lines += [dict(zip(header, cells), row_id=file["file_id"]) for cells in usable]
+        add_rows(tmp_path, feed.table, lines)
+
+    per_file = f"SELECT row_id, count(*), sum(amount)::DOUBLE FROM ({statement('ingest/valid_lines')}) GROUP BY 1"
+    loaded = {row[0]: row[1:] for row in tuples_of(run_sql(per_file, str(tmp_path)))}
+    expected = []
+    for file_id, (source_system, refused, total) in totals.items():
+        valid, amount = loaded.get(file_id, (0, 0.0))
+        expected.append((file_id, source_system, refused, total, valid, total - valid, amount))
+    assert_same_rows(tuples_of(queries.load_landed_files(spark, sample_data("sf0.1"))), expected)
+
+
 def test_a_merge_takes_effect_whole_and_can_be_repeated(spark, table, cards, destination, monkeypatch):
     history = [event(source_event_id=name, status="pending") for name in ("kept", "settled", "")]
     lines = cards(
@@ -297,7 +322,8 @@ def test_deliveries_are_loaded_exactly_once(spark, cards, destination, monkeypat
         incremental.load_deliveries(cards(*lines), destination)
     assert incremental.delivery_report(spark, destination).count() == 1
 
-    assert incremental.load_deliveries(cards(*lines), destination) == [date(2025, 3, 2), date(2025, 3, 3)]
+    resumed = incremental.load_deliveries(cards(*lines), destination, days_per_step=1)
+    assert resumed == [date(2025, 3, 2), date(2025, 3, 3)]
     assert incremental.load_deliveries(cards(*lines), destination) == []
     straggler = card_line(landed_at=at(days=2, hours=23))
     assert incremental.load_deliveries(cards(*lines, straggler), destination) == [date(2025, 3, 3)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payloom.errors import NotStoredError
 from payloom.functions.times import start_of
 from payloom.models import failure, forecast, merchant_category, propensity, queries, segments, unusual
+from payloom.models.scorecard import Scorecard, probability
 from payloom.sources.tables import read_history
 from tests.support import add_rows, at, event, rows_of, sample_data, transfer, tuples_of
 
@@ -21,6 +22,14 @@ def area_under_curve(outcomes, scores):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
+def test_a_scorecard_recovers_the_rates_of_very_many_equal_examples(spark):
+    examples = spark.range(3_000_000).selectExpr("id % 3 as kind", "id div 3 % 100 < 2 + 20 * (id % 3) as outcome")
+    traits = {"kind": F.col("kind"), "same_again": F.col("kind")}
+    scorecard = Scorecard.fit(examples, traits, F.col("outcome"))
+    learned = spark.range(3).toDF("kind").select(probability(scorecard.log_odds(traits)))
+    assert [chance for (chance,) in learned.collect()] == pytest.approx([0.02, 0.22, 0.42], abs=0.002)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_failure_model_ranks_and_is_calibrated(spark, scale):
     scored = queries.predict_payment_failure(spark, sample_data(scale)).toPandas()
@@ -114,7 +123,7 @@ def test_openings_are_unused_products_of_known_customers(table):
         event(payment_type="bill_payment", event_timestamp=at(days=30)),
         event(customer_id="newcomer"),
     ]
-    openings = propensity.openings(table("payment_events", rows), date(2025, 3, 1), horizon_days=30)
+    openings = propensity.openings(table("payment_events", rows), date(2025, 3, 1), period_days=30)
     assert tuples_of(openings, "customer_id", "payment_type", "adopted") == [
         ("ann", "bill_payment", False),
         ("ann", "transfer", True),

@@ -100,7 +100,8 @@ def stratified_sample(events: DataFrame, per_stratum: int = 200, seed: int = 0)
     """Draw ``per_stratum`` events from each source, status and currency, each with the weight it stands for.
 
     The draw goes to the smallest hashes of seed and event id, so it does not depend on row order, and
-    each task passes on only its own best candidates.
+    each task passes on only its own best candidates, provided that ``per_stratum`` does not exceed
+    ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     stratum = ["source_system", "status", "currency"]
     once = each_event_once(events, *stratum, "customer_id", "amount", "event_timestamp")

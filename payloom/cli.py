@@ -45,7 +45,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "model": {"help": "folder of the stored model"},
     "output_dir": {"help": "folder for what the job writes"},
     "name": {"help": "one of the names that the list command prints"},
-    "statement": {"nargs": "?", "help": "Spark SQL over the view payments (default: count and mean by payment type)"},
+    "statement": {"nargs": "?", "help": "Spark SQL (default: count and mean by payment type)"},
     "first": {"type": date.fromisoformat, "help": "first UTC day"},
     "last": {"type": date.fromisoformat, "help": "last UTC day"},
     "--output-dir": {"help": "keep what the query writes, and its whole result, in this folder"},
@@ -56,6 +56,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--run-id": {"required": True, "help": "runs with the same id, such as a date, resume each other"},
     "--stage": {"choices": STAGES, "help": "run only this stage, even if it has finished before"},
     "--through": {"type": date.fromisoformat, "help": "last UTC day of delivery to load"},
+    "--view": {"default": "payments", "help": "name of the events in the statement (default: payments)"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
     **{f"--{field.replace('_', '-')}": {"nargs": "*", "metavar": "VALUE"} for field in DIMENSIONS.values()},
     "--date-from": {"type": date.fromisoformat, "help": "first UTC day; alone, the only day"},
@@ -162,10 +163,10 @@ def _export_csv(args: Arguments) -> None:
     exports.write_csv(explorer.serving_view(_selection(args).apply(_events(args))), args.output_dir)
 
 
-@_command("sql", "events", "statement", "--rows")
+@_command("sql", "events", "statement", "--view", "--rows")
 def _sql(args: Arguments) -> None:
     """Run a SQL statement on the events."""
-    page = explorer.SqlConsole(read_events(_spark(), args.events)).show(args.statement, args.rows)
+    page = explorer.SqlConsole(read_events(_spark(), args.events), args.view).show(args.statement, args.rows)
     if page.error:
         raise JobError(page.error)
     for row in [page.columns, *page.rows]:

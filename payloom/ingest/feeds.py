@@ -6,7 +6,7 @@ and the status words. Its larger expressions depend on no input, so each is buil
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,9 @@ _ALIGNED_FIELDS = tuple(dict.fromkeys(field for feed in FEEDS for field in feed.
 
 def by_feed(values: Mapping[Feed, Column]) -> Column:
     """The value that belongs to the row's feed; null for a feed that has none."""
-    source_system, chosen = F.col("source_system"), F
-    for feed, value in values.items():
-        chosen = chosen.when(source_system == feed.source_system, value)
-    return chosen
+    source_system = F.col("source_system")
+    first, *others = [(source_system == feed.source_system, value) for feed, value in values.items()]
+    return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
 
 
 def align(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -117,7 +116,7 @@ def validate(normalized: DataFrame) -> DataFrame:
 
 @cache
 def _line_error_codes() -> Column:
-    """Feeds add a rule for their status words, and have their currency judged after upper-casing."""
+    """Feeds add a rule for their status words, and have their currency checked after upper-casing."""
     feed_rules = {"unmapped_status": F.isnull("status"), "bad_currency": ~is_currency_code("currency")}
     return error_codes({**rules_of(LATEST_VERSION), **feed_rules})
 

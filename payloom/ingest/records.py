@@ -61,8 +61,8 @@ def upgrade(records: DataFrame) -> DataFrame:
     and a rejected submission is kept as JSON in ``record``.
     """
     parsed = parse(records)
-    version = F.coalesce(F.col("schema_version").cast("string"), F.lit("1"))
-    known, current = version.isin(*map(str, CONTRACTS)), version == str(LATEST_VERSION)
+    version = F.when(F.isnull("schema_version"), 1).otherwise(F.col("schema_version").try_cast("double"))
+    known, current = version.isin(*CONTRACTS), version == LATEST_VERSION
     rules = dict(rules_of(LATEST_VERSION))
     rules["unparseable:metadata"] = current & rules["unparseable:metadata"]
     checked = with_costly_columns(parsed, error_codes=F.when(known, error_codes(rules)).otherwise("unknown_version"))
@@ -84,8 +84,7 @@ def compare_versions(records: DataFrame, versions: Sequence[int] = tuple(CONTRAC
     """How each producer's records would fare under each of ``versions``, from one scan and without migrating."""
     passing = {version: F.count_if(error_codes(rules_of(version)) == "") for version in versions}
     per_version = [
-        F.struct(F.lit(version).alias("contract_version"), count.alias("valid"))
-        for version, count in passing.items()
+        F.struct(F.lit(version).alias("contract_version"), count.alias("valid")) for version, count in passing.items()
     ]
     groups = parse(records).groupBy(
         _or_absent("schema_version").alias("declared_version"), _or_absent("source_system").alias("source_system")

@@ -1,4 +1,4 @@
-"""How likely a payment is to fail, judged only by what is known when it is attempted."""
+"""How likely a payment is to fail, going only by what is known when it is attempted."""
 
 from dataclasses import asdict, dataclass
 

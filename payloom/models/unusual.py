@@ -35,7 +35,7 @@ _HOURS_IN_PART_OF_DAY = 4
 _BORROWED_PAYMENTS = 3
 # Variance of the log amount that is always allowed for, so that a fixed bill may change a little.
 _LEAST_VARIANCE = 0.05
-# Degrees of freedom of the Student distribution that log amounts are judged by.
+# Degrees of freedom of the Student distribution that log amounts are taken to follow.
 _TAIL = 8
 
 

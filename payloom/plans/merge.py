@@ -12,7 +12,7 @@ from payloom.schema import PAYMENT_KEY, STORED_EVENT, without
 from payloom.sinks.dead_letters import as_dead_letters, write_dead_letters
 from payloom.sinks.keyed_table import KeyedTable
 from payloom.sinks.output import write_table
-from payloom.workspace import run_together
+from payloom.workspace import materialize, run_together
 
 _COLUMNS = without(STORED_EVENT, "loaded_at").names
 
@@ -42,16 +42,18 @@ class CurrentPayments:
         codes = F.concat_ws(",", unidentified, F.nullif("error_codes", F.lit("")))
         valid, rejected = split_valid_rejected(ready_to_store(feeds.check(lines).withColumn("error_codes", codes)))
 
-        merge_no = (self._table.latest_version() or 0) + 1
-        stored = self._table.read(schema=STORED_EVENT).select(*PAYMENT_KEY, F.lit("updated").alias("action"))
-        changes = current_payments(valid, _COLUMNS, ARRIVAL_ORDER).join(stored, list(PAYMENT_KEY), "left")
-        changes = changes.fillna({"action": "inserted"}).withColumn("merge_no", F.lit(merge_no))
-        run_together(
+        changes, _ = run_together(
             self._spark,
-            lambda: self._table.upsert(changes, merge_no),
+            lambda: materialize(current_payments(valid, _COLUMNS, ARRIVAL_ORDER), "changes"),
             lambda: write_dead_letters(as_dead_letters(rejected), self._destination.dead_letters),
         )
 
+        # Once written, the changes have a known size, and the table's keys are only shuffled if they are many.
+        key, merge_no = list(PAYMENT_KEY), (self._table.latest_version() or 0) + 1
+        known = self._table.read(schema=STORED_EVENT).select(*key, F.lit("updated").alias("action"))
+        labelled = changes.join(known.join(changes, key, "semi"), key, "left").fillna({"action": "inserted"})
+        self._table.upsert(labelled.withColumn("merge_no", F.lit(merge_no)), merge_no)
+
     def read(self) -> DataFrame:
         """Every payment, with the ``action`` that the latest merge took on it: inserted, updated or kept."""
         touched = F.col("merge_no") == self._table.latest_version()

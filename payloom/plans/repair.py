@@ -47,7 +47,8 @@ def replay(letters: DataFrame, destination: Destination) -> DataFrame:
     events = recovered.select(*STORED_EVENT.names, utc_date("event_timestamp").alias("event_date"))
     days = [day for (day,) in events.select("event_date").distinct().collect()]
     stored = read_event_table(spark, destination.table).where(F.col("event_date").isin(days)).select("event_id")
-    new_events = events.join(stored.join(events, "event_id", "semi"), "event_id", "anti")
+    replayed_before = materialize(stored.join(events, "event_id", "semi").distinct(), "replayed")
+    new_events = events.join(replayed_before, "event_id", "anti")
     run_together(
         spark,
         lambda: write_events(new_events, destination.table, "append"),

@@ -36,9 +36,10 @@ def read_csv_feed(spark: SparkSession, input_dir: str, feed: Feed, multiline: bo
 
     # Spark can compare each file's header with the schema, provided that the names can be column names.
     several_files = len(text.inputFiles()) > 1
-    if several_files and len({name.lower() for name in header if name}) < len(header):
+    distinct_names = len({name.lower() for name in header if name}) == len(header)
+    if several_files and not distinct_names:
         raise FeedError(f"The header of {path} has blank or repeated names. Load its files as landed files.")
-    names = list(header) if several_files else [f"cell_{position}" for position in range(len(header))]
+    names = list(header) if distinct_names else [f"cell_{position}" for position in range(len(header))]
     keeps_cr = multiline and first_line.endswith("\r")
     if keeps_cr and not first_line.endswith('"\r'):
         names[-1] += "\r"

@@ -25,7 +25,7 @@ def test_load_replay_and_analyse(spark, run, tmp_path):
     assert "break the contract" in run("load", delivery, out, "--strict", status=1)
     assert json.loads(run("load", delivery, out))["valid"] == 3
     assert "true" in run("replay", out / "dead_letters", out)
-    assert run("sql", out / "events", "SELECT count(*) AS n FROM payments").split() == ["n", "4"]
+    assert run("sql", out / "events", "SELECT count(*) AS n FROM events", "--view", "events").split() == ["n", "4"]
     assert "UNRESOLVED_COLUMN" in run("sql", out / "events", "SELECT nothing FROM payments", status=1)
 
     run("dedupe", out / "events", tmp_path / "repaired")

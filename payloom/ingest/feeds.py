@@ -62,7 +62,8 @@ def align_mixed(rows: DataFrame, cell: Callable[[Feed, str], Column], keep: Sequ
     for feed in FEEDS:
         for name, field in feed.columns.items():
             cells[field][feed] = F.coalesce(cell(feed, name), empty)
-    return rows.select(*keep, "source_system", *(by_feed(cells[field]).alias(submitted(field)) for field in cells))
+    aligned = {submitted(field): by_feed(cells[field]) for field in cells}
+    return with_costly_columns(rows, **aligned).select(*keep, "source_system", *aligned)
 
 
 def unify(read: Callable[[Feed], DataFrame]) -> DataFrame:

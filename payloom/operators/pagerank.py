@@ -8,6 +8,8 @@ from payloom.operators.projection import union_all
 from payloom.session import shuffle_partitions
 from payloom.workspace import cached, materialize, materialize_measured
 
+_LEAST_LINKS_PER_TASK = 20_000
+
 
 def pagerank(
     links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_shard: int = 50_000
@@ -27,7 +29,7 @@ def pagerank(
         _degrees(links), "nodes", nodes=F.count("*"), dead_ends=F.count_if(dead_end), links=exact_sum("out_degree")
     )
     size, shards = max(counts["nodes"], 1), F.ceil(F.col("out_degree") / links_per_shard)
-    partitions = min(counts["links"] // links_per_shard + 1, shuffle_partitions(links.sparkSession))
+    partitions = min(counts["links"] // _LEAST_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     sharded_links = (
         links.join(nodes.select(F.col("node").alias("source"), "out_degree"), "source")
         .select("source", F.pmod(F.xxhash64("target"), shards).alias("shard"), F.col("target").alias("node"))

@@ -73,7 +73,7 @@ def _mend_spelling(lines: DataFrame) -> DataFrame:
         return recode(folded, {word.lower(): word for word in feed.statuses})
 
     mended = F.coalesce(feeds.by_feed({feed: own_word(feed) for feed in FEEDS}), status)
-    return lines.withColumns({"raw_status": mended, "raw_currency": currency})
+    return with_costly_columns(lines, raw_status=mended, raw_currency=currency)
 
 
 def compare_payments(history: DataFrame, lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from payloom.errors import NotStoredError
 from payloom.operators.latest import latest_per_key
 from payloom.sinks.output import replacing
 from payloom.sources import files
+from payloom.sources.tables import no_rows
 
 _FOLDER = re.compile(r"([0-9]{20})-(changes|whole)")
 _RECEIPT = "_receipt.json"
@@ -69,7 +70,7 @@ class KeyedTable:
             return self._merged(parts)
         if schema is None:
             raise NotStoredError(f"Nothing has been written to {self.path} yet.")
-        return self.spark.read.schema(schema).parquet()
+        return no_rows(self.spark, schema)
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that the upsert ``version`` inserted or replaced."""

@@ -71,5 +71,11 @@ def read_or_empty(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The rows that a job stored at ``path``, or none if it had nothing to store."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(schema).format(file_format).options(**options).load(paths)
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).format(file_format).options(**options).load(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).to(schema.toNullable()).limit(0)

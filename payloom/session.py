@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column operator triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few jobs generate more than the default 100 classes, and evicted code has to be compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -15,6 +15,10 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Thousands of tiny tasks should not each clear a large page of memory, or list folders as a job.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

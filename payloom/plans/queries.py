@@ -1,7 +1,7 @@
 """The batch jobs, run from start to finish on the tables of a data folder.
 
-Each returns a view of what it stored. With ``output_dir`` the files are kept there; without it they
-go to working storage and last as long as the application.
+Each returns a view of what it stored. With ``output_dir`` the files are kept there, each job's tables
+under a name of their own; without it they go to working storage and last as long as the application.
 """
 
 from datetime import date
@@ -28,7 +28,7 @@ from payloom.workspace import output_path
 
 def append_payment_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feeds on top of a copy of the history, and total the exported snapshot by day and source."""
-    destination = _destination(spark, output_dir)
+    destination = _destination(spark, output_dir, "appended_history")
     destination.require_apart_from(spark, table_path(data_dir, "payment_events"))
     write_events(read_history(spark, data_dir), destination.table)
     if not load.load_feeds(lines_from_tables(spark, data_dir), destination, "append").valid:
@@ -38,12 +38,14 @@ def append_payment_feeds(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def load_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files, refusing unusable ones, and account for every record of every file."""
-    return landed_files.load_files(read_table(spark, data_dir, "feed_files"), _destination(spark, output_dir))
+    destination = _destination(spark, output_dir, "landed_files")
+    return landed_files.load_files(read_table(spark, data_dir, "feed_files"), destination)
 
 
 def load_versioned_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upgrade, check and load the submitted records, and return the table with each record's metadata keys."""
-    destination, submitted = _destination(spark, output_dir), read_table(spark, data_dir, "event_records")
+    destination = _destination(spark, output_dir, "records")
+    submitted = read_table(spark, data_dir, "event_records")
     load.load_records(submitted, destination)
     loaded = read_event_table(spark, destination.table, StructType([submitted.schema["record_id"], *EVENT_V2]))
     keys = F.array_join(F.sort_array(F.map_keys("metadata")), ",").alias("metadata_keys")
@@ -52,7 +54,7 @@ def load_versioned_records(spark: SparkSession, data_dir: str, output_dir: str |
 
 def migrate_v1_to_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate the version 1 archive into a version 2 table, setting aside what the stricter contract refuses."""
-    destination = _destination(spark, output_dir)
+    destination = _destination(spark, output_dir, "migrated_archive")
     load.load_records(read_table(spark, data_dir, "legacy_events"), destination)
     migrated = read_event_table(spark, destination.table, EVENT_V2)
     return migrated.withColumn("metadata", F.to_json("metadata")).select(*EVENT_V2.names)
@@ -80,7 +82,7 @@ def load_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_feed_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start a table of current payments from the history, upsert the feeds into it, and return it."""
-    payments = CurrentPayments(spark, _destination(spark, output_dir))
+    payments = CurrentPayments(spark, _destination(spark, output_dir, "current_payments"))
     payments.start(read_history(spark, data_dir))
     payments.merge(lines_from_tables(spark, data_dir))
     return payments.read().select(*PAYMENT_FIELDS, "action")
@@ -90,7 +92,7 @@ def incremental_daily_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
     """Load each outstanding day of feed lines exactly once, and report on all deliveries loaded so far."""
-    destination = _destination(spark, output_dir)
+    destination = _destination(spark, output_dir, "deliveries")
     incremental.load_deliveries(lines_from_tables(spark, data_dir), destination, through)
     return incremental.delivery_report(spark, destination)
 
@@ -104,7 +106,7 @@ def reload_event_days(
     landed_before: date = date(2025, 7, 4),
 ) -> DataFrame:
     """Store the events that had landed by a day, rebuild ``first`` to ``last`` from all lines, and total each day."""
-    table, lines = _destination(spark, output_dir).table, lines_from_tables(spark, data_dir)
+    table, lines = _destination(spark, output_dir, "reloaded_days").table, lines_from_tables(spark, data_dir)
     write_events(load.stored_events(lines.where(F.col("landed_at") < start_of(landed_before))), table)
     repair.reload_days(lines, table, first, last)
     totals = _totals_by_day(read_event_table(spark, table))
@@ -113,7 +115,8 @@ def reload_event_days(
 
 def dedupe_reloaded_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a copy of the history with only the latest row of each payment, and return it."""
-    table, repaired = _destination(spark, output_dir).table, without_repeats(read_history(spark, data_dir))
+    table = output_path(spark, output_dir, "repaired_events")
+    repaired = without_repeats(read_history(spark, data_dir))
     write_events(repaired, table)
     return read_event_table(spark, table, repaired.schema).select("event_id", *PAYMENT_FIELDS, "loaded_at", "copies")
 
@@ -137,12 +140,12 @@ def reconcile_feeds_with_store(spark: SparkSession, data_dir: str, output_dir: s
 
 def replay_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feeds' dead letters, mend harmless spelling faults in them, and load those that then pass."""
-    destination = _destination(spark, output_dir)
+    destination = _destination(spark, output_dir, "replay")
     return repair.replay(feed_dead_letters(spark, data_dir, destination.output_dir), destination)
 
 
-def _destination(spark: SparkSession, output_dir: str | None) -> Destination:
-    return Destination.under(output_path(spark, output_dir))
+def _destination(spark: SparkSession, output_dir: str | None, name: str) -> Destination:
+    return Destination.under(output_path(spark, output_dir, name))
 
 
 def _totals_by_day(events: DataFrame) -> DataFrame:

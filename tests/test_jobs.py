@@ -368,14 +368,15 @@ def test_the_volume_summary_counts_each_load_once(spark, table, tmp_path, monkey
     ]
 
 
-def test_replaying_twice_loads_no_event_twice(spark, tmp_path, destination):
+def test_replaying_twice_loads_no_event_twice(spark, tmp_path):
+    destination = Destination.under(tmp_path / "out" / "replay")
     resent = {"txn_id": "twin", "txn_status": " DECLINED\t", "txn_currency": "usd\r\n"}
     lines = [card_line(**resent), card_line(**resent), card_line(txn_status="Approved", txn_amount="x")]
     lines.append(card_line(txn_status="PEND\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}NG"))
     for feed in FEEDS:
         add_rows(tmp_path, feed.table, lines if feed is CARDS else [])
     for _ in range(2):
-        outcomes = queries.replay_dead_letters(spark, str(tmp_path), destination.output_dir)
+        outcomes = queries.replay_dead_letters(spark, str(tmp_path), str(tmp_path / "out"))
         assert [row[3:] for row in tuples_of(outcomes)] == [
             ("", True, "failed", "USD"),
             ("", True, "failed", "USD"),
@@ -393,3 +394,10 @@ def test_reconciling_writes_both_sides_of_a_difference(spark, table, cards, tmp_
     assert differing.select("source_event_id", "feed.amount", "stored.amount").collect() == [
         ("amended", Decimal("12.5"), Decimal(10))
     ]
+
+
+def test_a_named_job_leaves_the_table_of_a_load_in_the_same_folder_alone(spark, cards, destination):
+    load_feeds(cards(card_line()), destination)
+    loaded = stored_files(destination.output_dir)
+    queries.reload_event_days(spark, sample_data("sf0.001"), destination.output_dir)
+    assert loaded.items() <= stored_files(destination.output_dir).items()

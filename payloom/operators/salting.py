@@ -30,5 +30,23 @@ def salted_join(
     return _salted(rows, spread_by, salts).join(copies, [*keys, "salt"]).drop("salt")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    salts: int = 1024,
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` of any size that has few rows per key, spreading each key of ``rows``.
+
+    A row of ``table`` is copied only to the salts that its key really has. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by, salts)
+    in_use = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"))
+    copies = table.join(in_use, list(keys)).withColumn("salt", F.explode("salt"))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))

@@ -46,8 +46,12 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store one small JSON document, such as a report or a ledger entry."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store one small file."""
     file_system, located = locate(spark, path)
-    content = json.dumps(document, indent=2, default=str).encode()
     stream = file_system.create(located, True)
     try:
         stream.write(content)

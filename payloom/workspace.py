@@ -8,8 +8,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from payloom.errors import JobError
 from payloom.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a one-machine session may do without one."""
@@ -42,19 +47,50 @@ def output_path(spark: SparkSession, output_dir: str | None, *names: str) -> str
     return files.join(output_dir or new_folder(spark, "output"), *names)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a working table and read it back, free of its lineage."""
     spark = rows.sparkSession
-    path = files.join(new_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, label)
+    rows.write.parquet(files.join(folder, "rows"), compression=compression)
+    table = spark.read.schema(rows.schema).parquet(files.join(folder, "rows"))
+    _folder_of[table] = folder
+    return table
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, label: str, compression: str = "snappy", **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregate ``measures`` in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, label), observation.get
+    return materialize(observed, label, compression), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free working tables that nothing will read again. Only what :func:`materialize` returned can be freed."""
+    for table in tables:
+        file_system, folder = files.locate(table.sparkSession, _folder_of.pop(table))
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session within the block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def shuffles_freed_early(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends instead of at some later collection.
+
+    This suits a chain of steps that each end in a written table, and so never read a shuffle twice.
+    """
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 @contextmanager

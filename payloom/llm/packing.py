@@ -1,12 +1,13 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., JACM 2006)."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.llm.tasks import bounded, cut_runs, pack, ship_library
@@ -20,13 +21,15 @@ class SumOfSquaresPacker:
     """Places items one by one where the sum over all gaps of (open bins with that gap)² becomes smallest.
 
     The rule keeps a stock of many different gaps, so that later items tend to find one that they fill
-    exactly. Among equally good places it takes the tightest.
+    exactly. Among equally good places it takes the tightest. Any stock that is left at the end is waste, so
+    once the bins have room for the ``total`` length of all items, one is added only for an item that fits no other.
     """
 
-    _NO_BIN = 2**40
+    _NO_BIN = 2**50
+    _LAST_RESORT = 2**40
 
-    def __init__(self, capacity: int):
-        self.capacity = capacity
+    def __init__(self, capacity: int, total: float = math.inf):
+        self.capacity, self.total = capacity, total
         self.bins = 0
         self._open: defaultdict[int, list[int]] = defaultdict(list)
         # How the sum changes when a bin leaves or enters each gap. New and full bins are not counted.
@@ -41,6 +44,8 @@ class SumOfSquaresPacker:
         if gap == self.capacity:
             chosen = self.bins
             self.bins += 1
+            if self.bins * self.capacity >= self.total:
+                self._leaving[self.capacity] = self._LAST_RESORT
         else:
             chosen = self._open[gap].pop()
             self._reprice(gap)
@@ -76,13 +81,17 @@ def pack_documents(
     ship_library(documents.sparkSession)
     pools = documents.count() // documents_per_pool + 1
     cut = partial(_cut_into_pieces, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
+    longest_first = ["pool", F.desc("length"), "doc_id", "piece", "spread"]
+    whole_pool = Window.partitionBy("pool").orderBy(*longest_first[1:])
+    whole_pool = whole_pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(cut, _PIECE)
         .withColumn("spread", F.xxhash64("doc_id", "piece", "ids"))
         .withColumn("pool", F.pmod("spread", F.lit(pools)).cast("int"))
         .repartitionById(pools, "pool")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "spread")
+        .withColumn("total", F.sum("length").over(whole_pool))
+        .sortWithinPartitions(*longest_first)
         .mapInArrow(partial(_place_pieces, capacity=capacity), f"{_PIECE}, sequence_id long, offset long")
     )
 
@@ -116,11 +125,10 @@ def _cut_into_pieces(
 
 
 def _place_pieces(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    packers: defaultdict[int, SumOfSquaresPacker] = defaultdict(lambda: SumOfSquaresPacker(capacity))
+    packer = None
     for batch in bounded(batches, "ids"):
-        pools, lengths = batch["pool"].to_numpy().astype(np.int64), batch["length"].to_numpy()
-        places = [packers[pool].place(length) for pool, length in zip(pools.tolist(), lengths.tolist())]
-        bins, offsets = np.array(places, np.int64).T
-        placed = batch.drop_columns(["spread", "pool"])
-        placed = placed.append_column("sequence_id", pa.array(pools * _SEQUENCES_PER_POOL + bins))
-        yield placed.append_column("offset", pa.array(offsets))
+        packer = packer or SumOfSquaresPacker(capacity, batch["total"][0].as_py())
+        bins, offsets = np.array([packer.place(length) for length in batch["length"].to_pylist()], np.int64).T
+        sequence_ids = batch["pool"][0].as_py() * _SEQUENCES_PER_POOL + bins
+        pieces = batch.drop_columns(["spread", "pool", "total"])
+        yield pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))

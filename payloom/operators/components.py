@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.workspace import materialize, materialize_measured
+from payloom.workspace import materialize, materialize_measured, release
 
 # While priorities are kept, large clusters hold the lowest ones and swallow their neighbours at once.
 # Drawing them anew now and then keeps the guarantee for any shape of graph.
@@ -25,13 +25,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = materialize(_choose_leaders(remaining, seed=len(merges) // _STEPS_PER_DRAW), "leaders")
         merges.append(leaders)
         contracted = remaining.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+        previous = remaining
         remaining, count = _simplified(contracted.select("leader_a", "leader_b").toDF("a", "b"))
+        release(previous)
 
-    labels = (merges.pop() if merges else remaining).toDF("node", "component")
-    for leaders in reversed(merges):
+    labels = (merges[-1] if merges else remaining).toDF("node", "component")
+    for leaders in reversed(merges[:-1]):
         followed = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels, "components")
+    components = materialize(labels, "components")
+    release(remaining, *merges)
+    return components
 
 
 def _simplified(links: DataFrame) -> tuple[DataFrame, int]:

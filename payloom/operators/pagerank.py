@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.functions.amounts import exact_sum
 from payloom.operators.projection import union_all
 from payloom.session import shuffle_partitions
-from payloom.workspace import cached, materialize, materialize_measured
+from payloom.workspace import cached, materialize, materialize_measured, release
 
 _LEAST_LINKS_PER_TASK = 20_000
 
@@ -48,13 +48,18 @@ def pagerank(
 
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), counts["dead_ends"] / size
     with cached(sharded_links):
-        for _ in range(iterations):
+        for iteration in range(iterations):
             for_everyone = (1 - damping + damping * stranded) / size
             shares = sharded_links.join(scores.where(~dead_end).select(*sent), ["source", "shard"])
             per_node = union_all([nodes, shares.select("node", "share")]).groupBy("node")
             updated = per_node.agg((received + for_everyone).alias("score"), *kept_degrees)
+            previous = scores
             scores, measured = materialize_measured(updated, "scores", stranded=stranded_score)
             stranded = measured["stranded"]
+            if iteration:
+                release(previous)
+    if iterations:
+        release(links, nodes)
     return scores.select("node", "score", "in_degree", "out_degree")
 
 

@@ -8,7 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -21,6 +22,7 @@ from payloom.sources import files
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame] | None] = ContextVar("made_in_block", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,6 +56,8 @@ def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> Dat
     rows.write.parquet(files.join(folder, "rows"), compression=compression)
     table = spark.read.schema(rows.schema).parquet(files.join(folder, "rows"))
     _folder_of[table] = folder
+    if (made := _made_in_block.get()) is not None:
+        made.append(table)
     return table
 
 
@@ -75,22 +79,29 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting of the session within the block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+def working_tables() -> Iterator[None]:
+    """Free all working tables that are made within the block when it ends, whether or not it succeeds."""
+    made: list[DataFrame] = []
+    outer = _made_in_block.set(made)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        _made_in_block.reset(outer)
+        release(*(table for table in made if table in _folder_of))
 
 
-def shuffles_freed_early(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops a query's shuffle files when it ends instead of at some later collection.
 
     This suits a chain of steps that each end in a written table, and so never read a shuffle twice.
     """
-    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
 
 
 @contextmanager
@@ -109,5 +120,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

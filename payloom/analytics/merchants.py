@@ -36,17 +36,26 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     Two forms are one edit apart just if they read the same before and after one spot, at which each
     has one character or none. Every form is filed under each of its spots. All forms filed together
     are neighbours, so linking each to the first of them is enough and no pairs are compared. A file
-    cannot hold more forms than there are characters, and only digests of fixed size are shuffled.
+    cannot hold more forms than there are characters.
+
+    What stands before and after a spot is summed up by two running hashes, over characters numbered from the
+    start and from the end, so the work is linear in the length of a name.
     """
-    form, at, width = F.col("form"), F.col("at"), F.col("width")
-    spots = (
-        names.select("form_id", form)
-        .distinct()
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
-        .select("form_id", at, _digest(F.overlay(form, F.lit(""), at + 1, width)).alias("rest"))
-    )
-    return spots.select("form_id", F.min("form_id").over(Window.partitionBy("rest", "at")).alias("neighbour"))
+    at, character = F.col("at"), F.col("character")
+    with_end = F.array_append(F.regexp_extract_all("form", F.lit("(?s)."), 0), "")
+    forms = names.select("form_id", "form", F.length("form").alias("length")).distinct()
+    characters = forms.select("form_id", "length", F.posexplode(with_end).alias("at", "character"))
+
+    in_order = Window.partitionBy("form_id").orderBy(at)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_start, from_end = F.xxhash64(character, at), F.xxhash64(character, F.col("length") - at)
+    from_here = F.bit_xor(from_end).over(whole).bitwiseXOR(F.coalesce(F.bit_xor(from_end).over(earlier), F.lit(0)))
+    # The spot is either the gap in front of the character, or the character itself.
+    after = F.array_compact(F.array(from_here, F.when(character != "", from_here.bitwiseXOR(from_end))))
+    hashed = characters.select("form_id", F.bit_xor(from_start).over(earlier).alias("before"), after.alias("after"))
+    spots = hashed.withColumn("after", F.explode("after"))
+    return spots.select("form_id", F.min("form_id").over(Window.partitionBy("before", "after")).alias("neighbour"))
 
 
 def _digest(text: Column) -> Column:

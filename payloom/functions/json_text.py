@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from payloom.functions.arrays import let
+
 _CHARACTERS = r'(?:[^"\\]++|\\(?s:.))*+'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
 _SCALAR = rf'"({_CHARACTERS})"?|({_LITERAL})(?!\s*+:)'
@@ -50,7 +52,7 @@ def json_object(text: Column, verbatim: Sequence[str] = ()) -> Column:
     in_general = _with_members(text, _TEXT_MAP, untag)
     if verbatim:
         return in_general
-    plain = _once(F.from_json(text, _TEXT_MAP), lambda members: F.map_from_entries(_last_of_each_key(members)))
+    plain = let(F.from_json(text, _TEXT_MAP), lambda members: F.map_from_entries(_last_of_each_key(members)))
     return F.when(text.rlike(_EVERYDAY_OBJECT), plain).otherwise(in_general)
 
 
@@ -63,19 +65,22 @@ def _with_members(text: Column, members_type: str, use: Callable[[Column], Colum
         items = document["items"]
         return F.when(document["fault"].isNull() & F.get(items, 1)["end"].isNotNull(), use(F.get(items, 0)))
 
-    return _once(parsed, if_complete)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return let(parsed, if_complete)
 
 
 def _last_of_each_key(members: Column) -> Column:
+    """The entries that no later one repeats, in their order. Sorting brings the entries of a key together."""
     keys, entries = F.map_keys(members), F.map_entries(members)
-    size = F.size(keys)
-    last = F.filter(entries, lambda member, at: ~F.array_contains(F.slice(keys, at + 2, size), member["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(last)
+
+    def numbered(member: Column, at: Column) -> Column:
+        return F.struct(member["key"].alias("key"), F.struct(at.alias("at"), member.alias("member")).alias("placed"))
+
+    def last_of_each_run(by_key: Column) -> Column:
+        last = F.filter(by_key, lambda entry, at: ~entry["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
+        return F.sort_array(last["placed"])["member"]
+
+    without_repeats = let(F.sort_array(F.transform(entries, numbered)), last_of_each_run)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(without_repeats)
 
 
 def _string_content(tagged: Column) -> Column:

@@ -5,6 +5,7 @@ import io
 import json
 import random
 import re
+import time
 from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -200,3 +201,14 @@ def test_only_complete_json_objects_are_accepted(spark):
     expected = {candidate: is_object(candidate) for candidate in texts}
     assert_cases(spark, json_text.is_json_object, expected)
     assert_cases(spark, lambda candidate: json_text.json_object(candidate).isNotNull(), expected)
+
+
+def test_one_repeated_key_among_very_many_costs_about_as_much_as_none(spark):
+    def seconds_for(last_key):
+        members = ",".join(f'"key{number}":"first"' for number in range(60_000))
+        started = time.perf_counter()
+        (entries,) = apply(spark, json_text.json_object, [f'{{{members},"{last_key}":"last"}}'])
+        assert entries[-2:] == [("key59999", "first"), (last_key, "last")] and len(entries) == len(dict(entries))
+        return time.perf_counter() - started
+
+    assert 15 * seconds_for("another") > seconds_for("key0")

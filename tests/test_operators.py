@@ -145,3 +145,10 @@ def test_merchant_groups_equal_those_from_comparing_all_pairs(table):
     others = [event(counterparty_name=None), event(counterparty_name="  "), event(source_system="bill_payments")]
     events = table("payment_events", [event(counterparty_name=name) for name in used] + others)
     assert tuples_of(name_groups(events)) == sorted(expected)
+
+
+def test_very_long_merchant_names_are_compared_whole(table):
+    name = "".join(random.Random(4).choices("abc", k=150_000))
+    spellings = [name, name[:70_000] + name[70_001:], name[:-2] + "xy"]
+    groups = name_groups(table("payment_events", [event(counterparty_name=spelling) for spelling in spellings]))
+    assert dict(tuples_of(groups, "counterparty_name", "group_txn_count")) == dict(zip(spellings, [2, 2, 1]))

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payloom.analytics.trends import fill_calendar
@@ -12,14 +12,15 @@ from payloom.workspace import materialize
 # The median absolute deviation times this estimates the standard deviation of normal noise.
 _MAD_TO_DEVIATION = 1.4826
 _OUTLIER_DEVIATIONS = 3
-_WEEKS_REMEMBERED = 16
+_NEARBY_WEEKS = 12
+_HALF_LIFE_DAYS = 84
 
 
 def forecast_daily_counts(events: DataFrame, learn_through: date, days_ahead: int = 14) -> DataFrame:
     """Forecast the ``days_ahead`` after ``learn_through``, beside the actual counts and the mean until then.
 
-    The forecast is a straight-line trend over the last sixteen weeks, times a factor for the day of
-    the week.
+    The forecast is a straight-line trend times a factor for the day of the week. Both are fitted to all days,
+    with a weight that halves every twelve weeks into the past.
     """
     per_day = events.groupBy("payment_type", utc_date("event_timestamp").alias("day"))
     daily = materialize(per_day.agg(F.count("*").alias("actual_count")), "daily")
@@ -27,10 +28,11 @@ def forecast_daily_counts(events: DataFrame, learn_through: date, days_ahead: in
     known = daily.join(daily.where(day <= learn_through), "payment_type", "semi")
     first_day, last_day = daily.agg(F.min(day)).scalar(), F.lit(learn_through + timedelta(days=days_ahead))
 
-    remembered = (day > learn_through - timedelta(weeks=_WEEKS_REMEMBERED)) & (day <= learn_through)
-    baseline = F.avg(F.when(day <= learn_through, count)).over(Window.partitionBy("payment_type"))
+    seen = F.when(day <= learn_through, count)
+    weight = F.when(day <= learn_through, F.pow(0.5, F.datediff(F.lit(learn_through), day) / _HALF_LIFE_DAYS))
+    baseline = F.avg(seen).over(Window.partitionBy("payment_type"))
     series = fill_calendar(known, ["payment_type"], "day", first_day, last_day).withColumns(
-        {"seen": F.when(remembered, count), "weekday": F.dayofweek(day), "baseline_count": baseline}
+        {"seen": seen, "weight": weight, "weekday": F.dayofweek(day), "baseline_count": baseline}
     )
     return (
         _extrapolate(_tame_outliers(series))
@@ -41,11 +43,12 @@ def forecast_daily_counts(events: DataFrame, learn_through: date, days_ahead: in
 
 def _tame_outliers(series: DataFrame) -> DataFrame:
     """Pull in counts far from their weekday's median, so that a day that was loaded twice does not bend the line."""
-    weekday, seen, usual = Window.partitionBy("payment_type", "weekday"), F.col("seen"), F.col("usual")
-    noise = F.greatest(F.median(F.abs(seen - usual)).over(weekday) * _MAD_TO_DEVIATION, F.sqrt(usual + 1))
+    same_weekday = Window.partitionBy("payment_type", "weekday").orderBy("day")
+    nearby, seen, usual = same_weekday.rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS), F.col("seen"), F.col("usual")
+    noise = F.greatest(F.percentile(F.abs(seen - usual), 0.5).over(nearby) * _MAD_TO_DEVIATION, F.sqrt(usual + 1))
     tamed = F.least(F.greatest(seen, usual - F.col("reach")), usual + F.col("reach"))
     return (
-        series.withColumn("usual", F.median(seen).over(weekday))
+        series.withColumn("usual", F.percentile(seen, 0.5).over(nearby))
         .withColumn("reach", noise * _OUTLIER_DEVIATIONS)
         .withColumn("seen", F.when(seen.isNotNull(), tamed))
     )
@@ -53,8 +56,14 @@ def _tame_outliers(series: DataFrame) -> DataFrame:
 
 def _extrapolate(series: DataFrame) -> DataFrame:
     product, weekday = Window.partitionBy("payment_type"), Window.partitionBy("payment_type", "weekday")
-    seen, trend, time = F.col("seen"), F.col("trend"), F.unix_date("day")
-    line = F.regr_intercept(seen, time).over(product) + F.regr_slope(seen, time).over(product) * time
-    factor = F.try_divide(F.sum(seen).over(weekday), F.sum(F.when(seen.isNotNull(), trend)).over(weekday))
-    trended = series.withColumn("trend", F.greatest(F.coalesce(line, F.avg(seen).over(product)), F.lit(0.0)))
-    return trended.withColumn("forecast_count", trend * F.coalesce(factor, F.lit(1.0)))
+    seen, weight, time, trend = F.col("seen"), F.col("weight"), F.unix_date("day"), F.col("trend")
+
+    def ratio(top: Column, bottom: Column, among: WindowSpec = product) -> Column:
+        return F.try_divide(F.sum(weight * top).over(among), F.sum(weight * bottom).over(among))
+
+    # The slope compares days of the same weekday only, so that the weekly pattern cannot tilt it.
+    one, lead = F.lit(1), F.col("lead")
+    centred = series.withColumn("lead", F.round(time - ratio(time, one, weekday), 9))
+    slope = F.coalesce(ratio(seen * lead, lead * lead), F.lit(0.0))
+    trended = centred.withColumn("trend", F.greatest(ratio(seen, one) + slope * (time - ratio(time, one)), F.lit(0.0)))
+    return trended.withColumn("forecast_count", trend * F.coalesce(ratio(seen, trend, weekday), F.lit(1.0)))

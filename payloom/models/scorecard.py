@@ -1,68 +1,83 @@
-"""Logistic regression on categorical traits, kept as a table of weights that a person can read."""
+"""Logistic regression on categorical traits, kept as a table of weights."""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum
-from payloom.workspace import materialize_measured
+from payloom.functions.arrays import constant_list, count_up_to, let
+from payloom.workspace import materialize_measured, working_tables
 
 # For each trait's name, the expression that gives a row's level of it.
 Traits = Mapping[str, Column]
 
-_MOST_LEVELS = 1_000
+_SLOTS = 2**20
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A row's log-odds are ``intercept`` plus ``weights[trait][level]`` for each trait; other levels add nothing."""
+    """A row's log-odds are ``intercept`` plus a weight for each of its levels; unseen levels add nothing.
+
+    Levels are hashed to about a million slots, so every level counts, however rare, while the model stays
+    bounded. ``slots`` lists those in use in ascending order, and ``weights`` has the weight of each.
+    """
 
     intercept: float
-    weights: dict[str, dict[str, float]]
+    slots: list[int]
+    weights: list[float]
 
     @classmethod
+    @working_tables()
     def fit(cls, examples: DataFrame, traits: Traits, outcome: Column, shrinkage: float = 10.0) -> "Scorecard":
         """Learn the chance of ``outcome``. ``shrinkage`` pulls the weights of rarely seen levels towards zero.
 
         Examples with equal traits are merged into one weighted row in a single pass, and the solver
-        iterates over those rows only. The 1,000 most frequent levels get a weight of their own.
+        iterates over those rows only.
         """
-        levels = F.array(*(F.concat(F.lit(f"{name}="), level.cast("string")) for name, level in traits.items()))
+        levels = _slots_of(traits).cast("array<string>")
         merged = examples.groupBy(levels.alias("levels"), outcome.cast("int").alias("label")).count()
         cells, seen = materialize_measured(
             merged.withColumn("levels", F.array_compact("levels")),
             "examples",
+            levels=F.max(F.size("levels")),
             total=exact_sum("count"),
             positive=exact_sum(F.col("count") * F.col("label")),
         )
-        uses = cells.select(F.explode("levels").alias("level"), "count").groupBy("level").agg(F.sum("count").alias("n"))
-        vocabulary = [row.level for row in uses.orderBy(F.desc("n"), "level").take(_MOST_LEVELS)]
         positive, negative = seen["positive"], seen["total"] - seen["positive"]
-        if not (vocabulary and positive and negative):
-            return cls(math.log((positive + 0.5) / (negative + 0.5)), {})
+        if not (seen["levels"] and positive and negative):
+            return cls(math.log((positive + 0.5) / (negative + 0.5)), [], [])
 
         # This solver searches along each step. Plain Newton steps are fewer, but diverge on heavily weighted rows.
         penalty = shrinkage / seen["total"]
         solver = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-        model = solver.fit(CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features").transform(cells))
-        weights: dict[str, dict[str, float]] = {}
-        for entry, weight in zip(vocabulary, model.coefficients.toArray().tolist(), strict=True):
-            name, _, level = entry.partition("=")
-            weights.setdefault(name, {})[level] = weight
-        return cls(model.intercept, weights)
+        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_SLOTS).fit(cells)
+        model = solver.fit(encoder.transform(cells))
+        weights = dict(sorted(zip(map(int, encoder.vocabulary), model.coefficients.toArray().tolist(), strict=True)))
+        return cls(model.intercept, list(weights), list(weights.values()))
 
     def log_odds(self, traits: Traits) -> Column:
         """The log-odds of a row, as a plain Spark expression."""
-        total = F.lit(self.intercept)
-        for name, levels in self.weights.items():
-            table = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
-            total += F.coalesce(F.try_element_at(table, traits[name].cast("string")), F.lit(0.0))
-        return total
+        slots, weights = constant_list(self.slots, "long"), constant_list(self.weights, "double")
+
+        def add_weight(total: Column, slot: Column) -> Column:
+            place = count_up_to(slots, slot, len(self.slots)) - 1
+            return total + let(place, lambda at: F.when(F.get(slots, at) == slot, F.get(weights, at)).otherwise(0.0))
+
+        return F.aggregate(_slots_of(traits), F.lit(self.intercept), add_weight)
+
+
+def _slots_of(traits: Traits) -> Column:
+    """The slot of each of a row's levels; null for a trait that it lacks."""
+
+    def slot(name: str, level: Column) -> Column:
+        return F.when(level.isNotNull(), F.pmod(F.xxhash64(F.lit(name), level.cast("string")), F.lit(_SLOTS)))
+
+    return F.array(*(slot(name, level) for name, level in traits.items()))
 
 
 def probability(log_odds: Column) -> Column:

@@ -30,6 +30,15 @@ def test_a_scorecard_recovers_the_rates_of_very_many_equal_examples(spark):
     assert [chance for (chance,) in learned.collect()] == pytest.approx([0.02, 0.22, 0.42], abs=0.002)
 
 
+def test_the_rarest_of_very_many_levels_has_a_weight_of_its_own(spark):
+    examples = spark.range(1500 * 60 + 50).selectExpr("id div 60 as kind", "id % 10 = 0 or id div 60 = 1500 as outcome")
+    traits = {"kind": F.col("kind")}
+    scorecard = Scorecard.fit(examples, traits, F.col("outcome"))
+    learned = spark.range(1499, 1502).toDF("kind").select(probability(scorecard.log_odds(traits)))
+    common, rarest, unseen = (chance for (chance,) in learned.collect())
+    assert rarest > 0.4 and [common, unseen] == pytest.approx([0.1, 0.1], abs=0.01)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_failure_model_ranks_and_is_calibrated(spark, scale):
     scored = queries.predict_payment_failure(spark, sample_data(scale)).toPandas()
@@ -80,6 +89,14 @@ def test_forecast_learns_the_week_from_earlier_days_only(table):
     assert [row[4] for row in rows[7:]] == pytest.approx([0, 0, 0, 7, 0, 0, 0])
 
 
+def test_a_day_long_ago_still_moves_the_forecast(table):
+    def forecast_after(extra):
+        events = table("payment_events", [event(event_timestamp=at(days=day)) for day in range(140)] + extra)
+        return tuples_of(forecast.forecast_daily_counts(events, at(days=139).date(), 1), "forecast_count")[0][0]
+
+    assert forecast_after([]) == pytest.approx(1) and forecast_after([event(), event()]) > 1.005
+
+
 def test_forecast_from_a_single_day(table):
     result = forecast.forecast_daily_counts(table("payment_events", [event(), event()]), date(2025, 3, 1), 2)
     assert tuples_of(result, "forecast_count") == [(2.0,), (2.0,)]
@@ -177,3 +194,14 @@ def test_planted_departures_rank_first_and_are_explained(table):
     assert [row["review_rank"] for row in scored] == list(range(1, len(rows) + 1))
     assert {row["event_id"]: row["main_reason"] for row in scored[:4]} == {reason: reason for reason in departures}
     assert [row["needs_review"] for row in scored[:5]] == [True] * 4 + [False]
+
+
+def test_by_default_review_takes_a_gross_departure_or_several_mild_ones(table):
+    rows = [event(customer_id=name, event_timestamp=at(days=day, hours=13)) for name in "abc" for day in range(80)]
+    rows += [
+        event(event_id="gross", customer_id="a", amount=9000, event_timestamp=at(hours=13)),
+        event(event_id="mild", customer_id="b", event_timestamp=at(hours=2)),
+        event(event_id="several", customer_id="c", event_timestamp=at(hours=2), counterparty_name="Elsewhere"),
+    ]
+    flagged = unusual.score_payments(table("payment_events", rows)).where("needs_review")
+    assert tuples_of(flagged, "event_id") == [("gross",), ("several",)]

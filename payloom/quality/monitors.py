@@ -11,7 +11,7 @@ from payloom.ingest.contracts import is_valid
 from payloom.ingest.landed_files import inspect_headers
 from payloom.operators.percentiles import exact_percentiles
 from payloom.operators.projection import union_all
-from payloom.sources.feeds import Feed
+from payloom.sources.feeds import FEEDS, Feed
 from payloom.workspace import materialize
 
 
@@ -100,14 +100,18 @@ def delivery_gaps(lines: DataFrame, min_hours: int = 1) -> DataFrame:
     """The stretches of at least ``min_hours`` whole UTC hours in which a feed delivered nothing.
 
     A silent feed produces no rejects and no late rows, so no other report shows it. A gap is ``ongoing`` if
-    the feed has not resumed by the last hour in which any feed delivered.
+    the feed has not resumed by the last hour in which any feed delivered. Every feed is expected from the
+    first such hour on, so one that starts late, or never, has a gap too.
     """
     hour = F.col("hour")
     deliveries = lines.select("source_system", whole_units(F.unix_micros("landed_at"), HOUR).alias("hour")).distinct()
     hours = materialize(deliveries, "hours")
+    every_feed = F.explode(F.lit([feed.source_system for feed in FEEDS]))
+    before_the_first = hours.agg((F.min(hour) - 1).alias("hour")).select(every_feed, hour)
     resumed = F.lead(hour).over(Window.partitionBy("source_system").orderBy(hour))
     end = F.coalesce("resumed", hours.agg(F.max(hour) + 1).scalar())
-    gaps = hours.withColumn("resumed", resumed).select(
+    sequenced = hours.union(before_the_first).withColumn("resumed", resumed)
+    gaps = sequenced.select(
         "source_system",
         F.timestamp_micros((hour + 1) * HOUR).alias("silent_from"),
         F.timestamp_micros(end * HOUR).alias("silent_until"),

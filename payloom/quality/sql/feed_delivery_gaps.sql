@@ -1,6 +1,9 @@
 -- uses: ingest/checked_lines
 WITH hours AS (
     SELECT DISTINCT source_system, date_trunc('hour', landed_at) AS hour_start FROM checked_lines
+    UNION ALL
+    SELECT unnest(['cards', 'transfers', 'bill_payments']), date_trunc('hour', min(landed_at)) - INTERVAL 1 HOUR
+    FROM checked_lines
 ), gaps AS (
     SELECT h.source_system, h.hour_start + INTERVAL 1 HOUR AS silent_from,
            coalesce(min(later.hour_start), (SELECT max(hour_start) + INTERVAL 1 HOUR FROM hours)) AS silent_until,

@@ -30,11 +30,19 @@ def test_gaps_include_a_feed_that_has_not_resumed(table):
         BILLS: [bill_line(landed_at=at(hours=5.9))],
     }
     assert tuples_of(monitors.delivery_gaps(feeds.unify(lambda feed: table(feed.table, lines[feed])))) == [
+        ("bill_payments", at(), at(hours=5), 5, False),
         ("cards", at(hours=2), at(hours=4), 2, False),
+        ("transfers", at(), at(hours=2), 2, False),
         ("transfers", at(hours=3), at(hours=6), 3, True),
     ]
 
 
+def test_a_feed_that_never_delivers_is_silent_throughout(table):
+    lines = feeds.align(table(CARDS.table, [card_line(landed_at=at(hours=hour)) for hour in range(6)]), CARDS)
+    gaps = tuples_of(monitors.delivery_gaps(lines))
+    assert gaps == [(name, at(), at(hours=6), 6, True) for name in ("bill_payments", "transfers")]
+
+
 def test_the_audit_tells_new_payments_from_retries_and_updates(table):
     first, nameless = event(source_event_id="a"), event(source_event_id="")
     rows = [first, first, event(source_event_id="a"), nameless, nameless, event(source_event_id="")]

@@ -22,6 +22,11 @@ def csv_records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open, so that the record goes on in the next."""
+    return line.rlike(rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')
+
+
 def csv_cells(record: Column) -> Column:
     """The unquoted, untrimmed cells of one record. Backslashes are ordinary characters."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

@@ -103,7 +103,6 @@ def split_valid_rejected(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(is_valid()), checked.where(~is_valid())
 
 
-def outcome_counts() -> list[Column]:
+def outcome_counts() -> dict[str, Column]:
     """Aggregates over checked rows: ``total``, ``valid`` and ``errors``."""
-    valid = is_valid()
-    return [F.count("*").alias("total"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("errors")]
+    return {"total": F.count("*"), "valid": F.count_if(is_valid()), "errors": F.count_if(~is_valid())}

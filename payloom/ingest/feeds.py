@@ -16,7 +16,6 @@ from payloom.functions.text import derived_uuid, named, recode
 from payloom.ingest.contracts import error_codes, is_currency_code, is_valid, rules_of, submitted
 from payloom.operators.projection import union_all, with_costly_columns
 from payloom.schema import LATEST_VERSION
-from payloom.sources.csv_feeds import read_csv_feed
 from payloom.sources.feeds import FEEDS, Feed
 from payloom.sources.tables import read_table, stream_table
 
@@ -81,11 +80,6 @@ def lines_from_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify(lambda feed: stream_table(spark, data_dir, feed.table))
 
 
-def lines_from_csv(spark: SparkSession, input_dir: str, multiline: bool = True) -> DataFrame:
-    """The aligned lines of a delivery folder's CSV feeds, with ``ragged``."""
-    return unify(lambda feed: read_csv_feed(spark, input_dir, feed, multiline))
-
-
 def normalize(lines: DataFrame) -> DataFrame:
     """Read the cells of aligned lines into canonical values. No row is dropped; what cannot be read is null."""
     constants = {"raw_metadata": F.lit(None).cast("string"), "schema_version": F.lit(LATEST_VERSION)}

@@ -43,7 +43,7 @@ def scan_cells(files: DataFrame) -> DataFrame:
     """
     header = F.col("header")
     headed = with_costly_columns(files, header=csv_header("content")).withColumn("names", F.array_distinct(header))
-    records = _split_records(headed, F.col("names"), keep=["file_id", "names"])
+    records = _with_cells(_split_records(headed, F.col("names"), keep=["file_id", "names"]))
     return records.select("*", F.inline(F.arrays_zip("names", "places")).alias("column_name", "place")).select(
         "file_id", "record_no", "column_name", F.get("cells", F.col("place")).alias("cell"), "ragged"
     )
@@ -56,25 +56,32 @@ def aligned_lines(inspected: DataFrame) -> DataFrame:
     """
     accepted = inspected.where(~F.col("refused"))
     records = _split_records(accepted, F.col("expected"), keep=["file_id", "source_system"])
+    return align_records(records, keep=["file_id", "record_no"])
+
+
+def header_layout(names: Column) -> list[Column]:
+    """The ``places`` in a file's ``header`` that ``names`` stand for, of equal names the last, and its ``width``."""
+    width = F.size("header")
+    places = F.transform(names, lambda name: (width - F.array_position(F.reverse("header"), name)).cast("int"))
+    return [places.alias("places"), width.alias("width")]
+
+
+def align_records(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Align records that have a ``source_system``, a ``line`` and the :func:`header_layout` of their feed's names."""
 
     def cell(feed: Feed, name: str) -> Column:
         return F.get("cells", F.get("places", list(feed.columns).index(name)))
 
-    return feeds.align_mixed(records, cell, keep=["file_id", "record_no", "ragged", "line"])
+    return feeds.align_mixed(_with_cells(records), cell, keep=[*keep, "ragged", "line"])
 
 
 def _split_records(headed: DataFrame, names: Column, keep: list[str]) -> DataFrame:
-    """One row per data record with its ``cells``, and the ``places`` among them that ``names`` stand for."""
-    width = F.size("header")
-    places = F.transform(names, lambda name: (width - F.array_position(F.reverse("header"), name)).cast("int"))
-    per_file = headed.select(*keep, "content", places.alias("places"), width.alias("width"))
-    lines = per_file.select(*keep, "places", "width", F.posexplode(csv_records("content")).alias("at", "line"))
-    records = with_costly_columns(lines.where(F.col("at") > 0), cells=csv_cells(F.col("line")))
-    return records.select(
-        *keep,
-        F.col("at").cast("long").alias("record_no"),
-        (F.size("cells") != F.col("width")).alias("ragged"),
-        "line",
-        "places",
-        "cells",
-    )
+    """One row per data record, with its ``record_no``, its ``line`` and the layout of its file's header."""
+    per_file = headed.select(*keep, "content", *header_layout(names))
+    lines = per_file.select(*keep, "places", "width", F.posexplode(csv_records("content")).alias("record_no", "line"))
+    return lines.where(F.col("record_no") > 0).withColumn("record_no", F.col("record_no").cast("long"))
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    split = with_costly_columns(records, cells=csv_cells(F.col("line")))
+    return split.withColumn("ragged", F.size("cells") != F.col("width"))

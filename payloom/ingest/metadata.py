@@ -5,47 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.arrays import constant_list
 from payloom.functions.text import named
-from payloom.schema import METADATA_PREFIX, metadata_columns
+from payloom.schema import METADATA_PREFIX, TEXT, layout, metadata_columns
+from payloom.sources.schema_log import distinguish_case
 
-OVERFLOW = "metadata_overflow"
 
+def find_keys(records: DataFrame) -> list[str]:
+    """All keys in the ``metadata`` maps, as spelled and sorted."""
+    keys = records.select(F.explode(F.map_keys("metadata"))).distinct()
+    return sorted(key for (key,) in keys.collect())
 
-def find_keys(records: DataFrame, max_columns: int = 1000) -> list[str]:
-    """The keys in the ``metadata`` maps that can become columns, sorted.
 
-    A table cannot have a column for each of millions of keys, nor two whose names differ only in
-    case. The most frequent ones are chosen; :func:`flatten` keeps the values of all others too.
-    """
-    counts = records.select(F.explode(F.map_keys("metadata")).alias("key")).groupBy("key").count()
-    usual_spellings = counts.groupBy(F.lower(F.upper("key"))).agg(
-        F.min(F.struct(F.negative("count"), "key")).alias("spelling")
-    )
-    chosen = usual_spellings.orderBy("spelling").limit(max_columns).select("spelling.key")
-    return sorted(row.key for row in chosen.collect())
-
-
-def flatten(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the ``metadata`` map by a nullable ``metadata__<key>`` column for each of ``keys``.
+def flatten(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Replace the ``metadata`` map by a nullable ``metadata__<key>`` column for each of ``keys``, by default all.
 
-    Entries under other keys stay in the map ``metadata_overflow``, so nothing is lost.
+    Keys that differ only in case get a column each, which makes the session case-sensitive.
     """
-    metadata = F.col("metadata")
-    return records.select(
-        *(named(name) for name in records.columns if name != "metadata"),
-        *(metadata[key].alias(METADATA_PREFIX + key) for key in keys),
-        F.map_filter(metadata, lambda key, _: ~key.isin(*keys)).alias(OVERFLOW),
-    )
+    names = [METADATA_PREFIX + key for key in (find_keys(records) if keys is None else keys)]
+    if not names:
+        return records.drop("metadata")
+    distinguish_case(records.sparkSession, names)
+    # The JSON reader finds each entry's column by hash, whereas looking up each column would scan the map.
+    entries = F.to_json(F.transform_keys("metadata", lambda key, _: F.concat(F.lit(METADATA_PREFIX), key)))
+    cells = F.from_json(entries, layout(**dict.fromkeys(names, TEXT)), {"mode": "FAILFAST"})
+    return records.select(*(named(name) for name in records.columns if name != "metadata"), F.inline(F.array(cells)))
 
 
 def pack(events: DataFrame) -> DataFrame:
-    """The reverse of :func:`flatten`: gather the non-null metadata values into one ``metadata`` map."""
+    """The reverse of :func:`flatten`: gather the non-null metadata values, of columns and map, into one map."""
     columns = metadata_columns(events.columns)
-    pairs = [part for name in columns for part in (F.lit(name.removeprefix(METADATA_PREFIX)), named(name))]
-    entries = F.create_map(*pairs).cast("map<string,string>")
-    if OVERFLOW in events.columns:
-        entries = F.map_concat(entries, F.coalesce(OVERFLOW, F.create_map()))
-    return events.select(
-        *(named(name) for name in events.columns if name not in (*columns, OVERFLOW)),
-        F.map_filter(entries, lambda _, value: value.isNotNull()).alias("metadata"),
-    )
+    keys = constant_list([name.removeprefix(METADATA_PREFIX) for name in columns], "string")
+    maps = [F.map_from_arrays(keys, F.array(*map(named, columns)).cast("array<string>"))]
+    if "metadata" in events.columns:
+        maps.append(F.coalesce("metadata", F.create_map()))
+    filled = F.map_concat(*(F.map_filter(entries, lambda _, value: value.isNotNull()) for entries in maps))
+    replaced = {*columns, "metadata"}
+    return events.select(*(named(name) for name in events.columns if name not in replaced), filled.alias("metadata"))

@@ -11,11 +11,11 @@ from payloom.ingest.contracts import CONTRACTS, is_valid
 from payloom.operators.projection import with_costly_columns
 from payloom.schema import METADATA_PREFIX, PAYMENT_FIELDS, STORED_EVENT, metadata_columns, without
 from payloom.sinks import exports
-from payloom.sinks.dead_letters import as_dead_letters, read_dead_letters, write_dead_letters
+from payloom.sinks.dead_letters import as_dead_letters, letters_of_load, read_dead_letters, write_dead_letters
 from payloom.sinks.output import store
 from payloom.sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS, Feed
 from payloom.sources.tables import read_history, read_table
-from payloom.workspace import materialize, output_path
+from payloom.workspace import materialize, output_path, release
 
 
 def normalize_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every rejected feed line with its cells and all its reasons, and return what was stored."""
     checked = feeds.with_record(feeds.check(feeds.lines_from_tables(spark, data_dir)))
-    path = output_path(spark, output_dir, "dead_letters")
+    path = letters_of_load(output_path(spark, output_dir, "dead_letters"), "feed_tables")
     write_dead_letters(as_dead_letters(checked.where(~is_valid())), path)
     return read_dead_letters(spark, path)
 
@@ -89,8 +89,8 @@ def flatten_metadata(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the submitted records with a column for each metadata key found, and list its non-null cells."""
     submitted = read_table(spark, data_dir, "event_records").withColumnRenamed("metadata", "text")
     parsed = materialize(with_costly_columns(submitted, metadata=json_object(F.col("text"))).drop("text"), "parsed")
-    flat = metadata.flatten(parsed, metadata.find_keys(parsed))
-    stored = metadata.pack(store(flat, output_path(spark, output_dir, "flat_records")))
+    stored = metadata.pack(store(metadata.flatten(parsed), output_path(spark, output_dir, "flat_records")))
+    release(parsed)
     cells = stored.select("record_id", F.explode_outer("metadata")).where(F.isnotnull("value"))
     return cells.select("record_id", F.concat(F.lit(METADATA_PREFIX), "key").alias("column_name"), "value")
 

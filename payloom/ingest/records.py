@@ -67,7 +67,7 @@ def upgrade(records: DataFrame) -> DataFrame:
     rules["unparseable:metadata"] = current & rules["unparseable:metadata"]
     checked = with_costly_columns(parsed, error_codes=F.when(known, error_codes(rules)).otherwise("unknown_version"))
 
-    submission = F.to_json(F.struct(*(named(submitted(name)).alias(name) for name in records.columns)), LOSSLESS_TIMES)
+    submission = _submission(records)
     return checked.withColumns(
         {
             "event_id": F.coalesce("event_id", derived_uuid(submission)),
@@ -80,6 +80,33 @@ def upgrade(records: DataFrame) -> DataFrame:
     )
 
 
+def migrate(archive: DataFrame) -> DataFrame:
+    """Bring the rows of a version 1 archive to version 2, whatever version they declare, giving checked rows.
+
+    A row is checked against version 1 before the change, and if it passes against version 2 after it.
+    """
+    submission = _submission(archive)
+    as_stored = with_costly_columns(parse(archive), old_error_codes=error_codes(rules_of(1)))
+    changed = as_stored.withColumns(
+        {
+            "event_id": F.coalesce("event_id", derived_uuid(submission)),
+            "counterparty_id": F.lit(None).cast(TEXT),
+            "counterparty_name": F.lit(None).cast(TEXT),
+            "raw_metadata": F.lit(None).cast(TEXT),
+            "metadata": F.create_map().cast(EVENT_V2["metadata"].dataType),
+            "schema_version": F.lit(2),
+        }
+    )
+    codes = F.coalesce(F.nullif("old_error_codes", F.lit("")), error_codes(rules_of(2)))
+    checked = with_costly_columns(changed, error_codes=codes).drop("old_error_codes")
+    return checked.withColumn("record", F.when(~is_valid(), submission))
+
+
+def _submission(records: DataFrame) -> Column:
+    """A parsed row as the JSON of the record that it came from."""
+    return F.to_json(F.struct(*(named(submitted(name)).alias(name) for name in records.columns)), LOSSLESS_TIMES)
+
+
 def compare_versions(records: DataFrame, versions: Sequence[int] = tuple(CONTRACTS)) -> DataFrame:
     """How each producer's records would fare under each of ``versions``, from one scan and without migrating."""
     passing = {version: F.count_if(error_codes(rules_of(version)) == "") for version in versions}

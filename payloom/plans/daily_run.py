@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from payloom.errors import StageOrderError
 from payloom.ingest import feeds
 from payloom.ingest.contracts import split_valid_rejected
+from payloom.ingest.csv_delivery import lines_from_csv
 from payloom.plans.load import Destination, ready_to_store, write_outputs
 from payloom.plans.reporting import publish_reports
 from payloom.schema import STORED_EVENT
 from payloom.sinks.dead_letters import as_dead_letters
+from payloom.sinks.event_table import read_event_table
 from payloom.sinks.output import write_table
 from payloom.sources import files
 from payloom.sources.feeds import FEEDS
-from payloom.sources.tables import read_or_empty
-from payloom.workspace import run_together
+from payloom.workspace import run_together, working_tables
 
 STAGES = ("extract", "validate", "load", "analyze")
 
@@ -59,8 +60,9 @@ class DailyRun:
     def _extract(self) -> dict[str, Any]:
         feed_paths = [files.join(self.input_dir, feed.file_name) for feed in FEEDS]
         self.destination.require_apart_from(self.spark, self._path(), *feed_paths)
-        lines = feeds.lines_from_csv(self.spark, self.input_dir, self.multiline)
-        write_table(feeds.normalize(lines), self._path("extracted"))
+        with working_tables():
+            lines = lines_from_csv(self.spark, self.input_dir, self.multiline)
+            write_table(feeds.normalize(lines), self._path("extracted"))
         return {}
 
     def _validate(self) -> dict[str, Any]:
@@ -81,10 +83,10 @@ class DailyRun:
         events = self.spark.read.schema(STORED_EVENT).parquet(self._path("valid"))
         letters = self.spark.read.parquet(self._path("rejected"))
         counts = self.finished()["validate"]
-        return asdict(write_outputs(events, letters, counts, self.destination, "replace", export=True))
+        return asdict(write_outputs(events, letters, counts, self.destination, "replace", "feeds"))
 
     def _analyze(self) -> dict[str, Any]:
-        events = read_or_empty(self.spark, self.destination.table, STORED_EVENT)
+        events = read_event_table(self.spark, self.destination.table)
         return {"queries": list(publish_reports(events, self.destination.output_dir, self.finished()["validate"]))}
 
     def _path(self, *names: str) -> str:

@@ -5,86 +5,71 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, MapType, StructField, StructType
 
 from payloom.functions.amounts import exact_sum, money_sum
-from payloom.functions.times import start_of, utc_date, utc_now, within_days
+from payloom.functions.times import utc_date, utc_now, within_days
 from payloom.ingest import feeds
 from payloom.ingest.contracts import split_valid_rejected
 from payloom.operators.projection import union_all
-from payloom.plans.load import Destination, ready_to_store
-from payloom.schema import STORED_EVENT
-from payloom.sinks.dead_letters import FEED_DEAD_LETTER, as_dead_letters, read_dead_letters
+from payloom.plans.load import DELIVERY, Destination, ready_to_store, stage, with_delivery_date
+from payloom.schema import STORED_EVENT, TEXT, layout
+from payloom.sinks.dead_letters import FEED_DEAD_LETTER, LOAD, as_dead_letters, read_dead_letters
+from payloom.sinks.event_table import append_missing, read_event_table, write_events
+from payloom.sinks.keyed_table import KeyedTable
 from payloom.sinks.output import replacing_partitions
 from payloom.sources import files
-from payloom.sources.tables import read_or_empty
-from payloom.workspace import run_together
+from payloom.sources.feeds import FEEDS, Feed
+from payloom.sources.tables import SCHEMAS, list_files, read_files, read_or_empty, table_path
+from payloom.workspace import release
 
-_DELIVERY = "delivery_date"
+_INDEX_ENTRY = layout(file=TEXT, source_system=TEXT, delivery_date=DateType(), lines=LongType())
+_LEDGER_ENTRY = layout(delivery_date=DateType(), lines=MapType(TEXT, LongType()))
 
 
 def load_deliveries(
-    lines: DataFrame, destination: Destination, through: date | None = None, days_per_step: int = 7
+    spark: SparkSession, data_dir: str, destination: Destination, through: date | None = None, days_per_step: int = 7
 ) -> list[date]:
     """Load the outstanding deliveries up to and including ``through``, oldest first, and return their days.
 
-    A delivery is all aligned lines that landed on one UTC day. It owns one partition of the table and
-    one of the dead letters, and enters the ledger once both are written. A restart skips what is in the
-    ledger and writes a half-finished delivery anew, as it does one that has grown since it was entered.
+    A delivery is all lines of the data folder's feeds that landed on one UTC day. An index remembers how many
+    lines each input file has for each day, so a run reads only new files and those of outstanding deliveries.
+    The ledger notes when a delivery is begun, and its lines when it is finished. Of a delivery that was begun
+    or has grown since, only the events that the table lacks are appended.
     A backlog is worked off ``days_per_step`` deliveries at a time, which share their scans of the feeds.
     """
-    spark = lines.sparkSession
-    if through:
-        lines = lines.where(F.col("landed_at") < start_of(through, days_later=1))
-    counts = _line_counts(lines)
-
-    def is_outstanding(day: date) -> bool:
-        entry = files.read_json(spark, _ledger_entry(destination, day))
-        return entry is None or sum(entry["lines"].values()) < sum(counts[day].values())
+    index = _index_of_files(spark, data_dir, destination)
+    due = index.where(F.col(DELIVERY) <= through) if through else index
+    counts: dict[date, dict[str, int]] = defaultdict(dict)
+    for day, source_system, lines in due.groupBy(DELIVERY, "source_system").sum("lines").collect():
+        counts[day][source_system] = lines
+    loaded = dict(_read_ledger(spark, destination).groupBy(DELIVERY).sum("lines").collect())
+    outstanding = sorted(day for day in counts if loaded.get(day, 0) < sum(counts[day].values()))
 
-    outstanding = sorted(filter(is_outstanding, counts))
     for start in range(0, len(outstanding), days_per_step):
         days = outstanding[start : start + days_per_step]
-        _write_deliveries(lines, days, destination)
+        entries = {day: destination.path("ledger", f"{day}.json") for day in days}
+        untouched = [day for day in days if not files.exists(spark, entries[day])]
+        for day in untouched:
+            files.write_json(spark, entries[day], {DELIVERY: day, "begun_at": utc_now()})
+        _write_deliveries(_lines_of(index.where(F.col(DELIVERY).isin(days))), days, destination, untouched != days)
+        if days[-1] == outstanding[-1]:
+            destination.export(spark)
         for day in days:
-            entry = {"delivery_date": day, "lines": counts[day], "finished_at": utc_now()}
-            files.write_json(spark, _ledger_entry(destination, day), entry)
+            files.write_json(spark, entries[day], {DELIVERY: day, "lines": counts[day], "finished_at": utc_now()})
     return outstanding
 
 
-def _ledger_entry(destination: Destination, day: date) -> str:
-    return destination.path("ledger", f"{day}.json")
-
-
-def _line_counts(lines: DataFrame) -> dict[date, dict[str, int]]:
-    """The number of lines of each day and feed; the calendar bounds the size of the answer."""
-    counts: dict[date, dict[str, int]] = defaultdict(dict)
-    for day, source_system, count in lines.groupBy(utc_date("landed_at"), "source_system").count().collect():
-        counts[day][source_system] = count
-    return counts
-
-
-def _write_deliveries(lines: DataFrame, days: list[date], destination: Destination) -> None:
-    in_range = lines.where(within_days("landed_at", days[0], days[-1]))
-    delivered = in_range.withColumn(_DELIVERY, utc_date("landed_at")).where(F.col(_DELIVERY).isin(days))
-    valid, rejected = split_valid_rejected(ready_to_store(feeds.check(delivered)))
-    events = replacing_partitions(valid.select(*STORED_EVENT.names, _DELIVERY), destination.table, _DELIVERY)
-    letters = replacing_partitions(as_dead_letters(rejected, _DELIVERY), destination.dead_letters, _DELIVERY)
-    run_together(lines.sparkSession, events.format("parquet").save, letters.format("json").save)
-
-
 def delivery_report(spark: SparkSession, destination: Destination) -> DataFrame:
     """For each finished delivery and feed, the ledger's line count beside what table and dead letters hold.
 
     ``late`` counts the events that happened on a day before their delivery.
     """
-    key = [_DELIVERY, "source_system"]
-    entry = StructType.fromDDL("delivery_date date, lines map<string, bigint>")
-    ledger = read_or_empty(spark, destination.path("ledger"), entry, "json", multiLine="true")
-    events = read_or_empty(spark, destination.table, _by_delivery(STORED_EVENT))
+    key = [DELIVERY, "source_system"]
+    events = read_event_table(spark, destination.table, _by_delivery(STORED_EVENT))
     letters = read_dead_letters(spark, destination.dead_letters, _by_delivery(FEED_DEAD_LETTER))
     holdings = [
-        ledger.select(_DELIVERY, F.explode("lines").alias("source_system", "lines")),
+        _read_ledger(spark, destination),
         events.select(*key, "event_timestamp", "amount"),
         letters.select(*key, "error_codes"),
     ]
@@ -95,12 +80,55 @@ def delivery_report(spark: SparkSession, destination: Destination) -> DataFrame:
             exact_sum("lines").alias("total"),
             F.count("amount").alias("valid"),
             F.count("error_codes").alias("errors"),
-            F.count_if(utc_date("event_timestamp") < F.col(_DELIVERY)).alias("late"),
+            F.count_if(utc_date("event_timestamp") < F.col(DELIVERY)).alias("late"),
             money_sum().alias("total_amount"),
         )
         .where(F.col("total") > 0)
     )
 
 
+def _index_of_files(spark: SparkSession, data_dir: str, destination: Destination) -> DataFrame:
+    """Count the lines of the files that are new or have changed, and give the entries of all present files."""
+    index = KeyedTable(spark, destination.path("input_files"), ["file", "source_system", DELIVERY])
+    present = union_all(
+        list_files(spark, table_path(data_dir, feed.table)).withColumn("source_system", F.lit(feed.source_system))
+        for feed in FEEDS
+    )
+    new_lines = _lines_of(present.join(index.read(schema=_INDEX_ENTRY), "file", "anti"))
+    if new_lines.inputFiles():
+        index.upsert(new_lines.groupBy(*index.keys).agg(F.count("*").alias("lines")), index.next_version())
+    return index.read(schema=_INDEX_ENTRY).join(present.select("file", "path"), "file")
+
+
+def _lines_of(listing: DataFrame) -> DataFrame:
+    """The aligned lines of the listed files, with their ``file`` and delivery."""
+    listed = listing.select("source_system", "path").distinct().collect()
+
+    def read(feed: Feed) -> DataFrame:
+        paths = [path for source_system, path in listed if source_system == feed.source_system]
+        return read_files(listing.sparkSession, paths, SCHEMAS[feed.table])
+
+    return with_delivery_date(feeds.unify(read))
+
+
+def _write_deliveries(lines: DataFrame, days: list[date], destination: Destination, resumed: bool) -> None:
+    delivered = lines.where(within_days("landed_at", days[0], days[-1]) & F.col(DELIVERY).isin(days)).drop("file")
+    columns = _by_delivery(STORED_EVENT).names
+    staged, _ = stage(ready_to_store(feeds.check(delivered)), columns)
+    valid, rejected = split_valid_rejected(staged)
+    if resumed:
+        append_missing(valid.select(*columns), destination.table, f"delivery-{days[0]}")
+    else:
+        write_events(valid.select(*columns), destination.table, "append", f"delivery-{days[0]}")
+    letters = as_dead_letters(rejected, DELIVERY).withColumn(LOAD, F.concat_ws("-", F.lit("delivery"), DELIVERY))
+    replacing_partitions(letters, destination.dead_letters, LOAD).format("json").save()
+    release(staged)
+
+
+def _read_ledger(spark: SparkSession, destination: Destination) -> DataFrame:
+    entries = read_or_empty(spark, destination.path("ledger"), _LEDGER_ENTRY, "json", multiLine="true")
+    return entries.select(DELIVERY, F.explode("lines").alias("source_system", "lines"))
+
+
 def _by_delivery(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(_DELIVERY, DateType())])
+    return StructType([*schema, StructField(DELIVERY, DateType())])

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum, money_sum
 from payloom.ingest import feeds
-from payloom.ingest.contracts import is_valid
+from payloom.ingest.contracts import is_valid, split_valid_rejected
 from payloom.ingest.landed_files import aligned_lines, inspect_headers, record_count
 from payloom.operators.projection import union_all
-from payloom.plans.load import Destination, load_checked, ready_to_store
+from payloom.plans.load import Destination, ready_to_store, stage, write_outputs
 from payloom.schema import STORED_EVENT
+from payloom.sinks.dead_letters import as_dead_letters
 from payloom.sinks.event_table import LoadMode
 from payloom.sinks.output import store
-from payloom.workspace import materialize, run_together
+from payloom.workspace import run_together, working_tables
 
 
+@working_tables()
 def load_files(delivered: DataFrame, destination: Destination, mode: LoadMode = "replace") -> DataFrame:
     """Load the usable files and return the counts of each file, as stored in ``file_counts``.
 
@@ -23,14 +25,13 @@ def load_files(delivered: DataFrame, destination: Destination, mode: LoadMode =
     """
     inspected = inspect_headers(delivered)
     refused = inspected.where("refused").select(*delivered.columns, "missing_columns", record_count().alias("records"))
-    lines = ready_to_store(feeds.check(aligned_lines(inspected))).withColumn("line", F.when(~is_valid(), F.col("line")))
-    needed = lines.select(*STORED_EVENT.names, "file_id", "record_no", "line", "error_codes", "record")
-    quarantined, checked = run_together(
+    quarantined, (checked, totals) = run_together(
         delivered.sparkSession,
         lambda: store(refused, destination.path("quarantine")),
-        lambda: materialize(needed, "records"),
+        lambda: stage(ready_to_store(feeds.check(aligned_lines(inspected))), STORED_EVENT.names),
     )
-    load_checked(checked, STORED_EVENT.names, destination, mode)
+    valid, rejected = split_valid_rejected(checked)
+    write_outputs(valid.select(*STORED_EVENT.names), as_dead_letters(rejected), totals, destination, mode, "files")
 
     file = ["file_id", "source_system"]
     entries = union_all(

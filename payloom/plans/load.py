@@ -4,24 +4,28 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.errors import RejectedRowsError
-from payloom.functions.times import utc_now
-from payloom.ingest import feeds, records
-from payloom.ingest.contracts import is_valid, outcome_counts
+from payloom.functions.text import named
+from payloom.functions.times import utc_date, utc_now
+from payloom.ingest import feeds, metadata, records
+from payloom.ingest.contracts import is_valid, outcome_counts, split_valid_rejected
+from payloom.ingest.csv_delivery import lines_from_csv
 from payloom.schema import EVENT_V2, STORED_EVENT
-from payloom.sinks.dead_letters import as_dead_letters, write_dead_letters
-from payloom.sinks.event_table import LoadMode, export_snapshot, write_events
+from payloom.sinks.dead_letters import as_dead_letters, letters_of_load, write_dead_letters
+from payloom.sinks.event_table import LoadMode, export_snapshot, schema_after, write_events
 from payloom.sinks.output import require_apart
 from payloom.sources import files
 from payloom.sources.feeds import FEEDS
 from payloom.sources.tables import table_path
-from payloom.workspace import materialize, run_together
+from payloom.workspace import materialize_measured, run_together, working_tables
 
 log = logging.getLogger(__name__)
 
+DELIVERY = "delivery_date"
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -49,9 +53,17 @@ class Destination:
 
     @property
     def dead_letters(self) -> str:
-        """The rejected rows, as JSON lines."""
+        """The rejected rows of all loaders, as JSON lines."""
         return self.path("dead_letters")
 
+    def letters_of(self, load: str) -> str:
+        """The part of the dead letters that one load owns, and replaces when it runs again."""
+        return letters_of_load(self.dead_letters, load)
+
+    def export(self, spark: SparkSession) -> None:
+        """Bring the snapshot up to date with the table."""
+        export_snapshot(spark, self.table, self.snapshot)
+
     def require_apart_from(self, spark: SparkSession, *inputs: str) -> None:
         """Refuse a layout in which replacing one output would destroy an input or another output."""
         require_apart(spark, *inputs, self.table, self.snapshot, self.dead_letters)
@@ -79,22 +91,44 @@ def load_csv_feeds(
     """Load the three CSV feeds of ``input_dir``. A missing feed or column fails before anything is written."""
     destination = Destination(output_dir, table)
     destination.require_apart_from(spark, *(files.join(input_dir, feed.file_name) for feed in FEEDS))
-    return load_feeds(feeds.lines_from_csv(spark, input_dir, multiline), destination, mode, strict)
+    with working_tables():
+        return load_feeds(lines_from_csv(spark, input_dir, multiline), destination, mode, strict)
 
 
 def load_feeds(
     lines: DataFrame, destination: Destination, mode: LoadMode = "replace", strict: bool = False
 ) -> LoadStats:
-    """Load aligned feed lines and export the whole table as the snapshot."""
-    return load_checked(ready_to_store(feeds.check(lines)), STORED_EVENT.names, destination, mode, strict, export=True)
+    """Load aligned feed lines."""
+    return _load(ready_to_store(feeds.check(lines)), STORED_EVENT.names, destination, "feeds", mode, strict)
 
 
 def load_records(
-    submitted: DataFrame, destination: Destination, mode: LoadMode = "replace", strict: bool = False
+    submitted: DataFrame,
+    destination: Destination,
+    mode: LoadMode = "replace",
+    strict: bool = False,
+    flatten: bool = True,
+    batch: str | None = None,
 ) -> LoadStats:
-    """Upgrade records of any contract version and load them with their metadata map and any further columns."""
-    further = [name for name in submitted.columns if name not in EVENT_V2.names]
-    return load_checked(records.upgrade(submitted), [*further, *EVENT_V2.names], destination, mode, strict)
+    """Upgrade records of any contract version and load them with any further columns that they have.
+
+    Each metadata key becomes a column of the table. For producers whose keys are free-form, ``flatten=False``
+    keeps them in one ``metadata`` map instead. A named ``batch`` keeps dead letters of its own.
+    """
+    checked, name = with_load_time(records.upgrade(submitted)), f"records-{batch}" if batch else "records"
+    return _load(checked, _record_columns(submitted), destination, name, mode, strict, flatten)
+
+
+def load_archive(
+    archive: DataFrame, destination: Destination, mode: LoadMode = "replace", strict: bool = False
+) -> LoadStats:
+    """Migrate the rows of a version 1 archive, whatever version they declare, and load them."""
+    checked = with_load_time(records.migrate(archive))
+    return _load(checked, _record_columns(archive), destination, "archive", mode, strict)
+
+
+def _record_columns(submitted: DataFrame) -> list[str]:
+    return list(dict.fromkeys([*EVENT_V2.names, "loaded_at", *submitted.columns]))
 
 
 def ready_to_store(checked_lines: DataFrame) -> DataFrame:
@@ -111,52 +145,57 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at", F.explode(F.array(F.lit(utc_now()))))
 
 
-def stored_events(lines: DataFrame) -> DataFrame:
+def with_delivery_date(lines: DataFrame) -> DataFrame:
+    """Add the UTC day on which each line landed."""
+    return lines.withColumn(DELIVERY, utc_date("landed_at"))
+
+
+def stored_events(lines: DataFrame, *further: str) -> DataFrame:
     """The valid ones of aligned feed lines, in the layout of the event table."""
-    return ready_to_store(feeds.valid_events(lines)).select(*STORED_EVENT.names)
+    return ready_to_store(feeds.valid_events(lines)).select(*STORED_EVENT.names, *further)
 
 
-def load_checked(
+def stage(checked: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Check the rows, once, into a working table with ``columns`` and what dead letters need, and count them."""
+    if "line" in checked.columns and "line" not in columns:
+        checked = checked.withColumn("line", F.when(~is_valid(), F.col("line")))
+    needed = dict.fromkeys([*columns, *as_dead_letters(checked).columns])
+    return materialize_measured(checked.select(*map(named, needed)), "checked", **outcome_counts())
+
+
+def _load(
     checked: DataFrame,
     columns: Sequence[str],
     destination: Destination,
-    mode: LoadMode = "replace",
-    strict: bool = False,
-    export: bool = False,
+    name: str,
+    mode: LoadMode,
+    strict: bool,
+    flatten: bool = False,
 ) -> LoadStats:
-    """Store ``columns`` of the valid checked rows as events, and the other rows as dead letters.
-
-    A first pass counts the rows and sets only the rejects aside in working storage, so unreadable input,
-    or any reject if ``strict``, stops the load while all outputs are untouched. A second pass streams the
-    events into the table. Reading the input twice is cheaper than caching all of it.
-    """
-    counts = Observation()
-    observed = as_dead_letters(checked).observe(counts, *outcome_counts())
-    letters = materialize(observed.where(~is_valid()), "rejects")
-    if strict and counts.get["errors"]:
-        example = letters.drop("record").first()
-        raise RejectedRowsError(f"{counts.get['errors']} rows break the contract, for example {example}.")
-    return write_outputs(checked.where(is_valid()).select(*columns), letters, counts.get, destination, mode, export)
+    """Unreadable input, or any reject if ``strict``, stops the load while all outputs are untouched."""
+    with working_tables():
+        staged, counts = stage(checked, columns)
+        valid, rejected = split_valid_rejected(staged)
+        events, letters = valid.select(*map(named, columns)), as_dead_letters(rejected)
+        if strict and counts["errors"]:
+            example = letters.drop("record", "line").first()
+            raise RejectedRowsError(f"{counts['errors']} rows break the contract, for example {example}.")
+        return write_outputs(metadata.flatten(events) if flatten else events, letters, counts, destination, mode, name)
 
 
 def write_outputs(
-    events: DataFrame,
-    letters: DataFrame,
-    counts: dict[str, int],
-    destination: Destination,
-    mode: LoadMode,
-    export: bool,
+    events: DataFrame, letters: DataFrame, counts: dict[str, int], destination: Destination, mode: LoadMode, name: str
 ) -> LoadStats:
     """Write dead letters, table, snapshot and ``load_report.json``. Without events, table and snapshot stay."""
     spark = events.sparkSession
+    schema_after(events, destination.table, mode)
 
     def write_table() -> None:
         if counts["valid"]:
-            write_events(events, destination.table, mode)
-            if export:
-                export_snapshot(spark, destination.table, destination.snapshot, events.schema)
+            write_events(events, destination.table, mode, name)
+            destination.export(spark)
 
-    run_together(spark, write_table, lambda: write_dead_letters(letters, destination.dead_letters))
+    run_together(spark, write_table, lambda: write_dead_letters(letters, destination.letters_of(name)))
     stats = LoadStats(**counts, timestamp=utc_now().isoformat())
     files.write_json(spark, destination.path("load_report.json"), asdict(stats))
     log.info("Loaded %d rows into %s and rejected %d.", stats.valid, destination.table, stats.errors)

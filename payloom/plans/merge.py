@@ -12,7 +12,7 @@ from payloom.schema import PAYMENT_KEY, STORED_EVENT, without
 from payloom.sinks.dead_letters import as_dead_letters, write_dead_letters
 from payloom.sinks.keyed_table import KeyedTable
 from payloom.sinks.output import write_table
-from payloom.workspace import materialize, run_together
+from payloom.workspace import materialize, run_together, working_tables
 
 _COLUMNS = without(STORED_EVENT, "loaded_at").names
 
@@ -36,6 +36,7 @@ class CurrentPayments:
         payments = current_payments(history, _COLUMNS)
         self._table.upsert(payments.withColumns({"action": F.lit("kept"), "merge_no": F.lit(0)}), version=0)
 
+    @working_tables()
     def merge(self, lines: DataFrame) -> None:
         """Upsert each payment's latest valid line. Rejected lines and those without a source id become dead letters."""
         unidentified = F.when(~is_filled("source_event_id"), "missing:source_event_id")
@@ -45,7 +46,7 @@ class CurrentPayments:
         changes, _ = run_together(
             self._spark,
             lambda: materialize(current_payments(valid, _COLUMNS, ARRIVAL_ORDER), "changes"),
-            lambda: write_dead_letters(as_dead_letters(rejected), self._destination.dead_letters),
+            lambda: write_dead_letters(as_dead_letters(rejected), self._destination.letters_of("merge")),
         )
 
         # Once written, the changes have a known size, and the table's keys are only shuffled if they are many.

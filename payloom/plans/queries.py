@@ -11,31 +11,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.functions.amounts import money_sum
-from payloom.functions.times import start_of, utc_date
+from payloom.functions.arrays import constant_list
+from payloom.functions.times import start_of, utc_date, within_days
+from payloom.ingest import metadata
 from payloom.ingest.feeds import lines_from_tables
 from payloom.ingest.queries import feed_dead_letters
 from payloom.operators.latest import without_repeats
 from payloom.plans import incremental, landed_files, load, repair, reporting
 from payloom.plans.load import Destination
 from payloom.plans.merge import CurrentPayments
+from payloom.plans.state_history import StateHistory
 from payloom.plans.volume_summary import VolumeSummary
-from payloom.schema import EVENT_V2, PAYMENT_FIELDS, STORED_EVENT
-from payloom.sinks.event_table import export_snapshot, read_event_table, write_events
-from payloom.sinks.evolving_table import EvolvingTable
-from payloom.sources.tables import read_events, read_history, read_table, table_path
+from payloom.schema import EVENT_V2, METADATA_PREFIX, PAYMENT_FIELDS, STORED_EVENT, metadata_columns
+from payloom.sinks.dead_letters import read_rejected_lines
+from payloom.sinks.event_table import read_event_table, table_schema, write_events
+from payloom.sinks.output import write_table
+from payloom.sources import files
+from payloom.sources.tables import read_events, read_history, read_table, stream_table, table_path
+from payloom.streaming.ingest import catch_up, start_message_ingest
 from payloom.workspace import output_path
 
 
 def append_payment_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feeds on top of a copy of the history, and total the exported snapshot by day and source."""
     destination = _destination(spark, output_dir, "appended_history")
-    destination.require_apart_from(spark, table_path(data_dir, "payment_events"))
-    write_events(read_history(spark, data_dir), destination.table)
+    _copy_history(spark, data_dir, destination, export=False)
     if not load.load_feeds(lines_from_tables(spark, data_dir), destination, "append").valid:
-        export_snapshot(spark, destination.table, destination.snapshot, STORED_EVENT)
+        destination.export(spark)
     return _totals_by_day(read_events(spark, destination.snapshot, STORED_EVENT))
 
 
+def load_all_channels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: date = date(2025, 7, 1),
+    last: date = date(2025, 7, 3),
+) -> DataFrame:
+    """Run every loader in turn against one event table, and total the snapshot that each of them leaves."""
+    destination, lines = _destination(spark, output_dir, "all_channels"), lines_from_tables(spark, data_dir)
+    topic = stream_table(spark, data_dir, "event_messages")
+    steps = [
+        lambda: _copy_history(spark, data_dir, destination),
+        lambda: incremental.load_deliveries(spark, data_dir, destination),
+        lambda: repair.reload_days(lines, destination, first, last),
+        lambda: repair.replay(read_rejected_lines(spark, destination.dead_letters), destination),
+        lambda: landed_files.load_files(read_table(spark, data_dir, "feed_files"), destination, "append"),
+        lambda: load.load_records(read_table(spark, data_dir, "event_records"), destination, "append"),
+        lambda: catch_up(spark, start_message_ingest(topic, destination, flatten=True), destination),
+    ]
+    progress = destination.path("finished_steps.json")
+    finished = files.read_json(spark, progress) or 0
+    for number, step in enumerate(steps[finished:], finished + 1):
+        step()
+        totals = _totals_by_source(read_events(spark, destination.snapshot))
+        write_table(totals, destination.path("totals", f"step={number}"))
+        files.write_json(spark, progress, number)
+    totals = spark.read.parquet(destination.path("totals"))
+    return totals.select("step", *totals.drop("step").columns)
+
+
+def evolve_event_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append each day's records to a copy of the history, a column per metadata key, and describe those columns."""
+    destination, submitted = _destination(spark, output_dir, "evolved"), read_table(spark, data_dir, "event_records")
+    _copy_history(spark, data_dir, destination)
+    for (day,) in sorted(submitted.select(utc_date("received_at")).distinct().collect()):
+        load.load_records(submitted.where(within_days("received_at", day, day)), destination, "append", batch=str(day))
+
+    snapshot, added_by = read_events(spark, destination.snapshot), table_schema(spark, destination.table).added_by
+    added_on = {name: batch.removeprefix("records-") for name, batch in added_by.items()}
+    origins = [{"column_name": name, "added_on": added_on.get(name)} for name in metadata_columns(snapshot.columns)]
+    columns = snapshot.agg(F.count("*").alias("row_count")).select(
+        F.inline(constant_list(origins, "struct<column_name: string, added_on: date>")), "row_count"
+    )
+    values = metadata.pack(snapshot).select(F.explode("metadata")).groupBy("key", "value").count()
+    filled = values.groupBy(F.concat(F.lit(METADATA_PREFIX), "key").alias("column_name")).agg(
+        F.sum("count").alias("filled_count"), F.count("*").alias("distinct_count")
+    )
+    described = columns.join(filled, "column_name", "left").fillna(0)
+    return described.select("column_name", "added_on", "filled_count", "distinct_count", "row_count")
+
+
 def load_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files, refusing unusable ones, and account for every record of every file."""
     destination = _destination(spark, output_dir, "landed_files")
@@ -46,7 +102,7 @@ def load_versioned_records(spark: SparkSession, data_dir: str, output_dir: str |
     """Upgrade, check and load the submitted records, and return the table with each record's metadata keys."""
     destination = _destination(spark, output_dir, "records")
     submitted = read_table(spark, data_dir, "event_records")
-    load.load_records(submitted, destination)
+    load.load_records(submitted, destination, flatten=False)
     loaded = read_event_table(spark, destination.table, StructType([submitted.schema["record_id"], *EVENT_V2]))
     keys = F.array_join(F.sort_array(F.map_keys("metadata")), ",").alias("metadata_keys")
     return loaded.select("record_id", "event_id", *PAYMENT_FIELDS, keys, "schema_version")
@@ -55,7 +111,7 @@ def load_versioned_records(spark: SparkSession, data_dir: str, output_dir: str |
 def migrate_v1_to_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate the version 1 archive into a version 2 table, setting aside what the stricter contract refuses."""
     destination = _destination(spark, output_dir, "migrated_archive")
-    load.load_records(read_table(spark, data_dir, "legacy_events"), destination)
+    load.load_archive(read_table(spark, data_dir, "legacy_events"), destination)
     migrated = read_event_table(spark, destination.table, EVENT_V2)
     return migrated.withColumn("metadata", F.to_json("metadata")).select(*EVENT_V2.names)
 
@@ -68,13 +124,12 @@ def analytics_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def load_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the narrow archive and then the wider history in one table, and show how full each column is."""
-    table = EvolvingTable(spark, output_path(spark, output_dir, "all_events"))
-    batches = [read_table(spark, data_dir, "legacy_events"), read_history(spark, data_dir)]
-    for batch in batches[len(table.additions()) :]:
-        table.append(batch)
+    table = output_path(spark, output_dir, "all_events")
+    write_events(read_table(spark, data_dir, "legacy_events"), table)
+    write_events(read_history(spark, data_dir), table, "append", "history")
 
-    stored, original, rows = table.read(), table.additions()[0].names, F.count("*")
-    columns = [F.struct(F.lit(name), F.lit(name not in original), rows, F.count(name)) for name in stored.columns]
+    stored, added = read_event_table(spark, table).drop("event_date"), table_schema(spark, table).added_by
+    columns = [F.struct(F.lit(name), F.lit(name in added), F.count("*"), F.count(name)) for name in stored.columns]
     per_version = stored.groupBy("schema_version").agg(F.array(*columns).alias("columns"))
     described = F.inline("columns").alias("column_name", "added", "row_count", "filled_count")
     return per_version.select("schema_version", described)
@@ -88,12 +143,20 @@ def merge_feed_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
     return payments.read().select(*PAYMENT_FIELDS, "action")
 
 
+def payment_state_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build every payment's versions from the history, extend them with the feeds, and return them all."""
+    history = StateHistory(spark, output_path(spark, output_dir, "state_history"))
+    history.add_events(read_history(spark, data_dir))
+    history.add_lines(lines_from_tables(spark, data_dir))
+    return history.versions()
+
+
 def incremental_daily_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
     """Load each outstanding day of feed lines exactly once, and report on all deliveries loaded so far."""
     destination = _destination(spark, output_dir, "deliveries")
-    incremental.load_deliveries(lines_from_tables(spark, data_dir), destination, through)
+    incremental.load_deliveries(spark, data_dir, destination, through)
     return incremental.delivery_report(spark, destination)
 
 
@@ -106,10 +169,10 @@ def reload_event_days(
     landed_before: date = date(2025, 7, 4),
 ) -> DataFrame:
     """Store the events that had landed by a day, rebuild ``first`` to ``last`` from all lines, and total each day."""
-    table, lines = _destination(spark, output_dir, "reloaded_days").table, lines_from_tables(spark, data_dir)
-    write_events(load.stored_events(lines.where(F.col("landed_at") < start_of(landed_before))), table)
-    repair.reload_days(lines, table, first, last)
-    totals = _totals_by_day(read_event_table(spark, table))
+    destination, lines = _destination(spark, output_dir, "reloaded_days"), lines_from_tables(spark, data_dir)
+    write_events(load.stored_events(lines.where(F.col("landed_at") < start_of(landed_before))), destination.table)
+    repair.reload_days(lines, destination, first, last)
+    totals = _totals_by_day(read_event_table(spark, destination.table))
     return totals.withColumn("reloaded", F.col("event_date").between(first, last))
 
 
@@ -125,9 +188,9 @@ def refresh_daily_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_before: date = date(2025, 6, 29)
 ) -> DataFrame:
     """Start a daily volume summary from the loads before a day, fold in each later load, and return it."""
-    history = read_history(spark, data_dir)
+    history = table_path(data_dir, "payment_events")
     summary = VolumeSummary(spark, output_path(spark, output_dir, "daily_volume"))
-    summary.start(history.where(F.col("loaded_at") < start_of(loaded_before)))
+    summary.start(history, loaded_before)
     summary.refresh(history)
     return summary.read()
 
@@ -148,6 +211,24 @@ def _destination(spark: SparkSession, output_dir: str | None, name: str) -> Dest
     return Destination.under(output_path(spark, output_dir, name))
 
 
+def _copy_history(spark: SparkSession, data_dir: str, destination: Destination, export: bool = True) -> None:
+    history = table_path(data_dir, "payment_events")
+    destination.require_apart_from(spark, history)
+    write_events(read_events(spark, history), destination.table)
+    if export:
+        destination.export(spark)
+
+
+def _totals_by_source(events: DataFrame) -> DataFrame:
+    sources = metadata.pack(events).groupBy("source_system")
+    return sources.agg(
+        F.count("*").alias("event_count"),
+        money_sum().alias("total_amount"),
+        F.count(F.coalesce("counterparty_id", "counterparty_name")).alias("with_counterparty"),
+        F.sum(F.size("metadata")).alias("metadata_values"),
+    )
+
+
 def _totals_by_day(events: DataFrame) -> DataFrame:
     days = events.groupBy(utc_date("event_timestamp").alias("event_date"), "source_system")
     return days.agg(F.count("*").alias("event_count"), money_sum().alias("total_amount"))

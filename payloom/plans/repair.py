@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 
 from payloom.functions.amounts import money_sum
 from payloom.functions.text import recode
-from payloom.functions.times import utc_date
 from payloom.ingest import feeds
 from payloom.ingest.contracts import is_valid, split_valid_rejected
 from payloom.operators.latest import ARRIVAL_ORDER, LOAD_ORDER, current_payments
 from payloom.operators.projection import with_costly_columns
-from payloom.plans.load import Destination, stored_events, with_load_time
+from payloom.plans.load import DELIVERY, Destination, stored_events, with_delivery_date, with_load_time
 from payloom.schema import PAYMENT_KEY, STORED_EVENT
 from payloom.sinks.dead_letters import as_dead_letters, origin_columns, write_dead_letters
-from payloom.sinks.event_table import read_event_table, replace_days, write_events
+from payloom.sinks.event_table import append_missing, read_event_table, replace_days
 from payloom.sinks.output import replacing
 from payloom.sources.feeds import FEEDS, Feed
 from payloom.workspace import materialize, run_together
 
 
-def reload_days(lines: DataFrame, table: str, first: date, last: date) -> None:
+def reload_days(lines: DataFrame, destination: Destination, first: date, last: date) -> None:
     """Rebuild the event days ``first`` to ``last`` from aligned feed lines, to pick up those that landed late."""
-    replace_days(stored_events(lines), table, first, last)
+    spark = lines.sparkSession
+    tracks_deliveries = DELIVERY in read_event_table(spark, destination.table).columns
+    events = stored_events(with_delivery_date(lines), DELIVERY) if tracks_deliveries else stored_events(lines)
+    replace_days(events, destination.table, first, last)
+    destination.export(spark)
 
 
 def replay(letters: DataFrame, destination: Destination) -> DataFrame:
@@ -44,14 +47,10 @@ def replay(letters: DataFrame, destination: Destination) -> DataFrame:
     outcomes = materialize(checked.select(*kept, "error_codes", *STORED_EVENT.names), "replay")
 
     recovered, unrecovered = split_valid_rejected(outcomes)
-    events = recovered.select(*STORED_EVENT.names, utc_date("event_timestamp").alias("event_date"))
-    days = [day for (day,) in events.select("event_date").distinct().collect()]
-    stored = read_event_table(spark, destination.table).where(F.col("event_date").isin(days)).select("event_id")
-    replayed_before = materialize(stored.join(events, "event_id", "semi").distinct(), "replayed")
-    new_events = events.join(replayed_before, "event_id", "anti")
+    append_missing(recovered.select(*STORED_EVENT.names), destination.table, "replay")
     run_together(
         spark,
-        lambda: write_events(new_events, destination.table, "append"),
+        lambda: destination.export(spark),
         lambda: write_dead_letters(as_dead_letters(unrecovered), destination.path("unrecovered")),
     )
     return outcomes.select(

@@ -1,54 +1,91 @@
 """A stored summary of daily volume that absorbs new loads without recounting earlier events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, TimestampType
 
 from payloom.functions.times import utc_date
+from payloom.operators.projection import union_all
+from payloom.schema import STORED_EVENT, TEXT, layout
 from payloom.sinks.keyed_table import KeyedTable
-from payloom.workspace import materialize, materialize_measured
+from payloom.sources.tables import list_files, read_files, require_events
+from payloom.workspace import materialize, release
 
-_KEY = ["payment_date", "payment_type", "currency"]
+_GROUP = ["payment_date", "payment_type", "currency"]
+_SHARE = ["file", "load_date", *_GROUP]
+_ROW = layout(
+    file=TEXT,
+    load_date=DateType(),
+    payment_date=DateType(),
+    payment_type=TEXT,
+    currency=TEXT,
+    txn_count=LongType(),
+    total_amount=DecimalType(38, 4),
+    last_loaded_at=TimestampType(),
+    ends_file=BooleanType(),
+)
 
 
 class VolumeSummary:
-    """Count and exact total for each day, payment type and currency of an event table that only grows.
+    """Count and exact total for each day, payment type and currency of an event table or snapshot.
 
-    The summary's version is the latest ``loaded_at`` that it covers, in microseconds. New totals and the
-    memory of what has been applied are therefore one and the same write, and no load can count twice.
+    Beside the totals, and written in the same step, lies a ledger of *shares*: what each file added to each total
+    on each day of loading. A load therefore counts exactly once whenever it appears and whatever its stamp, and
+    the shares of a file that has been replaced, as by a reload of some days, are taken back.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _KEY)
+        self._spark = spark
+        self._table = KeyedTable(spark, path, _SHARE)
 
-    def start(self, events: DataFrame) -> None:
-        """Summarise ``events`` in one pass, unless the summary already exists."""
+    def start(self, events_path: str, loaded_before: date) -> None:
+        """Summarise the events loaded before a UTC day in one step, unless the summary already exists."""
         if self._table.latest_version() is None:
-            latest = F.unix_micros(F.max("last_loaded_at"))
-            summary, covered = materialize_measured(_add_up(_as_totals(events), _KEY), "summary", latest=latest)
-            self._table.upsert(summary, covered["latest"] or 0)
-
-    def refresh(self, events: DataFrame) -> int:
-        """Fold in the events loaded since, one UTC day of loads at a time, and return the number of such days."""
-        covered = self._table.latest_version()
-        if covered is not None:
-            events = events.where(F.col("loaded_at") > F.timestamp_micros(F.lit(covered)))
-        totals = _as_totals(events).withColumn("load_date", utc_date("last_loaded_at"))
-        additions = materialize(_add_up(totals, ["load_date", *_KEY]), "loads")
-
-        load_days = sorted(additions.groupBy("load_date").agg(F.unix_micros(F.max("last_loaded_at"))).collect())
-        for day, version in load_days:
-            load = additions.where(F.col("load_date") == day).drop("load_date")
-            affected = self._table.read(schema=load.schema).join(load, _KEY, "semi")
-            self._table.upsert(_add_up(affected.unionByName(load), _KEY), version)
-        return len(load_days)
+            changes = self._changed_shares(events_path)
+            self._apply(changes.where(F.col("load_date") < loaded_before))
+            release(changes)
+
+    def refresh(self, events_path: str) -> int:
+        """Fold in what has changed, one UTC day of loads at a time, and return the number of such days."""
+        changes, day = self._changed_shares(events_path), F.unix_date("load_date")
+        days = sorted(number for (number,) in changes.select(day).distinct().collect())
+        for number in days:
+            self._apply(changes.where(day == number))
+        release(changes)
+        return len(days)
 
     def read(self) -> DataFrame:
         """The summary, with each group's latest ``loaded_at``."""
-        return self._table.read().withColumn("total_amount", F.col("total_amount").cast("double"))
+        totals = self._table.read().where(F.isnull("file") & (F.col("txn_count") > 0))
+        return totals.select(*_GROUP, "txn_count", F.col("total_amount").cast("double"), "last_loaded_at")
+
+    def _shares(self) -> DataFrame:
+        return self._table.read(schema=_ROW).where(F.isnotnull("file") & (F.col("txn_count") > 0))
+
+    def _changed_shares(self, events_path: str) -> DataFrame:
+        """The shares that the ledger lacks, and those of vanished files as zeros. Finished files are not read."""
+        require_events(self._spark, events_path)
+        present, applied = list_files(self._spark, events_path), self._shares()
+        unfinished = present.join(applied.where("ends_file"), "file", "anti")
+        events = read_files(self._spark, [row.path for row in unfinished.collect()], STORED_EVENT)
+        ends_file = F.col("load_date") == F.max("load_date").over(Window.partitionBy("file"))
+        found = _add_up(_as_shares(events), _SHARE).withColumn("ends_file", ends_file)
+        nothing = {"txn_count": F.lit(0), "total_amount": F.lit(0), "last_loaded_at": F.lit(None)}
+        withdrawn = applied.join(present, "file", "anti").withColumns(nothing)
+        return materialize(found.join(applied, _SHARE, "anti").unionByName(withdrawn), "shares")
+
+    def _apply(self, changes: DataFrame) -> None:
+        others = self._shares().join(changes, _GROUP, "semi").join(changes, _SHARE, "anti")
+        totals = _add_up(others.unionByName(changes), _GROUP)
+        self._table.upsert(union_all([changes, totals]), self._table.next_version())
 
 
-def _as_totals(events: DataFrame) -> DataFrame:
+def _as_shares(events: DataFrame) -> DataFrame:
     return events.select(
+        "file",
+        utc_date("loaded_at").alias("load_date"),
         utc_date("event_timestamp").alias("payment_date"),
         "payment_type",
         "currency",
@@ -58,8 +95,8 @@ def _as_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(totals: DataFrame, keys: list[str]) -> DataFrame:
-    return totals.groupBy(*keys).agg(
+def _add_up(shares: DataFrame, keys: list[str]) -> DataFrame:
+    return shares.groupBy(*keys).agg(
         F.sum("txn_count").alias("txn_count"),
         F.sum("total_amount").cast("decimal(38,4)").alias("total_amount"),
         F.max("last_loaded_at").alias("last_loaded_at"),

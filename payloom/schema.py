@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     MapType,
@@ -37,6 +38,11 @@ def without(schema: StructType, *names: str) -> StructType:
     return StructType([field for field in schema if field.name not in names])
 
 
+def by_day(schema: StructType) -> StructType:
+    """``schema`` as a table that is partitioned by ``event_date`` shows it."""
+    return StructType([*without(schema, "event_date"), StructField("event_date", DateType())])
+
+
 # Version 2 of the event, as producers submit it and as it is handed to other systems.
 EVENT_V2 = layout(
     event_id=TEXT,

@@ -1,16 +1,26 @@
-"""Dead letters: rejected rows with their reasons, as JSON lines that a producer can read and correct."""
+"""Dead letters: rejected rows with their reasons, as JSON lines that a producer can read and correct.
+
+Loaders that share an output folder each keep their letters in a partition of their own, named after the load.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from payloom.schema import TEXT, layout
 from payloom.sinks.exports import LOSSLESS_TIMES
 from payloom.sinks.output import replacing
+from payloom.sources import files
 from payloom.sources.tables import read_or_empty
 
 FEED_DEAD_LETTER = layout(source_system=TEXT, row_id=LongType(), source_event_id=TEXT, error_codes=TEXT, record=TEXT)
 
-_ORIGIN = ("row_id", "file_id", "record_no", "line", "record_id", "message_id")
+LOAD = "load"
+
+# How the names of the loads begin whose rejects are canonical records, and not feed lines.
+_RECORD_LOADS = "^(records|archive|messages)"
+_PLACE_AND_LOAD = layout(file=TEXT, file_id=TEXT, record_no=LongType(), line=TEXT, load=TEXT)
+_ORIGIN = ("row_id", "file", "file_id", "record_no", "line", "record_id", "message_id")
 
 
 def origin_columns(rows: DataFrame) -> list[str]:
@@ -29,6 +39,17 @@ def write_dead_letters(letters: DataFrame, path: str) -> None:
     replacing(letters, path).options(**LOSSLESS_TIMES, ignoreNullFields=False).format("json").save()
 
 
+def letters_of_load(folder: str, load: str) -> str:
+    """Where one load keeps its letters in a shared ``folder``."""
+    return files.join(folder, f"{LOAD}={load}")
+
+
 def read_dead_letters(spark: SparkSession, path: str, schema: StructType = FEED_DEAD_LETTER) -> DataFrame:
-    """The dead letters stored at ``path``."""
-    return read_or_empty(spark, path, schema, "json")
+    """The dead letters stored at or below ``path``."""
+    return read_or_empty(spark, path, schema, "json").select(*schema.names)
+
+
+def read_rejected_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The dead letters at or below ``path`` that hold feed lines, with whatever tells their place in the feed."""
+    letters = read_dead_letters(spark, path, StructType([*FEED_DEAD_LETTER, *_PLACE_AND_LOAD]))
+    return letters.where(F.isnull(LOAD) | ~F.col(LOAD).rlike(_RECORD_LOADS)).drop(LOAD)

@@ -1,36 +1,95 @@
-"""The event table: Parquet, partitioned by the UTC day of the event."""
+"""The event table that every loader writes: Parquet, partitioned by the UTC day of the event.
 
+Appends match columns by name and add those that the table lacks. A location with any other layout, and a batch
+whose types conflict with the table's, are refused before anything is written.
+"""
+
+from collections.abc import Callable
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from payloom.functions.times import utc_date, within_days
-from payloom.schema import STORED_EVENT, without
+from payloom.errors import UnsafeOutputError
+from payloom.functions.times import utc_date, utc_now, within_days
+from payloom.schema import STORED_EVENT, by_day, without
 from payloom.sinks.output import replacing, replacing_partitions, write_table
 from payloom.sources import files
+from payloom.sources.schema_log import TableSchema, record_schema, recorded_schema
 from payloom.sources.tables import read_or_empty
+from payloom.workspace import materialize, release
 
 LoadMode = Literal["replace", "append"]
 
 _DAY_FOLDER = "event_date="
 
 
-def write_events(events: DataFrame, table: str, mode: LoadMode = "replace") -> None:
-    """Replace the table with ``events``, or append them and leave earlier files as they are."""
+def table_schema(spark: SparkSession, table: str) -> TableSchema | None:
+    """The table's columns, without ``event_date``; None if nothing has been loaded yet."""
+    recorded = recorded_schema(spark, table)
+    if recorded or not _day_folders(spark, table):
+        return recorded
+    return TableSchema(without(spark.read.parquet(table, mergeSchema=True).schema, "event_date"), {})
+
+
+def schema_after(events: DataFrame, table: str, mode: LoadMode, load: str = "") -> TableSchema:
+    """The table's schema once the ``load`` has written ``events``. Raises if they must not be written there."""
     if mode not in ("replace", "append"):
         raise ValueError(f"The load mode must be replace or append, not {mode!r}.")
-    by_day = _by_day(events)
-    writer = replacing(by_day, table) if mode == "replace" else by_day.write.mode("append").option("path", table)
-    writer.partitionBy("event_date").format("parquet").save()
+    spark, batch = events.sparkSession, without(events.schema, "event_date")
+    foreign = [name for name in files.names_in(spark, table) if not name.startswith((_DAY_FOLDER, "_", "."))]
+    if foreign:
+        raise UnsafeOutputError(f"{table} holds {foreign[0]}, so it is no event table. Choose another location.")
+    stored = table_schema(spark, table) if mode == "append" else None
+    return stored.widened(batch, load) if stored else TableSchema(batch, {})
+
+
+def read_event_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """The table's events, with ``event_date`` and all columns or those of ``schema``; none before the first load."""
+    stored = table_schema(spark, table)
+    return read_or_empty(spark, table, by_day(schema or (stored.columns if stored else STORED_EVENT)))
+
 
+def write_events(events: DataFrame, table: str, mode: LoadMode = "replace", load: str = "") -> None:
+    """Replace the table with ``events``, or append them and leave earlier files as they are.
 
-def read_event_table(spark: SparkSession, table: str, schema: StructType = STORED_EVENT) -> DataFrame:
-    """The table's events with their ``event_date``; none if nothing has been loaded yet."""
-    by_day = StructType([*without(schema, "event_date"), StructField("event_date", DateType())])
-    return read_or_empty(spark, table, by_day)
+    A replacement is computed in full before the first old day gives way, so one that fails loses nothing.
+    """
+    spark, schema = events.sparkSession, schema_after(events, table, mode, load)
+    if mode == "replace":
+        _overwrite_days(events, table, lambda _: True)
+        record_schema(spark, table, schema)
+    else:
+        record_schema(spark, table, schema)
+        _by_day(events).write.mode("append").partitionBy("event_date").parquet(table)
+
+
+def append_once(events: DataFrame, table: str, load: str) -> None:
+    """Append ``events`` unless a load of this name has, without reading the table.
+
+    The files are written aside, a receipt says that they are complete, and only then do they move into the
+    days. A repeat that finds the receipt only finishes the moves.
+    """
+    spark, staged = events.sparkSession, files.join(table, "_loads", load)
+    receipt = files.join(staged, "_receipt.json")
+    if files.read_json(spark, receipt) is None:
+        record_schema(spark, table, schema_after(events, table, "append", load))
+        replacing(_by_day(events), staged).partitionBy("event_date").format("parquet").save()
+        files.write_json(spark, receipt, {"written_at": utc_now()})
+    for day in _day_folders(spark, staged):
+        files.move_contents(spark, files.join(staged, day), files.join(table, day))
+
+
+def append_missing(events: DataFrame, table: str, load: str = "") -> None:
+    """Append the ``events`` whose ids are not yet among the table's events of the same day."""
+    key = ["event_date", "event_id"]
+    dated = events.withColumn("event_date", utc_date("event_timestamp"))
+    stored = read_event_table(events.sparkSession, table).select(*key)
+    present = materialize(stored.join(dated, key, "semi").distinct(), "present")
+    write_events(dated.join(present, key, "anti").select(*events.columns), table, "append", load)
+    release(present)
 
 
 def replace_days(events: DataFrame, table: str, first: date, last: date) -> None:
@@ -38,25 +97,36 @@ def replace_days(events: DataFrame, table: str, first: date, last: date) -> None
 
     The files of all other days are neither read nor rewritten.
     """
+    record_schema(events.sparkSession, table, schema_after(events, table, "append", f"reload-{first}"))
+    chosen = events.where(within_days("event_timestamp", first, last))
+    _overwrite_days(chosen, table, lambda day: first.isoformat() <= day <= last.isoformat())
+
+
+def export_snapshot(spark: SparkSession, table: str, snapshot: str) -> None:
+    """Replace the snapshot with all rows and columns of the table, as plain Parquet files that any tool can read.
+
+    The copy needs no shuffle and keeps rows clustered by day, so time ranges still skip row groups.
+    """
+    if schema := table_schema(spark, table):
+        write_table(read_event_table(spark, table, schema.columns).drop("event_date"), snapshot)
+        record_schema(spark, snapshot, schema)
+
+
+def _overwrite_days(events: DataFrame, table: str, is_replaced: Callable[[str], bool]) -> None:
     spark, written = events.sparkSession, Observation()
-    by_day = _by_day(events.where(within_days("event_timestamp", first, last)))
-    observed = by_day.observe(written, F.collect_set(F.col("event_date").cast("string")).alias("days"))
+    observed = _by_day(events).observe(written, F.collect_set(F.col("event_date").cast("string")).alias("days"))
     replacing_partitions(observed, table, "event_date").format("parquet").save()
 
     # A dynamic overwrite passes over days for which it has no rows, though they may have had some before.
-    stored_days = {name.removeprefix(_DAY_FOLDER) for name in files.names_in(spark, table)}
-    for day in sorted(stored_days - set(written.get["days"])):
-        if first.isoformat() <= day <= last.isoformat():
-            no_events = by_day.drop("event_date").limit(0)
-            write_table(no_events, files.join(table, _DAY_FOLDER + day))
-
+    stored_days = {name.removeprefix(_DAY_FOLDER) for name in _day_folders(spark, table)}
+    for day in filter(is_replaced, sorted(stored_days - set(written.get["days"]))):
+        folder = files.join(table, _DAY_FOLDER + day)
+        if any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder)):
+            replacing(_by_day(events).limit(0), folder).partitionBy("event_date").format("parquet").save()
 
-def export_snapshot(spark: SparkSession, table: str, snapshot: str, schema: StructType) -> None:
-    """Replace the snapshot with the whole table, as plain Parquet files that any tool can read.
 
-    The copy needs no shuffle and keeps rows clustered by day, so time ranges still skip row groups.
-    """
-    write_table(read_event_table(spark, table, schema).drop("event_date"), snapshot)
+def _day_folders(spark: SparkSession, table: str) -> list[str]:
+    return [name for name in files.names_in(spark, table) if name.startswith(_DAY_FOLDER)]
 
 
 def _by_day(events: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Parquet files cannot be changed, and rewriting a large table for each small batch would cost far
 more than the batch. So each upsert writes only its own rows, to a numbered folder, and readers take
 each key's row from the highest number. A folder counts once its receipt is there, which is written
-last: a stopped upsert is invisible, and repeating it writes the same folder again.
+last: a stopped upsert is invisible, and repeating it writes the same folder again. A head file
+names the folders that are current, so that an upsert need not list all that came before it.
 """
 
 import re
@@ -21,17 +22,21 @@ from payloom.sources import files
 from payloom.sources.tables import no_rows
 
 _FOLDER = re.compile(r"([0-9]{20})-(changes|whole)")
+_HEAD = "_head.json"
 _RECEIPT = "_receipt.json"
 _VERSION = "upsert_version"
 
 
 @dataclass(frozen=True)
 class _Part:
-    path: str
-    version: int
+    name: str
     size: int
     schema: StructType
 
+    @property
+    def version(self) -> int:
+        return int(self.name.partition("-")[0])
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -52,16 +57,22 @@ class KeyedTable:
         parts = self._parts()
         return parts[-1].version if parts else None
 
+    def next_version(self) -> int:
+        """The version for an upsert that follows the last finished one."""
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Versions must grow, or repeat the last one."""
         parts = self._parts()
         if parts and version < parts[-1].version:
             raise ValueError(f"{self.path} is at version {parts[-1].version} and cannot go back to {version}.")
         earlier = self._parts(before=version) if parts and version == parts[-1].version else parts
-        size = self._write(rows, version, "changes" if earlier else "whole")
-        changed = size + sum(part.size for part in earlier[1:])
-        if earlier and len(earlier) >= self.compact_after and 4 * changed >= earlier[0].size:
-            self._write(self._merged([*earlier, self._part(_folder(version, "changes"))]), version, "whole")
+        parts = [*earlier, self._write(rows, version, "changes" if earlier else "whole")]
+        changed = sum(part.size for part in parts[1:])
+        if len(parts) > self.compact_after and 4 * changed >= parts[0].size:
+            parts = [self._write(self._merged(parts), version, "whole")]
+        files.write_json(self.spark, files.join(self.path, _HEAD), {part.name: part.size for part in parts})
 
     def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, or those before a version. With ``schema``, an unwritten table reads as empty."""
@@ -72,47 +83,42 @@ class KeyedTable:
             raise NotStoredError(f"Nothing has been written to {self.path} yet.")
         return no_rows(self.spark, schema)
 
-    def written_at(self, version: int) -> DataFrame:
-        """The rows that the upsert ``version`` inserted or replaced."""
-        return self._merged([self._part(_folder(version, "changes")) or self._part(_folder(version, "whole"))])
-
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last upsert needs any more."""
         needed = self._parts(before=self.latest_version())
-        folders = [files.join(self.path, name) for name in self._folders()]
-        return [folder for folder in folders if needed and folder < needed[0].path]
+        return [files.join(self.path, name) for name in self._folders() if needed and name < needed[0].name]
 
     def _merged(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(parts[-1].schema)
-        whole = reader.parquet(parts[0].path)
+        whole = reader.parquet(files.join(self.path, parts[0].name))
         if len(parts) == 1:
             return whole.drop(_VERSION)
-        changes = reader.parquet(*(part.path for part in parts[1:]))
+        changes = reader.parquet(*(files.join(self.path, part.name) for part in parts[1:]))
         if len(parts) > 2:
             changes = latest_per_key(changes, self.keys, [_VERSION])
         unchanged = whole.join(changes, [whole[key].eqNullSafe(changes[key]) for key in self.keys], "anti")
         return unchanged.unionByName(changes).drop(_VERSION)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> int:
-        folder = files.join(self.path, _folder(version, kind))
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+    def _write(self, rows: DataFrame, version: int, kind: str) -> _Part:
+        name = f"{version:020d}-{kind}"
+        folder, stamped = files.join(self.path, name), rows.withColumn(_VERSION, F.lit(version).cast("long"))
         replacing(stamped, folder).format("parquet").save()
         receipt = {"size": files.size_of(self.spark, folder), "schema": stamped.schema.jsonValue()}
         files.write_json(self.spark, files.join(folder, _RECEIPT), receipt)
-        return receipt["size"]
+        return _Part(name, receipt["size"], stamped.schema)
 
     def _folders(self) -> list[str]:
         return [name for name in files.names_in(self.spark, self.path) if _FOLDER.fullmatch(name)]
 
     def _part(self, name: str) -> _Part | None:
-        folder = files.join(self.path, name)
-        receipt = files.read_json(self.spark, files.join(folder, _RECEIPT))
-        if receipt is None:
-            return None
-        return _Part(folder, int(name.partition("-")[0]), receipt["size"], StructType.fromJson(receipt["schema"]))
+        receipt = files.read_json(self.spark, files.join(self.path, name, _RECEIPT))
+        return receipt and _Part(name, receipt["size"], StructType.fromJson(receipt["schema"]))
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The newest finished whole copy, followed by the finished changes since."""
+        head = files.read_json(self.spark, files.join(self.path, _HEAD)) if before is None else None
+        if head and (last := self._part(max(head))):
+            return [_Part(name, size, last.schema) for name, size in head.items()]
         parts = []
         for name in reversed(self._folders()):
             part = self._part(name)
@@ -121,7 +127,3 @@ class KeyedTable:
                 if name.endswith("whole"):
                     break
         return parts[::-1]
-
-
-def _folder(version: int, kind: str) -> str:
-    return f"{version:020d}-{kind}"

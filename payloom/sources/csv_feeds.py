@@ -1,78 +1,134 @@
-"""Reading feeds that are delivered as headed CSV files."""
+"""Reading delivered CSV files: large ones in parallel, and small ones whole.
 
-import csv
+Spark reads a file whose cells may hold line breaks in one task, because a task that starts in the middle cannot
+know whether it is inside quotes. Here files are read as plain lines, in blocks. Each line, and so each block,
+maps the state before it to the state after it. Chaining the blocks' maps, which takes one row per block, tells
+every block in which state it starts.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payloom.errors import FeedError
-from payloom.functions.text import named
-from payloom.schema import TEXT, layout
+from payloom.functions.arrays import constant_list
+from payloom.functions.csv_text import ends_inside_quotes
+from payloom.operators.projection import union_all
 from payloom.sources import files
-from payloom.sources.feeds import Feed
+from payloom.workspace import materialize_measured
 
 # Quotes inside a cell are doubled, and no other character, be it a backslash or NUL, escapes anything.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_UNFIT_RECORD = "_unfit_record"
+_BLOCK = ["file", "block"]
 
 
-def read_csv_feed(spark: SparkSession, input_dir: str, feed: Feed, multiline: bool = True) -> DataFrame:
-    """The lines of one feed as text cells bound by header name, with ``ragged`` for those of the wrong width.
+def read_csv_records(
+    spark: SparkSession, paths: Mapping[str, str], multiline: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The first line of each file, and all records, of the file or folder that ``paths`` has for each source system.
 
-    The feed is one file, or a folder of files that share a header; a file whose header differs fails
-    the first action instead of being misread. Quoted line breaks need ``multiline``, which reads each
-    file in one task. Turn it off for producers that send none, and Spark splits large files.
+    Both have ``source_system``, ``file``, ``position`` (which ascends within a file) and the ``line``, still
+    quoted. Each record may end in LF or CRLF, and empty lines between records are skipped. Without
+    ``multiline`` every line break ends a record, so that an unclosed quote spoils only its own line.
     """
-    path = files.join(input_dir, feed.file_name)
-    if not files.exists(spark, path):
-        raise FeedError(f"The {feed.source_system} feed is missing: there is nothing at {path}.")
-    text = spark.read.text(path, lineSep="\n")
-    (first_line,) = text.where(~F.col("value").isin("", "\r")).first() or [""]
-    header = next(csv.reader(first_line.splitlines()), [])
-    missing = [name for name in feed.columns if name not in header]
-    if missing:
-        raise FeedError(f"The header of {path} lacks {', '.join(missing)}.")
-
-    # Spark can compare each file's header with the schema, provided that the names can be column names.
-    several_files = len(text.inputFiles()) > 1
-    distinct_names = len({name.lower() for name in header if name}) == len(header)
-    if several_files and not distinct_names:
-        raise FeedError(f"The header of {path} has blank or repeated names. Load its files as landed files.")
-    names = list(header) if distinct_names else [f"cell_{position}" for position in range(len(header))]
-    keeps_cr = multiline and first_line.endswith("\r")
-    if keeps_cr and not first_line.endswith('"\r'):
-        names[-1] += "\r"
-
-    # With column pruning the reader would not notice that a line has too few or too many cells.
-    reader = spark.read.schema(layout(**dict.fromkeys([*names, _UNFIT_RECORD], TEXT))).options(
-        **DOUBLED_QUOTES,
-        header=True,
-        multiLine=multiline,
-        enforceSchema=not several_files,
-        columnPruning=False,
-        columnNameOfCorruptRecord=_UNFIT_RECORD,
+    line, quoted = F.col("line"), F.col("line").contains('"')
+    as_text = union_all(
+        spark.read.text(path, lineSep="\n").select(
+            F.lit(source_system).alias("source_system"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+        for source_system, path in paths.items()
+    )
+    transitions = {
+        "quoted": quoted,
+        "opens": quoted & ends_inside_quotes(line),
+        "stays_open": ~quoted | ends_inside_quotes(F.concat(F.lit('"'), line)),
+    }
+    lines, seen = materialize_measured(
+        as_text.withColumns(transitions), "lines", breaks=F.bool_or("opens"), splits=F.bool_or(F.col("block") > 0)
+    )
+
+    def tidied(rows: DataFrame) -> DataFrame:
+        ended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        return rows.where(~line.isin("", "\r")).select("source_system", "file", "position", ended.alias("line"))
+
+    placed = lines.withColumn("position", F.struct("block", "place"))
+    firsts = tidied(placed).groupBy("source_system", "file").agg(F.min(F.struct("position", "line")).alias("first"))
+    records = _join_broken_records(placed, seen["splits"]) if multiline and seen["breaks"] else placed
+    return firsts.select("source_system", "file", "first.*"), tidied(records)
+
+
+def _join_broken_records(lines: DataFrame, has_split_files: bool) -> DataFrame:
+    """Join the lines of each record. They are those that follow the same quoted line that ended outside quotes."""
+    if has_split_files:
+        lines = lines.join(_block_starts(lines), _BLOCK)
+    else:
+        lines = lines.withColumns({"starts_open": F.lit(False), "closed_before": F.lit(None)})
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    open_after = _open_after(F.col("starts_open"))
+    closed_at = F.max(F.when(F.col("quoted") & ~open_after, F.col("position"))).over(_earlier(in_block))
+    traced = _chained(lines, _BLOCK, "place").withColumns(
+        {
+            "broken": open_after | F.coalesce(F.lag(open_after).over(in_block), "starts_open"),
+            "closed_before": F.coalesce(closed_at, "closed_before"),
+        }
     )
-    lines = _read_crlf(reader, path, names[-1]) if keeps_cr else reader.csv(path)
-    bound = dict(zip(header, names, strict=True))
-    cells = [named(bound[name]).alias(name) for name in feed.columns]
-    return lines.select(*cells, F.isnotnull(_UNFIT_RECORD).alias("ragged"))
+    parts = traced.where("broken").groupBy("source_system", "file", "closed_before")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
+    joined = parts.agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
+    return union_all([traced.where("NOT broken"), joined])
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block, whether it ``starts_open``, and the last quoted line before it that ended outside quotes."""
+    summaries = []
+    for start, name, closed in ((False, "opens", "closed_from_outside"), (True, "stays_open", "closed_from_inside")):
+        open_after = _open_after(F.lit(start))
+        summaries.append(F.max_by(open_after, "place").alias(name))
+        summaries.append(F.max(F.when(~open_after, F.col("position"))).alias(closed))
+    with_quotes = _chained(lines.where("quoted"), _BLOCK, "place").groupBy(*_BLOCK).agg(*summaries)
+    blocks = lines.select(*_BLOCK).distinct().join(with_quotes, _BLOCK, "left")
+    blocks = _chained(blocks.fillna({"opens": False, "stays_open": True}), ["file"], "block")
+
+    in_file = Window.partitionBy("file").orderBy("block")
+    started = blocks.withColumn("starts_open", F.lag(_open_after(F.lit(False)), 1, False).over(in_file))
+    closed_at = F.when(F.col("starts_open"), F.col("closed_from_inside")).otherwise(F.col("closed_from_outside"))
+    return started.select(*_BLOCK, "starts_open", F.max(closed_at).over(_earlier(in_file)).alias("closed_before"))
+
+
+def _chained(steps: DataFrame, unit: Sequence[str], order: str) -> DataFrame:
+    """Sum up the steps of each ``unit`` so far. A step keeps the state, flips it, or forces it whatever it was."""
+    so_far = Window.partitionBy(*unit).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    flipped = steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+    forced = F.when(opens == stays_open, opens != F.col("flipped"))
+    return flipped.withColumn("forced", F.last(forced, ignorenulls=True).over(so_far))
+
+
+def _open_after(start: Column) -> Column:
+    """Whether a quote is open after a step of :func:`_chained`, if that was ``start`` before the unit's first."""
+    return F.coalesce("forced", start) != F.col("flipped")
 
 
-def _read_crlf(reader: DataFrameReader, path: str, last_column: str) -> DataFrame:
-    """A reader that knows lines to end in CRLF also shortens those within cells, so split at LF and drop the CR."""
-    lines = reader.csv(path, lineSep="\n")
-    is_blank = F.btrim(_UNFIT_RECORD, F.lit("\r\n")).eqNullSafe("")
-    return lines.where(~is_blank).withColumn(last_column, F.regexp_replace(named(last_column), r"\r\z", ""))
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every file in ``<landing_dir>/<source_system>/`` as one row, for deliveries whose headers differ.
+    """Every file in ``<landing_dir>/<source_system>/`` as one row, for small deliveries that are judged one by one.
 
     The columns are those of the ``feed_files`` table, with the file's path as its ``file_id``.
     """
     whole_files = spark.read.format("binaryFile").load(files.join(landing_dir, "*"))
-    return whole_files.select(
+    # Spark lists a file without bytes, but reads no row from it.
+    paths = [unquote(address).replace(":///", ":/", 1) for address in whole_files.inputFiles()]
+    listed = spark.range(1).select(F.explode(constant_list(paths, "string")).alias("path"), F.lit(b"").alias("content"))
+    return union_all([whole_files, listed.join(whole_files.select("path"), "path", "anti")]).select(
         F.col("path").alias("file_id"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("source_system"),
         F.ltrim(F.col("content").cast("string"), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")).alias("content"),

@@ -38,6 +38,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def move_contents(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the files of ``folder`` into the folder ``target``, which is made if necessary."""
+    (file_system, located), (_, destination) = locate(spark, folder), locate(spark, target)
+    file_system.mkdirs(destination)
+    for status in file_system.listStatus(located):
+        path = status.getPath()
+        if not file_system.rename(path, destination.suffix(f"/{path.getName()}")):
+            raise OSError(f"{path} could not be moved to {target}.")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The number of bytes stored at or below ``path``."""
     file_system, located = locate(spark, path)

@@ -4,13 +4,18 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 schemas are declared, so opening a table reads no footers and streams can start on an empty folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StructType, TimestampType
 
 from payloom.errors import NotStoredError
 from payloom.schema import EVENT_V1, EVENT_V2, MONEY, STORED_EVENT, TEXT, layout, without
 from payloom.sources import files
 from payloom.sources.feeds import FEEDS
+from payloom.sources.schema_log import recorded_schema
 
 SCHEMAS: dict[str, StructType] = {
     **{
@@ -49,17 +54,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
-    """The table ``name`` as a stream that picks up each file once, in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    """The table ``name`` as a stream that picks up each file once, however old, in batches of bounded size."""
+    # By default Spark skips a file that is a week older than the newest one, as those of a moved backlog are.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     # The file source takes a folder or a pattern; a one-name pattern covers a single file as well.
     return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))
 
 
-def read_events(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """An event table or snapshot at any path, with all its columns unless ``schema`` names them."""
+def list_files(spark: SparkSession, table: str) -> DataFrame:
+    """The ``path`` of each data file of a table, and a name ``file`` that changes whenever its content does."""
+    return spark.read.format("binaryFile").load(table).select(_file_version(), "path")
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some of the Parquet files from :func:`list_files`, each with its ``file``."""
+    if not paths:
+        return no_rows(spark, StructType([*schema, *layout(file=TEXT)]))
+    no_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.schema(schema).parquet(*no_patterns).select(*schema.names, _file_version())
+
+
+def _file_version() -> Column:
+    changed_at = F.unix_micros("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed_at).alias("file")
+
+
+def require_events(spark: SparkSession, path: str) -> None:
+    """Stop with a clear message unless events have been stored at ``path``."""
     if not files.exists(spark, path):
         raise NotStoredError(f"There are no payment events at {path} yet. Run a load first.")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def read_events(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """An event table or snapshot at any path, with all its columns unless ``schema`` names them."""
+    require_events(spark, path)
+    if recorded := recorded_schema(spark, path):
+        schema = schema or recorded.columns
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path, mergeSchema=True)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

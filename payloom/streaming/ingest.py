@@ -2,59 +2,77 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from payloom.functions.text import fingerprint, named
-from payloom.ingest import feeds, messages
+from payloom.ingest import feeds, messages, metadata
 from payloom.ingest.contracts import split_valid_rejected
-from payloom.plans.load import Destination, ready_to_store
+from payloom.plans.load import Destination, ready_to_store, stage, with_load_time
 from payloom.schema import EVENT_V2, STORED_EVENT
 from payloom.sinks.dead_letters import as_dead_letters, write_dead_letters
+from payloom.sinks.event_table import append_once
 from payloom.sinks.output import write_table
 from payloom.sources import files
 from payloom.sources.feeds import Feed
-from payloom.streaming.runner import batch_folder, first_sightings, start_batches
-from payloom.workspace import cached, run_together
+from payloom.streaming.runner import batch_folder, batch_name, first_sightings, start_batches
+from payloom.workspace import run_together, working_tables
 
 FEED_EVENT = StructType([StructField("row_id", LongType()), *STORED_EVENT])
 MESSAGE_EVENT = StructType([StructField("message_id", LongType()), *EVENT_V2])
 
 
 def start_feed_ingest(lines: DataFrame, destination: Destination, interval: str | None = None) -> StreamingQuery:
-    """Check a stream of aligned feed lines, appending the valid ones to the table and diverting the rest."""
+    """Check a stream of aligned feed lines, appending the valid ones to the event table and diverting the rest."""
+    folder = destination.path("feed_stream")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _divide(ready_to_store(feeds.check(batch)), FEED_EVENT.names, destination, batch_id)
+        load = batch_name(batch.sparkSession, "feeds", folder, batch_id)
+        _divide(ready_to_store(feeds.check(batch)), FEED_EVENT.names, destination, load)
 
-    return start_batches(lines, write_batch, destination.output_dir, interval)
+    return start_batches(lines, write_batch, folder, interval)
 
 
-def start_message_ingest(topic: DataFrame, destination: Destination, interval: str | None = None) -> StreamingQuery:
+def start_message_ingest(
+    topic: DataFrame, destination: Destination, interval: str | None = None, flatten: bool = False
+) -> StreamingQuery:
     """Load or divert each message of an at-least-once topic, once for each ``message_id``.
 
-    Redeliveries are dropped before any payload is parsed, and only the ids are remembered.
+    Redeliveries are dropped before any payload is parsed, and only the ids are remembered. Metadata stays in
+    one map, so that no message can widen the table, unless ``flatten`` asks for a column per key.
     """
+    folder = destination.path("message_stream")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = messages.check(batch).select(*MESSAGE_EVENT.names, "error_codes", "record")
-        # Both outputs must come from one evaluation of the batch, which also advances the state.
-        with cached(checked):
-            checked.count()
-            _divide(checked, MESSAGE_EVENT.names, destination, batch_id)
+        load = batch_name(batch.sparkSession, "messages", folder, batch_id)
+        _divide(with_load_time(messages.check(batch)), [*MESSAGE_EVENT.names, "loaded_at"], destination, load, flatten)
 
     new_messages = first_sightings(topic.select("message_id", "payload"), ["message_id"])
-    return start_batches(new_messages, write_batch, destination.output_dir, interval)
+    return start_batches(new_messages, write_batch, folder, interval)
 
 
-def _divide(checked: DataFrame, columns: Sequence[str], destination: Destination, batch_id: int) -> None:
-    valid, rejected = split_valid_rejected(checked)
+def catch_up(spark: SparkSession, job: StreamingQuery, destination: Destination) -> None:
+    """Wait until an ingest without an interval has consumed what has arrived, then export the snapshot.
+
+    An export copies the whole table, so a running stream leaves it to the next load or ``export`` command.
+    """
+    job.awaitTermination()
+    destination.export(spark)
+
+
+@working_tables()
+def _divide(
+    checked: DataFrame, columns: Sequence[str], destination: Destination, load: str, flatten: bool = False
+) -> None:
+    # Both outputs come from one evaluation of the batch, which also advances any state.
+    valid, rejected = split_valid_rejected(stage(checked, columns)[0])
+    events = valid.select(*columns)
     run_together(
         checked.sparkSession,
-        lambda: write_table(valid.select(*columns), batch_folder(destination.table, batch_id)),
-        lambda: write_dead_letters(as_dead_letters(rejected), batch_folder(destination.dead_letters, batch_id)),
+        lambda: append_once(metadata.flatten(events) if flatten else events, destination.table, load),
+        lambda: write_dead_letters(as_dead_letters(rejected), destination.letters_of(load)),
     )
 
 

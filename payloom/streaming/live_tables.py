@@ -19,9 +19,8 @@ from payloom.functions.times import utc_date
 from payloom.ingest import feeds
 from payloom.ingest.contracts import is_valid
 from payloom.operators.latest import ARRIVAL_ORDER, latest_per_key
-from payloom.schema import PAYMENT_KEY
+from payloom.schema import PAYMENT_KEY, PAYMENT_TYPES
 from payloom.sinks.keyed_table import KeyedTable
-from payloom.sources import files
 from payloom.streaming.runner import start_batches
 
 
@@ -99,6 +98,23 @@ def _dead_letter_alerts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _cross_product_customers(events: DataFrame) -> DataFrame:
+    product = F.col("payment_type")
+    kinds = [*(product == name for name in PAYMENT_TYPES), ~product.isin(*PAYMENT_TYPES)]
+    first_uses = F.array(*(F.min(F.when(kind, F.col("event_timestamp"))) for kind in kinds))
+    return (
+        completed(events)
+        .groupBy("customer_id")
+        .agg(
+            F.size(F.collect_set(product)).cast("long").alias("product_count"),
+            F.count("*").alias("total_txns"),
+            money_sum().alias("total_spend"),
+            F.array_sort(first_uses)[1].alias("qualified_at"),
+        )
+        .where(F.col("product_count") > 1)
+    )
+
+
 # From aligned feed lines: count and total amount for each day, payment type and currency.
 DAILY_VOLUME = LiveTable(("payment_date", "payment_type", "currency"), _daily_volume)
 
@@ -113,38 +129,5 @@ LATEST_STATUS = LiveTable(PAYMENT_KEY, _latest_status)
 # least five and they make up a fifth of the lines.
 DEAD_LETTER_ALERTS = LiveTable(("source_system", "hour_start"), _dead_letter_alerts)
 
-
-def start_cross_product_customers(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep a table of the customers who have completed payments in several products, and since when.
-
-    The stream tracks each customer's use of each product. After each batch, the customers that it
-    touched are summed up anew from those few rows.
-    """
-    spark = events.sparkSession
-    products = KeyedTable(spark, files.join(folder, "products"), ("customer_id", "payment_type"))
-    usage = completed(events).groupBy(*products.keys)
-    totals = usage.agg(
-        F.count("*").alias("txns"), F.sum("amount").alias("amount"), F.min("event_timestamp").alias("since")
-    )
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        products.upsert(changed, batch_id)
-        touched = products.read().join(products.written_at(batch_id), "customer_id", "semi")
-        customers = touched.groupBy("customer_id").agg(
-            F.count("*").alias("product_count"),
-            F.sum("txns").alias("total_txns"),
-            money_sum().alias("total_spend"),
-            F.get(F.sort_array(F.collect_list("since")), 1).alias("qualified_at"),
-        )
-        _customer_table(spark, folder).upsert(customers.where(F.col("product_count") > 1), batch_id)
-
-    return start_batches(totals, write_batch, folder, interval, output_mode="update")
-
-
-def read_cross_product_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that :func:`start_cross_product_customers` keeps, as of the last finished batch."""
-    return _customer_table(spark, folder).read()
-
-
-def _customer_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(folder, "customers"), ("customer_id",))
+# From events: the customers with completed payments in several products, and when they took up the second.
+CROSS_PRODUCT_CUSTOMERS = LiveTable(("customer_id",), _cross_product_customers)

@@ -14,6 +14,7 @@ from payloom.operators.projection import union_all
 from payloom.plans.load import Destination
 from payloom.schema import PAYMENT_FIELDS, TEXT, layout, metadata_columns
 from payloom.sinks.dead_letters import read_dead_letters
+from payloom.sinks.event_table import read_event_table
 from payloom.sources import files
 from payloom.sources.feeds import CARDS, TRANSFERS
 from payloom.sources.tables import read_or_empty, stream_table
@@ -25,16 +26,17 @@ from payloom.workspace import output_path
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feeds' valid lines to an event table and the others to dead letters; returns the table."""
     destination = Destination.under(output_path(spark, output_dir, "feed_ingest"))
-    ingest.start_feed_ingest(lines_from_streams(spark, data_dir), destination).awaitTermination()
-    events = read_or_empty(spark, destination.table, ingest.FEED_EVENT)
+    ingest.catch_up(spark, ingest.start_feed_ingest(lines_from_streams(spark, data_dir), destination), destination)
+    events = read_event_table(spark, destination.table, ingest.FEED_EVENT)
     return events.select("row_id", *PAYMENT_FIELDS, *metadata_columns(events.columns))
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load or quarantine each message of the topic once; returns every message with its outcome."""
     destination = Destination.under(output_path(spark, output_dir, "message_ingest"))
-    ingest.start_message_ingest(stream_table(spark, data_dir, "event_messages"), destination).awaitTermination()
-    loaded = read_or_empty(spark, destination.table, ingest.MESSAGE_EVENT).withColumn("error_codes", F.lit(""))
+    topic = stream_table(spark, data_dir, "event_messages")
+    ingest.catch_up(spark, ingest.start_message_ingest(topic, destination), destination)
+    loaded = read_event_table(spark, destination.table, ingest.MESSAGE_EVENT).withColumn("error_codes", F.lit(""))
     diverted = read_dead_letters(spark, destination.dead_letters, layout(message_id=LongType(), error_codes=TEXT))
     return union_all([loaded, diverted]).select("message_id", messages.outcome().alias("outcome"), *PAYMENT_FIELDS)
 
@@ -78,10 +80,8 @@ def _catch_up(table: LiveTable, stream: DataFrame, path: str) -> DataFrame:
 
 def stream_cross_product_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customers who have become active in a second product, and since when."""
-    folder = output_path(spark, output_dir, "cross_product_customers")
-    events = stream_table(spark, data_dir, "payment_events")
-    live_tables.start_cross_product_customers(events, folder).awaitTermination()
-    return live_tables.read_cross_product_customers(spark, folder)
+    path = output_path(spark, output_dir, "cross_product_customers")
+    return _catch_up(live_tables.CROSS_PRODUCT_CUSTOMERS, stream_table(spark, data_dir, "payment_events"), path)
 
 
 def stream_transfer_settlement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

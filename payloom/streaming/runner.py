@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payloom.sources import files
 
+_CHECKPOINT = "_checkpoint"
+
 # State that grows with the number of payments belongs on disk, not on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,7 +35,7 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     with _stream_settings(rows.sparkSession):
-        return writer.option("checkpointLocation", files.join(folder, "_checkpoint")).start()
+        return writer.option("checkpointLocation", files.join(folder, _CHECKPOINT)).start()
 
 
 @contextmanager
@@ -53,6 +55,12 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def batch_name(spark: SparkSession, label: str, folder: str, batch_id: int) -> str:
+    """A name for one batch of the job in ``folder``. It survives restarts, and no other job's batch has it."""
+    job = files.read_json(spark, files.join(folder, _CHECKPOINT, "metadata"))["id"]
+    return f"{label}-{job}-{batch_id}"
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     """The partition of an append-only table that one batch owns, and replaces if it is offered again."""
     return files.join(path, f"batch_id={batch_id}")

@@ -1,27 +1,30 @@
 """Matching pending transfers with their outcomes, in whichever order the two arrive.
 
-A late ``PROCESSING`` line can move a transfer's start back to before any outcome seen so far, so no
-outcome may be forgotten. Rather than grow a list for each transfer in the state store, the job keeps
-a narrow table of sightings, and decides anew the transfers that a batch touches.
+The stream keeps a row of fixed size for each transfer: when it was first pending, and its first and last
+outcome. That settles it unless outcomes landed both before and after it became pending. For that rare case all
+outcomes are also logged by day, and a batch reads the days in question and no others.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from payloom.functions.text import is_filled, recode
-from payloom.functions.times import HOUR, micros_between
+from payloom.functions.times import HOUR, utc_date
 from payloom.operators.projection import union_all
-from payloom.operators.salting import with_group_totals
+from payloom.operators.salting import salted_lookup
 from payloom.schema import TEXT, layout
 from payloom.sinks.keyed_table import KeyedTable
-from payloom.sinks.output import store, write_table
 from payloom.sources import files
 from payloom.sources.feeds import TRANSFERS
-from payloom.streaming.runner import batch_folder, start_batches
+from payloom.streaming.runner import start_batches
+from payloom.workspace import materialize_measured, release
 
-_OUTCOME = layout(transfer_id=TEXT, pending_at=TimestampType(), settled_at=TimestampType(), outcome=TEXT)
+_TIME = TimestampType()
+_TRANSFER = layout(transfer_id=TEXT, pending_at=_TIME, due_at=_TIME, settled_at=_TIME, outcome=TEXT)
 
 
 def start_settlement(lines: DataFrame, folder: str, interval: str | None = None, hours: int = 24) -> StreamingQuery:
@@ -30,64 +33,81 @@ def start_settlement(lines: DataFrame, folder: str, interval: str | None = None,
     The outcome is ``completed`` or ``failed`` if such a line landed within ``hours`` of the first pending
     one. Otherwise it is ``waiting``, and ``overdue`` once the feed has moved on by more than that.
     """
-    spark, limit = lines.sparkSession, hours * HOUR
-    outcomes, log = _outcome_table(spark, folder), files.join(folder, "sightings")
-    status = recode(F.col("state"), TRANSFERS.statuses).alias("status")
-    sightings = lines.select("transfer_id", "landed_at", "row_id", status)
+    spark, log = lines.sparkSession, files.join(folder, "outcome_log")
+    status = F.when(is_filled("transfer_id"), recode(F.col("state"), TRANSFERS.statuses))
+    outcome = F.when(status != "pending", F.struct("landed_at", "row_id", status.alias("status")))
+    transfers = lines.groupBy("transfer_id").agg(
+        F.min(F.when(status == "pending", F.col("landed_at"))).alias("pending_at"),
+        F.min(outcome).alias("first"),
+        F.max(outcome["landed_at"]).alias("last_outcome_at"),
+        F.max("landed_at").alias("seen_at"),
+    )
+    outcomes = lines.select("transfer_id", outcome.alias("logged")).where(F.isnotnull("logged"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, batch_folder(log, batch_id))
-        seen = spark.read.schema(sightings.schema).parquet(log)
-        usable = is_filled("transfer_id") & F.isnotnull("status")
-        arrived = seen.where(F.col("batch_id") == batch_id)
-        expired = F.unix_micros("pending_at") + limit < F.lit(_advance_clock(arrived, folder, batch_id))
+        unclear_days = F.collect_set(F.when(_is_unclear(), _day_number("pending_at")))
+        changes, seen = materialize_measured(batch, "transfers", now=F.unix_micros(F.max("seen_at")), days=unclear_days)
+        logged = changes.where(F.isnotnull("logged")).select(*outcomes.columns)
+        logged.withColumn("day", _day_number("logged.landed_at")).write.partitionBy("day").parquet(log, "append")
 
-        to_decide = arrived.where(usable)
-        if batch_id > 0:
-            timed_out = outcomes.read(before=batch_id).where((F.col("outcome") == "waiting") & expired)
-            ids = union_all([to_decide, timed_out]).select("transfer_id").distinct()
-            # Once written, the ids have a known size, and the history is only shuffled if they are many.
-            touched = store(ids, files.join(folder, "touched"))
-            earlier = seen.where(usable & (F.col("batch_id") < batch_id))
-            to_decide = to_decide.unionByName(earlier.join(touched, "transfer_id", "semi"))
-        outcomes.upsert(_decide(to_decide, limit, expired), batch_id)
+        days = {day + later for day in seen["days"] for later in range(ceil(hours / 24) + 1)}
+        folders = [path for day in days if files.exists(spark, path := files.join(log, f"day={day}"))]
+        pending = changes.where(F.isnotnull("pending_at"))
+        if folders:
+            pending = _with_first_later_outcome(pending, spark.read.schema(logged.schema).parquet(*folders))
+        _advance_clock(spark, folder, batch_id, seen["now"])
+        _transfer_table(spark, folder).upsert(_settle(pending, hours), batch_id)
+        release(changes)
 
-    return start_batches(sightings, write_batch, folder, interval)
+    return start_batches(union_all([transfers, outcomes]), write_batch, folder, interval, output_mode="update")
 
 
 def read_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that :func:`start_settlement` keeps, as of the last finished batch."""
-    return _outcome_table(spark, folder).read(schema=_OUTCOME)
+    """The outcomes as of the last finished batch. Its stored clock tells which open transfers are overdue."""
+    table = _transfer_table(spark, folder)
+    now = files.read_json(spark, _clock_path(folder, table.latest_version()))
+    still_open = F.when(F.unix_micros("due_at") < F.lit(now), "overdue").otherwise("waiting")
+    return table.read(schema=_TRANSFER).withColumn("outcome", F.coalesce("outcome", still_open)).drop("due_at")
+
+
+def _is_unclear() -> Column:
+    return (F.col("first.landed_at") < F.col("pending_at")) & (F.col("pending_at") <= F.col("last_outcome_at"))
+
+
+def _with_first_later_outcome(pending: DataFrame, log: DataFrame) -> DataFrame:
+    """Give the unclear transfers their first outcome from when they were pending. The log may hold repeats."""
+    unclear = pending.where(_is_unclear()).select("transfer_id", "pending_at")
+    later = salted_lookup(log, unclear, ["transfer_id"], ["logged"], "inner").where("logged.landed_at >= pending_at")
+    found = later.groupBy("transfer_id").agg(F.min("logged").alias("found"))
+    return pending.join(found, "transfer_id", "left").withColumn("first", F.coalesce("found", "first"))
+
+
+def _settle(pending: DataFrame, hours: int) -> DataFrame:
+    due_at = F.timestamp_micros(F.unix_micros("pending_at") + hours * HOUR)
+    settlement = F.when(F.col("first.landed_at").between(F.col("pending_at"), due_at), F.col("first"))
+    return pending.select(
+        "transfer_id",
+        "pending_at",
+        due_at.alias("due_at"),
+        settlement["landed_at"].alias("settled_at"),
+        settlement["status"].alias("outcome"),
+    )
 
 
-def _advance_clock(arrived: DataFrame, folder: str, batch_id: int) -> int | None:
-    """The greatest ``landed_at`` of any line up to this batch, in microseconds."""
-    spark = arrived.sparkSession
-    (latest,) = arrived.agg(F.unix_micros(F.max("landed_at"))).first()
-    previous = files.read_json(spark, files.join(folder, "clock", f"{batch_id - 1}.json"))
+def _advance_clock(spark: SparkSession, folder: str, batch_id: int, latest: int | None) -> None:
+    """Store the greatest ``landed_at`` of any line up to this batch, in microseconds."""
+    previous = files.read_json(spark, _clock_path(folder, batch_id - 1))
     now = max((time for time in (latest, previous) if time is not None), default=None)
-    files.write_json(spark, files.join(folder, "clock", f"{batch_id}.json"), now)
-    return now
+    files.write_json(spark, _clock_path(folder, batch_id), now)
 
 
-def _decide(sightings: DataFrame, limit: int, expired: Column) -> DataFrame:
-    pending = F.col("status") == "pending"
-    started = with_group_totals(
-        sightings, ["transfer_id"], spread_by=["row_id"], pending_at=F.min(F.when(pending, F.col("landed_at")))
-    )
-    settles = ~pending & micros_between("pending_at", "landed_at").between(0, limit)
-    return (
-        started.where(F.isnotnull("pending_at"))
-        .groupBy("transfer_id", "pending_at")
-        .agg(F.min(F.when(settles, F.struct("landed_at", "row_id", "status"))).alias("settlement"))
-        .select(
-            "transfer_id",
-            "pending_at",
-            F.col("settlement.landed_at").alias("settled_at"),
-            F.coalesce("settlement.status", F.when(expired, "overdue").otherwise("waiting")).alias("outcome"),
-        )
-    )
+def _clock_path(folder: str, batch_id: int | None) -> str:
+    return files.join(folder, "clock", f"{batch_id}.json")
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(utc_date(time))
 
 
-def _outcome_table(spark: SparkSession, folder: str) -> KeyedTable:
+def _transfer_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, files.join(folder, "outcomes"), ("transfer_id",))

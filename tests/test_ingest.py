@@ -4,7 +4,7 @@ import csv
 import io
 import json
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from payloom.errors import UnknownContractError
 from payloom.ingest import feeds, landed_files, messages, metadata, queries, records
 from payloom.ingest.contracts import split_valid_rejected
+from payloom.plans.queries import evolve_event_table
 from payloom.quality import monitors
-from payloom.schema import EVENT_V2, PAYMENT_FIELDS
+from payloom.schema import EVENT_V2, PAYMENT_FIELDS, metadata_columns
 from payloom.sinks import exports
 from payloom.sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS
 from payloom.sources.tables import read_history, read_table
@@ -25,6 +26,7 @@ from tests.support import (
     at,
     bill_line,
     card_line,
+    event,
     record,
     rows_of,
     sample_data,
@@ -214,7 +216,8 @@ def test_sample_messages_fare_like_the_same_records_decoded_by_python(spark, tab
     )
 
 
-def test_awkward_metadata_keys_lose_no_value(spark, tmp_path):
+def test_awkward_metadata_keys_lose_no_value(spark, configure, tmp_path):
+    configure({"spark.sql.caseSensitive": "false"})
     objects = [
         '{"a.b": 1, "back`tick": "", "Way": "up", "gone": null}',
         '{"way": "down", "": {}}',
@@ -231,14 +234,30 @@ def test_awkward_metadata_keys_lose_no_value(spark, tmp_path):
         (2, "metadata__way", "on"),
     ]
     stored = spark.read.parquet(str(tmp_path / "out" / "flat_records"))
-    assert stored.count() == 4 and {"metadata__a.b", "metadata__gone", "metadata__way"} <= set(stored.columns)
+    assert stored.count() == 4
+    keys = ["", "Way", "a.b", "back`tick", "gone", "way"]
+    assert metadata_columns(stored.columns) == [f"metadata__{key}" for key in keys]
+
+
+def test_keys_that_differ_in_case_widen_the_event_table_apart(spark, configure, tmp_path):
+    configure({"spark.sql.caseSensitive": "false"})
+    objects = ['{"till": "1", "none": null}', '{"Till": "2", "MCC_code": "3", "till": "1"}']
+    one_a_day = [record(metadata=text, received_at=at(days=day)) for day, text in enumerate(objects)]
+    add_rows(tmp_path, "event_records", one_a_day)
+    described = evolve_event_table(spark, add_rows(tmp_path, "payment_events", [event()]))
+    assert [row for row in tuples_of(described) if row[1]] == [
+        ("metadata__MCC_code", date(2025, 3, 2), 1, 1, 3),
+        ("metadata__Till", date(2025, 3, 2), 1, 1, 3),
+        ("metadata__none", date(2025, 3, 1), 0, 0, 3),
+        ("metadata__till", date(2025, 3, 1), 2, 1, 3),
+    ]
 
 
-def test_keys_beyond_the_column_limit_stay_in_the_overflow_map(spark):
-    rows = spark.range(30).select("id", F.expr("map('common', 'x', concat('rare', id), 'y') as metadata"))
-    keys = metadata.find_keys(rows, max_columns=2)
-    assert keys == ["common", "rare0"]
-    assert_same_table(metadata.pack(metadata.flatten(rows, keys)), rows)
+def test_every_key_gets_a_column_however_many_there_are(spark, tmp_path):
+    rows = [record(record_id=number, metadata=json.dumps({f"key{number}": "x"})) for number in range(1005)]
+    cells = queries.flatten_metadata(spark, add_rows(tmp_path, "event_records", rows), str(tmp_path / "out"))
+    assert tuples_of(cells) == [(number, f"metadata__key{number}", "x") for number in range(1005)]
+    assert len(metadata_columns(spark.read.parquet(str(tmp_path / "out" / "flat_records")).columns)) == 1005
 
 
 def test_cells_are_bound_by_header_name(table):

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -16,19 +17,21 @@ from pyspark.sql import functions as F
 
 from payloom.crosscheck import statement
 from payloom.errors import FeedError, RejectedRowsError, StageOrderError, UnsafeOutputError
+from payloom.functions.csv_text import csv_cells
 from payloom.ingest import feeds
 from payloom.ingest.queries import feed_dead_letters
-from payloom.plans import daily_run, incremental, landed_files, queries, repair
+from payloom.plans import daily_run, incremental, landed_files, queries, repair, volume_summary
 from payloom.plans.daily_run import STAGES, DailyRun
 from payloom.plans.load import Destination, load_csv_feeds, load_feeds, load_records
 from payloom.plans.merge import CurrentPayments
 from payloom.plans.reporting import read_summary
 from payloom.plans.volume_summary import VolumeSummary
-from payloom.sinks.dead_letters import read_dead_letters
-from payloom.sinks.event_table import read_event_table
+from payloom.sinks.dead_letters import read_dead_letters, read_rejected_lines
+from payloom.sinks.event_table import read_event_table, write_events
 from payloom.sources import files
-from payloom.sources.csv_feeds import read_landed_files
+from payloom.sources.csv_feeds import read_csv_records, read_landed_files
 from payloom.sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS
+from payloom.sources.tables import read_files
 from tests.support import (
     add_rows,
     as_csv,
@@ -75,6 +78,20 @@ def cards(table):
     return lambda *lines: feeds.align(table("card_feed", list(lines)), CARDS)
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The input files that the jobs with a ledger have opened."""
+    opened = set()
+
+    def read(spark, paths, schema):
+        opened.update(paths)
+        return read_files(spark, paths, schema)
+
+    for job in (incremental, volume_summary):
+        monkeypatch.setattr(job, "read_files", read)
+    return opened
+
+
 def test_loading_the_sample_feeds_from_csv(spark, tmp_path, destination, load):
     data_dir = sample_data("sf0.01")
     lines = [pq.read_table(f"{data_dir}/{feed.table}.parquet").to_pylist() for feed in FEEDS]
@@ -128,7 +145,7 @@ def test_unreadable_or_strictly_refused_input_writes_nothing(tmp_path, destinati
     assert not Path(destination.output_dir).exists()
 
 
-def test_a_part_file_with_another_header_is_not_misread(tmp_path, destination, load):
+def test_a_part_file_with_another_header_is_not_misread(spark, tmp_path, destination, load):
     def deliver_parts(*orders):
         for feed in FEEDS:
             folder = tmp_path / "in" / feed.file_name
@@ -136,12 +153,53 @@ def test_a_part_file_with_another_header_is_not_misread(tmp_path, destination, l
             for number, order in enumerate(orders):
                 (folder / f"{number}.csv").write_text(as_csv([card_line()], order(feed.columns)))
 
-    deliver_parts(list, sorted)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    deliver_parts(list, lambda columns: list(columns)[1:])
+    with pytest.raises(FeedError, match="1.csv lacks"):
         load()
     assert not Path(destination.output_dir).exists()
-    deliver_parts(sorted, sorted)
+    deliver_parts(list, sorted)
     assert load().valid == 2
+    snapshot = spark.read.parquet(destination.snapshot)
+    assert tuples_of(snapshot, "customer_id", "payment_method") == [("ann", "debit")] * 2
+
+
+def test_one_file_with_quoted_line_breaks_is_split_among_tasks_like_python_reads_it(spark, configure, tmp_path):
+    # Made-up text from every character that matters to CSV, so blocks start in every state.
+    generator = random.Random(5)
+    content = "".join(generator.choices(["ab", ",", ",", '"', '""', ',"', "\n", "\n", "\r\n"], k=12_000))
+    content += 'a"\n"' + "over many blocks\n" * 200 + '"\nlast'
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "900"})
+    _, records = read_csv_records(spark, {"cards": str(tmp_path / "large.csv")})
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+
+    found = tuples_of(records.select("position.*", csv_cells(F.col("line"))))
+    assert len({block for block, _, _ in found}) > 15
+    assert [cells for _, _, cells in found] == [row for row in csv.reader(io.StringIO(content, newline="")) if row]
+
+
+def test_each_record_may_have_either_line_end(spark, tmp_path, destination, load):
+    deliver(tmp_path / "in")
+    header, line = as_csv([card_line()], CARDS.columns).splitlines()
+    (tmp_path / "in" / CARDS.file_name).write_bytes(f"{header}\n{line}\r\n{line}\n".encode())
+    load()
+    assert tuples_of(spark.read.parquet(destination.snapshot), "metadata__mcc_code") == [("0780",)] * 2
+
+
+def test_a_load_evaluates_its_input_once(spark, cards, destination):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    lines = cards(card_line(), card_line(txn_amount="?"))
+    load_feeds(lines.withColumn("raw_amount", counted("raw_amount")), destination)
+    assert reads.value == 2
+
+
+def test_a_failed_replace_leaves_the_old_table_readable(spark, table, destination):
+    write_events(table("payment_events", [event(event_id="old")]), destination.table)
+    new = table("payment_events", [event(), event(event_timestamp=at(days=1))])
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
+        write_events(new.withColumn("status", F.raise_error("lost").cast("string")), destination.table)
+    assert tuples_of(read_event_table(spark, destination.table), "event_id") == [("old",)]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -152,7 +210,9 @@ def test_ragged_lines_are_rejected_even_beside_added_columns(spark, tmp_path, de
     (tmp_path / "in" / CARDS.file_name).write_text(content)
     stats = load(multiline=multiline)
     assert (stats.total, stats.valid) == (3, 1)
-    assert tuples_of(read_dead_letters(spark, destination.dead_letters), "error_codes") == [("ragged_row",)] * 2
+    letters = tuples_of(read_rejected_lines(spark, destination.dead_letters), "error_codes", "line", "file")
+    assert [letter[:2] for letter in letters] == [("ragged_row", line[:-4]), ("ragged_row", line + ",x")]
+    assert all(letter[2].endswith(CARDS.file_name) for letter in letters)
 
 
 def test_untidy_headers_and_line_breaks_within_cells_are_read(spark, tmp_path, destination, load):
@@ -185,13 +245,25 @@ def test_dead_letters_keep_the_raw_cells(spark, tmp_path):
     assert json.loads(letter["record"]) == {name: line[name] or "" for name in TRANSFERS.columns}
 
 
-def test_every_record_is_loaded_or_a_dead_letter(spark, table, destination):
-    stats = load_records(table("event_records", [record(), record(record_id=0, schema_version=7)]), destination)
+@pytest.mark.parametrize(("column", "value"), [("metadata", [("till", "4")]), ("metadata__till", "4")])
+def test_every_record_is_loaded_or_a_dead_letter(spark, table, destination, column, value):
+    submitted = table("event_records", [record(), record(record_id=0, schema_version=7)])
+    stats = load_records(submitted, destination, flatten=column != "metadata")
     assert (stats.total, stats.valid, stats.errors) == (2, 1, 1)
-    assert tuples_of(spark.read.parquet(destination.table), "metadata") == [([("till", "4")],)]
+    assert tuples_of(spark.read.parquet(destination.table), column) == [(value,)]
     assert tuples_of(spark.read.json(destination.dead_letters), "record_id", "error_codes") == [(0, "unknown_version")]
 
 
+def test_an_archive_is_migrated_whatever_version_its_rows_declare(spark, tmp_path):
+    rows = [event(event_id=str(version), schema_version=version, currency="usd") for version in (0, 1, 2, None)]
+    rows += [event(amount=-1), event(amount=-1, status="lost")]
+    migrated = queries.migrate_v1_to_v2(spark, add_rows(tmp_path, "legacy_events", rows), str(tmp_path / "out"))
+    found = tuples_of(migrated, "event_id", "currency", "metadata", "schema_version")
+    assert found == [(name, "USD", "{}", 2) for name in ("0", "1", "2", "None")]
+    letters = read_dead_letters(spark, str(tmp_path / "out" / "migrated_archive" / "dead_letters"))
+    assert tuples_of(letters, "error_codes") == [("bad_enum:status",), ("negative_amount",)]
+
+
 def test_a_daily_run_resumes_and_repeats_without_changing_its_result(spark, tmp_path, destination, monkeypatch):
     folder = deliver(tmp_path / "in", [card_line(), card_line(txn_amount="")], [transfer_line()])
     run = DailyRun(spark, folder, destination, "2025-03-02")
@@ -226,7 +298,8 @@ def test_landed_files_are_accounted_for_one_by_one(spark, tmp_path, destination)
     good = as_csv([card_line(), card_line(txn_amount="0.25"), card_line(txn_status="?")], ["x", *sorted(CARDS.columns)])
     contents = {
         "cards/good": good + "too,short\n",
-        "cards/marked": "\N{ZERO WIDTH NO-BREAK SPACE}" + as_csv([card_line()], CARDS.columns),
+        "cards/marked é": "\N{ZERO WIDTH NO-BREAK SPACE}" + as_csv([card_line()], CARDS.columns),
+        "cards/empty 100%": "",
         "cards/header_only": as_csv([], CARDS.columns),
         "cards/unclosed": as_csv([], CARDS.columns) + '"' + good,
         "transfers/narrow": as_csv([transfer_line()] * 2, list(TRANSFERS.columns)[1:]),
@@ -239,15 +312,20 @@ def test_landed_files_are_accounted_for_one_by_one(spark, tmp_path, destination)
     counts = landed_files.load_files(read_landed_files(spark, tmp_path / "in"), destination)
     short_id = F.substring_index("file_id", "/", -1)
     assert tuples_of(counts.withColumn("file_id", short_id)) == [
+        ("empty 100%", "cards", True, 0, 0, 0, 0.0),
         ("good", "cards", False, 4, 2, 2, 12.75),
         ("header_only", "cards", False, 0, 0, 0, 0.0),
-        ("marked", "cards", False, 1, 1, 0, 12.5),
+        ("marked é", "cards", False, 1, 1, 0, 12.5),
         ("narrow", "transfers", True, 2, 0, 2, 0.0),
         ("unclosed", "cards", False, 1, 0, 1, 0.0),
         ("unknown", "wallets", True, 3, 0, 3, 0.0),
     ]
     quarantine = spark.read.parquet(destination.path("quarantine")).select(short_id, "missing_columns")
-    assert tuples_of(quarantine) == [("narrow", ["transfer_id"]), ("unknown", None)]
+    assert tuples_of(quarantine) == [
+        ("empty 100%", list(CARDS.columns)),
+        ("narrow", ["transfer_id"]),
+        ("unknown", None),
+    ]
     letters = spark.read.json(destination.dead_letters).select(short_id, "record_no", "error_codes")
     assert tuples_of(letters) == [
         ("good", 3, "unmapped_status"),
@@ -313,20 +391,27 @@ def test_a_merge_takes_effect_whole_and_can_be_repeated(spark, table, cards, des
     assert spark.read.parquet(destination.path("unidentified_events")).count() == 1
 
 
-def test_deliveries_are_loaded_exactly_once(spark, cards, destination, monkeypatch):
-    lines = [card_line(landed_at=at(days=day)) for day in (0, 1, 2)] + [card_line(landed_at=at(days=1), txn_amount="")]
-    assert incremental.load_deliveries(cards(*lines), destination, through=date(2025, 3, 1)) == [date(2025, 3, 1)]
+def test_deliveries_are_loaded_exactly_once(spark, tmp_path, destination, monkeypatch, files_read):
+    def land(*lines):
+        for feed in FEEDS:
+            (tmp_path / f"{feed.table}.parquet").mkdir(exist_ok=True)
+        add_rows(tmp_path, CARDS.table, list(lines))
+
+    load_deliveries = partial(incremental.load_deliveries, spark, str(tmp_path), destination)
+    land(card_line(landed_at=at()), card_line(landed_at=at(days=1)), card_line(landed_at=at(days=1), txn_amount=""))
+    land(card_line(landed_at=at(days=2)))
+    assert load_deliveries(through=date(2025, 3, 1)) == [date(2025, 3, 1)]
     first_day = stored_files(destination.table)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "write_json", stop)
-        incremental.load_deliveries(cards(*lines), destination)
+        patch.setattr(Destination, "export", stop)
+        load_deliveries()
     assert incremental.delivery_report(spark, destination).count() == 1
 
-    resumed = incremental.load_deliveries(cards(*lines), destination, days_per_step=1)
-    assert resumed == [date(2025, 3, 2), date(2025, 3, 3)]
-    assert incremental.load_deliveries(cards(*lines), destination) == []
-    straggler = card_line(landed_at=at(days=2, hours=23))
-    assert incremental.load_deliveries(cards(*lines, straggler), destination) == [date(2025, 3, 3)]
+    assert load_deliveries(days_per_step=1) == [date(2025, 3, 2), date(2025, 3, 3)]
+    files_read.clear()
+    assert load_deliveries() == [] and not files_read
+    land(card_line(landed_at=at(days=2, hours=23)))
+    assert load_deliveries() == [date(2025, 3, 3)] and len(files_read) == 2
     assert first_day.items() <= stored_files(destination.table).items()
     assert tuples_of(incremental.delivery_report(spark, destination)) == [
         (date(2025, 3, 1), "cards", 1, 1, 0, 0, 12.5),
@@ -343,47 +428,58 @@ def test_reloading_replaces_the_chosen_days_only(spark, cards, destination):
     others = stored_files(f"{destination.table}/event_date=2025-03-01")
     for _ in range(2):
         lines = cards(on(1, "ignored"), on(3, "fresh"), on(4, "late"))
-        repair.reload_days(lines, destination.table, date(2025, 3, 2), date(2025, 3, 4))
+        repair.reload_days(lines, destination, date(2025, 3, 2), date(2025, 3, 4))
         stored = tuples_of(read_event_table(spark, destination.table), "source_event_id")
         assert stored == [("after",), ("before",), ("fresh",), ("late",)]
-    repair.reload_days(cards(), destination.table, date(2025, 3, 4), date(2025, 3, 9))
+    repair.reload_days(cards(), destination, date(2025, 3, 4), date(2025, 3, 9))
     assert tuples_of(read_event_table(spark, destination.table), "source_event_id") == [("before",), ("fresh",)]
     assert others and others.items() <= stored_files(destination.table).items()
 
 
-def test_the_volume_summary_counts_each_load_once(spark, table, tmp_path, monkeypatch):
-    events = [event(), event(loaded_at=at(days=2)), event(loaded_at=at(days=3), event_timestamp=at(days=2), amount=1)]
-    VolumeSummary(spark, str(tmp_path)).start(table("payment_events", events[:1]))
+def test_the_volume_summary_counts_each_load_once(spark, tmp_path, monkeypatch, files_read):
+    def load(*events):
+        return add_rows(tmp_path, "payment_events", list(events)) + "/payment_events.parquet"
+
+    def totals():
+        return tuples_of(summary.read(), "payment_date", "txn_count", "total_amount", "last_loaded_at")
+
+    of_another_day = event(loaded_at=at(days=3), event_timestamp=at(days=2), amount=1)
+    history = load(event(), event(loaded_at=at(days=2)), of_another_day)
+    summary = VolumeSummary(spark, str(tmp_path / "summary"))
+    summary.start(history, loaded_before=date(2025, 3, 3))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "write_json", stop)
-        VolumeSummary(spark, str(tmp_path)).refresh(table("payment_events", events))
-
-    summary = VolumeSummary(spark, str(tmp_path))
-    assert [summary.refresh(table("payment_events", events)) for _ in range(2)] == [2, 0]
-    later_that_day = at(days=3, hours=6)
-    assert summary.refresh(table("payment_events", [*events, event(loaded_at=later_that_day)])) == 1
-    assert tuples_of(summary.read(), "payment_date", "txn_count", "total_amount", "last_loaded_at") == [
-        (date(2025, 3, 1), 3, 30.0, later_that_day),
-        (date(2025, 3, 3), 1, 1.0, at(days=3)),
-    ]
+        summary.refresh(history)
+    assert summary.refresh(history) == 2
+    files_read.clear()
+    assert summary.refresh(history) == 0 and not files_read
+
+    later_that_day, out_of_order = at(days=3, hours=6), [event(loaded_at=at(days=2)), event(loaded_at=at(hours=1))]
+    assert summary.refresh(load(event(loaded_at=later_that_day), *out_of_order)) == 3 and len(files_read) == 1
+    assert totals() == [(date(2025, 3, 1), 5, 50.0, later_that_day), (date(2025, 3, 3), 1, 1.0, at(days=3))]
+
+    rewritten = add_rows(tmp_path / "rewritten", "payment_events", [event(amount=7)]) + "/payment_events.parquet"
+    summary.refresh(rewritten)
+    assert totals() == [(date(2025, 3, 1), 1, 7.0, at(days=1))]
 
 
 def test_replaying_twice_loads_no_event_twice(spark, tmp_path):
     destination = Destination.under(tmp_path / "out" / "replay")
     resent = {"txn_id": "twin", "txn_status": " DECLINED\t", "txn_currency": "usd\r\n"}
-    lines = [card_line(**resent), card_line(**resent), card_line(txn_status="Approved", txn_amount="x")]
+    beyond_year_9999 = card_line(**resent, txn_timestamp="9999-12-31T23:59:59-05:00")
+    lines = [card_line(**resent), beyond_year_9999, card_line(**resent)]
+    lines.append(card_line(txn_status="Approved", txn_amount="x"))
     lines.append(card_line(txn_status="PEND\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}NG"))
     for feed in FEEDS:
         add_rows(tmp_path, feed.table, lines if feed is CARDS else [])
     for _ in range(2):
         outcomes = queries.replay_dead_letters(spark, str(tmp_path), str(tmp_path / "out"))
         assert [row[3:] for row in tuples_of(outcomes)] == [
-            ("", True, "failed", "USD"),
-            ("", True, "failed", "USD"),
+            *[("", True, "failed", "USD")] * 3,
             ("unparseable:amount", False, None, None),
             ("unmapped_status", False, None, None),
         ]
-        assert read_event_table(spark, destination.table).count() == 2
+        assert read_event_table(spark, destination.table).count() == 3
         assert read_dead_letters(spark, destination.path("unrecovered")).count() == 2
 
 

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from payloom import workspace
-from payloom.errors import JobError, NotStoredError, SchemaConflictError
+from payloom.errors import JobError, NotStoredError, SchemaConflictError, UnsafeOutputError
+from payloom.operators.components import connected_components
+from payloom.operators.pagerank import pagerank
 from payloom.sinks import exports
-from payloom.sinks.evolving_table import EvolvingTable
+from payloom.sinks.event_table import append_once, read_event_table, table_schema, write_events
 from payloom.sinks.keyed_table import KeyedTable
 from payloom.sources import files
-from tests.support import assert_same_rows, assert_same_table, event, tuples_of
+from tests.support import assert_same_rows, assert_same_table, at, event, tuples_of
 
 
 def test_upserts_agree_with_a_dictionary_across_compactions(spark, tmp_path):
@@ -48,16 +50,42 @@ def test_an_upsert_with_a_cut_off_receipt_does_not_count(spark, tmp_path):
     assert (table.latest_version(), table.read().count()) == (1, 2)
 
 
+def timed(spark, columns):
+    return spark.sql(f"select {columns}, timestamp '2025-03-01 12:00:00Z' as event_timestamp")
+
+
 def test_a_table_gains_columns_and_refuses_conflicts_before_writing(spark, tmp_path):
-    table = EvolvingTable(spark, str(tmp_path))
-    assert table.append(spark.sql("select 1 as id, 'a' as name")) == ["id", "name"]
-    assert table.append(spark.sql("select array(1.5) as sizes, 2 as id")) == ["sizes"]
+    write_events(timed(spark, "1 as id, 'a' as name"), str(tmp_path), "append", "first")
+    write_events(timed(spark, "array(1.5) as sizes, 2 as id"), str(tmp_path), "append", "second")
+    assert table_schema(spark, str(tmp_path)).added_by == {"sizes": "second"}
     written = set(tmp_path.rglob("*"))
-    for conflicting in ("select '3' as id", "select 3 as ID"):
+    for conflicting in ("'3' as id", "3 as ID"):
         with pytest.raises(SchemaConflictError):
-            table.append(spark.sql(conflicting))
+            write_events(timed(spark, conflicting), str(tmp_path), "append")
     assert set(tmp_path.rglob("*")) == written
-    assert tuples_of(EvolvingTable(spark, str(tmp_path)).read()) == [(1, "a", None), (2, None, [1.5])]
+    stored = read_event_table(spark, str(tmp_path))
+    assert tuples_of(stored, "id", "name", "sizes") == [(1, "a", None), (2, None, [1.5])]
+
+
+def test_a_table_of_another_layout_is_refused(spark, tmp_path):
+    timed(spark, "1 as batch_id").write.partitionBy("batch_id").parquet(str(tmp_path / "other"))
+    with pytest.raises(UnsafeOutputError, match="batch_id=1"):
+        write_events(timed(spark, "1 as id"), str(tmp_path / "other"), "append")
+
+
+def test_a_named_append_that_stops_while_moving_its_files_is_finished_once(spark, table, tmp_path, monkeypatch):
+    events, move = table("payment_events", [event(), event(event_timestamp=at(days=1))]), files.move_contents
+
+    def move_then_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_contents", move_then_stop)
+        append_once(events, str(tmp_path), "batch")
+    for load, count in (("batch", 2), ("batch", 2), ("another", 4)):
+        append_once(events, str(tmp_path), load)
+        assert spark.read.parquet(str(tmp_path)).count() == count
 
 
 def test_csv_exports_read_back_without_loss(spark, table, tmp_path):
@@ -93,3 +121,17 @@ def test_working_storage_is_the_shared_folder_and_never_local_on_a_cluster():
     assert Path(workspace.shared_root(session_on("local[2]", None))).is_dir()
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         workspace.shared_root(session_on("yarn", None))
+
+
+def test_working_tables_are_freed_once_nothing_reads_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    with pytest.raises(InterruptedError), workspace.working_tables():
+        workspace.run_together(spark, lambda: workspace.materialize(spark.range(1), "numbers"))
+        raise InterruptedError
+    assert not list(tmp_path.iterdir())
+
+    links = spark.range(4).selectExpr("id", "id + 1")
+    assert [result.count() for result in (connected_components(links), pagerank(links, iterations=2))] == [5, 5]
+    assert len(list(tmp_path.iterdir())) == 2
+    with pytest.raises(KeyError):
+        workspace.release(links)

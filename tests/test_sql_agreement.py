@@ -3,6 +3,7 @@
 import os
 import re
 from importlib.resources import files
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from payloom.catalog import PACKAGES, queries_in
 from payloom.crosscheck import statement
 from payloom.dashboard.queries import adhoc_sql
+from payloom.ingest import feeds, messages
+from payloom.ingest.landed_files import aligned_lines, inspect_headers
 from payloom.ingest.queries import feed_dead_letters
-from payloom.plans.queries import load_versioned_records
-from tests.support import assert_same_table, physical_plan, run_sql, sample_data
+from payloom.plans.queries import load_all_channels, load_versioned_records
+from payloom.sources.tables import read_table
+from tests.support import assert_same_table, physical_plan, run_sql, sample_data, tuples_of
 
 SORTED_RESULTS = {
     "daily_volume",
@@ -68,3 +72,25 @@ def test_loaded_records_apart_from_made_up_ids(spark, data_dir):
     loaded = load_versioned_records(spark, data_dir)
     assert without_id and loaded.where(made_up).count() == len(without_id)
     assert_same_table(loaded.withColumn("event_id", F.when(~made_up, F.col("event_id"))), expected)
+
+
+def test_each_channel_adds_what_its_own_job_loads(spark, data_dir):
+    def count(rows):
+        return tuples_of(run_sql(f"SELECT count(*) FROM {rows}", data_dir))[0][0]
+
+    reloaded_days = "event_timestamp::DATE BETWEEN '2025-07-01' AND '2025-07-03'"
+    topic = read_table(spark, data_dir, "event_messages").distinct()
+    file_lines = aligned_lines(inspect_headers(read_table(spark, data_dir, "feed_files")))
+    added = [
+        count("payment_events"),
+        count(f"({statement('ingest/valid_lines')})"),
+        -count(f"payment_events WHERE {reloaded_days}"),
+        count(f"({statement('plans/replay_dead_letters')}) WHERE recovered"),
+        feeds.valid_events(file_lines).count(),
+        count(f"({statement('plans/loaded_records')})"),
+        messages.check(topic).where("error_codes = ''").count(),
+    ]
+    steps = tuples_of(load_all_channels(spark, data_dir).groupBy("step").sum("event_count", "metadata_values"))
+    assert [events for _, events, _ in steps] == list(accumulate(added))
+    evolved = sum(run_sql(statement("plans/evolve_event_table"), data_dir)["filled_count"].to_pylist())
+    assert steps[5][2] - steps[4][2] == evolved - steps[0][2]

@@ -1,10 +1,13 @@
 """Streams give the same result whatever the batch boundaries, the arrival order and the restarts."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,16 +16,30 @@ from payloom.ingest import messages
 from payloom.ingest.contracts import is_valid
 from payloom.schema import PAYMENT_FIELDS
 from payloom.sinks.dead_letters import read_dead_letters
+from payloom.sources import files
 from payloom.sources.tables import read_table, stream_table
-from payloom.streaming import live_tables, queries
-from tests.support import add_rows, assert_same_table, at, event, run_sql, sample_data, transfer_line, tuples_of
+from payloom.streaming import live_tables, queries, settlement
+from tests.support import (
+    add_rows,
+    assert_same_table,
+    at,
+    event,
+    run_sql,
+    sample_data,
+    transfer,
+    transfer_line,
+    tuples_of,
+)
 
 TABLES = ("card_feed", "transfer_feed", "bill_feed", "event_messages", "payment_events")
 
 
 @pytest.fixture
 def run_roughly(spark, tmp_path, monkeypatch, configure):
-    """Feeds a job the sample in three shuffled parts, and kills it once between writing a batch and noting so."""
+    """Feeds a job the sample in three shuffled parts, and kills it once between writing a batch and noting so.
+
+    The last part is a backlog, whose files are a month older than the others.
+    """
     configure({"spark.sql.shuffle.partitions": "3"})
     register = DataStreamWriter.foreachBatch
 
@@ -39,6 +56,8 @@ def run_roughly(spark, tmp_path, monkeypatch, configure):
                 rows = pq.read_table(f"{sample_data('sf0.01')}/{name}.parquet")
                 order = random.Random(0).sample(range(len(rows)), len(rows))
                 add_rows(tmp_path / "in", name, rows.take(order[part::3]))
+                if part == 2:
+                    os.utime(max((tmp_path / "in").glob(f"{name}.parquet/*")), (0, time.time() - 30 * 86_400))
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
                     patch.setattr(DataStreamWriter, "foreachBatch", register_failing)
@@ -70,7 +89,7 @@ def test_stream_agrees_with_sql_on_all_rows_at_once(run_roughly, name):
 def test_each_feed_line_is_an_event_or_a_dead_letter_once(spark, run_roughly, tmp_path):
     events = run_roughly(queries.stream_feed_ingest)
     assert_same_table(events, run_sql(statement("streaming/stream_feed_ingest"), sample_data("sf0.01")))
-    letters = read_dead_letters(spark, str(tmp_path / "out/feed_ingest/dead_letters")).drop("record", "batch_id")
+    letters = read_dead_letters(spark, str(tmp_path / "out/feed_ingest/dead_letters")).drop("record")
     assert_same_table(letters, run_sql(statement("ingest/rejected_lines"), sample_data("sf0.01")))
 
 
@@ -97,6 +116,37 @@ def test_settlements_are_revised_as_lines_arrive(spark, tmp_path):
     assert deliver(("a", "COMPLETED", 34)) == {"a": "completed", "b": "waiting"}
     assert deliver((None, "noise", 35)) == {"a": "completed", "b": "overdue"}
     assert deliver(("a", "PROCESSING", 9), ("b", "PROCESSING", 5)) == {"a": "overdue", "b": "failed"}
+    deliver(("c", "FAILED", 1), ("c", "COMPLETED", 30), ("c", "FAILED", 31))
+    assert deliver(("c", "PROCESSING", 20))["c"] == "completed"
+
+
+@pytest.mark.parametrize("query", [queries.stream_transfer_settlement, queries.stream_cross_product_customers])
+def test_a_batch_reads_and_lists_no_more_as_history_grows(spark, configure, tmp_path, monkeypatch, query):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    touched, read, names_in = [], DataFrameReader.parquet, files.names_in
+
+    def counting_read(*arguments, **options):
+        touched[-1] += len((rows := read(*arguments, **options)).inputFiles())
+        return rows
+
+    def counting_listing(*arguments):
+        touched[-1] += len(names := names_in(*arguments))
+        return names
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    monkeypatch.setattr(files, "names_in", counting_listing)
+    monkeypatch.setattr(live_tables.LiveTable, "read", lambda *_: None)
+    monkeypatch.setattr(settlement, "read_settlements", lambda *_: None)
+    for week in range(5):
+        lines = [
+            transfer_line(transfer_id=str(week), state=state, landed_at=at(weeks=week, hours=hour))
+            for hour, state in enumerate(["FAILED", "PROCESSING", "COMPLETED"])
+        ]
+        add_rows(tmp_path, "transfer_feed", lines)
+        add_rows(tmp_path, "payment_events", [event(customer_id=str(week)), transfer(str(week), "bo")])
+        touched.append(0)
+        query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(set(touched[1:])) == 1
 
 
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):

@@ -26,12 +26,13 @@ from payloom.plans.daily_run import STAGES, DailyRun
 from payloom.plans.load import Destination
 from payloom.session import build_session
 from payloom.sinks import exports
-from payloom.sinks.dead_letters import read_dead_letters
+from payloom.sinks.dead_letters import read_rejected_lines
 from payloom.sinks.event_table import write_events
 from payloom.sinks.output import require_apart, store, write_table
 from payloom.sources import files
 from payloom.sources.csv_feeds import read_landed_files
-from payloom.sources.tables import read_events
+from payloom.sources.tables import read_events, stream_table
+from payloom.streaming.ingest import catch_up, start_message_ingest
 
 Arguments = argparse.Namespace
 
@@ -48,11 +49,13 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "statement": {"nargs": "?", "help": "Spark SQL (default: count and mean by payment type)"},
     "first": {"type": date.fromisoformat, "help": "first UTC day"},
     "last": {"type": date.fromisoformat, "help": "last UTC day"},
-    "--output-dir": {"help": "keep what the query writes, and its whole result, in this folder"},
+    "--output-dir": {"help": "folder in which to keep what the job writes"},
     "--table": {"help": "location of the event table (default: events in the output folder)"},
     "--mode": {"choices": ["replace", "append"], "default": "replace", "help": "what happens to earlier events"},
     "--strict": {"action": "store_true", "help": "write nothing if any row is rejected"},
-    "--single-line": {"action": "store_true", "help": "no cell holds a line break, so large files can be split"},
+    "--single-line": {"action": "store_true", "help": "every line break ends a record, even within quotes"},
+    "--keep-map": {"action": "store_true", "help": "store metadata as one map instead of a column per key"},
+    "--columns": {"nargs": "+", "default": explorer.PREVIEW_COLUMNS, "help": "columns of the preview"},
     "--run-id": {"required": True, "help": "runs with the same id, such as a date, resume each other"},
     "--stage": {"choices": STAGES, "help": "run only this stage, even if it has finished before"},
     "--through": {"type": date.fromisoformat, "help": "last UTC day of delivery to load"},
@@ -104,26 +107,51 @@ def _load_files(args: Arguments) -> None:
     _show(landed_files.load_files(read_landed_files(_spark(), args.landing_dir), destination, args.mode), args)
 
 
-@_command("load-records", "records", "output_dir", "--table", "--mode", "--strict")
+@_command("load-records", "records", "output_dir", "--table", "--mode", "--strict", "--keep-map")
 def _load_records(args: Arguments) -> None:
-    """Upgrade records, or a version 1 archive, to the latest contract and load them."""
+    """Upgrade records to the latest contract, each by its own version, and load them."""
     destination = _destination(args)
     destination.require_apart_from(_spark(), args.records)
-    stats = load.load_records(_spark().read.parquet(args.records), destination, args.mode, args.strict)
-    print(json.dumps(asdict(stats)))
+    submitted = _spark().read.parquet(args.records)
+    print(json.dumps(asdict(load.load_records(submitted, destination, args.mode, args.strict, not args.keep_map))))
+
+
+@_command("load-archive", "records", "output_dir", "--table", "--mode", "--strict")
+def _load_archive(args: Arguments) -> None:
+    """Migrate a version 1 archive to the latest contract and load it."""
+    destination = _destination(args)
+    destination.require_apart_from(_spark(), args.records)
+    archive = _spark().read.parquet(args.records)
+    print(json.dumps(asdict(load.load_archive(archive, destination, args.mode, args.strict))))
+
+
+@_command("load-messages", "data_dir", "output_dir", "--table", "--keep-map")
+def _load_messages(args: Arguments) -> None:
+    """Append the messages that have arrived since the last run, each once."""
+    destination, topic = _destination(args), stream_table(_spark(), args.data_dir, "event_messages")
+    catch_up(_spark(), start_message_ingest(topic, destination, flatten=not args.keep_map), destination)
 
 
 @_command("load-deliveries", "data_dir", "output_dir", "--table", "--through")
 def _load_deliveries(args: Arguments) -> None:
     """Load each day of landed feed lines that is not in the ledger yet."""
-    days = incremental.load_deliveries(lines_from_tables(_spark(), args.data_dir), _destination(args), args.through)
+    days = incremental.load_deliveries(_spark(), args.data_dir, _destination(args), args.through)
     print(json.dumps({"loaded": [day.isoformat() for day in days]}))
 
 
-@_command("reload-days", "data_dir", "events", "first", "last")
+@_command("reload-days", "data_dir", "events", "first", "last", "--output-dir")
 def _reload_days(args: Arguments) -> None:
-    """Rebuild a range of days of the event table from the landed feed lines."""
-    repair.reload_days(lines_from_tables(_spark(), args.data_dir), args.events, args.first, args.last)
+    """Rebuild a range of days of the event table from the landed feed lines, and the snapshot beside it."""
+    beside = files.qualified(_spark(), args.events).rpartition("/")[0]
+    destination = Destination(args.output_dir or beside, args.events)
+    destination.require_apart_from(_spark())
+    repair.reload_days(lines_from_tables(_spark(), args.data_dir), destination, args.first, args.last)
+
+
+@_command("export", "output_dir", "--table")
+def _export(args: Arguments) -> None:
+    """Bring the snapshot up to date with a table that a running stream appends to."""
+    _destination(args).export(_spark())
 
 
 @_command("replay", "dead_letters", "output_dir", "--table", "--rows")
@@ -131,7 +159,7 @@ def _replay(args: Arguments) -> None:
     """Mend spelling faults in dead letters and append those that then pass."""
     destination = _destination(args)
     require_apart(_spark(), args.dead_letters, destination.table, destination.path("unrecovered"))
-    outcomes = repair.replay(read_dead_letters(_spark(), args.dead_letters), destination)
+    outcomes = repair.replay(read_rejected_lines(_spark(), args.dead_letters), destination)
     _show(outcomes.groupBy("recovered", "new_error_codes").count().orderBy(F.desc("count")), args)
 
 
@@ -148,13 +176,16 @@ def _report(args: Arguments) -> None:
     _show(reporting.read_summary(_spark(), args.output_dir).select("query_name", "row_count", "event_count"), args)
 
 
-@_command("dashboard", "events", *_SELECTION)
+@_command("dashboard", "events", *_SELECTION, "--columns")
 def _dashboard(args: Arguments) -> None:
-    """Print the headline figures and the charts' points for a selection, as JSON."""
-    figures: dict[str, dict[str, float]] = {}
-    for panel, label, value in sorted(panels.refresh(read_events(_spark(), args.events), _selection(args)).collect()):
-        figures.setdefault(panel, {})[label] = value
-    print(json.dumps(figures))
+    """Print headline figures, charts, top customers and a preview as JSON, for all events or a selection."""
+    events = read_events(_spark(), args.events)
+    selected, page = _selection(args).apply(events), {}
+    for panel, label, value in sorted(panels.refresh(events, _selection(args)).collect()):
+        page.setdefault(panel, {})[label] = value
+    page["top_customers"] = _as_records(panels.top_cross_product_customers(selected))
+    page["preview"] = _as_records(explorer.preview(selected, args.columns))
+    print(json.dumps(page))
 
 
 @_command("export-csv", "events", "output_dir", *_SELECTION)
@@ -188,14 +219,17 @@ def _score_failures(args: Arguments) -> None:
     write_table(failure.FailureModel.load(_spark(), args.model).score(_events(args)), args.output_dir)
 
 
-@_command("run", "name", "data_dir", "--output-dir", "--rows")
+@_command("run", "name", "data_dir", "--output-dir", "--rows", *_SELECTION, "--columns")
 def _run(args: Arguments) -> None:
-    """Run a named query, batch job or stream on a data folder."""
+    """Run a named query, batch job or stream on a data folder; dashboard queries on all events or a selection."""
     query = catalog.all_queries().get(args.name)
     if query is None:
         raise JobError(f"There is no query named {args.name}.")
-    keeps_files = "output_dir" in inspect.signature(query).parameters
-    result = query(_spark(), args.data_dir, **({"output_dir": args.output_dir} if keeps_files else {}))
+    accepted = inspect.signature(query).parameters
+    if "selection" not in accepted and _selection(args) != EventFilter():
+        raise JobError(f"{args.name} takes no selection.")
+    options = {"output_dir": args.output_dir, "selection": _selection(args), "columns": args.columns}
+    result = query(_spark(), args.data_dir, **{name: value for name, value in options.items() if name in accepted})
     _show(store(result, files.join(args.output_dir, "results", args.name)) if args.output_dir else result, args)
 
 
@@ -226,6 +260,11 @@ def _selection(args: Arguments) -> EventFilter:
     return EventFilter(**{field.name: getattr(args, field.name) for field in fields(EventFilter)})
 
 
+def _as_records(short_list: DataFrame) -> list[dict]:
+    as_json = F.to_json(F.struct("*"), exports.LOSSLESS_TIMES | {"ignoreNullFields": "false"})
+    return [json.loads(record) for (record,) in short_list.select(as_json).collect()]
+
+
 def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=False)
 

@@ -12,6 +12,8 @@ from payloom.dashboard.filters import DIMENSIONS
 from payloom.functions.text import named
 from payloom.functions.times import utc_date
 
+PREVIEW_ROWS = 100
+
 # The columns that a preview shows unless others are chosen.
 PREVIEW_COLUMNS = (
     "event_id",
@@ -60,7 +62,7 @@ def facet_bounds(events: DataFrame) -> DataFrame:
     )
 
 
-def preview(events: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, count: int = 100) -> DataFrame:
+def preview(events: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, count: int = PREVIEW_ROWS) -> DataFrame:
     """The earliest ``count`` events in the chosen columns of the serving view."""
     return serving_view(events).orderBy("event_timestamp", "event_id").select(*map(named, columns)).limit(count)
 

@@ -4,6 +4,8 @@ One scan reduces the selected events to their *activity*: a count and a sum for
 payment type and status. Every panel is drawn from that small table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from payloom.analytics.standard import cross_product_customers
 from payloom.dashboard.filters import EventFilter
 from payloom.functions.amounts import exact_sum, money_sum, rounded_ratio
 from payloom.functions.times import utc_date
-from payloom.operators.projection import union_all
 from payloom.schema import STATUSES
-from payloom.workspace import materialize
+
+TOP_CUSTOMERS = 15
 
 
 def summarize_activity(events: DataFrame) -> DataFrame:
@@ -55,24 +57,40 @@ def failure_rate(activity: DataFrame) -> DataFrame:
     return counts.select("source_system", rate.alias("failure_rate_pct"))
 
 
-def refresh(events: DataFrame, selection: EventFilter) -> DataFrame:
-    """All panels for one selection, as rows of ``panel``, ``label`` and ``value``."""
-    activity = materialize(summarize_activity(selection.apply(events)), "activity")
-    headlines = [kpi_summary(activity), events.agg(F.count("*").alias("unfiltered_events"))]
-    panels = {
-        "kpi": union_all(figures.unpivot([], None, "label", "value") for figures in headlines),
-        "volume_by_type": volume_by_type(activity),
-        "daily_txn_count": daily_txn_count(activity),
-        "status_distribution": status_distribution(activity),
-        "failure_rate": failure_rate(activity),
-    }
-    label, value = F.col("label").cast("string"), F.col("value").cast("double")
-    return union_all(
-        points.toDF("label", "value").select(F.lit(panel).alias("panel"), label, value)
-        for panel, points in panels.items()
-    )
-
-
-def top_cross_product_customers(events: DataFrame, count: int = 15) -> DataFrame:
+def refresh(events: DataFrame, selection: EventFilter = EventFilter()) -> DataFrame:
+    """The headline figures and all charts for one selection, as rows of ``panel``, ``label`` and ``value``."""
+    return figures(summarize_activity(selection.apply(events)), events.agg(F.count("*").alias("unfiltered_events")))
+
+
+def figures(activity: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`refresh` for each value of ``by``, from one pass over an activity table.
+
+    ``totals`` has a row with ``unfiltered_events`` for each such value, whether or not it has any activity.
+    """
+    events, amount, status = F.col("events"), F.col("amount"), F.col("status")
+
+    def point(panel: str, label: Column, part: Column, whole: Column = events) -> Column:
+        values = [F.lit(panel), label.cast("string"), part.cast("decimal(38,4)"), whole]
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("panel", "label", "part", "whole"))))
+
+    in_status = {name: F.when(status == name, events) for name in STATUSES}
+    headlines = {"events": events, **in_status, "volume": amount}
+    points = [
+        *(point("kpi", F.lit(label), part) for label, part in headlines.items()),
+        point("volume_by_type", F.col("payment_type"), amount),
+        point("daily_txn_count", F.col("event_date"), events),
+        point("status_distribution", status, events),
+        point("failure_rate", F.col("source_system"), in_status["failed"] * 100),
+    ]
+    fixed = dict.fromkeys(headlines, F.lit(0)) | {"unfiltered_events": F.col("unfiltered_events")}
+    always = [point("kpi", F.lit(label), part, F.lit(0)) for label, part in fixed.items()]
+    added = activity.select(*by, F.inline(F.array(*points))).union(totals.select(*by, F.inline(F.array(*always))))
+
+    rate = rounded_ratio(exact_sum("part"), F.greatest(F.sum("whole"), F.lit(1)), places=1, halves_to_even=True)
+    value = F.when(F.col("panel") == "failure_rate", rate).otherwise(money_sum("part"))
+    return added.groupBy(*by, "panel", "label").agg(value.alias("value"))
+
+
+def top_cross_product_customers(events: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``count`` highest-spending customers with completed payments in several products."""
     return cross_product_customers(events).toDF("customer_id", "products", "txns", "total_spend").limit(count)

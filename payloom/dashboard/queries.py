@@ -8,11 +8,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.dashboard import cube, explorer, panels, saved_filters
+from payloom.dashboard import cube, explorer, panels, publishing, saved_filters
 from payloom.dashboard.filters import EventFilter
 from payloom.sinks import exports
 from payloom.sinks.output import store
-from payloom.sources.tables import read_history, read_table
+from payloom.sources.tables import read_events, read_history, read_table, table_path
 from payloom.workspace import output_path
 
 # The selections that apply when the caller makes none.
@@ -79,6 +79,19 @@ def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_filters.saved_filter_kpis(read_history(spark, data_dir), read_table(spark, data_dir, "saved_filters"))
 
 
+def publish_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] = explorer.PREVIEW_COLUMNS
+) -> DataFrame:
+    """Write the whole dashboard, with top customers and preview, for all data and for every saved selection."""
+    events, filters = _all_columns(spark, data_dir), read_table(spark, data_dir, "saved_filters")
+    return publishing.publish(events, filters, output_path(spark, output_dir, "dashboards"), columns)
+
+
+def _all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with any columns that loads have added to it."""
+    return read_events(spark, table_path(data_dir, "payment_events"))
+
+
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the four selection boxes offer."""
     return explorer.facet_values(read_history(spark, data_dir))
@@ -103,7 +116,7 @@ def export_filtered_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: EventFilter = DEFAULT_EXPORT
 ) -> DataFrame:
     """Export every selected event with all columns as CSV, and return the files read back."""
-    rows = explorer.serving_view(selection.apply(read_history(spark, data_dir)))
+    rows = explorer.serving_view(selection.apply(_all_columns(spark, data_dir)))
     path = output_path(spark, output_dir, "filtered_events")
     exports.write_csv(rows, path)
     return exports.read_csv(spark, path, rows.schema)

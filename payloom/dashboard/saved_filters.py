@@ -1,6 +1,9 @@
-"""Headline figures for any number of saved selections, from one scan of the events."""
+"""Applying any number of saved selections to the events at once.
 
-from decimal import Decimal
+Selections are rows whose columns mean the same as in ``EventFilter``. Events are reduced to *cells* that no
+selection can tell apart: one day, one value of each dimension and one band of amounts. Selections are matched
+with the few combinations of dimensions that occur, and then meet cells, or events, in a plain equi-join.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,32 +11,17 @@ from pyspark.sql import functions as F
 from payloom.dashboard.filters import DIMENSIONS
 from payloom.dashboard.panels import status_counts
 from payloom.functions.amounts import money_sum
+from payloom.functions.arrays import constant_list, count_up_to
 from payloom.functions.times import utc_date
-
-_MOST_BANDED_BOUNDS = 256
+from payloom.schema import MONEY
+from payloom.workspace import materialize
 
 
 def saved_filter_kpis(events: DataFrame, filters: DataFrame) -> DataFrame:
-    """Counts and volume for each row of ``filters``, whose columns mean the same as in ``EventFilter``.
-
-    Events are reduced to cells that no filter can tell apart: one day, one value of each dimension
-    and one band of amounts. Cells then meet filters in an equi-join on the dimensions, in which a
-    cell is listed under its own value and under "any", and a filter under each value it allows.
-    """
-    band = _amount_band(filters).alias("band")
-    groups = events.groupBy(*DIMENSIONS, utc_date("event_timestamp").alias("day"), band)
-    cells = groups.agg(F.count("*").alias("events"), F.sum("amount").alias("amount"), F.min("amount").alias("level"))
-    choices = filters
-    for column, chosen in DIMENSIONS.items():
-        allowed = F.coalesce(F.array_distinct(F.array_compact(chosen)), F.array(F.lit(None)))
-        choices = choices.withColumn(chosen, F.explode(allowed))
-        cells = cells.withColumn(f"listed_{column}", F.explode(F.array(column, F.lit(None))))
-
-    matches = [F.col(f"listed_{column}").eqNullSafe(F.col(chosen)) for column, chosen in DIMENSIONS.items()]
-    in_days = _within("day", F.col("date_from"), F.coalesce("date_to", "date_from"))
-    in_amounts = _within("level", F.col("amount_min"), F.col("amount_max"))
+    """Counts and volume for each row of ``filters``, from one scan of the events."""
+    cells = materialize(reduce_to_cells(events, filters), "cells")
     figures = (
-        cells.join(choices, [*matches, in_days, in_amounts])
+        apply_selections(cells, match_combinations(cells, filters, "filter_id"), F.col("level"))
         .groupBy("filter_id")
         .agg(F.sum("events").alias("event_count"), *status_counts(), money_sum().alias("volume"))
     )
@@ -41,23 +29,45 @@ def saved_filter_kpis(events: DataFrame, filters: DataFrame) -> DataFrame:
     return every_filter.withColumn("unfiltered_count", events.agg(F.count("*")).scalar())
 
 
-def _within(column: str, low: Column, high: Column) -> Column:
-    """Whether ``column`` lies between two inclusive bounds, of which null ones are open."""
-    return F.coalesce(F.col(column).between(low, high), F.lit(True))
+def reduce_to_cells(events: DataFrame, selections: DataFrame) -> DataFrame:
+    """The number of ``events`` and their ``amount`` in each cell, and as ``level`` one amount of its band."""
+    groups = events.groupBy(*DIMENSIONS, utc_date("event_timestamp").alias("event_date"), _amount_band(selections))
+    return groups.agg(F.count("*").alias("events"), F.sum("amount").alias("amount"), F.min("amount").alias("level"))
+
+
+def match_combinations(cells: DataFrame, selections: DataFrame, name: str) -> DataFrame:
+    """A working table of each selection's ``name`` and ``ranges``, beside each ``combination`` that it allows.
+
+    A combination is listed under its own value and under "any", and a selection under each value it allows.
+    """
+    combinations, choices = cells.select(F.struct(*DIMENSIONS).alias("combination")).distinct(), selections
+    for column, chosen in DIMENSIONS.items():
+        allowed = F.coalesce(F.array_distinct(F.array_compact(chosen)), F.array(F.lit(None)))
+        choices = choices.withColumn(chosen, F.explode(allowed))
+        listed = F.array_distinct(F.array(F.col("combination")[column], F.lit(None)))
+        combinations = combinations.withColumn(column, F.explode(listed))
+    agree = [F.col(column).eqNullSafe(F.col(chosen)) for column, chosen in DIMENSIONS.items()]
+    ranges = F.struct("date_from", F.coalesce("date_to", "date_from").alias("date_to"), "amount_min", "amount_max")
+    return materialize(combinations.join(choices, agree).select(name, "combination", ranges.alias("ranges")), "matches")
+
+
+def apply_selections(rows: DataFrame, matches: DataFrame, amount: Column) -> DataFrame:
+    """Each of ``rows``, which have an ``event_date``, once for every selection of ``matches`` that takes it."""
+    in_days = _within(F.col("event_date"), "ranges.date_from", "ranges.date_to")
+    in_amounts = _within(amount, "ranges.amount_min", "ranges.amount_max")
+    taken = rows.join(matches, [F.struct(*DIMENSIONS) == F.col("combination"), in_days, in_amounts])
+    return taken.drop("combination", "ranges")
 
 
-def _amount_band(filters: DataFrame) -> Column:
-    """A value shared by amounts that compare alike with every bound; with very many bounds, the amount itself."""
-    distinct = filters.select(F.explode(F.array("amount_min", "amount_max"))).dropna().distinct()
-    bounds = sorted(bound for (bound,) in distinct.take(_MOST_BANDED_BOUNDS + 1))
-    return F.col("amount") if len(bounds) > _MOST_BANDED_BOUNDS else F.expr(f"int({_search(bounds, 0, len(bounds))})")
+def _within(value: Column, low: str, high: str) -> Column:
+    """Whether ``value`` lies between two inclusive bounds, of which null ones are open."""
+    return F.coalesce(value.between(F.col(low), F.col(high)), F.lit(True))
 
 
-def _search(bounds: list[Decimal], low: int, high: int) -> str:
-    """A binary search as SQL: bounds get the odd numbers, and the stretches between them the even ones."""
-    if low == high:
-        return str(2 * low)
-    middle = (low + high) // 2
-    bound = f"{bounds[middle]:f}BD"
-    below, above = _search(bounds, low, middle), _search(bounds, middle + 1, high)
-    return f"CASE WHEN amount < {bound} THEN {below} WHEN amount > {bound} THEN {above} ELSE {2 * middle + 1} END"
+def _amount_band(selections: DataFrame) -> Column:
+    """A number shared by amounts that compare alike with every bound. Each selection starts at most two bands."""
+    just_above = F.col("amount_max") + F.lit(f"1e-{MONEY.scale}").cast(MONEY)
+    starts = selections.select(F.explode(F.array("amount_min", just_above)).alias("start")).dropna().distinct()
+    ascending = sorted(start for (start,) in starts.collect())
+    listed = constant_list(ascending, starts.schema["start"].dataType.simpleString())
+    return count_up_to(listed, F.col("amount"), len(ascending)).alias("band")

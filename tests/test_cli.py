@@ -5,8 +5,21 @@ import json
 import pytest
 
 from payloom.cli import main
-from payloom.sources.feeds import CARDS
-from tests.support import as_csv, card_line, deliver, sample_data, transfer_line
+from payloom.sources.feeds import CARDS, FEEDS
+from payloom.sources.tables import read_events
+from tests.support import (
+    add_rows,
+    as_csv,
+    assert_same_table,
+    card_line,
+    deliver,
+    event,
+    record,
+    sample_data,
+    transfer,
+    transfer_line,
+    tuples_of,
+)
 
 
 @pytest.fixture
@@ -41,6 +54,47 @@ def test_load_replay_and_analyse(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "scores")).where("failure_probability < 0.5").count() == 4
 
 
+def test_all_loaders_share_one_table_and_keep_its_snapshot_current(spark, run, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    lines = [card_line(), card_line(txn_timestamp="2025-03-02"), card_line(txn_status="APPROVED")]
+    for feed in FEEDS:
+        add_rows(data, feed.table, lines if feed is CARDS else [])
+    add_rows(data, "event_records", [record(record_id=7), record(amount="?")])
+    add_rows(data, "legacy_events", [event()])
+    payload = json.dumps(record(metadata={"gate": "b"}), default=str)
+    add_rows(data, "event_messages", [{"message_id": 1, "payload": payload}] * 2)
+    steps = [
+        (2, "load-deliveries", data, out),
+        (3, "load-records", data / "event_records.parquet", out, "--mode", "append"),
+        (4, "replay", out / "dead_letters", out),
+        (5, "load", deliver(tmp_path / "in", [card_line()]), out, "--mode", "append"),
+        (6, "load-archive", data / "legacy_events.parquet", out, "--mode", "append"),
+        (7, "load-messages", data, out),
+        (7, "reload-days", data, out / "events", "2025-03-02", "2025-03-02"),
+    ]
+    for count, *command in steps:
+        run(*command)
+        snapshot = spark.read.parquet(str(out / "payment_events.parquet"))
+        assert_same_table(read_events(spark, str(out / "events")).drop("event_date"), snapshot)
+        assert snapshot.dropna(subset=["event_id", "loaded_at"]).count() == count
+    added = set(tuples_of(snapshot, "record_id", "metadata__till", "metadata__gate"))
+    assert added == {(None, None, None), (7, "4", None), (None, None, "b")}
+    assert spark.read.json(str(out / "dead_letters")).count() == 2
+
+
+def test_the_dashboard_starts_from_all_data_and_takes_a_selection_everywhere(run, tmp_path):
+    add_rows(tmp_path, "payment_events", [event(event_id="card"), transfer("ann", "bo", event_id="sent", amount=3)])
+    page = json.loads(run("dashboard", tmp_path / "payment_events.parquet", "--columns", "event_id", "amt"))
+    assert page["top_customers"] == [{"customer_id": "ann", "products": 2, "txns": 2, "total_spend": 13}]
+    assert page["preview"] == [{"event_id": "card", "amt": 10}, {"event_id": "sent", "amt": 3}]
+
+    assert "ann" in run("run", "top_cross_product_customers", tmp_path)
+    assert "ann" not in run("run", "top_cross_product_customers", tmp_path, "--amount-min", "5")
+    preview = run("run", "explore_events", tmp_path, "--source-systems", "transfers", "--columns", "counterparty_id")
+    assert [line.strip("| ") for line in preview.splitlines() if line.startswith("|")] == ["counterparty_id", "bo"]
+    assert "takes no selection" in run("run", "daily_volume", tmp_path, "--currencies", "SAR", status=1)
+
+
 def test_daily_run_by_stage(run, tmp_path):
     command = ["daily-run", deliver(tmp_path / "in", [card_line()]), tmp_path / "out", "--run-id", "monday"]
     assert "has to finish" in run(*command, "--stage", "load", status=1)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from payloom.crosscheck import statement
-from payloom.dashboard import explorer, panels, queries
+from payloom.dashboard import explorer, panels, queries, saved_filters
 from payloom.dashboard.filters import EventFilter
 from payloom.errors import NotStoredError
 from payloom.sources.tables import read_history, read_table
@@ -62,7 +62,7 @@ def test_saved_selections_mean_the_same_as_live_ones(spark):
         assert EventFilter(**selection).apply(read_history(spark, data_dir)).count() == expected
 
 
-@pytest.mark.parametrize("count", [0, 20, 400], ids=["no bounds", "banded amounts", "too many bounds to band"])
+@pytest.mark.parametrize("count", [0, 20, 400], ids=["no bounds", "few bounds", "many bounds"])
 def test_saved_selections_are_exact_at_their_bounds(spark, tmp_path, count):
     ranges = [{"filter_id": n, "amount_min": Decimal(n - 3) / 2, "amount_max": Decimal(n % 50)} for n in range(count)]
     lists = [{"filter_id": -1, "currencies": [None]}, {"filter_id": -2, "currencies": ["SAR", None, "SAR"]}]
@@ -72,6 +72,21 @@ def test_saved_selections_are_exact_at_their_bounds(spark, tmp_path, count):
     assert_same_table(queries.saved_filter_kpis(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("bounds", [256, 257])
+def test_amounts_are_banded_for_any_number_of_bounds(table, bounds):
+    filters = table("saved_filters", [{"filter_id": n, "amount_min": Decimal(n)} for n in range(bounds)])
+    events = table("payment_events", [event(amount=Decimal(n) / 100) for n in range(300)])
+    assert saved_filters.reduce_to_cells(events, filters).count() == 3
+
+
+def test_published_previews_have_the_chosen_columns(spark, tmp_path):
+    add_rows(tmp_path, "saved_filters", [{"filter_id": 1, "amount_min": Decimal(5)}])
+    add_rows(tmp_path, "payment_events", [event(amount=1), event(amount=5, event_timestamp=at(days=1))])
+    queries.publish_dashboards(spark, str(tmp_path), str(tmp_path / "out"), columns=["amount"])
+    preview = spark.read.parquet(str(tmp_path / "out" / "dashboards" / "preview"))
+    assert tuples_of(preview) == [("1", 1, 5), ("all", 1, 1), ("all", 2, 5)]
+
+
 def test_the_preview_shows_the_chosen_columns(table):
     events = table("payment_events", [event(event_timestamp=at(days=-day), amount=day) for day in range(5)])
     assert explorer.preview(events, ["amt", "event_date"], count=2).collect() == [

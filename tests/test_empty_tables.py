@@ -9,6 +9,8 @@ from tests.support import add_rows
 ROWS_WITHOUT_INPUT = {
     "run_stats": 4,
     "dashboard_refresh": 6,
+    "publish_dashboards": 6,
+    "evolve_event_table": 4,
     "kpi_summary": 1,
     "facet_bounds": 1,
     "feed_column_profile": 29,

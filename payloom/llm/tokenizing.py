@@ -7,7 +7,8 @@ tokenizer is known never to look across a word boundary, each distinct word is s
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from importlib.metadata import version
@@ -26,7 +27,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 48
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_PLAIN_LETTERS_END = 0x500
 
 # The normalizer and pre-tokenizer settings under which the cuts of _word_starts change no id.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -45,6 +48,7 @@ _WORDWISE_SETTINGS = (
 _OPENS_WORD = np.ones(256, bool)
 _OPENS_WORD[[*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_ENDS_ACCENTED = np.array([bytes([0xC3, byte]).decode(errors="replace").isalpha() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,7 @@ class Vocabulary:
 class _Encoder:
     """A loaded tokenizer with a bounded memory of the words that it has encoded."""
 
-    def __init__(self, call: Callable[[list[str]], Iterable[list[int]]], wordwise: bool):
+    def __init__(self, call: Callable[[list[str]], list[list[int]]], wordwise: bool):
         self._call, self._wordwise = call, wordwise
         self._remembered: dict[bytes, bytes] = {}
 
@@ -100,16 +104,17 @@ class _Encoder:
         encoded = list(map(self._remembered.get, words))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
         # Frequent words are met early, so the latest arrivals are the ones to make room.
-        while self._remembered and len(self._remembered) + len(unknown) > _REMEMBERED_WORDS:
+        for _ in range(min(len(self._remembered), len(self._remembered) + len(unknown) - _REMEMBERED_WORDS)):
             self._remembered.popitem()
         for first in range(0, len(unknown), _WORDS_PER_CALL):
             places = unknown[first : first + _WORDS_PER_CALL]
-            found = list(self._call([words[place].decode(errors="replace") for place in places]))
+            asked = [words[place] for place in places]
+            found = self._call([word.decode(errors="replace") for word in asked])
             packed = pack(np.fromiter(chain.from_iterable(found), TOKEN_ID), offsets_of(list(map(len, found))))
-            for place, ids in zip(places, packed.to_numpy(zero_copy_only=False)):
+            for place, word, ids in zip(places, asked, packed.to_numpy(zero_copy_only=False).tolist()):
                 encoded[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[place]] = ids
+                if len(word) <= _LONGEST_REMEMBERED_WORD:
+                    self._remembered[word] = ids
         return encoded
 
 
@@ -126,10 +131,35 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def call(texts: list[str]) -> Iterable[list[int]]:
-        return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return _Encoder(call, wordwise)
+    if not wordwise:
+        return _Encoder(encode_texts, wordwise)
+    spelling, merge = _model_spelling(tokenizer), tokenizer.model.tokenize
+    letters = "".join(map(chr, spelling)).replace(" ", "")
+    is_plain = re.compile(f" ?[{letters}]+").fullmatch
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        """A word of plain letters is known to stay one piece, so it goes straight to the model, at a third of the cost."""
+        return [
+            [token.id for token in merge(word.translate(spelling))] if is_plain(word) else encode_texts([word])[0]
+            for word in words
+        ]
+
+    return _Encoder(encode_words, wordwise)
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells a leading space, and each plain letter, when it hands a word to its model."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    within_a_word = {point: pieces(f"a{chr(point)}a") for point in range(_PLAIN_LETTERS_END) if chr(point).isalpha()}
+    letters = {point: found[0][1:-1] for point, found in within_a_word.items() if len(found) == 1}
+    return letters | {ord(" "): pieces(" a")[0][:-1]}
 
 
 def _is_wordwise(settings: dict) -> bool:
@@ -142,12 +172,18 @@ def _is_wordwise(settings: dict) -> bool:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Mark a space before a word, a line break after visible ASCII, and a stop or comma after a letter or digit."""
+    """Where a text can be cut: at a space before a word, around a line break after visible ASCII, and at a stop
+    or comma after a Latin letter or digit."""
+    padded = np.append(content, np.zeros(2, np.uint8))
     starts = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    starts[spaces] = _OPENS_WORD[content[spaces + 1]]
-    before_break = np.flatnonzero(content[1:] == ord("\n"))
-    starts[before_break + 1] = (content[before_break] > 0x20) & (content[before_break] < 0x7F)
-    before_mark = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
-    starts[before_mark + 1] = _IS_ALPHANUMERIC[content[before_mark]]
+    spaces = np.flatnonzero(content == ord(" "))
+    starts[spaces] = _OPENS_WORD[padded[spaces + 1]]
+
+    marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    starts[marks] = _IS_ALPHANUMERIC[padded[marks - 1]] | ((padded[marks - 2] == 0xC3) & _ENDS_ACCENTED[padded[marks - 1]])
+
+    breaks = np.flatnonzero(content == ord("\n"))
+    breaks = breaks[(padded[breaks - 1] > 0x20) & (padded[breaks - 1] < 0x7F)]
+    starts[breaks] = True
+    starts[breaks + 1] |= _OPENS_WORD[padded[breaks + 1]]
     return starts

@@ -16,7 +16,7 @@ from payloom.llm.tokenizing import Vocabulary
 from tests.llm.support import ODD_DOCUMENTS, library_ids, prose, tokenizer
 
 # Everything that the tokenizers treat specially near a word boundary.
-PIECES = [*" \n\t\r.,'<|a7ZΣİé漢🎁\0\x1c\x85\xa0́   　", "  ", "'s", "<|endoftext|>", "word"]
+PIECES = [*" \n\t\r.,'<|a7ZΣİéÉß×ǅʰͺЙ漢🎁\0\x1c\x85\xa0́   　", "  ", "'s", "<|endoftext|>", "word"]
 
 
 def encode(vocabulary, texts, end_id=None):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.errors import JobError
-from payloom.llm.tasks import ship_library
+from payloom.llm.tasks import prepare_tasks
 from payloom.operators.projection import with_costly_columns
 
 UNDETERMINED = "und"
@@ -80,7 +80,7 @@ def learn_languages(labelled: DataFrame, max_languages: int = 200) -> LanguageMo
 
     More than ``max_languages`` labels are refused, which bounds the model that goes to the executors.
     """
-    ship_library(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     lessons = labelled.select("lang", F.make_valid_utf8("text").alias("text")).where(F.col("lang") != UNDETERMINED)
     if lessons.select("lang").distinct().count() > max_languages:
         raise JobError(f"The documents have more than {max_languages} different language labels.")
@@ -127,7 +127,7 @@ def keep_identified(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
     fields = {"lang_pred": pa.string(), "score": pa.float64(), "proportions": pa.map_(pa.string(), pa.float64())}
 

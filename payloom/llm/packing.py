@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.llm.tasks import bounded, cut_runs, pack, ship_library
+from payloom.llm.tasks import bounded, cut_runs, pack, prepare_tasks
 from payloom.llm.tokenizing import Vocabulary
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -78,7 +78,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     pools = documents.count() // documents_per_pool + 1
     cut = partial(_cut_into_pieces, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
     longest_first = ["pool", F.desc("length"), "doc_id", "piece", "spread"]

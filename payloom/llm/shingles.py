@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from payloom.llm.tasks import bounded, lists, offsets_of, ship_library
+from payloom.llm.tasks import bounded, lists, offsets_of, prepare_tasks
 from payloom.workspace import materialize, release
 
 _TEXT_BYTES_PER_CHUNK = 4 * 2**20
@@ -64,7 +64,7 @@ def shared_shingles(texts: DataFrame, text_bytes: int, width: int, threshold: Fr
     tend to agree while texts that share only boilerplate do not. A text that shares too little to reach
     ``threshold`` with any other has an empty list and a null family.
     """
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     chunks, buckets = text_bytes // _TEXT_BYTES_PER_CHUNK + 1, text_bytes // _TEXT_BYTES_PER_BUCKET + 1
     by_chunk = texts.select("set_id", "text", F.pmod(F.xxhash64("set_id"), F.lit(chunks)).alias("chunk")).groupBy("chunk")
 

@@ -17,10 +17,22 @@ from payloom.workspace import new_folder
 
 BATCH_BYTES = 2 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for the library's Python tasks.
+
+    Unless the user has chosen a size, Arrow batches shrink from Spark's 64 MB. A task holds several copies of
+    one, all outside the heap. The setting stays, since results are computed lazily.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors when it runs from a source folder that they may not have."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from payloom.llm.columns import digest_of, text_or_empty
-from payloom.llm.tasks import bounded, ship_library
+from payloom.llm.tasks import bounded, prepare_tasks
 from payloom.llm.tokenizing import Vocabulary
 from payloom.operators.salting import salted_lookup
 from payloom.schema import layout
@@ -53,7 +53,7 @@ def count_tokens(
     counts = known.where(~missed).withColumn("from_cache", F.lit(True))
 
     if measured["misses"]:
-        ship_library(spark)
+        prepare_tasks(spark)
         distinct_texts = texts.select("digest", "text").dropDuplicates(["digest"])
         misses = distinct_texts.join(known.where(missed), "digest", "left_semi")
         fresh = materialize(misses.mapInArrow(partial(_count, vocabulary=vocabulary), _CACHE_ENTRY), "counts")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from payloom.errors import NotStoredError
 from payloom.llm.huffman import HuffmanCode, limited_code_lengths
 from payloom.llm.ordering import with_prefix_sums
-from payloom.llm.tasks import bounded, cut_runs, lists, offsets_of, pack, ship_library, unpack
+from payloom.llm.tasks import bounded, cut_runs, lists, offsets_of, pack, prepare_tasks, unpack
 from payloom.llm.tokenizing import TOKEN_ID, Vocabulary
 from payloom.sources import files
 from payloom.workspace import materialize, release
@@ -42,7 +42,7 @@ def write_token_store(
     all stored. No documents give an empty store.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     tokenize = partial(_tokenize, vocabulary=vocabulary, end_id=end_id)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     tokens = materialize(texts.mapInArrow(tokenize, "doc_id long, ids binary"), "tokens", "zstd")
@@ -69,7 +69,7 @@ def read_token_store(spark: SparkSession, path: str, first: int = 0, end: int |
     header = files.read_json(spark, files.join(path, "code.json"))
     if header is None:
         raise NotStoredError(f"There is no complete token store at {path}.")
-    ship_library(spark)
+    prepare_tasks(spark)
     end = header["n_tokens"] if end is None else end
     start = F.col("start")
     wanted = {"skip": F.greatest(first - start, F.lit(0)), "stop": F.least(end - start, "n_tokens")}

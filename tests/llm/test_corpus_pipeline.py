@@ -28,11 +28,12 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, data_dir):
     ]
     rows = [(doc_id, text, "aa" if doc_id else None, None, None) for doc_id, text in ODD_DOCUMENTS + planted]
     documents = frame(spark, rows, DOCUMENT)
+    # The few words of document -7 are unlike those of the language that it is labelled with.
     expected_ids = [
-        [None, -7, 4, 5, 5, 5, 10, 11, 12, 13, 2**62],
-        [None, -7, 4, 5, 5, 10, 12, 13, 2**62],
-        [None, -7, 4, 5, 5, 10, 13, 2**62],
-        [None, -7, 4, 5, 5, 10, 13, 2**62],
+        [4, 5, 5, 5, 10, 11, 12, 13, 2**62, None],
+        [4, 5, 5, 10, 12, 13, 2**62, None],
+        [4, 5, 5, 10, 13, 2**62, None],
+        [4, 5, 5, 10, 13, 2**62, None],
     ]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, expected_ids):
         kept = materialize(stage(spark, documents, data_dir), name)

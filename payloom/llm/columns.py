@@ -1,7 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +17,3 @@ def digest_of(text: Column) -> Column:
 def row_key(id_column: str = "doc_id") -> Column:
     """A key that sorts by id and is never null. It tells rows apart unless both their ids and texts are equal."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

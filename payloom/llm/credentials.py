@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.llm.columns import let, row_key
+from payloom.functions.arrays import let
+from payloom.llm.columns import row_key
 from payloom.operators.projection import with_costly_columns
 from payloom.workspace import materialize, release
 
@@ -197,4 +198,5 @@ def _join_parts(text: Column, parts: Column, separator: str) -> Column:
         content = F.substring(wide, (4 * part.start + 1).cast("int"), (4 * (part.end - part.start)).cast("int"))
         return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: F.array_join(F.transform(parts, lambda part: cut(wide, part)), separator))
+    pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(parts, lambda part: cut(wide, part)))
+    return F.array_join(pieces, separator)

@@ -173,7 +173,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
             F.array(_window_hash("words", window), _window_hash("template", window)).alias("hashes"),
         )
     )
-    is_telling = width - sum(F.isnotnull(F.get("slots", step)).cast("int") for step in range(window)) >= _FEWEST_FIXED_WORDS
+    is_telling = width - F.size(F.array_compact("slots")) >= _FEWEST_FIXED_WORDS
     hashes = F.when(is_telling, F.array_distinct("hashes")).otherwise(F.slice("hashes", 1, 1))
     return windows.withColumn("hash", F.explode(hashes)).drop("hashes")
 

@@ -22,7 +22,9 @@ from payloom.operators.salting import salted_lookup, with_group_totals
 from payloom.workspace import materialize, materialize_measured, release, shuffles_freed_early
 
 
-def similarity_classes(documents: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 128) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 128
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Each row is a document of its own, even if its id is null or repeated; null ids never name a component
@@ -73,9 +75,9 @@ def _classes_of_texts(documents: DataFrame, width: int, threshold: Fraction, gro
     with shuffles_freed_early(documents.sparkSession):
         texts, sets = _distinct_sets(documents, width, threshold)
         clusters = _large_clusters(_linkable(sets), threshold, group_size)
-        regrouped = _linkable(sets).join(clusters, "set_id", "left")
-        regrouped = regrouped.withColumns({"settled": F.isnotnull("cluster"), "family": F.coalesce("cluster", "family")})
-        groups = materialize(build_groups(regrouped.drop("cluster"), threshold, group_size), "groups")
+        by_cluster = {"settled": F.isnotnull("cluster"), "family": F.coalesce("cluster", "family")}
+        regrouped = _linkable(sets).join(clusters, "set_id", "left").withColumns(by_cluster).drop("cluster")
+        groups = materialize(build_groups(regrouped, threshold, group_size), "groups")
         links = open_groups(candidate_groups(groups), groups, threshold, spanning=True)
         components = connected_components(links.union(clusters))
 

@@ -121,9 +121,8 @@ def keep_identified(
     proportions = _prediction(documents.sparkSession, model)["proportions"]
     judged = with_costly_columns(documents.select(F.struct("*").alias("document"), "text"), proportions=proportions)
     shares = F.map_values(F.map_filter("proportions", lambda language, _: language.isin(wanted)))
-    return judged.where(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) >= min_share).select(
-        "document.*"
-    )
+    wanted_share = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+    return judged.where(wanted_share >= min_share).select("document.*")
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -163,7 +162,8 @@ def _fit(likelihoods: np.ndarray, weights: np.ndarray, components: list[int], co
         previous, shares = shares, expected / expected.sum()
         if np.abs(shares - previous).max() < _EM_TOLERANCE:
             break
-    return _Mixture(float(weights @ np.log(chosen @ shares, dtype=np.float64)) - cost * len(components), components, shares)
+    log_likelihood = float(weights @ np.log(chosen @ shares, dtype=np.float64))
+    return _Mixture(log_likelihood - cost * len(components), components, shares)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

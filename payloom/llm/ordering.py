@@ -4,7 +4,6 @@ The key range is cut into slices of about equal row counts. A pass over the keys
 first key and totals, which is one row per slice. The full rows then move once, each to its slice.
 """
 
-import json
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from payloom.functions.arrays import constant_list, count_up_to
 from payloom.session import shuffle_partitions
 
 
@@ -34,18 +34,8 @@ class _Slices:
         return cls(max(len(found), 1), first_keys, {name: [row[name] for row in found] for name in weights})
 
     def number(self) -> Column:
-        """The slice that holds ``key``, by binary search."""
-
-        def advance(reached: Column, step: Column) -> Column:
-            return F.when(F.get(self.first_keys, reached + step) <= F.col("key"), reached + step).otherwise(reached)
-
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def number_at(numbers: list[int], index: Column | str) -> Column:
-    """``numbers[index]``. The list reaches Spark as a single literal, however long it is."""
-    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<long>"), index)
+        """The slice that holds ``key``."""
+        return count_up_to(self.first_keys, F.col("key"), self.count) - 1
 
 
 def with_prefix_sums(rows: DataFrame, **weights: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -58,7 +48,7 @@ def with_prefix_sums(rows: DataFrame, **weights: Column) -> tuple[DataFrame, dic
     so_far = Window.partitionBy("slice").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def prefix_sum(name: str) -> Column:
-        in_earlier_slices = number_at(list(accumulate(slices.totals[name], initial=0)), "slice")
+        in_earlier_slices = F.get(constant_list(list(accumulate(slices.totals[name], initial=0)), "long"), "slice")
         return in_earlier_slices + F.sum(weights[name]).over(so_far) - weights[name]
 
     placed = rows.withColumn("slice", slices.number()).repartitionById(slices.count, "slice")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.arrays import constant_list
 from payloom.llm.columns import text_or_empty
-from payloom.llm.ordering import number_at, with_prefix_sums
+from payloom.llm.ordering import with_prefix_sums
 from payloom.workspace import materialize
 
 
@@ -24,7 +25,8 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     # Storing the serial numbers fixes an order among repeated rows, so even those can be spread over tasks.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("serial"))
     size = F.octet_length(text_or_empty()).cast("long") + 1
-    sized = materialize(documents.select(F.struct("*").alias("document"), key.alias("key"), size.alias("size")), "sized")
+    keyed = documents.select(F.struct("*").alias("document"), key.alias("key"), size.alias("size"))
+    sized = materialize(keyed, "sized")
 
     placed, totals = with_prefix_sums(sized, bytes_before=F.col("size"), rows_before=F.lit(1))
     twice_middle = (2 * F.col("bytes_before") + F.col("size")).cast("decimal(20,0)")
@@ -32,7 +34,8 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     placed = placed.withColumn("shard", shard.cast("int"))
 
     first_rows = dict(placed.groupBy("shard").agg(F.min("rows_before")).collect())
-    slot = F.col("rows_before") - number_at([first_rows.get(number, 0) for number in range(shards)], "shard")
+    by_shard = constant_list([first_rows.get(number, 0) for number in range(shards)], "long")
+    slot = F.col("rows_before") - F.get(by_shard, "shard")
     document = F.col("document").withField("size", F.col("size")).withField("shard", F.col("shard"))
     return placed.select(document.withField("slot", slot).alias("document")).select("document.*")
 

@@ -66,7 +66,8 @@ def shared_shingles(texts: DataFrame, text_bytes: int, width: int, threshold: Fr
     """
     prepare_tasks(texts.sparkSession)
     chunks, buckets = text_bytes // _TEXT_BYTES_PER_CHUNK + 1, text_bytes // _TEXT_BYTES_PER_BUCKET + 1
-    by_chunk = texts.select("set_id", "text", F.pmod(F.xxhash64("set_id"), F.lit(chunks)).alias("chunk")).groupBy("chunk")
+    dealt = texts.select("set_id", "text", F.pmod(F.xxhash64("set_id"), F.lit(chunks)).alias("chunk"))
+    by_chunk = dealt.groupBy("chunk")
 
     def count(chunk: pa.Table) -> pa.Table:
         return _count_in_chunk(chunk, width, buckets)
@@ -138,4 +139,5 @@ def _keep_shared(chunk: pa.Table, repeated: pa.Table, width: int, buckets: int,
         families.append(int(shingles[characteristic][0]))
 
     shared = lists(np.concatenate(kept), offsets_of([len(shingles) for shingles in kept]))
-    return pa.table({"set_id": chunk["set_id"], "size": sizes, "shared": shared, "family": pa.array(families, pa.int64())})
+    family = pa.array(families, pa.int64())
+    return pa.table({"set_id": chunk["set_id"], "size": sizes, "shared": shared, "family": family})

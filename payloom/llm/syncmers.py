@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.columns import let, row_key, text_or_empty
+from payloom.functions.arrays import let
+from payloom.llm.columns import row_key, text_or_empty
 from payloom.llm.ordering import with_next
 from payloom.operators.projection import with_costly_columns
 
@@ -58,7 +59,8 @@ class Syncmers:
             inner = F.transform(F.sequence(F.lit(0), length - self.s), lambda first: run_hash(symbols, first, self.s))
             chosen = F.transform(let(inner, closed), lambda first: anchor(first, run_hash(symbols, first, self.k)))
             whole = F.array_repeat(anchor(F.lit(0), F.xxhash64(symbols)), F.least(length, F.lit(1)))
-            return let(F.when(length >= self.k, chosen), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+            found = F.when(length >= self.k, chosen)
+            return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
 
         return let(F.regexp_extract_all(text, F.lit(self.symbol), 0), of_symbols)
 
@@ -112,7 +114,8 @@ def locate_passages(
         F.count("*").alias("n_anchors"),
     )
     ids = [F.col("document.id").alias("doc_id"), F.col("passage.id").alias("passage_id")]
-    return aligned.where(F.col("n_anchors") >= min_anchors).select(*ids, "start", "last_start", "passage_start", "n_anchors")
+    supported = aligned.where(F.col("n_anchors") >= min_anchors)
+    return supported.select(*ids, "start", "last_start", "passage_start", "n_anchors")
 
 
 def compare_with_edits(documents: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:

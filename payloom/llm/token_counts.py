@@ -43,8 +43,8 @@ def count_tokens(
     content = F.make_valid_utf8(text_or_empty())
     if normalize:
         content = F.coalesce(normalize(content), F.lit(""))
-    n_bytes = F.octet_length(text_or_empty()).cast("long")
-    texts = documents.select("doc_id", n_bytes.alias("n_bytes"), digest_of(content).alias("digest"), content.alias("text"))
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    texts = documents.select("doc_id", n_bytes, digest_of(content).alias("digest"), content.alias("text"))
 
     rows = materialize(texts.drop("text"), "digests")
     looked_up = rows.select("digest").distinct().join(read_or_empty(spark, cache, _CACHE_ENTRY), "digest", "left")

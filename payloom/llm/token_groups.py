@@ -78,9 +78,9 @@ def candidate_groups(groups: DataFrame) -> DataFrame:
     probes = groups.select(F.explode("probes").alias("token"), F.col("clan").alias("asking")).distinct()
     postings = groups.select(F.explode("postings").alias("token"), F.col("clan").alias("asked")).distinct()
     met = probes.join(postings, "token").where(F.col("asking") != F.col("asked"))
-    clans = met.select(F.least("asking", "asked").alias("lower"), F.greatest("asking", "asked").alias("upper"))
+    clans = met.select(F.least("asking", "asked"), F.greatest("asking", "asked")).toDF("lower", "upper").distinct()
     by_clan = groups.select("clan", "group_id")
-    between = clans.distinct().join(by_clan.toDF("lower", "left"), "lower").join(by_clan.toDF("upper", "right"), "upper")
+    between = clans.join(by_clan.toDF("lower", "left"), "lower").join(by_clan.toDF("upper", "right"), "upper")
     within = groups.where(~F.col("settled")).select(F.col("group_id").alias("left"), F.col("group_id").alias("right"))
     return within.unionByName(between.select("left", "right"))
 

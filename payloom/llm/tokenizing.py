@@ -141,7 +141,7 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
     is_plain = re.compile(f" ?[{letters}]+").fullmatch
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        """A word of plain letters is known to stay one piece, so it goes straight to the model, at a third of the cost."""
+        """A word of plain letters stays one piece, so it goes straight to the model, at a third of the cost."""
         return [
             [token.id for token in merge(word.translate(spelling))] if is_plain(word) else encode_texts([word])[0]
             for word in words
@@ -172,15 +172,19 @@ def _is_wordwise(settings: dict) -> bool:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Where a text can be cut: at a space before a word, around a line break after visible ASCII, and at a stop
-    or comma after a Latin letter or digit."""
+    """Mark the bytes in front of which a text can be cut.
+
+    Cuts lie at a space before a word, at a stop or comma after a Latin letter or digit, and around a line break
+    after visible ASCII.
+    """
     padded = np.append(content, np.zeros(2, np.uint8))
     starts = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content == ord(" "))
     starts[spaces] = _OPENS_WORD[padded[spaces + 1]]
 
     marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-    starts[marks] = _IS_ALPHANUMERIC[padded[marks - 1]] | ((padded[marks - 2] == 0xC3) & _ENDS_ACCENTED[padded[marks - 1]])
+    after_accent = (padded[marks - 2] == 0xC3) & _ENDS_ACCENTED[padded[marks - 1]]
+    starts[marks] = _IS_ALPHANUMERIC[padded[marks - 1]] | after_accent
 
     breaks = np.flatnonzero(content == ord("\n"))
     breaks = breaks[(padded[breaks - 1] > 0x20) & (padded[breaks - 1] < 0x7F)]

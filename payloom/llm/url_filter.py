@@ -52,7 +52,8 @@ def judge_pages(
         all_seeds = all_seeds.union(seeds.select(_lower_ascii(F.col("host")), "verdict"))
     scores = host_reputation(hosted.select("host", F.explode("linked")), all_seeds)
 
-    scored = salted_lookup(ruled.drop("linked"), scores, ["host"], ["page_id", "path"]).fillna(0.0, ["trust", "distrust"])
+    scored = salted_lookup(ruled.drop("linked"), scores, ["host"], ["page_id", "path"])
+    scored = scored.fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce(ruling, F.when(suspect, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "ruling.rule", verdict.alias("verdict"), "trust", "distrust")

@@ -59,8 +59,8 @@ def find_contamination(
 
     An item is in a document if consistent runs of windows cover ``min_tokens`` of its tokens, or
     ``min_coverage`` of them. A run's consistency is its number of different slot values, in the item or in the
-    document if that has fewer, over its number of different pairings of the two. Case and punctuation do not
-    matter. Windows that are nearly all slots match only word for word.
+    document if that has fewer, over its number of different pairings of the two. Windows that match word for
+    word always count, and those that are nearly all slots match only so. Case and punctuation do not matter.
 
     An item shorter than ``window`` is matched whole. One with fewer than ``shortest_item`` tokens would be found
     by chance, and so matches nothing, like null and empty texts. Repeated rows count once. An empty table on
@@ -85,19 +85,23 @@ def find_contamination(
         "item_place",
         "values",
         (place - F.col("item_place")).alias("shift"),
+        F.array_max(F.zip_with("slots", "values", lambda slot, value: slot != value)).alias("altered"),
         F.posexplode("slots").alias("step", "slot"),
     )
 
     pairing = F.when(F.isnotnull("slot"), F.struct("slot", F.get("values", "step").alias("value")))
+    position = F.col("item_place") + F.col("step")
     runs = tokens.groupBy("key", "item", "item_tokens", "shift").agg(
-        F.collect_set(F.col("item_place") + F.col("step")).alias("covered"), F.collect_set(pairing).alias("pairings")
+        F.collect_set(position).alias("matched"),
+        F.collect_set(F.when(F.col("altered"), None).otherwise(position)).alias("verbatim"),
+        F.collect_set(pairing).alias("pairings"),
     )
     different_values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("slot", "value")))
-    consistent = runs.where(different_values >= min_consistency * F.size("pairings"))
-    changed = F.exists("pairings", lambda pair: pair.slot != pair.value)
-    covered = consistent.select("key", "item", "item_tokens", changed.alias("changed"), "covered")
+    consistent = different_values >= min_consistency * F.size("pairings")
+    changed = consistent & F.exists("pairings", lambda pair: pair.slot != pair.value)
     per_item = (
-        covered.withColumn("covered", F.explode("covered"))
+        runs.withColumn("changed", changed)
+        .withColumn("covered", F.explode(F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))))
         .groupBy("key", "item", "item_tokens")
         .agg(F.size(F.collect_set("covered")).alias("matched_tokens"), F.max("changed").alias("reparameterised"))
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))

@@ -56,6 +56,7 @@ def test_templates_catch_consistent_changes_only(spark, configure, monkeypatch,
         QUESTION.format("Élodie", "1,250.5", "pounds", "seven", "pounds", "Raj", "Élodie", "Raj"): ([1], True),
         QUESTION.format("Ann", "9", "lb", "2", "lb", "Bo", "Bo", "Ann"): ([], False),
         QUESTION.format("Ann", "9", "lb", "2", "oz", "Bo", "Cy", "Di"): ([], False),
+        QUESTION.format("Mara", "12", "kg", "3", "kg", "Tom", "Tom", "Mara"): ([1], False),
         QUESTION.format("9", "Ann", "Bo", "lb", "9", "2", "lb", "2"): ([], False),
         " ".join(words[5:18]): ([2], False),
         " ".join(words[5:17]): ([], False),

@@ -14,6 +14,7 @@ from payloom.llm.tasks import bounded, cut_runs, pack, prepare_tasks
 from payloom.llm.tokenizing import Vocabulary
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_TEXT_BYTES_PER_POOL = 128 * 2**20
 _SEQUENCES_PER_POOL = 2**36
 
 
@@ -72,14 +73,15 @@ def pack_documents(
     ``capacity`` is cut, into full pieces and a rest. Repeated rows and rows without an id are packed like
     any other, and no documents give no rows.
 
-    Pieces are dealt by hash into pools, which are packed independently, longest piece first and ties by id.
-    A task streams its pool and holds only the numbers of the open sequences. Larger pools waste a little
-    less room. The result does not depend on how the input is partitioned.
+    Pieces are dealt by hash into pools of bounded count and size, which are packed independently, longest piece
+    first and ties by id. A task streams its pool and holds only the numbers of the open sequences. Larger pools
+    waste a little less room. The result does not depend on how the input is partitioned.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     prepare_tasks(documents.sparkSession)
-    pools = documents.count() // documents_per_pool + 1
+    count, text_bytes = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    pools = max(count // documents_per_pool, (text_bytes or 0) // _TEXT_BYTES_PER_POOL) + 1
     cut = partial(_cut_into_pieces, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
     longest_first = ["pool", F.desc("length"), "doc_id", "piece", "spread"]
     whole_pool = Window.partitionBy("pool").orderBy(*longest_first[1:])

@@ -5,11 +5,14 @@ return the columns that they were given. Every stage accepts nulls in any column
 length, further columns and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.llm import credentials, decontamination, jaccard, language
 from payloom.llm.queries import pack_for_training, read_corpus_table
+from payloom.session import build_session
 from payloom.workspace import materialize, release
 
 
@@ -51,11 +54,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the data folder's documents. Each result is written as Parquet and read by the next."""
-    stored = None
-    for name, stage in STAGES:
-        previous = stored
-        docs = read_corpus_table(spark, sf_dir) if previous is None else previous
-        stored = materialize(stage(spark, docs, sf_dir), name)
-        if previous is not None:
+    docs = read_corpus_table(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES):
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        if number:
             release(previous)
-    return stored
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)

@@ -15,13 +15,13 @@ from payloom.operators.projection import union_all
 from payloom.plans.load import DELIVERY, Destination, ready_to_store, stage, with_delivery_date
 from payloom.schema import STORED_EVENT, TEXT, layout
 from payloom.sinks.dead_letters import FEED_DEAD_LETTER, LOAD, as_dead_letters, read_dead_letters
-from payloom.sinks.event_table import append_missing, read_event_table, write_events
+from payloom.sinks.event_table import append_missing, read_event_table
 from payloom.sinks.keyed_table import KeyedTable
 from payloom.sinks.output import replacing_partitions
 from payloom.sources import files
 from payloom.sources.feeds import FEEDS, Feed
 from payloom.sources.tables import SCHEMAS, list_files, read_files, read_or_empty, table_path
-from payloom.workspace import release
+from payloom.workspace import working_tables
 
 _INDEX_ENTRY = layout(file=TEXT, source_system=TEXT, delivery_date=DateType(), lines=LongType())
 _LEDGER_ENTRY = layout(delivery_date=DateType(), lines=MapType(TEXT, LongType()))
@@ -34,8 +34,8 @@ def load_deliveries(
 
     A delivery is all lines of the data folder's feeds that landed on one UTC day. An index remembers how many
     lines each input file has for each day, so a run reads only new files and those of outstanding deliveries.
-    The ledger notes when a delivery is begun, and its lines when it is finished. Of a delivery that was begun
-    or has grown since, only the events that the table lacks are appended.
+    A delivery enters the ledger once it is written. Of one that was half written, has grown since, or was partly
+    brought in by a reload of some days, only the events that the table lacks are appended.
     A backlog is worked off ``days_per_step`` deliveries at a time, which share their scans of the feeds.
     """
     index = _index_of_files(spark, data_dir, destination)
@@ -48,15 +48,12 @@ def load_deliveries(
 
     for start in range(0, len(outstanding), days_per_step):
         days = outstanding[start : start + days_per_step]
-        entries = {day: destination.path("ledger", f"{day}.json") for day in days}
-        untouched = [day for day in days if not files.exists(spark, entries[day])]
-        for day in untouched:
-            files.write_json(spark, entries[day], {DELIVERY: day, "begun_at": utc_now()})
-        _write_deliveries(_lines_of(index.where(F.col(DELIVERY).isin(days))), days, destination, untouched != days)
+        _write_deliveries(_lines_of(index.where(F.col(DELIVERY).isin(days))), days, destination)
         if days[-1] == outstanding[-1]:
             destination.export(spark)
         for day in days:
-            files.write_json(spark, entries[day], {DELIVERY: day, "lines": counts[day], "finished_at": utc_now()})
+            entry = {DELIVERY: day, "lines": counts[day], "finished_at": utc_now()}
+            files.write_json(spark, destination.path("ledger", f"{day}.json"), entry)
     return outstanding
 
 
@@ -111,18 +108,14 @@ def _lines_of(listing: DataFrame) -> DataFrame:
     return with_delivery_date(feeds.unify(read))
 
 
-def _write_deliveries(lines: DataFrame, days: list[date], destination: Destination, resumed: bool) -> None:
-    delivered = lines.where(within_days("landed_at", days[0], days[-1]) & F.col(DELIVERY).isin(days)).drop("file")
-    columns = _by_delivery(STORED_EVENT).names
-    staged, _ = stage(ready_to_store(feeds.check(delivered)), columns)
-    valid, rejected = split_valid_rejected(staged)
-    if resumed:
-        append_missing(valid.select(*columns), destination.table, f"delivery-{days[0]}")
-    else:
-        write_events(valid.select(*columns), destination.table, "append", f"delivery-{days[0]}")
+@working_tables()
+def _write_deliveries(lines: DataFrame, days: list[date], destination: Destination) -> None:
+    chosen, columns = F.col(DELIVERY).isin(days), _by_delivery(STORED_EVENT).names
+    delivered = lines.where(within_days("landed_at", days[0], days[-1]) & chosen).drop("file")
+    valid, rejected = split_valid_rejected(stage(ready_to_store(feeds.check(delivered)), columns)[0])
+    append_missing(valid.select(*columns), destination.table, f"delivery-{days[0]}", among=chosen)
     letters = as_dead_letters(rejected, DELIVERY).withColumn(LOAD, F.concat_ws("-", F.lit("delivery"), DELIVERY))
     replacing_partitions(letters, destination.dead_letters, LOAD).format("json").save()
-    release(staged)
 
 
 def _read_ledger(spark: SparkSession, destination: Destination) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,11 +82,15 @@ def append_once(events: DataFrame, table: str, load: str) -> None:
         files.move_contents(spark, files.join(staged, day), files.join(table, day))
 
 
-def append_missing(events: DataFrame, table: str, load: str = "") -> None:
-    """Append the ``events`` whose ids are not yet among the table's events of the same day."""
+def append_missing(events: DataFrame, table: str, load: str = "", among: Column | None = None) -> None:
+    """Append the ``events`` whose ids the table lacks.
+
+    Only their own days are searched, and there only the rows that meet the condition ``among``.
+    """
     key = ["event_date", "event_id"]
     dated = events.withColumn("event_date", utc_date("event_timestamp"))
-    stored = read_event_table(events.sparkSession, table).select(*key)
+    stored = read_event_table(events.sparkSession, table, events.schema)
+    stored = (stored if among is None else stored.where(among)).select(*key)
     present = materialize(stored.join(dated, key, "semi").distinct(), "present")
     write_events(dated.join(present, key, "anti").select(*events.columns), table, "append", load)
     release(present)

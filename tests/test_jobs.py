@@ -420,6 +420,17 @@ def test_deliveries_are_loaded_exactly_once(spark, tmp_path, destination, monkey
     ]
 
 
+def test_a_delivery_that_a_reload_has_partly_brought_in_is_not_doubled(spark, tmp_path, destination):
+    lines = [card_line(), card_line(landed_at=at(days=1)), card_line(landed_at=at(days=1), txn_timestamp="2025-03-02")]
+    for feed in FEEDS:
+        data_dir = add_rows(tmp_path, feed.table, lines if feed is CARDS else [])
+    first_day = date(2025, 3, 1)
+    incremental.load_deliveries(spark, data_dir, destination, through=first_day)
+    repair.reload_days(feeds.lines_from_tables(spark, data_dir), destination, first_day, first_day)
+    incremental.load_deliveries(spark, data_dir, destination)
+    assert tuples_of(incremental.delivery_report(spark, destination), "total", "valid") == [(1, 1), (2, 2)]
+
+
 def test_reloading_replaces_the_chosen_days_only(spark, cards, destination):
     def on(day, name):
         return card_line(txn_id=name, txn_timestamp=f"2025-03-0{day}T23:59:59Z")

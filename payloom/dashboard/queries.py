@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payloom.dashboard import cube, explorer, panels, publishing, saved_filters
 from payloom.dashboard.filters import EventFilter
+from payloom.schema import STORED_EVENT
 from payloom.sinks import exports
 from payloom.sinks.output import store
 from payloom.sources.tables import read_events, read_history, read_table, table_path
@@ -109,7 +110,9 @@ def explore_events(
     columns: Sequence[str] = explorer.PREVIEW_COLUMNS,
 ) -> DataFrame:
     """The earliest hundred events of one selection, in the chosen columns."""
-    return explorer.preview(selection.apply(read_history(spark, data_dir)), columns)
+    usual = set(columns) <= {*STORED_EVENT.names, *explorer.PREVIEW_COLUMNS}
+    events = read_history(spark, data_dir) if usual else _all_columns(spark, data_dir)
+    return explorer.preview(selection.apply(events), columns)
 
 
 def export_filtered_csv(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum
 from payloom.operators.projection import union_all
+from payloom.operators.salting import salted_lookup
 from payloom.session import shuffle_partitions
 from payloom.workspace import cached, materialize, materialize_measured, release
 
@@ -31,7 +32,7 @@ def pagerank(
     size, shards = max(counts["nodes"], 1), F.ceil(F.col("out_degree") / links_per_shard)
     partitions = min(counts["links"] // _LEAST_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     sharded_links = (
-        links.join(nodes.select(F.col("node").alias("source"), "out_degree"), "source")
+        salted_lookup(links, nodes.select(F.col("node").alias("source"), "out_degree"), ["source"], ["target"])
         .select("source", F.pmod(F.xxhash64("target"), shards).alias("shard"), F.col("target").alias("node"))
         .repartition(partitions, "source", "shard")
         .sortWithinPartitions("source", "shard")

@@ -93,6 +93,8 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = unpack(texts)
         starts = _word_starts(content) if self._wordwise else np.zeros(len(content) + 1, bool)
+        # What follows a text's last byte is another text, and no ground for a cut.
+        starts[text_offsets - 1] = False
         starts[text_offsets] = True
         word_offsets = np.flatnonzero(starts)
         words = pack(content, word_offsets).dictionary_encode()

@@ -1,5 +1,6 @@
 """Encoding word by word gives exactly the ids that the libraries give for whole texts."""
 
+import json
 import os
 
 import pyarrow as pa
@@ -54,6 +55,15 @@ def test_a_tokenizer_that_may_look_across_words_gets_whole_texts(tmp_path):
     assert encode(Vocabulary.load("changed.json", str(tmp_path)), ["just two words here"]) == [expected]
 
 
+def test_spaces_that_end_a_text_stay_together(tmp_path):
+    with_double_space = json.loads(tokenizer("byte_bpe_50k.json").to_str())
+    with_double_space["model"]["vocab"]["ĠĠ"] = 60_000
+    with_double_space["model"]["merges"].append(["Ġ", "Ġ"])
+    (tmp_path / "changed.json").write_text(json.dumps(with_double_space))
+    found = encode(Vocabulary.load("changed.json", str(tmp_path)), ["a  ", "b  <|endoftext|>", "c  d"])
+    assert [60_000 in ids for ids in found] == [True, True, False]
+
+
 def test_sentencepiece_models():
     texts = [text or "" for _, text in ODD_DOCUMENTS]
     processor = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

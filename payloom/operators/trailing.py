@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.operators.running import Running, with_running
+from payloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ def with_trailing_sums(
     """
     if crowded is None:
         return _by_differences(rows, key, time, sums)
+    rows = materialize(rows, "unsliced")
     swept = _by_sweep(rows.where(crowded), key, time, row_id, sums)
     return _by_differences(rows.where(~crowded), key, time, sums).unionByName(swept)
 

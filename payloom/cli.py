@@ -30,7 +30,6 @@ from payloom.sinks.dead_letters import read_rejected_lines
 from payloom.sinks.event_table import write_events
 from payloom.sinks.output import require_apart, store, write_table
 from payloom.sources import files
-from payloom.sources.csv_feeds import read_landed_files
 from payloom.sources.tables import read_events, stream_table
 from payloom.streaming.ingest import catch_up, start_message_ingest
 
@@ -104,7 +103,7 @@ def _load_files(args: Arguments) -> None:
     """Load CSV files with differing headers, quarantining those that lack columns."""
     destination = _destination(args)
     destination.require_apart_from(_spark(), args.landing_dir)
-    _show(landed_files.load_files(read_landed_files(_spark(), args.landing_dir), destination, args.mode), args)
+    _show(landed_files.load_landing_folder(_spark(), args.landing_dir, destination, args.mode), args)
 
 
 @_command("load-records", "records", "output_dir", "--table", "--mode", "--strict", "--keep-map")

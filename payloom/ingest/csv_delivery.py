@@ -1,20 +1,22 @@
-"""Reading a delivery folder, in which each feed is one headed CSV file or a folder of them."""
+"""Reading folders of headed CSV files into aligned feed lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.errors import FeedError
 from payloom.ingest.landed_files import align_records, header_layout, inspect_headers
+from payloom.operators.running import Running, find_crowded, with_running
 from payloom.sources import files
-from payloom.sources.csv_feeds import read_csv_records
+from payloom.sources.csv_feeds import list_csv_files, read_csv_records
 from payloom.sources.feeds import FEEDS
-from payloom.workspace import materialize_measured
+from payloom.workspace import materialize, materialize_measured
 
 
 def lines_from_csv(spark: SparkSession, input_dir: str, multiline: bool = True) -> DataFrame:
     """The aligned lines of the CSV feeds, each with its ``file``, its original ``line`` and a ``ragged`` flag.
 
-    Cells are bound by the header of their own file. A missing feed or column raises ``FeedError``.
+    A feed is one file or a folder of files, and cells are bound by the header of their own file. A missing feed
+    or column raises ``FeedError``.
     """
     paths = {feed.source_system: files.join(input_dir, feed.file_name) for feed in FEEDS}
     for source_system, path in paths.items():
@@ -35,3 +37,31 @@ def lines_from_csv(spark: SparkSession, input_dir: str, multiline: bool = True)
 
     layouts = headers.select("file", F.col("position").alias("header_at"), *header_layout(F.col("expected")))
     return align_records(records.join(layouts, "file").where("position > header_at"), keep=["file"])
+
+
+def read_landing_folder(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All files in ``<landing_dir>/<source_system>/``, those that are refused, and the aligned lines of the others.
+
+    Refused files come with their ``missing_columns`` and number of ``records``, and lines with their ``record_no``.
+    """
+    sources = [name for name in files.names_in(spark, landing_dir) if not name.startswith(("_", "."))]
+    if not sources:
+        raise FeedError(f"Nothing has landed in {landing_dir}.")
+    paths = {source_system: files.join(landing_dir, source_system) for source_system in sources}
+    first_lines, records = read_csv_records(spark, paths)
+    listed = list_csv_files(spark, paths).withColumnRenamed("path", "file_id")
+    headed = listed.join(first_lines.select("file", F.col("line").alias("content")), "file", "left").fillna("")
+    inspected, records = materialize(inspect_headers(headed), "headers"), materialize(records, "records")
+
+    counts = records.groupBy("file").agg((F.count("*") - 1).alias("records"))
+    refused = inspected.where("refused").join(counts, "file", "left").fillna(0)
+    earlier = {"record_no": Running(F.sum, F.lit(1))}
+    numbered = with_running(records, ["file"], ["position"], earlier, find_crowded(records, ["file"]))
+    layouts = inspected.where("NOT refused").select("file", "file_id", *header_layout(F.col("expected")))
+    # As a written table, the records of one large file can be split among the tasks of the join.
+    accepted = materialize(numbered.where("record_no > 0"), "records").join(layouts, "file")
+    return (
+        inspected,
+        refused.select("file_id", "source_system", "missing_columns", "records"),
+        align_records(accepted, keep=["file_id", "record_no"]),
+    )

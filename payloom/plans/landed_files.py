@@ -1,11 +1,12 @@
 """Loading delivered CSV files whose headers differ, with an account of every record of every file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.amounts import exact_sum, money_sum
 from payloom.ingest import feeds
 from payloom.ingest.contracts import is_valid, split_valid_rejected
+from payloom.ingest.csv_delivery import read_landing_folder
 from payloom.ingest.landed_files import aligned_lines, inspect_headers, record_count
 from payloom.operators.projection import union_all
 from payloom.plans.load import Destination, ready_to_store, stage, write_outputs
@@ -18,17 +19,34 @@ from payloom.workspace import run_together, working_tables
 
 @working_tables()
 def load_files(delivered: DataFrame, destination: Destination, mode: LoadMode = "replace") -> DataFrame:
-    """Load the usable files and return the counts of each file, as stored in ``file_counts``.
+    """Load the usable ones of a table of files, and return the counts of each, as stored in ``file_counts``.
 
     Refused files go to ``quarantine`` whole, with the names of the columns they lack. Rejected records
     of the other files become dead letters that name their file and hold their original line.
     """
     inspected = inspect_headers(delivered)
     refused = inspected.where("refused").select(*delivered.columns, "missing_columns", record_count().alias("records"))
+    return _load(delivered, refused, aligned_lines(inspected), destination, mode)
+
+
+@working_tables()
+def load_landing_folder(
+    spark: SparkSession, landing_dir: str, destination: Destination, mode: LoadMode = "replace"
+) -> DataFrame:
+    """Like :func:`load_files`, for files of any size in ``<landing_dir>/<source_system>/``.
+
+    A file's path is its ``file_id``. Refused files stay where they are, and ``quarantine`` lists them.
+    """
+    return _load(*read_landing_folder(spark, landing_dir), destination, mode)
+
+
+def _load(
+    delivered: DataFrame, refused: DataFrame, lines: DataFrame, destination: Destination, mode: LoadMode
+) -> DataFrame:
     quarantined, (checked, totals) = run_together(
         delivered.sparkSession,
         lambda: store(refused, destination.path("quarantine")),
-        lambda: stage(ready_to_store(feeds.check(aligned_lines(inspected))), STORED_EVENT.names),
+        lambda: stage(ready_to_store(feeds.check(lines)), STORED_EVENT.names),
     )
     valid, rejected = split_valid_rejected(checked)
     write_outputs(valid.select(*STORED_EVENT.names), as_dead_letters(rejected), totals, destination, mode, "files")

@@ -1,4 +1,4 @@
-"""Reading delivered CSV files: large ones in parallel, and small ones whole.
+"""Reading delivered CSV files of any size in parallel.
 
 Spark reads a file whose cells may hold line breaks in one task, because a task that starts in the middle cannot
 know whether it is inside quotes. Here files are read as plain lines, in blocks. Each line, and so each block,
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from payloom.functions.arrays import constant_list
 from payloom.functions.csv_text import ends_inside_quotes
 from payloom.operators.projection import union_all
-from payloom.sources import files
 from payloom.workspace import materialize_measured
 
 # Quotes inside a cell are doubled, and no other character, be it a backslash or NUL, escapes anything.
@@ -119,18 +118,14 @@ def _earlier(in_order: WindowSpec) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every file in ``<landing_dir>/<source_system>/`` as one row, for small deliveries that are judged one by one.
+def list_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The ``source_system``, ``file`` and plain ``path`` of each file that :func:`read_csv_records` opens.
 
-    The columns are those of the ``feed_files`` table, with the file's path as its ``file_id``.
+    A file without bytes gives no rows when it is read, so only a listing shows it.
     """
-    whole_files = spark.read.format("binaryFile").load(files.join(landing_dir, "*"))
-    # Spark lists a file without bytes, but reads no row from it.
-    paths = [unquote(address).replace(":///", ":/", 1) for address in whole_files.inputFiles()]
-    listed = spark.range(1).select(F.explode(constant_list(paths, "string")).alias("path"), F.lit(b"").alias("content"))
-    return union_all([whole_files, listed.join(whole_files.select("path"), "path", "anti")]).select(
-        F.col("path").alias("file_id"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("source_system"),
-        F.ltrim(F.col("content").cast("string"), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")).alias("content"),
-        F.col("modificationTime").alias("landed_at"),
-    )
+    found = [
+        {"source_system": source_system, "file": file, "path": unquote(file)}
+        for source_system, path in paths.items()
+        for file in (address.replace(":///", ":/", 1) for address in spark.read.text(path).inputFiles())
+    ]
+    return spark.range(1).select(F.inline(constant_list(found, "struct<source_system:string,file:string,path:string>")))

@@ -29,7 +29,7 @@ from payloom.plans.volume_summary import VolumeSummary
 from payloom.sinks.dead_letters import read_dead_letters, read_rejected_lines
 from payloom.sinks.event_table import read_event_table, write_events
 from payloom.sources import files
-from payloom.sources.csv_feeds import read_csv_records, read_landed_files
+from payloom.sources.csv_feeds import read_csv_records
 from payloom.sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS
 from payloom.sources.tables import read_files
 from tests.support import (
@@ -309,7 +309,7 @@ def test_landed_files_are_accounted_for_one_by_one(spark, tmp_path, destination)
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content.encode())
 
-    counts = landed_files.load_files(read_landed_files(spark, tmp_path / "in"), destination)
+    counts = landed_files.load_landing_folder(spark, tmp_path / "in", destination)
     short_id = F.substring_index("file_id", "/", -1)
     assert tuples_of(counts.withColumn("file_id", short_id)) == [
         ("empty 100%", "cards", True, 0, 0, 0, 0.0),

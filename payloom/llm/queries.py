@@ -7,7 +7,7 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_ch
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.llm import credentials, decontamination, jaccard, language, packing, sharding, syncmers, token_store
+from payloom.llm import credentials, decontamination, jaccard, language, packing, sharding, token_store
 from payloom.llm.columns import text_or_empty
 from payloom.llm.token_counts import count_tokens
 from payloom.llm.tokenizing import Vocabulary
@@ -104,18 +104,6 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to a half-rewritten copy and to the next document."""
-    return syncmers.compare_with_edits(read_corpus_table(spark, data_dir)).select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        *(syncmers.as_text(F.col(name)).alias(name) for name in ("fingerprint", "edited_fingerprint")),
-        "near_edited",
-        "near_next",
-    )
-
-
 def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as decoded from its files."""
     path = output_path(spark, output_dir, "token_store")

@@ -118,30 +118,24 @@ def locate_passages(
     return supported.select(*ids, "start", "last_start", "passage_start", "n_anchors")
 
 
-def compare_with_edits(documents: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
-    """Show how well ``scheme`` tells a half-rewritten text from an unrelated one, as a guide to thresholds.
+def compare_with_next(documents: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
+    """Compare each document with the next by ``doc_id``, and the last with the first, to find successive versions.
 
-    Each text's second half (rounded down) is replaced by as much of the start of the next document, by
-    ``doc_id``; the last document's next is the first. Returns ``doc_id``, ``text``, ``edited_text``,
-    ``fingerprint``, ``edited_fingerprint``, and the text's likeness to both: ``near_edited`` and ``near_next``.
-
-    A null text is empty. Null ids come first, rows with equal ids are ordered by a hash of their texts, and
-    repeated rows follow each other. No documents give no rows.
+    Returns ``doc_id``, ``text``, ``fingerprint``, ``next_text`` and their likeness as ``near_next``. A null text
+    is empty. Null ids come first, rows with equal ids are ordered by a hash of their texts, and repeated rows
+    follow each other. No documents give no rows.
     """
     texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
     paired = with_next(texts, text=F.col("text"), fingerprint=fingerprint_of(scheme.anchors(F.col("text"))))
-    half = F.shiftright(F.length("text"), 1)
-    edited = with_costly_columns(
-        paired,
-        edited_text=F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)),
-        edited_fingerprint=fingerprint_of(scheme.anchors(F.col("edited_text"))),
-    )
-    return edited.select(
-        F.col("key.id").alias("doc_id"),
-        "text",
-        "edited_text",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+    near_next = likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")
+    return paired.select(F.col("key.id").alias("doc_id"), "text", "fingerprint", "next_text", near_next)
+
+
+def compare_with_edits(edits: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
+    """Tell how much of a document, known by its ``fingerprint``, is left in its ``edited_text``.
+
+    Adds ``edited_fingerprint`` and the likeness of the two as ``near_edited``. A null text is empty.
+    """
+    anchors = scheme.anchors(F.coalesce("edited_text", F.lit("")))
+    fingerprinted = with_costly_columns(edits, edited_fingerprint=fingerprint_of(anchors))
+    return fingerprinted.withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))

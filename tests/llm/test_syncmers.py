@@ -1,25 +1,18 @@
 """Closed syncmers, the fingerprints made of them, and positional matching."""
 
-import hashlib
-from statistics import mean
-
 import pytest
 from pyspark.sql import functions as F
 
-from payloom.llm import queries
-from payloom.llm.syncmers import CHARACTERS, Syncmers, compare_with_edits, fingerprint_documents, locate_passages
-from tests.llm.support import ODD_DOCUMENTS, frame, prose, sample_documents
-from tests.support import assert_same_rows, rows_of, sample_data, tuples_of
-
-
-def edit(text, following):
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def jaccard_of(fingerprint, other):
-    first, second = ({text[at : at + 8] for at in range(0, len(text), 8)} for text in (fingerprint, other))
-    return len(first & second) / len(first | second) if first or second else 1.0
+from payloom.llm.syncmers import (
+    CHARACTERS,
+    Syncmers,
+    compare_with_edits,
+    compare_with_next,
+    fingerprint_documents,
+    locate_passages,
+)
+from tests.llm.support import ODD_DOCUMENTS, frame, prose
+from tests.support import assert_same_rows, rows_of, tuples_of
 
 
 @pytest.mark.parametrize("scheme", [Syncmers(), Syncmers(k=5, s=3, symbol=CHARACTERS)], ids=["words", "characters"])
@@ -47,35 +40,27 @@ def test_passages_are_located_whatever_surrounds_them(spark):
     assert {row["n_anchors"] for row in found} == {len(alone["anchors"])}
 
 
-def test_sample_fingerprints_tell_edited_texts_from_unrelated_ones(spark, natively):
-    texts = [text for _, text in sorted(sample_documents())]
-    rows = rows_of(natively(queries.edit_fingerprints(spark, sample_data("sf0.01"))))
-    rows.sort(key=lambda row: row["doc_id"])
-    assert len(rows) == len(texts)
-
-    fingerprint_of = {}
-    for row, next_row, text, following in zip(rows, rows[1:] + rows[:1], texts, texts[1:] + texts[:1]):
-        edited = edit(text, following)
-        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert row["near_edited"] == pytest.approx(jaccard_of(row["fingerprint"], row["edited_fingerprint"]))
-        assert row["near_next"] == pytest.approx(jaccard_of(row["fingerprint"], next_row["fingerprint"]))
-        assert fingerprint_of.setdefault(text, row["fingerprint"]) == row["fingerprint"]
-        assert fingerprint_of.setdefault(edited, row["edited_fingerprint"]) == row["edited_fingerprint"]
-    assert mean(row["near_edited"] for row in rows) > 0.3 and mean(row["near_next"] for row in rows) < 0.02
+def test_likeness_follows_how_much_of_a_text_an_edit_leaves(spark, natively):
+    words = prose(0, 3000).split()
+    edits = [(kept, " ".join(words[:kept] + prose(1, 3000 - kept).split())) for kept in (0, 1500, 2700, 3000)]
+    originals = fingerprint_documents(frame(spark, [(kept, prose(0, 3000)) for kept, _ in [*edits, (-1, None)]]))
+    edited = originals.join(spark.createDataFrame(edits, "doc_id long, edited_text string"), "doc_id", "left")
+    found = [near for _, near in tuples_of(natively(compare_with_edits(edited)), "doc_id", "near_edited")]
+    assert found == pytest.approx([0, 0, 1 / 3, 9 / 11, 1], abs=0.03)
 
 
-def test_odd_rows_form_one_cycle(spark):
-    rows = rows_of(compare_with_edits(frame(spark, ODD_DOCUMENTS)))
+def test_odd_rows_form_one_cycle(spark, natively):
+    rows = rows_of(natively(compare_with_next(frame(spark, ODD_DOCUMENTS))))
     assert [row["doc_id"] for row in rows] == [None, None, -7, 1, 2, 3, 4, 5, 5, 5, 2**62]
     assert_same_rows([(row["doc_id"], row["text"]) for row in rows], [(n, text or "") for n, text in ODD_DOCUMENTS])
     for row, following in zip(rows, rows[1:] + rows[:1]):
-        assert row["edited_text"] == edit(row["text"], following["text"])
+        assert row["next_text"] == following["text"]
         assert bool(row["fingerprint"]) == bool(row["text"].strip())
         assert row["near_next"] == (row["text"].strip() == following["text"].strip())
 
 
 def test_a_single_document_follows_itself_and_none_give_no_rows(spark):
-    assert tuples_of(compare_with_edits(frame(spark, [(1, "a🎁cde")])), "edited_text", "near_next") == [("a🎁ca🎁", 1.0)]
-    assert tuples_of(compare_with_edits(frame(spark, []))) == tuples_of(fingerprint_documents(frame(spark, []))) == []
+    assert tuples_of(compare_with_next(frame(spark, [(1, "alone")])), "next_text", "near_next") == [("alone", 1.0)]
+    assert tuples_of(compare_with_next(frame(spark, []))) == tuples_of(fingerprint_documents(frame(spark, []))) == []
     with pytest.raises(ValueError):
         Syncmers(k=3, s=3)

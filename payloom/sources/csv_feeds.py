@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from payloom.functions.arrays import constant_list
 from payloom.functions.csv_text import ends_inside_quotes
 from payloom.operators.projection import union_all
-from payloom.workspace import materialize_measured
+from payloom.workspace import materialize, materialize_measured
 
 # Quotes inside a cell are doubled, and no other character, be it a backslash or NUL, escapes anything.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -32,7 +32,7 @@ def read_csv_records(
     quoted. Each record may end in LF or CRLF, and empty lines between records are skipped. Without
     ``multiline`` every line break ends a record, so that an unclosed quote spoils only its own line.
     """
-    line, quoted = F.col("line"), F.col("line").contains('"')
+    source, line, quoted = F.col("source_system"), F.col("line"), F.col("line").contains('"')
     as_text = union_all(
         spark.read.text(path, lineSep="\n").select(
             F.lit(source_system).alias("source_system"),
@@ -49,7 +49,10 @@ def read_csv_records(
         "stays_open": ~quoted | ends_inside_quotes(F.concat(F.lit('"'), line)),
     }
     lines, seen = materialize_measured(
-        as_text.withColumns(transitions), "lines", breaks=F.bool_or("opens"), splits=F.bool_or(F.col("block") > 0)
+        as_text.withColumns(transitions),
+        "lines",
+        with_breaks=F.collect_set(F.when(F.col("opens"), source)),
+        with_split_files=F.collect_set(F.when(F.col("block") > 0, source)),
     )
 
     def tidied(rows: DataFrame) -> DataFrame:
@@ -58,41 +61,56 @@ def read_csv_records(
 
     placed = lines.withColumn("position", F.struct("block", "place"))
     firsts = tidied(placed).groupBy("source_system", "file").agg(F.min(F.struct("position", "line")).alias("first"))
-    records = _join_broken_records(placed, seen["splits"]) if multiline and seen["breaks"] else placed
-    return firsts.select("source_system", "file", "first.*"), tidied(records)
+    if multiline and seen["with_breaks"]:
+        has_split_files = not set(seen["with_breaks"]).isdisjoint(seen["with_split_files"])
+        broken = _lines_of_broken_records(lines.where(source.isin(seen["with_breaks"])), has_split_files)
+        placed = _join_broken_records(placed, materialize(broken, "broken-records"))
+    return firsts.select("source_system", "file", "first.*"), tidied(placed)
 
 
-def _join_broken_records(lines: DataFrame, has_split_files: bool) -> DataFrame:
-    """Join the lines of each record. They are those that follow the same quoted line that ended outside quotes."""
+def _join_broken_records(lines: DataFrame, broken: DataFrame) -> DataFrame:
+    """Join the lines of each record that has several. Other lines are shuffled only if such lines are many."""
+    parts = lines.join(broken, ["file", "place"]).groupBy("source_system", "file", "closed_before")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
+    joined = parts.agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
+    return union_all([lines.join(broken, ["file", "place"], "anti"), joined])
+
+
+def _lines_of_broken_records(lines: DataFrame, has_split_files: bool) -> DataFrame:
+    """Their ``file`` and ``place``. A record is named by the last step before it that ended outside quotes.
+
+    Only lines with a quote can change the state, so the steps are those and the start of each block.
+    """
+    extents = lines.groupBy(*_BLOCK).agg((F.min("place") - 1).alias("place"), F.max("place").alias("last_place"))
+    starts = extents.withColumns({"quoted": F.lit(False), "opens": F.lit(False), "stays_open": F.lit(True)})
+    steps = union_all([starts, lines.where("quoted").select(*_BLOCK, "place", "quoted", "opens", "stays_open")])
+    steps = _chained(steps.withColumn("position", F.struct("block", "place")), _BLOCK, "place")
     if has_split_files:
-        lines = lines.join(_block_starts(lines), _BLOCK)
+        steps = steps.join(_block_starts(steps), _BLOCK)
     else:
-        lines = lines.withColumns({"starts_open": F.lit(False), "closed_before": F.lit(None)})
-    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
-    open_after = _open_after(F.col("starts_open"))
-    closed_at = F.max(F.when(F.col("quoted") & ~open_after, F.col("position"))).over(_earlier(in_block))
-    traced = _chained(lines, _BLOCK, "place").withColumns(
-        {
-            "broken": open_after | F.coalesce(F.lag(open_after).over(in_block), "starts_open"),
-            "closed_before": F.coalesce(closed_at, "closed_before"),
-        }
+        steps = steps.withColumns({"starts_open": F.lit(False), "closed_before": F.lit(None)})
+
+    in_block, is_open = Window.partitionBy(*_BLOCK).orderBy("place"), _open_after(F.col("starts_open"))
+    closed_at = F.max(F.when(~is_open, F.col("position"))).over(_earlier(in_block))
+    traced = steps.select(
+        "file",
+        is_open.alias("is_open"),
+        F.coalesce(closed_at, "closed_before").alias("closed_before"),
+        F.when(F.col("quoted"), F.col("place")).otherwise(F.col("place") + 1).alias("first"),
+        F.coalesce(F.lead("place").over(in_block), F.first("last_place").over(in_block)).alias("last"),
     )
-    parts = traced.where("broken").groupBy("source_system", "file", "closed_before")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    joined = parts.agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
-    return union_all([traced.where("NOT broken"), joined])
+    covered = F.explode(F.sequence("first", "last")).alias("place")
+    return traced.where("is_open").select("file", "closed_before", covered).distinct()
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it ``starts_open``, and the last quoted line before it that ended outside quotes."""
+def _block_starts(steps: DataFrame) -> DataFrame:
+    """For each block, whether it ``starts_open``, and the last step before it that ended outside quotes."""
     summaries = []
     for start, name, closed in ((False, "opens", "closed_from_outside"), (True, "stays_open", "closed_from_inside")):
         open_after = _open_after(F.lit(start))
         summaries.append(F.max_by(open_after, "place").alias(name))
         summaries.append(F.max(F.when(~open_after, F.col("position"))).alias(closed))
-    with_quotes = _chained(lines.where("quoted"), _BLOCK, "place").groupBy(*_BLOCK).agg(*summaries)
-    blocks = lines.select(*_BLOCK).distinct().join(with_quotes, _BLOCK, "left")
-    blocks = _chained(blocks.fillna({"opens": False, "stays_open": True}), ["file"], "block")
+    blocks = _chained(steps.groupBy(*_BLOCK).agg(*summaries), ["file"], "block")
 
     in_file = Window.partitionBy("file").orderBy("block")
     started = blocks.withColumn("starts_open", F.lag(_open_after(F.lit(False)), 1, False).over(in_file))

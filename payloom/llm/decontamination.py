@@ -10,6 +10,7 @@ how much Cy has is another question.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.llm.bloom import possibly_among
 from payloom.llm.columns import row_key
 from payloom.operators.projection import with_costly_columns
 from payloom.workspace import materialize, materialize_measured, release
@@ -65,10 +66,11 @@ def find_contamination(
     An item shorter than ``window`` is matched whole. One with fewer than ``shortest_item`` tokens would be found
     by chance, and so matches nothing, like null and empty texts. Repeated rows count once. An empty table on
     either side gives no rows.
+
+    A small benchmark is broadcast. For a larger one, only the windows that pass a Bloom filter of it are shuffled.
     """
     measures = {"windows": F.count("*"), "widths": F.collect_set("width")}
     items, measured = materialize_measured(_item_windows(benchmark, window, shortest_item), "item-windows", **measures)
-    lookup = F.broadcast(items) if measured["windows"] * window <= _MOST_BROADCAST_TOKENS else items
 
     place = F.col("place")
     hashes = [_window_hash(form, width) for width in measured["widths"] or [window] for form in ("template", "words")]
@@ -78,7 +80,11 @@ def find_contamination(
         .withColumn("hash", F.explode(F.array(*hashes)))
         .select("key", "place", "hash", _values("words", window).alias("values"))
     )
-    tokens = windows.join(lookup, "hash").select(
+    if measured["windows"] * window <= _MOST_BROADCAST_TOKENS:
+        matches = windows.join(F.broadcast(items), "hash")
+    else:
+        matches = possibly_among(windows, items, measured["windows"]).join(items, "hash")
+    tokens = matches.select(
         "key",
         "item",
         "item_tokens",

@@ -14,7 +14,7 @@ from payloom.operators.pagerank import pagerank
 from payloom.operators.projection import union_all
 from payloom.operators.salting import with_group_totals
 from payloom.schema import HOME_CURRENCY
-from payloom.workspace import materialize, materialize_measured
+from payloom.workspace import materialize, materialize_measured, release
 
 _BALANCE = "decimal(38,4)"
 
@@ -91,5 +91,6 @@ def trace_funds(
         if not measured["count"]:
             break
         followed = transfers.join(frontier.toDF("sender", "funded_at"), "sender").where("event_timestamp > funded_at")
+    release(transfers)
     reached = union_all(hops).groupBy("account_id")
     return reached.agg(F.min("hop").alias("min_hops"), F.min("at").alias("first_reached_at"))

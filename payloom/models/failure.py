@@ -12,7 +12,7 @@ from payloom.models.scorecard import Scorecard, Traits, probability
 from payloom.schema import HOME_CURRENCY
 from payloom.sinks.output import write_table
 from payloom.sources import files
-from payloom.workspace import materialize
+from payloom.workspace import materialize, working_tables
 
 _ATTEMPT = (
     "customer_id",
@@ -35,6 +35,7 @@ def decided_attempts(events: DataFrame) -> DataFrame:
     return each_event_once(decided.withColumn("failed", F.col("status") == "failed"), *_ATTEMPT, "failed")
 
 
+@working_tables()
 def train(attempts: DataFrame, path: str) -> None:
     """Learn from :func:`decided_attempts` and store the model at ``path``.
 

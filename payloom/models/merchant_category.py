@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.analytics.selections import each_event_once
 from payloom.functions.text import commonest, is_filled, tidy_name
 from payloom.operators.projection import union_all
-from payloom.workspace import materialize, run_together
+from payloom.workspace import materialize, release, run_together
 
 _FRAGMENT_LENGTH = 4
 
@@ -46,6 +46,7 @@ def predict_categories(examples: DataFrame, targets: DataFrame) -> DataFrame:
     by_name = spellings.join(known, "name").withColumn("weight", F.lit(_WHOLE_NAME_WEIGHT))
     elected = _winners(union_all([by_fragment, by_name]), "counterparty_name", F.col("weight"))
     guesses = materialize(elected.select("counterparty_name", F.col("mcc_code").alias("guess")), "guesses")
+    release(spellings, clues)
 
     fallback = known.groupBy("mcc_code").count().agg(commonest("mcc_code", "count"))
     guessed = targets.join(guesses, "counterparty_name", "left")

@@ -6,6 +6,8 @@ that were at least as rare in this respect. A customer who always shops somewher
 flagged for doing so again, and neither is one with hardly any history.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from payloom.functions.times import utc_hour_of_day
 from payloom.operators.latest import without_repeats
 from payloom.operators.running import with_position
 from payloom.schema import PAYMENT_KEY
-from payloom.workspace import materialize, run_together
+from payloom.workspace import materialize, materialize_result, release, run_together
 
 _PAYMENT = (
     "event_id",
@@ -58,8 +60,8 @@ def score_payments(events: DataFrame, review_from: float = 8.0) -> DataFrame:
     # Written tables enter the joins below through plain shuffles, which adaptive execution can split.
     habits, payees = run_together(
         events.sparkSession,
-        lambda: materialize(_habits(payments), "habits"),
-        lambda: materialize(_payee_surprises(payments), "payees"),
+        lambda: materialize_result(partial(_habits, payments), "habits"),
+        lambda: materialize_result(partial(_payee_surprises, payments), "payees"),
     )
 
     surprises = [f"{reason}_surprise" for reason in _REASONS]
@@ -71,7 +73,9 @@ def score_payments(events: DataFrame, review_from: float = 8.0) -> DataFrame:
         .withColumn("amount_surprise", _amount_surprise())
         .select(*_PAYMENT, *surprises, sum(map(F.col, surprises)).alias("score"))
     )
-    return with_position(scored, [F.desc("score"), "event_id"], "review_rank").withColumns(
+    ranked = with_position(scored, [F.desc("score"), "event_id"], "review_rank")
+    release(payments, habits, payees)
+    return ranked.withColumns(
         {"main_reason": F.when(F.col("score") > 0, largest["reason"]), "needs_review": F.col("score") >= review_from}
     )
 

@@ -55,6 +55,18 @@ def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> Dat
     folder = new_folder(spark, label)
     rows.write.parquet(files.join(folder, "rows"), compression=compression)
     table = spark.read.schema(rows.schema).parquet(files.join(folder, "rows"))
+    return _tracked(table, folder)
+
+
+def materialize_result(job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize` for the rows that ``job`` returns, and free the working tables that it made."""
+    with working_tables():
+        table = materialize(job(), label)
+        folder = _folder_of.pop(table)
+    return _tracked(table, folder)
+
+
+def _tracked(table: DataFrame, folder: str) -> DataFrame:
     _folder_of[table] = folder
     if (made := _made_in_block.get()) is not None:
         made.append(table)

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.operators.projection import union_all
-from payloom.operators.salting import salted_lookup, with_group_totals
-from payloom.workspace import materialize, materialize_measured, release
+from payloom.operators.salting import salted_lookup
+from payloom.session import shuffle_partitions
+from payloom.workspace import cached, materialize, materialize_measured, release
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+_SENDER = ["verdict", "host"]
+_LEAST_LINKS_PER_TASK = 20_000
 
 
 class Rule(NamedTuple):
@@ -59,7 +62,9 @@ def judge_pages(
     return scored.select("page_id", "host", "path", "ruling.rule", verdict.alias("verdict"), "trust", "distrust")
 
 
-def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def host_reputation(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01, links_per_shard: int = 50_000
+) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` for the hosts that ``seeds`` (``host``, ``verdict``) reach.
 
     ``links`` has a linking and a linked host. Repeats count once; nulls and links within a host are ignored.
@@ -67,7 +72,8 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     graph. In each step a host passes on ``damping`` of what it has just received, split evenly over its links.
     Steps end when less than ``tolerance`` of the seeds' score is still moving.
 
-    Both directions advance in the same jobs, each step is written down, and a hub's links are spread over tasks.
+    Both directions advance in the same jobs, and each step is written down. The links are partitioned once and
+    stay put, so a step shuffles only scores. A hub's links are split into shards that each get a copy of its score.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("Scores only settle with a damping below 1 and a tolerance above 0.")
@@ -76,28 +82,39 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         F.struct(F.lit("block").alias("verdict"), F.col("target").alias("host"), F.col("source").alias("receiver")),
     )
     between_hosts = links.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
-    directed = materialize(between_hosts.select(F.inline(directions)), "host-links")
-    sender = ["verdict", "host"]
-    edges = materialize(with_group_totals(directed, sender, ["receiver"], degree=F.count("*")), "host-edges")
+    directed, size = materialize_measured(between_hosts.select(F.inline(directions)), "host-links", links=F.count("*"))
+    degrees = materialize(directed.groupBy(*_SENDER).agg(F.count("*").alias("degree")), "host-degrees")
+    shards = F.ceil(F.col("degree") / links_per_shard)
+    partitions = min(size["links"] // _LEAST_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
+    edges = (
+        salted_lookup(directed, degrees, _SENDER, ["receiver"])
+        .select(*_SENDER, F.pmod(F.xxhash64("receiver"), shards).alias("shard"), "receiver")
+        .repartition(partitions, *_SENDER, "shard")
+        .sortWithinPartitions(*_SENDER, "shard")
+    )
 
     totals = {
         name: F.coalesce(F.sum(F.when(F.col("verdict") == verdict, F.col("score"))), F.lit(0.0))
         for name, verdict in (("trust", "allow"), ("distrust", "block"))
     }
-    start = seeds.select(*sender).dropna().distinct().withColumn("score", F.lit(1.0))
+    start = seeds.select(*_SENDER).dropna().distinct().withColumn("score", F.lit(1.0))
     wave, at_start = materialize_measured(start, "reputation", **totals)
     waves, moving = [wave], at_start
-    while any(moving[name] > tolerance * at_start[name] for name in totals):
-        sent = salted_lookup(edges, wave, sender, ["receiver"], "inner")
-        received = sent.groupBy("verdict", F.col("receiver").alias("host")).agg(
-            (damping * F.sum(F.col("score") / F.col("degree"))).alias("score")
-        )
-        wave, moving = materialize_measured(received, "reputation", **totals)
-        waves.append(wave)
+    with cached(edges):
+        while size["links"] and any(moving[name] > tolerance * at_start[name] for name in totals):
+            shares = wave.join(degrees, _SENDER).select(
+                *_SENDER,
+                F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+                (damping * F.col("score") / F.col("degree")).alias("share"),
+            )
+            sent = edges.join(shares, [*_SENDER, "shard"])
+            received = sent.groupBy("verdict", F.col("receiver").alias("host")).agg(F.sum("share").alias("score"))
+            wave, moving = materialize_measured(received, "reputation", **totals)
+            waves.append(wave)
 
     summed = union_all(waves).groupBy("host").agg(*(total.alias(name) for name, total in totals.items()))
     scores = materialize(summed, "reputation")
-    release(directed, edges, *waves)
+    release(directed, degrees, *waves)
     return scores
 
 

@@ -76,7 +76,8 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     assert [host for host, verdict in verdicts if verdict == "block"] == ["farm.test", "feeder.test", "spam.test"]
 
 
-def test_scores_solve_the_personalised_pagerank_equations(spark):
+@pytest.mark.parametrize("links_per_shard", [2, 50_000])
+def test_scores_solve_the_personalised_pagerank_equations(spark, links_per_shard):
     generator = random.Random(0)
     links = [(generator.randrange(30), generator.choice([0, generator.randrange(30)])) for _ in range(90)]
     seeds = [("0", "allow"), ("1", "allow"), ("2", "block"), ("2", "block"), (None, "block")]
@@ -86,6 +87,7 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
         spark.createDataFrame(seeds, "host string, verdict string"),
         damping=0.3,
         tolerance=0.001,
+        links_per_shard=links_per_shard,
     )
     found = np.zeros((30, 2))
     for host, *both in tuples_of(scores):

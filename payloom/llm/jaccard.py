@@ -55,8 +55,8 @@ def drop_near_duplicates(
 def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 128) -> DataFrame:
     """Every link between different texts, once: ``doc_id``, ``other_doc_id`` and their ``similarity``.
 
-    The copies of a text are represented by their smallest id. A cluster of near copies has quadratically many
-    links, so prefer :func:`similarity_classes` where the classes are what matters.
+    The copies of a text are represented by their smallest id, as :func:`copy_representatives` lists. A cluster of
+    near copies has quadratically many links, so prefer :func:`similarity_classes` where the classes are what matters.
     """
     exact = _exactly(threshold)
     with shuffles_freed_early(documents.sparkSession):
@@ -70,6 +70,18 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8,
     return named.select(ends[0].alias("doc_id"), ends[1].alias("other_doc_id"), "similarity")
 
 
+def copy_representatives(documents: DataFrame) -> DataFrame:
+    """For each row: ``doc_id`` and the ``representative_id`` under which :func:`similar_pairs` lists its links.
+
+    That is the smallest id with the same text. A row without words represents itself, repeated rows each get
+    their row, and no documents give none.
+    """
+    rows = materialize(documents.select("doc_id", _digest(), _has_words().alias("has_words")), "digests")
+    grouped = with_group_totals(rows, ["digest"], ["doc_id"], first_id=F.min("doc_id"))
+    representative = F.when(F.col("has_words"), F.col("first_id")).otherwise(F.col("doc_id"))
+    return grouped.select("doc_id", representative.alias("representative_id"))
+
+
 def _classes_of_texts(documents: DataFrame, width: int, threshold: Fraction, group_size: int) -> DataFrame:
     """For each distinct text with words: its ``digest``, its set's ``size``, and the ``leader`` of its class."""
     with shuffles_freed_early(documents.sparkSession):

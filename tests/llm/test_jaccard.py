@@ -125,3 +125,10 @@ def test_no_documents_and_impossible_settings(spark):
     for width, threshold in ((0, 0.8), (5, 0), (5, 1.1)):
         with pytest.raises(ValueError):
             jaccard.similarity_classes(frame(spark, []), width, threshold)
+
+
+def test_copies_are_represented_by_their_smallest_id(spark):
+    copies = [(9, "Word"), (None, "Word"), (8, "")]
+    expected = [(doc_id, doc_id) for doc_id, _ in ODD_DOCUMENTS] + [(9, 4), (None, 4), (8, 8)]
+    assert_same_rows(tuples_of(jaccard.copy_representatives(frame(spark, ODD_DOCUMENTS + copies))), expected)
+    assert jaccard.copy_representatives(frame(spark, [])).count() == 0

@@ -9,20 +9,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A block is a broadcast row of about 40 bytes, so no filter exceeds some 85 MB.
-_MOST_BLOCKS = 2**21
-_HASHES_PER_BLOCK = 2
+# A block that has any bit set is a broadcast row of about 64 bytes, so no filter exceeds some 130 MB.
+_BLOCKS = 2**21
 _BITS_PER_HASH = 4
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
-    """All ``rows`` whose 64-bit ``hash`` is that of one of about ``n_wanted`` rows of ``wanted``, and a few others.
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose 64-bit ``hash`` is that of a row of ``wanted``, and a few others.
 
     ``rows`` is not shuffled. About one in a thousand of the others gets through with up to four million wanted
     hashes, and one in a hundred with ten million. Null hashes match nothing.
     """
-    blocks = min(n_wanted // _HASHES_PER_BLOCK + 1, _MOST_BLOCKS)
-    block = F.shiftrightunsigned("hash", 6 * _BITS_PER_HASH) % blocks
+    block = F.shiftrightunsigned("hash", 6 * _BITS_PER_HASH) % _BLOCKS
     filled = wanted.groupBy(block.alias("block")).agg(F.bit_or(_bits()).alias("bits"))
     has_all_bits = filled["bits"].bitwiseAND(_bits()) == _bits()
     return rows.join(F.broadcast(filled), (block == filled["block"]) & has_all_bits, "left_semi")

@@ -40,8 +40,8 @@ _OPENERS = """
 """.split()
 
 _FEWEST_FIXED_WORDS = 3
-# A window is a row of about 200 bytes whatever its words, so this many make at most some 60 MB.
-_MOST_BROADCAST_TOKENS = 2_400_000
+# A window that the benchmark has this often is a stock phrase.
+_STOCK_USES = 8
 
 
 def find_contamination(
@@ -67,10 +67,13 @@ def find_contamination(
     by chance, and so matches nothing, like null and empty texts. Repeated rows count once. An empty table on
     either side gives no rows.
 
-    A small benchmark is broadcast. For a larger one, only the windows that pass a Bloom filter of it are shuffled.
+    The documents are read once, and only the windows that pass a Bloom filter of the benchmark go any further.
     """
-    measures = {"windows": F.count("*"), "widths": F.collect_set("width")}
-    items, measured = materialize_measured(_item_windows(benchmark, window, shortest_item), "item-windows", **measures)
+    item_windows = _item_windows(benchmark, window, shortest_item)
+    items, measured = materialize_measured(item_windows, "item-windows", widths=F.collect_set("width"))
+    coverage = F.col("matched_tokens") / F.col("item_tokens")
+    is_finding = (F.col("matched_tokens") >= min_tokens) | (coverage >= min_coverage)
+    stock = materialize(_stock_windows(items, is_finding), "stock-windows")
 
     place = F.col("place")
     hashes = [_window_hash(form, width) for width in measured["widths"] or [window] for form in ("template", "words")]
@@ -80,11 +83,9 @@ def find_contamination(
         .withColumn("hash", F.explode(F.array(*hashes)))
         .select("key", "place", "hash", _values("words", window).alias("values"))
     )
-    if measured["windows"] * window <= _MOST_BROADCAST_TOKENS:
-        matches = windows.join(F.broadcast(items), "hash")
-    else:
-        matches = possibly_among(windows, items, measured["windows"]).join(items, "hash")
-    tokens = matches.select(
+    # A window without slots has the same hash in both forms.
+    hits = materialize(possibly_among(windows, items).distinct(), "hits")
+    tokens = _matches(hits, items, stock).select(
         "key",
         "item",
         "item_tokens",
@@ -110,12 +111,12 @@ def find_contamination(
         .withColumn("covered", F.explode(F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))))
         .groupBy("key", "item", "item_tokens")
         .agg(F.size(F.collect_set("covered")).alias("matched_tokens"), F.max("changed").alias("reparameterised"))
-        .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
+        .withColumn("coverage", coverage)
+        .where(is_finding)
     )
     ids = [F.col("key.id").alias("doc_id"), F.col("item.id").alias("item_id")]
     findings = materialize(per_item.select("key", *ids, "matched_tokens", "coverage", "reparameterised"), "findings")
-    release(items)
+    release(items, stock, hits)
     return findings
 
 
@@ -188,6 +189,26 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     return windows.withColumn("hash", F.explode(hashes)).drop("hashes")
 
 
+def _stock_windows(items: DataFrame, is_finding: Column) -> DataFrame:
+    """The windows that many items share, in those items of which they cover too little to make a finding."""
+    shared = items.join(items.groupBy("hash").count().where(F.col("count") >= _STOCK_USES), "hash", "left_semi")
+    positions = F.explode(F.sequence("item_place", F.col("item_place") + F.col("width") - 1))
+    covered = shared.withColumn("position", positions).groupBy("item", "item_tokens")
+    too_little = covered.agg(F.count_distinct("position").alias("matched_tokens")).where(~is_finding)
+    return shared.join(too_little.select("item"), "item", "left_semi")
+
+
+def _matches(hits: DataFrame, items: DataFrame, stock: DataFrame) -> DataFrame:
+    """Join the documents' windows with the items' by hash, wherever that can add to a finding.
+
+    A stock phrase, such as the opening of a multiple-choice question, would pair all its documents with all its
+    items. It is therefore matched only for the items with which a document also shares another window.
+    """
+    telling = hits.join(items.join(stock, ["item", "hash"], "left_anti"), "hash")
+    suspected = telling.select("key", "item").distinct()
+    return telling.unionByName(suspected.join(stock, "item").join(hits, ["key", "hash"]))
+
+
 def _window_hash(tokens: str, width: int) -> Column:
     """A hash of ``width`` tokens from ``place`` on, or of as many as are left."""
     return F.xxhash64(*(F.get(tokens, F.col("place") + step) for step in range(width)))

@@ -11,14 +11,14 @@ def hashed(spark, count):
     return spark.range(count).select("id", F.xxhash64("id").alias("hash"), F.lit(0).alias("bits"))
 
 
-@pytest.mark.parametrize(("most_blocks", "most_strays"), [(2**21, 400), (2000, 3000), (1, 200_000)])
-def test_all_wanted_rows_pass_however_full_the_filter_is(spark, monkeypatch, most_blocks, most_strays):
-    monkeypatch.setattr(bloom, "_MOST_BLOCKS", most_blocks)
-    passed = bloom.possibly_among(hashed(spark, 210_000), hashed(spark, 10_000), 10_000)
+@pytest.mark.parametrize(("blocks", "most_strays"), [(2**21, 5), (5000, 400), (2000, 3000), (1, 200_000)])
+def test_all_wanted_rows_pass_however_full_the_filter_is(spark, monkeypatch, blocks, most_strays):
+    monkeypatch.setattr(bloom, "_BLOCKS", blocks)
+    passed = bloom.possibly_among(hashed(spark, 210_000), hashed(spark, 10_000))
     assert "BroadcastHashJoin" in physical_plan(passed)
     wanted, strays = passed.agg(F.count_if(F.col("id") < 10_000), F.count_if(F.col("id") >= 10_000)).first()
     assert wanted == 10_000 and strays <= most_strays
 
 
 def test_nothing_passes_an_empty_filter(spark):
-    assert bloom.possibly_among(hashed(spark, 100), hashed(spark, 0), 0).count() == 0
+    assert bloom.possibly_among(hashed(spark, 100), hashed(spark, 0)).count() == 0

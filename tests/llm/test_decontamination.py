@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from payloom.llm import decontamination, queries
+from payloom.llm import bloom, decontamination, queries
 from payloom.llm.decontamination import drop_contaminated, find_contamination, flag_contaminated
 from tests.llm.support import ODD_DOCUMENTS, frame, prose, sample_documents
 from tests.support import assert_same_rows, sample_data, tuples_of
@@ -43,10 +43,10 @@ def test_exactly_the_sample_documents_with_a_benchmark_passage_are_flagged(spark
     assert_same_rows(tuples_of(flagged, "doc_id", "contaminated"), expected)
 
 
-@pytest.mark.parametrize("broadcast_tokens", [10**6, 0], ids=["small benchmark", "large benchmark"])
-def test_templates_catch_consistent_changes_only(spark, configure, monkeypatch, broadcast_tokens):
+@pytest.mark.parametrize("blocks", [2**21, 1], ids=["roomy filter", "full filter"])
+def test_templates_catch_consistent_changes_only(spark, configure, monkeypatch, blocks):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(decontamination, "_MOST_BROADCAST_TOKENS", broadcast_tokens)
+    monkeypatch.setattr(bloom, "_BLOCKS", blocks)
     words = PASSAGE.split()
     cases = {
         ORIGINAL: ([1], False),
@@ -73,6 +73,27 @@ def test_templates_catch_consistent_changes_only(spark, configure, monkeypatch,
     assert dict(zip(cases, found)) == cases
 
 
+def test_a_stock_phrase_counts_without_pairing_all_its_documents_and_items(spark, monkeypatch):
+    opening, instruction = prose(60, 10), prose(61, 13)
+    items = [(number, f"{opening} {prose(100 + number, 20)}") for number in range(100)]
+    items += [(number, f"{instruction} {prose(100 + number, 20)}") for number in range(100, 110)]
+    items.append((110, f"{opening} which ends in its own way {prose(62, 20)}"))
+    documents = [(number, f"{opening} elsewhere {prose(500 + number, 20)}") for number in range(100)]
+    documents += [(100, f"{opening} which ends in"), (101, f"{opening} which ends"), (102, instruction)]
+
+    def counting(*tables):
+        matches = match(*tables)
+        sizes.append(matches.count())
+        return matches
+
+    sizes, match = [], decontamination._matches
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    findings = find_contamination(frame(spark, documents), frame(spark, items, ITEM))
+    expected = [(100, 110, 13), *((102, number, 13) for number in range(100, 110))]
+    assert_same_rows(tuples_of(findings, "doc_id", "item_id", "matched_tokens"), expected)
+    assert sizes[0] < 100
+
+
 def test_odd_rows_stay_and_leaks_go_whatever_their_ids(spark):
     leaks = [(5, ORIGINAL), (5, ORIGINAL), (None, PASSAGE), (9, f"{prose(4, 60_000)} {ORIGINAL}")]
     documents = frame(spark, ODD_DOCUMENTS + leaks)

@@ -20,6 +20,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _SENDER = ["verdict", "host"]
 _LEAST_LINKS_PER_TASK = 20_000
+# What a score may lack when a page is judged, as a share of the blocking threshold and for a threshold of 0.
+_THRESHOLD_SHARE = 0.001
+_FINEST_TOLERANCE = 1e-12
 
 
 class Rule(NamedTuple):
@@ -37,7 +40,8 @@ def judge_pages(
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the host's ``trust`` and ``distrust``.
     The longest rule that fits decides, and of equally long ones a blocking one. Without a rule, a page is
-    blocked if its host's distrust is at least ``min_distrust`` and above its trust; a tie allows it.
+    blocked if its host's distrust is at least ``min_distrust`` and above its trust; a tie allows it. Both scores
+    are within a thousandth of ``min_distrust`` of their limits, however many seeds there are.
 
     A host is a seed if the rules give most of its pages one verdict. ``seeds`` (``host``, ``verdict``) names
     more. A null URL, or one without ``://``, has an empty host and path and is allowed. Null or empty HTML
@@ -53,7 +57,8 @@ def judge_pages(
     all_seeds = hosted.groupBy("host").agg(F.coalesce(*majorities).alias("verdict"))
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(_lower_ascii(F.col("host")), "verdict"))
-    scores = host_reputation(hosted.select("host", F.explode("linked")), all_seeds)
+    tolerance = max(_THRESHOLD_SHARE * min_distrust, _FINEST_TOLERANCE)
+    scores = host_reputation(hosted.select("host", F.explode("linked")), all_seeds, tolerance=tolerance)
 
     scored = salted_lookup(ruled.drop("linked"), scores, ["host"], ["page_id", "path"])
     scored = scored.fillna(0.0, ["trust", "distrust"])
@@ -70,7 +75,7 @@ def host_reputation(
     ``links`` has a linking and a linked host. Repeats count once; nulls and links within a host are ignored.
     Both scores are personalised PageRank, scaled so that every seed starts with 1 whatever the size of the
     graph. In each step a host passes on ``damping`` of what it has just received, split evenly over its links.
-    Steps end when less than ``tolerance`` of the seeds' score is still moving.
+    Steps end when all further ones could add no more than ``tolerance`` to either score, summed over all hosts.
 
     Both directions advance in the same jobs, and each step is written down. The links are partitioned once and
     stay put, so a step shuffles only scores. A hub's links are split into shards that each get a copy of its score.
@@ -98,10 +103,11 @@ def host_reputation(
         for name, verdict in (("trust", "allow"), ("distrust", "block"))
     }
     start = seeds.select(*_SENDER).dropna().distinct().withColumn("score", F.lit(1.0))
-    wave, at_start = materialize_measured(start, "reputation", **totals)
-    waves, moving = [wave], at_start
+    wave, moving = materialize_measured(start, "reputation", **totals)
+    waves = [wave]
     with cached(edges):
-        while size["links"] and any(moving[name] > tolerance * at_start[name] for name in totals):
+        # Each wave is at most ``damping`` of the one before, so a geometric series bounds what is still to come.
+        while size["links"] and max(moving.values()) * damping / (1 - damping) > tolerance:
             shares = wave.join(degrees, _SENDER).select(
                 *_SENDER,
                 F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),

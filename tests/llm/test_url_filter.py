@@ -76,6 +76,35 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     assert [host for host, verdict in verdicts if verdict == "block"] == ["farm.test", "feeder.test", "spam.test"]
 
 
+def test_unlinked_seeds_change_no_score_and_no_verdict(spark):
+    pages = [
+        page("feeder.test", "farm.test"),
+        page("farm.test", "spam.bad"),
+        page("spam.bad"),
+        page("library.good", "journal.test"),
+        page("journal.test", "news.test"),
+        page("news.test", "scam.bad"),
+        page("scam.bad"),
+    ]
+    unlinked = [page(f"unlinked{number}.{ending}") for number in range(3000) for ending in ("bad", "good")]
+
+    def judged(rows):
+        verdicts = judge_pages(frame(spark, rows, PAGE), [Rule("block", "bad"), Rule("allow", "good")])
+        return tuples_of(verdicts.where("host NOT LIKE 'unlinked%'"), "host", "verdict", "trust", "distrust")
+
+    crowded = judged(pages + unlinked)
+    assert ("feeder.test", "block", 0, pytest.approx(0.7225)) in crowded
+    assert ("journal.test", "allow", pytest.approx(0.85), pytest.approx(0.7225)) in crowded
+    assert crowded == judged(pages)
+
+
+def test_scores_are_as_fine_as_the_threshold_needs(spark):
+    pages = [page(f"farm{number}.test", "spam.test") for number in range(1000)]
+    pages += [page("spam.test"), page("relay.test", "farm0.test"), page("feeder.test", "relay.test")]
+    judged = judge_pages(frame(spark, pages, PAGE), [Rule("block", "spam.test")], min_distrust=0.0005)
+    assert tuples_of(judged.where("host = 'feeder.test'"), "verdict") == [("block",)]
+
+
 @pytest.mark.parametrize("links_per_shard", [2, 50_000])
 def test_scores_solve_the_personalised_pagerank_equations(spark, links_per_shard):
     generator = random.Random(0)

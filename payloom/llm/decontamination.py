@@ -39,6 +39,7 @@ _OPENERS = """
     on she so suppose that the their then there these they this to we what when where which who why with you
 """.split()
 
+_NUMBER_SLOT = "<number>"
 _FEWEST_FIXED_WORDS = 3
 # A window that the benchmark has this often is a stock phrase.
 _STOCK_USES = 8
@@ -63,6 +64,9 @@ def find_contamination(
     document if that has fewer, over its number of different pairings of the two. Windows that match word for
     word always count, and those that are nearly all slots match only so. Case and punctuation do not matter.
 
+    Numbers are often equal by chance, as in "2 apples and 2 pears". A run that covers ``min_coverage`` of the item
+    by itself is therefore also consistent if its names and units are, whatever became of its numbers.
+
     An item shorter than ``window`` is matched whole. One with fewer than ``shortest_item`` tokens would be found
     by chance, and so matches nothing, like null and empty texts. Repeated rows count once. An empty table on
     either side gives no rows.
@@ -91,20 +95,23 @@ def find_contamination(
         "item_tokens",
         "item_place",
         "values",
+        "is_number",
         (place - F.col("item_place")).alias("shift"),
         F.array_max(F.zip_with("slots", "values", lambda slot, value: slot != value)).alias("altered"),
         F.posexplode("slots").alias("step", "slot"),
     )
 
-    pairing = F.when(F.isnotnull("slot"), F.struct("slot", F.get("values", "step").alias("value")))
+    filling = [F.get("values", "step").alias("value"), F.get("is_number", "step").alias("is_number")]
+    pairing = F.when(F.isnotnull("slot"), F.struct("slot", *filling))
     position = F.col("item_place") + F.col("step")
     runs = tokens.groupBy("key", "item", "item_tokens", "shift").agg(
         F.collect_set(position).alias("matched"),
         F.collect_set(F.when(F.col("altered"), None).otherwise(position)).alias("verbatim"),
         F.collect_set(pairing).alias("pairings"),
     )
-    different_values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("slot", "value")))
-    consistent = different_values >= min_consistency * F.size("pairings")
+    spans_item = F.size("matched") / F.col("item_tokens") >= min_coverage
+    but_for_numbers = _consistent(F.filter("pairings", lambda pair: ~pair.is_number), min_consistency)
+    consistent = _consistent(F.col("pairings"), min_consistency) | (spans_item & but_for_numbers)
     changed = consistent & F.exists("pairings", lambda pair: pair.slot != pair.value)
     per_item = (
         runs.withColumn("changed", changed)
@@ -152,7 +159,7 @@ def _canonical(texts: DataFrame) -> DataFrame:
     def placeholder_or_word(token: Column, word: Column) -> Column:
         is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(_OPENERS)
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(_NUMBER_WORDS), "<number>")
+            F.when(((word >= "0") & (word < ":")) | word.isin(_NUMBER_WORDS), _NUMBER_SLOT)
             .when(word.isin(_UNITS), "<unit>")
             .when(is_name, "<name>")
             .otherwise(word)
@@ -170,6 +177,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     """The ``hash`` of each window of each item, as a template and word for word, with the values of its ``slots``."""
     place, width, length = F.col("place"), F.col("width"), F.size("words")
     slot_words = F.zip_with("words", "template", lambda word, shape: F.when(word != shape, word))
+    is_number = F.transform(F.slice("template", place + 1, width), lambda shape: shape == _NUMBER_SLOT)
     items = _canonical(benchmark.select(row_key("item_id").alias("item"), "text").distinct())
     windows = (
         with_costly_columns(items.where(length >= max(shortest_item, 1)), slot_words=slot_words)
@@ -181,6 +189,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
             length.alias("item_tokens"),
             place.alias("item_place"),
             F.slice(_values("slot_words", window), 1, width).alias("slots"),
+            is_number.alias("is_number"),
             F.array(_window_hash("words", window), _window_hash("template", window)).alias("hashes"),
         )
     )
@@ -209,6 +218,12 @@ def _matches(hits: DataFrame, items: DataFrame, stock: DataFrame) -> DataFrame:
     return telling.unionByName(suspected.join(stock, "item").join(hits, ["key", "hash"]))
 
 
+def _consistent(pairings: Column, min_consistency: float) -> Column:
+    """Whether the distinct ``pairings`` of an item's ``slot`` and a document's ``value`` are nearly one to one."""
+    different_values = F.least(*(F.size(F.array_distinct(pairings[side])) for side in ("slot", "value")))
+    return different_values >= min_consistency * F.size(pairings)
+
+
 def _window_hash(tokens: str, width: int) -> Column:
     """A hash of ``width`` tokens from ``place`` on, or of as many as are left."""
     return F.xxhash64(*(F.get(tokens, F.col("place") + step) for step in range(width)))

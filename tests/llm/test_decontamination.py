@@ -73,6 +73,31 @@ def test_templates_catch_consistent_changes_only(spark, configure, monkeypatch,
     assert dict(zip(cases, found)) == cases
 
 
+def test_numbers_that_are_equal_by_chance_hide_no_copy(spark):
+    fruit = "{} buys {} apples and {} pears and pays {} dollars. How much does each fruit cost?"
+    pens = "{} sells {} red pens and {} blue pens to {}, then {} pads and {} clips. What does {} owe in all?"
+    seats = "A hall has {} rows of {} seats and the school fills them with pupils"
+    items = [
+        (1, fruit.format("Tom", 2, 2, 10)),
+        (2, pens.format("Mara", 4, 4, "Tom", 6, 7, "Tom")),
+        (3, f"{seats.format(9, 9)} {prose(70, 30)}"),
+    ]
+    cases = {
+        fruit.format("Ann", 3, 5, 16): ([1], True),
+        fruit.format("Ann", 4, 4, 4): ([1], True),
+        fruit.format("Ann", "three", "six", "six"): ([1], True),
+        pens.format("Ann", 2, 3, "Bo", 5, 5, "Bo"): ([2], True),
+        pens.format("Ann", 2, 3, "Bo", 5, 8, "Ann"): ([], False),
+        pens.format("Ann", 2, 3, "Bo", 5, 8, "Cy"): ([], False),
+        seats.format(5, 5): ([3], True),
+        seats.format(5, 8): ([], False),
+    }
+    documents = frame(spark, [(at, f"{prose(at, 20)} {text} {prose(-at, 20)}") for at, text in enumerate(cases)])
+    flagged = flag_contaminated(documents, find_contamination(documents, frame(spark, items, ITEM)))
+    found = [row[1:] for row in tuples_of(flagged, "doc_id", "item_ids", "reparameterised")]
+    assert dict(zip(cases, found)) == cases
+
+
 def test_a_stock_phrase_counts_without_pairing_all_its_documents_and_items(spark, monkeypatch):
     opening, instruction = prose(60, 10), prose(61, 13)
     items = [(number, f"{opening} {prose(100 + number, 20)}") for number in range(100)]

@@ -65,6 +65,11 @@ class Syncmers:
         return let(F.regexp_extract_all(text, F.lit(self.symbol), 0), of_symbols)
 
 
+# For the likeness of texts that may be short: any 4 shared words in a row hold an anchor, where the default needs 13.
+# Runs of three words are too common to locate passages by.
+SHORT_ANCHORS = Syncmers(k=3, s=1)
+
+
 def fingerprint_of(anchors: Column) -> Column:
     """The distinct upper 32 bits of the anchors' hashes, in the order of the text."""
     return F.array_distinct(F.transform(anchors, lambda anchor: F.shiftrightunsigned(anchor["hash"], 32)))

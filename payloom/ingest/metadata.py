@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.arrays import constant_list
@@ -10,6 +10,9 @@ from payloom.functions.text import named
 from payloom.schema import METADATA_PREFIX, TEXT, layout, metadata_columns
 from payloom.sources.schema_log import distinguish_case
 
+# Up to so many keys each get a compiled expression. For more, planning and compiling them would cost too much.
+_FEW_KEYS = 32
+
 
 def find_keys(records: DataFrame) -> list[str]:
     """All keys in the ``metadata`` maps, as spelled and sorted."""
@@ -22,23 +25,38 @@ def flatten(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 
     Keys that differ only in case get a column each, which makes the session case-sensitive.
     """
-    names = [METADATA_PREFIX + key for key in (find_keys(records) if keys is None else keys)]
+    keys = find_keys(records) if keys is None else keys
+    names = [METADATA_PREFIX + key for key in keys]
     if not names:
         return records.drop("metadata")
     distinguish_case(records.sparkSession, names)
+    others = [named(name) for name in records.columns if name != "metadata"]
+    if len(keys) <= _FEW_KEYS and records.schema["metadata"].dataType.simpleString() == "map<string,string>":
+        return records.select(*others, *(F.col("metadata")[key].alias(METADATA_PREFIX + key) for key in keys))
     # The JSON reader finds each entry's column by hash, whereas looking up each column would scan the map.
     entries = F.to_json(F.transform_keys("metadata", lambda key, _: F.concat(F.lit(METADATA_PREFIX), key)))
     cells = F.from_json(entries, layout(**dict.fromkeys(names, TEXT)), {"mode": "FAILFAST"})
-    return records.select(*(named(name) for name in records.columns if name != "metadata"), F.inline(F.array(cells)))
+    return records.select(*others, F.inline(F.array(cells)))
 
 
 def pack(events: DataFrame) -> DataFrame:
     """The reverse of :func:`flatten`: gather the non-null metadata values, of columns and map, into one map."""
     columns = metadata_columns(events.columns)
-    keys = constant_list([name.removeprefix(METADATA_PREFIX) for name in columns], "string")
-    maps = [F.map_from_arrays(keys, F.array(*map(named, columns)).cast("array<string>"))]
+    keys, values = [name.removeprefix(METADATA_PREFIX) for name in columns], [named(name) for name in columns]
+    if 0 < len(keys) <= _FEW_KEYS:
+        maps = list(map(_entry_if_filled, keys, values))
+    else:
+        entries = F.map_from_arrays(constant_list(keys, "string"), F.array(*values).cast("array<string>"))
+        maps = [_without_nulls(entries)]
     if "metadata" in events.columns:
-        maps.append(F.coalesce("metadata", F.create_map()))
-    filled = F.map_concat(*(F.map_filter(entries, lambda _, value: value.isNotNull()) for entries in maps))
-    replaced = {*columns, "metadata"}
+        maps.append(_without_nulls(F.coalesce("metadata", F.create_map())))
+    filled, replaced = F.map_concat(*maps), {*columns, "metadata"}
     return events.select(*(named(name) for name in events.columns if name not in replaced), filled.alias("metadata"))
+
+
+def _entry_if_filled(key: str, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.create_map(F.lit(key), value.cast(TEXT))).otherwise(F.create_map())
+
+
+def _without_nulls(entries: Column) -> Column:
+    return F.map_filter(entries, lambda _, value: value.isNotNull())

@@ -14,6 +14,7 @@ from payloom.ingest import feeds, metadata, records
 from payloom.ingest.contracts import is_valid, outcome_counts, split_valid_rejected
 from payloom.ingest.csv_delivery import lines_from_csv
 from payloom.schema import EVENT_V2, STORED_EVENT
+from payloom.sinks.bulk import event_encoding
 from payloom.sinks.dead_letters import as_dead_letters, letters_of_load, write_dead_letters
 from payloom.sinks.event_table import LoadMode, export_snapshot, schema_after, write_events
 from payloom.sinks.output import require_apart
@@ -160,7 +161,8 @@ def stage(checked: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[s
     if "line" in checked.columns and "line" not in columns:
         checked = checked.withColumn("line", F.when(~is_valid(), F.col("line")))
     needed = dict.fromkeys([*columns, *as_dead_letters(checked).columns])
-    return materialize_measured(checked.select(*map(named, needed)), "checked", **outcome_counts())
+    with event_encoding(checked.sparkSession):
+        return materialize_measured(checked.select(*map(named, needed)), "checked", **outcome_counts())
 
 
 def _load(

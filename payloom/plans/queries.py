@@ -23,6 +23,7 @@ from payloom.plans.merge import CurrentPayments
 from payloom.plans.state_history import StateHistory
 from payloom.plans.volume_summary import VolumeSummary
 from payloom.schema import EVENT_V2, METADATA_PREFIX, PAYMENT_FIELDS, STORED_EVENT, metadata_columns
+from payloom.sinks.bulk import even_scan
 from payloom.sinks.dead_letters import read_rejected_lines
 from payloom.sinks.event_table import read_event_table, table_schema, write_events
 from payloom.sinks.output import write_table
@@ -65,7 +66,8 @@ def load_all_channels(
     for number, step in enumerate(steps[finished:], finished + 1):
         step()
         totals = _totals_by_source(read_events(spark, destination.snapshot))
-        write_table(totals, destination.path("totals", f"step={number}"))
+        with even_scan(spark, destination.snapshot):
+            write_table(totals, destination.path("totals", f"step={number}"))
         files.write_json(spark, progress, number)
     totals = spark.read.parquet(destination.path("totals"))
     return totals.select("step", *totals.drop("step").columns)

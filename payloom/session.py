@@ -3,7 +3,8 @@
 Any session gives the same results, whatever its time zone; the settings here only affect speed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block. Settings that the user made are left alone."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session wants a large shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

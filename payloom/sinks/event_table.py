@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from payloom.errors import UnsafeOutputError
 from payloom.functions.times import utc_date, utc_now, within_days
 from payloom.schema import STORED_EVENT, by_day, without
+from payloom.sinks.bulk import even_scan, event_encoding
 from payloom.sinks.output import replacing, replacing_partitions, write_table
 from payloom.sources import files
 from payloom.sources.schema_log import TableSchema, record_schema, recorded_schema
@@ -63,7 +64,8 @@ def write_events(events: DataFrame, table: str, mode: LoadMode = "replace", load
         record_schema(spark, table, schema)
     else:
         record_schema(spark, table, schema)
-        _by_day(events).write.mode("append").partitionBy("event_date").parquet(table)
+        with event_encoding(spark):
+            _by_day(events).write.mode("append").partitionBy("event_date").parquet(table)
 
 
 def append_once(events: DataFrame, table: str, load: str) -> None:
@@ -76,7 +78,8 @@ def append_once(events: DataFrame, table: str, load: str) -> None:
     receipt = files.join(staged, "_receipt.json")
     if files.read_json(spark, receipt) is None:
         record_schema(spark, table, schema_after(events, table, "append", load))
-        replacing(_by_day(events), staged).partitionBy("event_date").format("parquet").save()
+        with event_encoding(spark):
+            replacing(_by_day(events), staged).partitionBy("event_date").format("parquet").save()
         files.write_json(spark, receipt, {"written_at": utc_now()})
     for day in _day_folders(spark, staged):
         files.move_contents(spark, files.join(staged, day), files.join(table, day))
@@ -112,14 +115,16 @@ def export_snapshot(spark: SparkSession, table: str, snapshot: str) -> None:
     The copy needs no shuffle and keeps rows clustered by day, so time ranges still skip row groups.
     """
     if schema := table_schema(spark, table):
-        write_table(read_event_table(spark, table, schema.columns).drop("event_date"), snapshot)
+        with event_encoding(spark), even_scan(spark, table):
+            write_table(read_event_table(spark, table, schema.columns).drop("event_date"), snapshot)
         record_schema(spark, snapshot, schema)
 
 
 def _overwrite_days(events: DataFrame, table: str, is_replaced: Callable[[str], bool]) -> None:
     spark, written = events.sparkSession, Observation()
-    observed = _by_day(events).observe(written, F.collect_set(F.col("event_date").cast("string")).alias("days"))
-    replacing_partitions(observed, table, "event_date").format("parquet").save()
+    observed = _by_day(events).observe(written, F.collect_set("event_date").cast("array<string>").alias("days"))
+    with event_encoding(spark):
+        replacing_partitions(observed, table, "event_date").format("parquet").save()
 
     # A dynamic overwrite passes over days for which it has no rows, though they may have had some before.
     stored_days = {name.removeprefix(_DAY_FOLDER) for name in _day_folders(spark, table)}

@@ -1,12 +1,12 @@
 """Starting a streaming job, and the building blocks that the jobs share."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payloom.session import default_settings
 from payloom.sources import files
 
 _CHECKPOINT = "_checkpoint"
@@ -34,25 +34,17 @@ def start_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _stream_settings(rows.sparkSession):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
         return writer.option("checkpointLocation", files.join(folder, _CHECKPOINT)).start()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Settings that the user made are left alone."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """A query copies the session's settings when it starts."""
     settings = dict(_STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and Spark's default would open 200 stores on one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return settings
 
 
 def batch_name(spark: SparkSession, label: str, folder: str, batch_id: int) -> str:
